@@ -44,11 +44,11 @@ class WordTable:
         entries = self._entries.select("word", "value", F.hash("word")).take(limit + 1)
         if len(entries) > limit:
             return None
-        buckets: list[dict] = [{} for _ in range(1 << (len(entries) // 4).bit_length())]
-        mask = len(buckets) - 1
+        mask = (2 << len(entries).bit_length()) - 1
+        buckets: dict[int, dict] = {}
         for word, value, hashed in entries:
-            buckets[hashed & mask][word] = value.asDict() if isinstance(value, Row) else value
-        encoded = json.dumps(buckets, separators=(",", ":"))
+            buckets.setdefault(hashed & mask, {})[word] = value.asDict() if isinstance(value, Row) else value
+        encoded = json.dumps([buckets.get(number) for number in range(mask + 1)], separators=(",", ":"))
         if len(encoded) > _INLINE_MAX_BYTES:
             return None
         value_type = self._entries.schema["value"].dataType.simpleString()

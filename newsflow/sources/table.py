@@ -45,12 +45,8 @@ class Table:
 
     def replace_partition(self, rows: DataFrame, column: str, value: date | int) -> None:
         """Make ``rows`` the whole of one partition, so that writing it again adds nothing."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self.replace_partitions(counted.withColumn(column, F.lit(value)), [column])
-        if not written.get.get("rows"):
-            # No row names the partition, so Spark has left it as it was.
-            self._writer(rows.limit(0)).mode("overwrite").save(f"{self.target}/{column}={value}")
+        rows = materialize(rows)
+        self.replace_partitions(rows.withColumn(column, F.lit(value)), [column])
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table's columns that ``schema`` declares, in that order."""
