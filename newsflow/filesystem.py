@@ -20,11 +20,14 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def children(self) -> list[str]:
-        """The names directly inside this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names directly inside this folder that match a glob pattern; none if it doesn't exist."""
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [status.getPath().getName() for status in found]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

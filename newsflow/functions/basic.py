@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of a list of whole numbers; 0 for an empty one."""
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division rounded down, exact over the whole range of ``bigint``."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))

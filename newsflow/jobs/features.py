@@ -1,9 +1,6 @@
-"""The jobs that write the feature table.
-
-One new article changes the features of all that share a word with it, so every run works on the whole
-corpus rather than on the day's arrivals.
-"""
+"""The job that writes the feature table."""
 
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,60 +20,63 @@ from newsflow.streaming.ingest import stream_feed_to_topic, stream_to_landing
 from newsflow.streaming.runner import StreamRun
 
 
-@scratch_scope()
-def write_features(articles: DataFrame, resources: LanguageResources, target: Table) -> None:
-    """Append the features of a corpus to ``target``."""
-    target.append(sentiment_features(articles, resources))
-
-
-@scratch_scope()
-def bucket_to_features(
-    objects: DataFrame, prefix: str, resources: LanguageResources, target: Table, quarantine: Table
-) -> None:
-    """Append the features of a bucket's articles to ``target``, and its malformed objects to ``quarantine``.
-
-    Opening one file per article is the dearest step, so the bucket is read once.
-    """
-    unreadable_content = F.when(~is_readable(), F.col("content")).alias("content")
-    scanned = materialize(
-        scan_articles(objects, prefix).select("object_name", "updated_at", unreadable_content, "status", *ARTICLE_FIELDS)
-    )
-    quarantine.append(scanned.where(~is_readable()).select("object_name", "updated_at", "content"))
-    write_features(scanned.where(is_readable()), resources, target)
-
-
-@scratch_scope()
-def append_daily_features(articles: DataFrame, resources: LanguageResources, target: Table, run_date: date) -> None:
-    """Append, under ``run_date``, the features of all stored articles that had landed by the end of that day.
+@dataclass(frozen=True)
+class FeatureJob:
+    """Computes ``sentiment_features`` for a corpus and writes them to ``target``.
 
-    Running a date twice appends it twice; ``refresh_features`` is the variant that is safe to retry.
+    One new article changes the features of all that share a word with it, so every run works on the whole corpus
+    rather than on the day's arrivals.
     """
-    features = sentiment_features(articles.where(F.col("landed_at") <= end_of_day(run_date)), resources)
-    target.append(features.withColumn("run_date", F.lit(run_date)), partition_by=["run_date"])
-
 
-@scratch_scope()
-def refresh_features(
-    spark: SparkSession, zone: LandingZone, resources: LanguageResources, target: Table, run_date: date
-) -> None:
-    """Replace the snapshot of ``run_date`` by the features of the articles as they stood at its end.
-
-    Other dates aren't touched, and a run that fails leaves the date's earlier snapshot in place.
-    """
-    features = sentiment_features(zone.articles(spark, as_of=run_date), resources)
-    target.replace_partition(features, "run_date", run_date)
-
-
-def run_end_to_end(
-    spark: SparkSession,
-    feed: Feed,
-    topic: Topic,
-    zone: LandingZone,
-    resources: LanguageResources,
-    target: Table,
-    checkpoints: str,
-) -> None:
-    """Publish the feed's new pages, land the topic's new messages, and append the features of all history."""
-    stream_feed_to_topic(spark, feed, topic, StreamRun(f"{checkpoints}/publish")).awaitTermination()
-    stream_to_landing(spark, topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
-    write_features(zone.articles(spark), resources, target)
+    resources: LanguageResources
+    target: Table
+    repeat_words: bool = True
+
+    @scratch_scope()
+    def append(self, articles: DataFrame) -> None:
+        """Append the features of a corpus, creating the table if it is absent."""
+        self.target.append(self._features(articles))
+
+    @scratch_scope()
+    def append_from_bucket(self, objects: DataFrame, prefix: str, quarantine: Table) -> None:
+        """Append the features of a bucket's articles, and set its malformed objects aside in ``quarantine``.
+
+        Opening one file per article is the dearest step, so the bucket is read once.
+        """
+        set_aside = F.when(~is_readable(), F.struct("object_name", "updated_at", "content")).alias("set_aside")
+        scanned = materialize(scan_articles(objects, prefix).select("status", set_aside, *ARTICLE_FIELDS))
+        quarantine.append(scanned.where(~is_readable()).select("set_aside.*"))
+        self.append(scanned.where(is_readable()))
+
+    def append_from_feed(
+        self, spark: SparkSession, feed: Feed, topic: Topic, zone: LandingZone, checkpoints: str
+    ) -> None:
+        """Publish the feed's new pages, land the topic's new messages, and append the features of all history.
+
+        On its first run the consumer begins at the topic's start, or it would miss what has just been published.
+        """
+        stream_feed_to_topic(spark, feed, topic, StreamRun(f"{checkpoints}/publish")).awaitTermination()
+        whole_topic = replace(topic, start="earliest")
+        stream_to_landing(spark, whole_topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
+        self.append(zone.articles(spark))
+
+    @scratch_scope()
+    def append_daily(self, articles: DataFrame, run_date: date) -> None:
+        """Append, under ``run_date``, the features of all stored articles that had landed by the end of that day.
+
+        Running a date twice appends it twice; ``refresh`` is the variant that is safe to retry.
+        """
+        features = self._features(articles.where(F.col("landed_at") <= end_of_day(run_date)))
+        self.target.append(features.withColumn("run_date", F.lit(run_date)), partition_by=["run_date"])
+
+    @scratch_scope()
+    def refresh(self, spark: SparkSession, zone: LandingZone, run_date: date) -> None:
+        """Replace the snapshot of ``run_date`` by the features of the articles as they stood at its end.
+
+        Other dates aren't touched. A run that fails, or that has no rows, leaves the date as it was.
+        """
+        features = self._features(zone.articles(spark, as_of=run_date))
+        self.target.replace_partitions(features.withColumn("run_date", F.lit(run_date)), ["run_date"])
+
+    def _features(self, articles: DataFrame) -> DataFrame:
+        return sentiment_features(articles, self.resources, self.repeat_words)

@@ -7,7 +7,7 @@ from newsflow import schemas
 from newsflow.functions.articles import LABELS
 from newsflow.functions.times import published_day
 from newsflow.operators.counts import count_words
-from newsflow.operators.messages import accepted_messages, decode_messages, is_accepted, quarantined
+from newsflow.operators.messages import decode_messages, is_accepted, quarantined
 from newsflow.operators.objects import is_readable, scan_articles
 from newsflow.operators.versions import corpus_changes, latest_articles
 from newsflow.operators.words import analyze
@@ -37,14 +37,44 @@ def read_compacted(spark: SparkSession, table: Table, readable: bool = True) ->
     return table.read(spark, _COMPACTED).where(is_readable() if readable else ~is_readable())
 
 
+class StoredWordCounts:
+    """Word counts that follow a corpus through its merges, numbered like those of ``StoredCorpus``."""
+
+    def __init__(self, spark: SparkSession, path: str, resources: LanguageResources):
+        self._counts = VersionedTable(spark, path, schemas.WORD_COUNTS, ["word"])
+        self._resources = resources
+
+    @scratch_scope()
+    def load(self, articles: DataFrame) -> None:
+        self._counts.commit(0, count_words(analyze(articles, self._resources)))
+
+    @scratch_scope()
+    def apply(self, changes: DataFrame, version: int) -> None:
+        """Count the new side of ``corpus_changes`` in and the old side out. No other article is analyzed."""
+        signed = F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "article")
+        versions = changes.select(signed).select("sign", "article.*")
+        deltas = materialize(count_words(analyze(versions, self._resources), F.col("sign")))
+        self._counts.commit(version, self._counts.added(deltas, before=version))
+
+    def read(self) -> DataFrame:
+        """The counts. A word that is no longer used stays, with zeros."""
+        return self._counts.read()
+
+    def read_with_change(self, since: int) -> DataFrame:
+        """The counts, and by how much the merges from version ``since`` on have changed them."""
+        earlier = self._counts.read(before=since).withColumnsRenamed({label: f"{label}_before" for label in LABELS})
+        change = ((F.col(label) - F.zeroifnull(f"{label}_before")).alias(f"{label}_change") for label in LABELS)
+        return self.read().join(earlier, "word", "left").select("word", *LABELS, *change)
+
+
 class StoredCorpus:
     """A table of articles into which messages are merged, the last write of a key winning.
 
-    Version 0 is the corpus as loaded, and each merge has a higher number. A merge writes only the rows that
-    it changes. If it is interrupted, run it again under the same number.
+    Version 0 is the corpus as loaded, and each merge has a higher number. A merge writes only the rows that it
+    changes. If it is interrupted, run it again under the same number. ``counts``, if given, are kept in step.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, counts: StoredWordCounts | None = None):
         self._articles = VersionedTable(
             spark,
             f"{path}/articles",
@@ -52,59 +82,38 @@ class StoredCorpus:
             [*ARTICLE_KEY, "article_id"],
         )
         self._quarantine = VersionedTable(spark, f"{path}/quarantine", schemas.REJECTED_MESSAGE, MESSAGE_ID)
+        self._counts = counts
 
     def load(self, articles: DataFrame) -> None:
         self._articles.commit(0, articles.withColumns({"action": F.lit("unchanged"), "merge_version": F.lit(0)}))
+        if self._counts:
+            self._counts.load(articles)
 
     @scratch_scope()
     def merge(self, messages: DataFrame, version: int) -> None:
         """Overwrite every stored row that has a message's key, add the new keys, and quarantine the rejects."""
+        lowest = max(self._articles.last_version() or 0, 1)
+        if version < lowest:
+            raise ValueError(f"The version of this merge must be at least {lowest}.")
         rejected_value = F.when(~is_accepted(), F.col("msg_value")).alias("msg_value")
         decoded = materialize(
             decode_messages(messages).select(*MESSAGE_ORDER, *ARTICLE_FIELDS, "reason", rejected_value)
         )
         self._quarantine.commit(version, quarantined(decoded))
         changes = corpus_changes(self._articles.read(before=version), latest_articles(decoded.where(is_accepted())))
+        if self._counts:
+            changes = materialize(changes)
+            self._counts.apply(changes, version)
         self._articles.commit(
             version,
             changes.select("article_id", *ARTICLE_KEY, "new.*", "action", F.lit(version).alias("merge_version")),
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The articles, each with the ``action`` that the last merge took on it."""
-        by_last_merge = F.col("merge_version") == self._articles.last_version(before)
+        by_last_merge = F.col("merge_version") == self._articles.last_version()
         action = F.when(by_last_merge, F.col("action")).otherwise("unchanged")
-        return self._articles.read(before).select("article_id", *ARTICLE_FIELDS, action.alias("action"))
+        return self._articles.read().select("article_id", *ARTICLE_FIELDS, action.alias("action"))
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
-
-
-class StoredWordCounts:
-    """Word counts that follow a corpus through its merges, numbered like those of ``StoredCorpus``."""
-
-    def __init__(self, spark: SparkSession, path: str, resources: LanguageResources):
-        self._counts = VersionedTable(spark, path, schemas.WORD_COUNTS, ["word"])
-        self._resources = resources
-
-    def load(self, articles: DataFrame) -> None:
-        self._counts.commit(0, count_words(analyze(articles, self._resources)))
-
-    @scratch_scope()
-    def merge(self, articles: DataFrame, messages: DataFrame, version: int) -> None:
-        """Count what merging ``messages`` changes in ``articles``. Only changed articles are analyzed."""
-        changes = corpus_changes(articles, latest_articles(accepted_messages(messages)))
-        signed = F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "article")
-        versions = changes.select(signed).select("sign", "article.*")
-        deltas = materialize(count_words(analyze(versions, self._resources), F.col("sign")))
-        self._counts.commit(version, self._counts.added(deltas, before=version))
-
-    def read(self) -> DataFrame:
-        """The counts. A word that is no longer used stays, with zeros."""
-        return self._counts.read()
-
-    def read_with_change(self, since: int) -> DataFrame:
-        """The counts, and by how much the merges from version ``since`` on have changed them."""
-        earlier = self._counts.read(before=since).withColumnsRenamed({label: f"{label}_before" for label in LABELS})
-        change = ((F.col(label) - F.zeroifnull(f"{label}_before")).alias(f"{label}_change") for label in LABELS)
-        return self.read().join(earlier, "word", "left").select("word", *LABELS, *change)

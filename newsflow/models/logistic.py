@@ -1,30 +1,21 @@
-"""Logistic regression of the label on the two class sums, for many trials in the same passes.
+"""Logistic regression of the label on the two class sums."""
 
-The two sums are almost collinear, which costs gradient methods many passes over the data. With only three
-weights, Newton's method is cheap: one aggregation gives every trial's loss, gradient and Hessian, and
-about ten of them reach the optimum.
-"""
-
-import itertools
-import json
-import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsflow.functions.basic import sigmoid
-from newsflow.operators.frames import cached
-
-INPUTS = ("positive_freq", "negative_freq")
+# The two sums are almost collinear, so the loss is flat along one direction and a loose tolerance stops early.
+_TOLERANCE = 1e-9
+_MAX_ITERATIONS = 200
 
-_MAX_PASSES = 200
-# A fit is done when a step promises less than this, or when the classes are all but separated.
-_MIN_GAIN = 1e-11
-_MIN_LOSS = 1e-5
+_CONCURRENT_FITS = 9
 
 
 class Weights(NamedTuple):
@@ -40,6 +31,8 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Fit:
+    """The weights found for one trial and penalty, and the size of what they were fitted on."""
+
     trial: int
     penalty: float
     train_rows: int
@@ -49,9 +42,7 @@ class Fit:
 
 def linear_score() -> Column:
     """The log odds of a row that has the two sums and the three weights."""
-    return (
-        F.col("w_bias") + F.col("w_positive") * F.col("positive_freq") + F.col("w_negative") * F.col("negative_freq")
-    )
+    return F.col("w_bias") + F.col("w_positive") * F.col("positive_freq") + F.col("w_negative") * F.col("negative_freq")
 
 
 def log_loss(score: Column) -> Column:
@@ -59,103 +50,29 @@ def log_loss(score: Column) -> Column:
     return F.greatest(score, F.lit(0.0)) - F.col("actual_label") * score + F.log1p(F.exp(-F.abs(score)))
 
 
-def fit_logistic(rows: DataFrame, penalties: Sequence[float] = (0.0,)) -> list[Fit]:
-    """One fit per penalty and ``trial`` of ``rows`` that has both classes.
+def fit_logistic(sums: DataFrame, penalties: Sequence[float] = (0.0,)) -> list[Fit]:
+    """One fit per penalty and ``trial``, such as a fold or a month, of the stored ``sums`` that has both classes.
 
-    A fit minimizes the mean log loss plus ``penalty / 2`` times the squared weights of the sums, when
-    these are scaled by their sample standard deviation. A constant sum gets weight 0. The weights that
-    are returned apply to the unscaled sums.
+    A fit minimizes the mean log loss plus ``penalty / 2`` times the squared weights of the sums, when these are
+    scaled by their sample standard deviation. A constant sum gets weight 0. The weights that are returned apply
+    to the unscaled sums.
     """
-    with cached(rows.select("trial", *INPUTS, "actual_label")) as examples:
-        searches = [
-            _Search(moments, penalty)
-            for moments in sorted(_moments(examples).collect())
-            if 0 < moments.positive < moments.rows
+    features = array_to_vector(F.array("positive_freq", "negative_freq"))
+    examples = sums.select("trial", F.col("actual_label").alias("label"), features.alias("features"))
+    trials = examples.groupBy("trial").agg(F.count("*").alias("rows"), F.sum("label").alias("positive"))
+
+    @inheritable_thread_target(sums.sparkSession)
+    def fit(trial: Row, penalty: float) -> Fit:
+        estimator = LogisticRegression(regParam=penalty, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+        model = estimator.fit(examples.where(F.col("trial") == trial.trial))
+        weights = Weights(model.intercept, *model.coefficients.toArray().tolist())
+        return Fit(trial.trial, penalty, trial.rows, trial.positive, weights)
+
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        running = [
+            pool.submit(fit, trial, penalty)
+            for trial in sorted(trials.collect())
+            if 0 < trial.positive < trial.rows
             for penalty in penalties
         ]
-        measure = _Derivatives(examples)
-        for _ in range(_MAX_PASSES):
-            running = [search for search in searches if not search.done]
-            if not running:
-                return [search.result() for search in searches]
-            for at in measure(running):
-                running[at.search].advance(at.loss, np.array(at.gradient), np.reshape(at.hessian, (3, 3)))
-    raise ArithmeticError(f"Logistic regression didn't converge in {_MAX_PASSES} passes.")
-
-
-def _moments(examples: DataFrame) -> DataFrame:
-    spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in INPUTS)
-    return examples.groupBy("trial").agg(
-        F.count("*").alias("rows"),
-        F.sum("actual_label").alias("positive"),
-        F.array(*map(F.avg, INPUTS)).alias("means"),
-        F.array(*spreads).alias("spreads"),
-    )
-
-
-class _Search:
-    """The damped Newton search of one fit, on centered and scaled sums."""
-
-    def __init__(self, moments: Row, penalty: float):
-        self.moments = moments
-        self.penalty = penalty
-        self.scales = np.array([1 / spread if spread else 0.0 for spread in moments.spreads])
-        self.point = np.array([math.log(moments.positive / (moments.rows - moments.positive)), 0.0, 0.0])
-        self.done = False
-        self._best_objective = math.inf
-        self._step = np.zeros(3)
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Move on from the derivatives at ``point``, or back by half if the last step made things worse."""
-        ridge = np.array([0.0, self.penalty, self.penalty])
-        objective = loss + ridge @ self.point**2 / 2
-        if objective > self._best_objective + _MIN_GAIN:
-            self._step /= 2
-            self.point -= self._step
-            return
-        self._best_objective = objective
-        if objective < _MIN_LOSS and not self.penalty:
-            self.done = True
-            return
-        gradient = gradient + ridge * self.point
-        self._step = -np.linalg.lstsq(hessian + np.diag(ridge), gradient, rcond=1e-14)[0]
-        self.point += self._step
-        self.done = -gradient @ self._step < _MIN_GAIN
-
-    def result(self) -> Fit:
-        slopes = self.point[1:] * self.scales
-        weights = Weights(float(self.point[0] - slopes @ self.moments.means), *slopes.tolist())
-        return Fit(self.moments.trial, self.penalty, self.moments.rows, self.moments.positive, weights)
-
-
-class _Derivatives:
-    """One pass over the examples: the mean loss, gradient and Hessian at the point of each search."""
-
-    _POINTS = "map<string,array<struct<search int, point array<double>, means array<double>, scales array<double>>>>"
-
-    def __init__(self, examples: DataFrame):
-        self._examples = examples
-        scaled = [(F.col(name) - F.col("means")[i]) * F.col("scales")[i] for i, name in enumerate(INPUTS)]
-        inputs = [F.lit(1.0), *scaled]
-        score = sum(F.col("point")[i] * value for i, value in enumerate(inputs))
-        residual, curvature = sigmoid(score) - F.col("actual_label"), sigmoid(score) * sigmoid(-score)
-        pairs = (sorted(pair) for pair in itertools.product(range(3), repeat=2))
-        self._aggregates = [
-            F.avg(log_loss(score)).alias("loss"),
-            F.array(*(F.avg(residual * value) for value in inputs)).alias("gradient"),
-            F.array(*(F.avg(curvature * inputs[i] * inputs[j]) for i, j in pairs)).alias("hessian"),
-        ]
-
-    def __call__(self, searches: list[_Search]) -> list[Row]:
-        points: dict[int, list[dict]] = {}
-        for number, search in enumerate(searches):
-            points.setdefault(search.moments.trial, []).append(
-                {
-                    "search": number,
-                    "point": search.point.tolist(),
-                    "means": search.moments.means,
-                    "scales": search.scales.tolist(),
-                }
-            )
-        of_trial = F.from_json(F.lit(json.dumps(points)), self._POINTS)[F.col("trial").cast("string")]
-        return self._examples.select("*", F.inline(of_trial)).groupBy("search").agg(*self._aggregates).collect()
+        return [future.result() for future in running]

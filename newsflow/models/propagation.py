@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.basic import array_sum
 from newsflow.operators.counts import sum_over_words
 from newsflow.operators.frames import cached, clustered
 from newsflow.operators.words import explode_words
@@ -21,7 +22,7 @@ def expand_lexicon(worded: DataFrame, resources: LanguageResources, iterations:
     linked, polarity_of = resources.lexicon.attach(
         worded.select("article_id", F.array_distinct("words").alias("words")), "words"
     )
-    seed_sum = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, word: total + F.coalesce(polarity_of(word), F.lit(0)))
+    seed_sum = array_sum(F.array_compact(F.transform("words", polarity_of)))
     links = linked.select(
         "article_id",
         F.size("words").alias("degree"),

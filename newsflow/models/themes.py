@@ -1,36 +1,37 @@
-"""Themes finer than the feed's categories, by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Themes finer than the feed's categories, by spherical k-means on TF-IDF vectors (Dhillon and Modha, 2001)."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
-from newsflow.operators.frames import cached, top_per_group
+from newsflow.operators.frames import top_per_group
 from newsflow.operators.joins import join_null_safe
-from newsflow.operators.words import explode_distinct_words
+from newsflow.operators.words import explode_words
 from newsflow.scratch import materialize
 
-# A word tells themes apart if it is in at least this many articles, and in no more than this share of them.
-_MIN_ARTICLES = 3
-_MAX_SHARE = 0.1
-
-# The model has a weight per theme and word, so this bounds its size. The report uses all words.
-_MODEL_WORDS = 20_000
+# Words are hashed to this many dimensions, so the model's size is fixed and yet no word is left out.
+_DIMENSIONS = 1 << 14
 
 
 def theme_summary(
-    analyzed: DataFrame, themes: int = 24, top_words: int = 10, iterations: int = 20, seed: int = 1
+    analyzed: DataFrame, themes: int = 24, top_words: int = 10, iterations: int = 12, seed: int = 1
 ) -> DataFrame:
     """One row per theme: its size and sentiment, its commonest category, and the words that mark it.
 
-    Every article counts under the theme that explains most of its words, or under a null theme if it has
-    no word that the model knows.
+    Every article counts once. One that has only words that all articles use counts under a null theme.
     """
-    corpus = materialize(analyzed.select("words", "label", "polarity", distinct_categories().alias("categories")))
+    corpus = materialize(
+        analyzed.select(
+            F.array_distinct("words").alias("words"), "label", "polarity", distinct_categories().alias("categories")
+        )
+    )
     articles = corpus.count()
-    themed = _with_themes(corpus, articles, LDA(k=themes, maxIter=iterations, seed=seed))
+    clustering = KMeans(
+        k=themes, maxIter=iterations, seed=seed, distanceMeasure="cosine", initMode="random", predictionCol="theme"
+    )
+    themed = _with_themes(corpus, clustering) if articles else _without_theme(corpus)
     tone = materialize(
         themed.groupBy("theme").agg(
             F.count("*").alias("articles"),
@@ -43,29 +44,30 @@ def theme_summary(
     return join_null_safe(described, _marking_words(themed, tone, articles, top_words), ["theme"], "left")
 
 
-def _with_themes(corpus: DataFrame, articles: int, lda: LDA) -> DataFrame:
-    usage = explode_distinct_words(corpus).groupBy("word").count()
-    telling = usage.where(F.col("count").between(_MIN_ARTICLES, max(_MAX_SHARE * articles, 10 * _MIN_ARTICLES)))
-    vocabulary = [row.word for row in telling.orderBy(F.desc("count"), "word").take(_MODEL_WORDS)]
-    if not vocabulary:
-        return corpus.withColumn("theme", F.lit(None).cast("int"))
+def _with_themes(corpus: DataFrame, clustering: KMeans) -> DataFrame:
+    hashed = HashingTF(inputCol="words", outputCol="used", numFeatures=_DIMENSIONS, binary=True).transform(corpus)
+    vectors = IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed)
+    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    placeable = vectors.where(has_direction)
+    if placeable.isEmpty():
+        return _without_theme(corpus)
+    placed = clustering.fit(placeable).transform(placeable).select(*corpus.columns, "theme")
+    return materialize(placed.unionByName(_without_theme(vectors.where(~has_direction).select(*corpus.columns))))
+
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    with cached(vectorizer.transform(corpus)) as vectors:
-        model = lda.fit(vectors, {lda.subsamplingRate: 0.25, lda.learningOffset: 1.0})
-        mixture = vector_to_array("topicDistribution")
-        theme = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)).cast("int"))
-        return materialize(model.transform(vectors).select(*corpus.columns, theme.alias("theme")))
+def _without_theme(corpus: DataFrame) -> DataFrame:
+    return corpus.withColumn("theme", F.lit(None).cast("int"))
 
 
 def _commonest_category(themed: DataFrame) -> DataFrame:
-    counts = themed.select("theme", F.explode("categories").alias("top_category")).groupBy("theme", "top_category").count()
-    return top_per_group(counts, ["theme"], [F.desc("count"), F.asc("top_category")], 1).select("theme", "top_category")
+    entries = themed.select("theme", F.explode("categories").alias("top_category"))
+    counts = entries.groupBy("theme", "top_category").count()
+    return top_per_group(counts, ["theme"], [F.desc("count"), F.asc("top_category")], 1).select(*entries.columns)
 
 
 def _marking_words(themed: DataFrame, sizes: DataFrame, articles: int, places: int) -> DataFrame:
     """Words rank by their share of the theme's articles, times the log of how far that exceeds their usual one."""
-    counts = explode_distinct_words(themed).groupBy("theme", "word").count()
+    counts = explode_words(themed).groupBy("theme", "word").count()
     # There is one size per theme.
     sized = join_null_safe(counts, F.broadcast(sizes.select("theme", "articles")), ["theme"])
     share = F.col("count") / F.col("articles")

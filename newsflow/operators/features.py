@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.articles import feature_vector
 from newsflow.functions.times import published_instant
 from newsflow.operators.counts import class_frequency_sums, class_totals, count_words, occurrences
+from newsflow.operators.joins import join_back
 from newsflow.operators.polarity import filter_text
 from newsflow.operators.words import analyze, explode_words
 from newsflow.resources import LanguageResources
@@ -72,7 +73,7 @@ def sentiment_features(
     counts = explode_words(corpus).groupBy("word").agg(*class_totals(copies), F.count("*").alias("tokens"))
     sums = class_frequency_sums(corpus.select("row_id", "words"), materialize(counts), uses=F.col("tokens"))
     features = (
-        corpus.join(sums, "row_id")
+        join_back(corpus, sums, "row_id")
         .withColumns({name: F.col(name) * copies for name in ("positive_freq", "negative_freq")})
         .withColumn("feature", feature_vector())
     )
@@ -90,6 +91,6 @@ def unmerged_features(articles: DataFrame, resources: LanguageResources) -> Data
     )
     counts = materialize(count_words(corpus))
     sums = class_frequency_sums(corpus.select("article_id", "words"), counts, uses=occurrences())
-    return explode_categories(corpus.join(sums, "article_id"), keep_empty=True).select(
+    return explode_categories(join_back(corpus, sums, "article_id"), keep_empty=True).select(
         "article_id", "category_pos", "category", "word_count", feature_vector().alias("feature"), "actual_label"
     )

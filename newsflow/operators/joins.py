@@ -29,7 +29,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column
     the facts may hold frequent keys that the table lacks; they are then counted here.
     """
     keys = list(keys)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(facts)
     row_bytes = _row_bytes(table)
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return facts.join(F.broadcast(table), keys, "left")
@@ -46,6 +46,17 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column
     return rare.join(table.select(*columns), keys, "left").unionByName(frequent)
 
 
+def join_back(stored: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    """Join a stored table to fixed-width ``results`` that were computed from it, at most one row per stored row.
+
+    The table's row count, which Parquet knows without a scan, bounds the size of the results. Within the
+    broadcast limit, the wide rows therefore stay where they are.
+    """
+    is_fixed_width = not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in results.schema)
+    fits = is_fixed_width and stored.count() * _fixed_row_bytes(results) <= _broadcast_limit(stored)
+    return stored.join(F.broadcast(results) if fits else results, key)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null equal to null. The keys are those of ``left``."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -60,4 +71,12 @@ def _row_bytes(table: DataFrame) -> Column:
         for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     )
-    return reduce(operator.add, variable, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+    return reduce(operator.add, variable, F.lit(_fixed_row_bytes(table)))
+
+
+def _fixed_row_bytes(table: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -2,12 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from newsflow.functions.articles import OBJECT_SUFFIX, article_key
 from newsflow.functions.strict_json import member_types, parse_object
 from newsflow.operators.messages import decode_articles
 from newsflow.schemas import ARTICLE_FIELDS
 
+_SPARK_TYPES = {"number": DoubleType(), "boolean": BooleanType(), "array": ArrayType(StringType())}
+
+# More distinct member names than this are data rather than a schema.
+_MAX_MEMBERS = 10_000
+
 
 def select_files(objects: DataFrame, prefix: str, suffix: str = OBJECT_SUFFIX) -> DataFrame:
     """Keep the objects with that name prefix and suffix. The prefix is plain text, not a folder."""
@@ -47,3 +53,18 @@ def infer_members(objects: DataFrame, prefix: str) -> DataFrame:
         )
         .withColumn("declared", F.col("member_name").isin(*ARTICLE_FIELDS))
     )
+
+
+def scan_inferred(objects: DataFrame, prefix: str) -> DataFrame:
+    """``(object_name, article)`` for the readable objects, with a schema inferred from all of them.
+
+    A member that is an object, or whose type differs between articles, is kept as text.
+    """
+    json_type = F.nullif(F.col("json_type"), F.lit("null"))
+    only_type = F.when(F.count(json_type) == 1, F.max(json_type))
+    members = infer_members(objects, prefix).groupBy("member_name").agg(only_type).take(_MAX_MEMBERS + 1)
+    if len(members) > _MAX_MEMBERS:
+        raise ValueError(f"The objects have more than {_MAX_MEMBERS} member names; read them with a declared schema.")
+    schema = StructType([StructField(name, _SPARK_TYPES.get(kind, StringType())) for name, kind in sorted(members)])
+    readable = select_files(objects, prefix).where(parse_object(F.col("content"), []).isNotNull())
+    return readable.select("object_name", F.from_json("content", schema).alias("article"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import encode_label, sentiment_label
-from newsflow.functions.basic import let
+from newsflow.functions.basic import array_sum, let
 from newsflow.functions.text import compose_text, has_text, tone_tokens
 from newsflow.operators.frames import with_computed
 from newsflow.operators.word_table import Finder
@@ -33,8 +33,7 @@ def with_tone(rows: DataFrame, name: str, text: Column, resources: LanguageResou
     tokenized, modifier_of = resources.modifiers.attach(tokenized, "_tokens")
 
     def summary(scores: Column) -> Column:
-        total = F.aggregate(scores, F.lit(0).cast("bigint"), lambda so_far, score: so_far + score)
-        return F.struct(F.array_size(scores).alias("scored"), total.alias("total"))
+        return F.struct(F.array_size(scores).alias("scored"), array_sum(scores).alias("total"))
 
     tone = let(_word_scores(F.col("_tokens"), polarity_of, modifier_of), summary)
     return with_computed(tokenized, name, tone).select(*rows.columns, name)

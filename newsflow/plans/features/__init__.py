@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow import schemas
 from newsflow.functions.times import utc_day
-from newsflow.jobs.features import append_daily_features, bucket_to_features, refresh_features, run_end_to_end
+from newsflow.jobs.features import FeatureJob
 from newsflow.operators import features, leakage
 from newsflow.operators.frames import no_rows
 from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
@@ -27,7 +27,8 @@ def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job from the bucket's JSON objects to a new feature table, and read that back."""
     data, target = DataFolder(spark, data_dir), new_table(spark, "features")
-    bucket_to_features(data.objects(), DEFAULT_PREFIX, data.resources, target, new_table(spark, "quarantine"))
+    quarantine = new_table(spark, "quarantine")
+    FeatureJob(data.resources, target).append_from_bucket(data.objects(), DEFAULT_PREFIX, quarantine)
     return target.read(spark, schemas.FEATURES)
 
 
@@ -35,7 +36,7 @@ def feed_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages, from the feed's pages over a topic and a landing zone to the feature table."""
     data, target = DataFolder(spark, data_dir), new_table(spark, "features")
     topic, zone = FolderTopic(new_path(spark, "topic")), LandingZone(new_path(spark, "landing"))
-    run_end_to_end(spark, data.feed(), topic, zone, data.resources, target, new_path(spark, "checkpoints"))
+    FeatureJob(data.resources, target).append_from_feed(spark, data.feed(), topic, zone, new_path(spark, "checkpoints"))
     return target.read(spark, schemas.FEATURES)
 
 
@@ -47,7 +48,7 @@ def daily_feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_day is None:
         return no_rows(spark, schemas.DATED_FEATURES)
     for run_date in (last_day - timedelta(days=1), last_day):
-        append_daily_features(articles, data.resources, target, run_date)
+        FeatureJob(data.resources, target).append_daily(articles, run_date)
     return target.read(spark, schemas.DATED_FEATURES)
 
 
@@ -60,7 +61,7 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = LandingZone(new_path(spark, "landing"))
     stream_to_landing(spark, data.topic(), zone, first_run(spark)).awaitTermination()
     for run_date in (last_day - timedelta(days=1), last_day, last_day):
-        refresh_features(spark, zone, data.resources, target, run_date)
+        FeatureJob(data.resources, target).refresh(spark, zone, run_date)
     return target.read(spark, schemas.DATED_FEATURES)
 
 

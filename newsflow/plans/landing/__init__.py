@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.jobs.maintenance import StoredCorpus, StoredWordCounts, compact_bucket, read_compacted
-from newsflow.operators.objects import infer_members, scan_articles
+from newsflow.operators.messages import accepted_messages
+from newsflow.operators.objects import infer_members, scan_articles, scan_inferred
+from newsflow.operators.versions import corpus_changes, latest_articles
 from newsflow.plans.common import new_path, new_table
 from newsflow.plans.data_folder import DataFolder
 from newsflow.reports.delivery import objects_per_day
@@ -25,6 +27,11 @@ def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_members(DataFolder(spark, data_dir).objects(), DEFAULT_PREFIX)
 
 
+def landed_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed articles with a typed column for every member that they have, declared or not."""
+    return scan_inferred(DataFolder(spark, data_dir).objects(), DEFAULT_PREFIX).select("object_name", "article.*")
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the bucket into a table by publication day, and sum up what that table holds."""
     table = new_table(spark, "compacted")
@@ -47,5 +54,5 @@ def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = data.articles()
     counts = StoredWordCounts(spark, new_path(spark, "word_counts"), data.resources)
     counts.load(articles)
-    counts.merge(articles, data.messages(), version=1)
+    counts.apply(corpus_changes(articles, latest_articles(accepted_messages(data.messages()))), version=1)
     return counts.read_with_change(since=1)

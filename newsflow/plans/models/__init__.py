@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import distinct_categories
+from newsflow.jobs.models import train_on_history
 from newsflow.models import bayes, validation
 from newsflow.models.categories import predict_categories
 from newsflow.models.propagation import expand_lexicon
@@ -23,15 +24,10 @@ _PREDICTIONS = (
 _WORD_PREDICTIONS = "article_id bigint, probability double, predicted_label int, actual_label int"
 
 
-def train_on_history(data: DataFolder) -> SentimentModel | None:
-    """Fit and save the sentiment model, reading only the training period."""
-    history = split_by_time(data.articles(), TEST_FROM).where(is_training())
-    return SentimentModel.train(labelled_words(history, data.resources), new_path(data.spark, "model"))
-
-
 def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the sentiment model, and return its weights and loss as loaded back."""
-    model = train_on_history(DataFolder(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    model = train_on_history(data.articles(), data.resources, TEST_FROM, new_path(spark, "model"))
     return model.summary if model else no_rows(spark, SUMMARY)
 
 

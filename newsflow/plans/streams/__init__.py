@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.jobs.models import train_on_history
 from newsflow.operators.counts import count_words
 from newsflow.operators.frames import no_rows
-from newsflow.plans.common import first_run, new_path, new_table
+from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
 from newsflow.plans.data_folder import DataFolder
-from newsflow.plans.models import train_on_history
 from newsflow.streaming import scoring
 from newsflow.streaming.current import CategoryWindows, LiveWordCounts, NegativeAlerts
 from newsflow.streaming.ingest import NEW_ARTICLES, announce_new_articles
@@ -16,8 +16,8 @@ from newsflow.streaming.outlets import Bursts, SlidingTone
 
 def stream_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice per article, however often it is sent and however late."""
-    output = new_table(spark, "new_articles")
-    announce_new_articles(spark, DataFolder(spark, data_dir).topic(), output.target, first_run(spark)).awaitTermination()
+    data, output = DataFolder(spark, data_dir), new_table(spark, "new_articles")
+    announce_new_articles(spark, data.topic(), output.target, first_run(spark)).awaitTermination()
     return output.read(spark, NEW_ARTICLES)
 
 
@@ -39,7 +39,7 @@ def stream_feature_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved sentiment model's prediction for every message's article."""
     data, output = DataFolder(spark, data_dir), new_table(spark, "predictions")
-    model = train_on_history(data)
+    model = train_on_history(data.articles(), data.resources, TEST_FROM, new_path(spark, "model"))
     if model is None:
         return no_rows(spark, scoring.MESSAGE_PREDICTIONS)
     scoring.prediction_stream(spark, data.topic(), data.resources, model, output, first_run(spark)).awaitTermination()

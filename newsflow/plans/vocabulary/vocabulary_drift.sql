@@ -7,7 +7,8 @@ WITH occurrences AS (
     FROM occurrences WHERE landed < TIMESTAMP '2024-04-01' GROUP BY word
 ), weekly AS (
     SELECT week_start, word, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS p
-    FROM (SELECT word, date_trunc('week', landed)::DATE AS week_start FROM occurrences WHERE landed >= TIMESTAMP '2024-04-01')
+    FROM (SELECT *, date_trunc('week', landed)::DATE AS week_start FROM occurrences)
+    WHERE landed >= TIMESTAMP '2024-04-01'
     GROUP BY week_start, word
 ), compared AS (
     SELECT week_start, n, p, q, (coalesce(p, 0) + coalesce(q, 0)) / 2 AS middle

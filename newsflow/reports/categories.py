@@ -48,7 +48,8 @@ def shift_alerts(daily: DataFrame, baseline_days: int = 28, min_articles: int =
     alert = F.when(n < min_articles, "none").when(z <= -min_z, "drop").when(z >= min_z, "rise").otherwise("none")
     return (
         _placed(daily)
-        .withColumns({f"baseline_{name}": _sum_over_days(name, -baseline_days, -1) for name in ("articles", "positive")})
+        .withColumn("baseline_articles", _sum_over_days("articles", -baseline_days, -1))
+        .withColumn("baseline_positive", _sum_over_days("positive", -baseline_days, -1))
         .where((b > 0) & (b < m))
         .withColumn("z", surplus / F.sqrt(n.cast("double") * b * (m - b)))
         .select("category", "published_day", "articles", "baseline_articles", "z", alert.alias("alert"))

@@ -1,14 +1,15 @@
 """Reports from mergeable summaries of a fixed size, for when exact counts or sorts would be too dear."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.articles import LABELS, distinct_categories
+from newsflow.functions.articles import distinct_categories
 from newsflow.functions.basic import floor_div
 from newsflow.functions.times import month_start, published_day, published_instant, utc_day
 from newsflow.operators.words import explode_words
 from newsflow.schemas import ARTICLE_KEY, MESSAGE_ID
-from newsflow.scratch import materialize
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -31,21 +32,18 @@ def vocabulary_sizes(analyzed: DataFrame) -> DataFrame:
 
 
 def frequent_words(analyzed: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The words that make up at least ``min_share`` of a class, found in bounded memory.
+    """The words that make up at least ``min_share`` of a class, found in one pass and bounded memory.
 
-    A first pass keeps ``2 / min_share`` counters per class and can't miss such a word (Karp, Shenker and
-    Papadimitriou, 2003). A second pass counts those candidates exactly, and all other words as one.
+    Each class has a frequent-items sketch (Anderson et al., 2017). Its counts are never too low, so no such word
+    is missed, and they are too high by at most a fifth of ``min_share``.
     """
-    tokens = explode_words(materialize(analyzed.select("label", "words")))
-    by_class = tokens.select(*(F.when(F.col("label") == label, F.col("word")).alias(label) for label in LABELS))
-    found = by_class.freqItems(list(LABELS), min_share / 2).first()
-    candidates = sorted({word for words in found for word in words if word is not None})
-    is_candidate = F.col("word").isin(candidates)
+    top = F.call_function("approx_top_k", "word", F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share)))
     return (
-        tokens.groupBy("label", F.when(is_candidate, F.col("word")).alias("word"))
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("label_total", F.sum("occurrences").over(Window.partitionBy("label")))
-        .where(F.col("word").isNotNull() & (F.col("occurrences") / F.col("label_total") >= min_share))
+        explode_words(analyzed)
+        .groupBy("label")
+        .agg(top.alias("top"), F.count("*").alias("label_total"))
+        .select("label", F.inline("top").alias("word", "occurrences"), "label_total")
+        .where(F.col("occurrences") / F.col("label_total") >= min_share)
     )
 
 

@@ -2,10 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _FILE_FORMATS = ("parquet", "orc", "json", "avro")
@@ -43,11 +41,6 @@ class Table:
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
         self._save(writer.mode("overwrite"))
 
-    def replace_partition(self, rows: DataFrame, column: str, value: date | int) -> None:
-        """Make ``rows`` the whole of one partition, so that writing it again adds nothing."""
-        rows = materialize(rows)
-        self.replace_partitions(rows.withColumn(column, F.lit(value)), [column])
-
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table's columns that ``schema`` declares, in that order."""
         declared = StructType.fromDDL(schema)

@@ -1,105 +1,117 @@
 """Keyed updates on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from newsflow.filesystem import Location
 from newsflow.operators.frames import no_rows
 from newsflow.operators.joins import join_null_safe
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|changes)")
+_FOLDER_NAME = re.compile(r"v(\d+)-try(\d+)-from(\d+)")
 _SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_MAX_PRUNING_VALUES = 1000
 
+# With more values of the first key than this, a scan is narrowed to their range rather than to a list of them.
+_MAX_LISTED_VALUES = 200
+
+# Days and instants pass through Python as numbers, since its own types end at the years 1 and 9999.
+_AS_NUMBER = {
+    DateType(): (F.unix_date, F.date_from_unix_date),
+    TimestampType(): (F.unix_micros, F.timestamp_micros),
+}
+
+
+class _Folder(NamedTuple):
+    """The net changes of the versions from ``since`` to ``version``."""
 
-class _Commit(NamedTuple):
     version: int
     attempt: int
-    kind: str
+    since: int
 
     @property
-    def folder(self) -> str:
-        return f"v{self.version:010d}-{self.attempt:03d}-{self.kind}"
+    def name(self) -> str:
+        return f"v{self.version:010d}-try{self.attempt}-from{self.since}"
 
 
 class VersionedTable:
-    """A table with unique ``keys``, whose every update is a new, numbered folder.
+    """A table with unique ``keys``, whose every update is a new, numbered folder of changed rows.
 
-    An update writes only the rows that change, and every ``compact_every``-th one the whole table. It
-    becomes visible when Spark has marked its folder complete, so an interrupted update leaves no trace.
-    A job that computes version n from ``read(before=n)`` can be run again and counts nothing twice.
+    A folder counts once Spark has marked it complete, so an interrupted update leaves no trace. A job that
+    computes version n from ``read(before=n)`` can be run again and counts nothing twice.
 
-    There must be one writer at a time. Nothing is ever deleted; folders older than the second-last
-    ``full`` one are no longer needed.
+    When the table consists of more than ``max_folders`` folders, an update takes the small, recent ones into its
+    own. A large folder is rewritten only when the changes on top of it have grown as large, so the cost of
+    updates follows their size and not the table's. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 20):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
-        self._compact_every = compact_every
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = 16):
+        self._spark, self._path, self._schema, self._max_folders = spark, path, schema, max_folders
         self._fields = StructType.fromDDL(schema)
+        self.keys = list(keys)
         self.columns = self._fields.names
         self._values = [name for name in self.columns if name not in self.keys]
 
     def last_version(self, before: int | None = None) -> int | None:
-        return next((commit.version for commit in self._complete(before)), None)
+        newest = self._newest(before)
+        return newest.version if newest else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        return self._resolve(self._chain(before), lambda rows: rows)
+        return self._resolve(self._folders(before), lambda rows: rows)
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows of ``read(before)`` that equal a row of ``wanted``, whose columns are the leading keys.
 
-        Files are sorted by key. If ``wanted`` has few values of the first key, such as a handful of days,
-        Parquet's statistics let the scan skip all others.
+        Files are sorted by key, so Parquet's statistics let the scan skip those that hold no wanted value of
+        the first key, such as the days that a batch doesn't touch.
         """
-        chain = self._chain(before)
-        if not chain:
-            return no_rows(self.spark, self.schema)
-        first_key = F.col(self.keys[0])
-        values = [row[0] for row in wanted.select(first_key.cast("string")).distinct().take(_MAX_PRUNING_VALUES)]
-        nearby = F.lit(True)
-        if len(values) < _MAX_PRUNING_VALUES:
-            key_type = self._fields[self.keys[0]].dataType
-            nearby = first_key.isin([F.lit(value).cast(key_type) for value in values if value is not None])
-            nearby |= first_key.isNull() & F.lit(None in values)
+        folders = self._folders(before)
+        nearby = self._first_key_filter(wanted) if folders else None
 
         def restrict(rows: DataFrame) -> DataFrame:
             return join_null_safe(rows.where(nearby), wanted.distinct(), wanted.columns, "left_semi")
 
-        return self._resolve(chain, restrict)
+        return self._resolve(folders, restrict)
+
+    def added(self, deltas: DataFrame, before: int) -> DataFrame:
+        """For a table of totals: the new totals of the keys in ``deltas``, which has one row per key."""
+        if self.last_version(before) is None:
+            return deltas.select(*self.columns)
+        stored = self.matching(deltas.select(*self.keys), before)
+        totals = (F.sum(name).alias(name) for name in self._values)
+        return stored.unionByName(deltas.select(*self.columns)).groupBy(*self.keys).agg(*totals)
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted."""
+        folders = self._folders(before=version)
         changes = self._stamp(rows, version, deleted=False)
-        chain = self._chain(version)
-        if chain and replacing is not None:
+        if folders and replacing is not None:
             blank = replacing.select(*self.keys, *(F.lit(None).alias(name) for name in self._values))
             changes = changes.unionByName(self._stamp(blank, version, deleted=True))
 
-        kind = "changes" if 0 < len(chain) < self._compact_every else "full"
-        if chain and kind == "full":
-            whole = self._resolve(chain, lambda rows: rows, pending=changes)
-            changes = self._stamp(whole, version, deleted=False)
-
-        attempt = 1 + max((commit.attempt for commit in self._listed() if commit.version == version), default=0)
-        writer = changes.sortWithinPartitions(*self.keys).write.options(**_SUCCESS_MARKER)
-        writer.parquet(self._path_of(_Commit(version, attempt, kind)))
-
-    def added(self, deltas: DataFrame, before: int) -> DataFrame:
-        """For a table of totals: the new totals of the keys in ``deltas``, which should be stored."""
-        stored = self.matching(deltas.select(*self.keys), before)
-        totals = (F.sum(name).alias(name) for name in self._values)
-        return stored.unionByName(deltas.select(*stored.columns)).groupBy(*self.keys).agg(*totals)
+        absorbed = self._worth_absorbing(folders)
+        kept = folders[len(absorbed) :]
+        if absorbed:
+            changes = self._net(changes.unionByName(self._scan(absorbed)))
+        if not kept:
+            changes = changes.where(~F.col("_deleted"))
+
+        attempt = 1 + max((folder.attempt for folder in self._listed(version)), default=0)
+        target = _Folder(version, attempt, since=kept[0].version + 1 if kept else 0)
+        changes.sortWithinPartitions(*self.keys).write.options(**_SUCCESS_MARKER).parquet(self._path_of(target))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last update needs. They are never deleted here."""
+        current = self._folders(before=None)
+        if not current:
+            return []
+        last = current[0].version
+        needed = {*current, *self._folders(before=last)}
+        return [self._path_of(old) for old in self._listed() if old.version <= last and old not in needed]
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
         """Within a version, a row outranks the deletion of its key."""
@@ -107,52 +119,68 @@ class VersionedTable:
         rank = F.lit(2 * version + (not deleted)).cast("bigint")
         return rows.select(*typed, rank.alias("_rank"), F.lit(deleted).alias("_deleted"))
 
-    def _resolve(
-        self, chain: list[_Commit], restrict: Callable[[DataFrame], DataFrame], pending: DataFrame | None = None
-    ) -> DataFrame:
-        """Lay the changes over the full version. Only the changes are aggregated."""
-        if not chain:
-            return no_rows(self.spark, self.schema)
-        *updates, full = chain
-        base = restrict(self._scan([full])).select(*self.columns)
-        parts = ([restrict(self._scan(updates))] if updates else []) + ([] if pending is None else [pending])
-        if not parts:
+    def _net(self, changes: DataFrame) -> DataFrame:
+        """The last change of each key."""
+        last = F.max_by(F.struct(*self._values, "_rank", "_deleted"), "_rank")
+        return changes.groupBy(*self.keys).agg(last.alias("_last")).select(*self.keys, "_last.*")
+
+    def _resolve(self, folders: list[_Folder], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the later folders over the oldest, which is the bulk of the table and is never aggregated."""
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        *later, oldest = folders
+        base = restrict(self._scan([oldest])).select(*self.columns)
+        if not later:
             return base
-        changes = reduce(DataFrame.unionByName, parts)
-        newest = (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*self._values, "_deleted"), "_rank").alias("_newest"))
-            .select(*self.keys, "_newest.*")
-        )
+        changes = restrict(self._scan(later))
         untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.where(~F.col("_deleted")).drop("_deleted"))
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _rank bigint, _deleted boolean")
-        return reader.parquet(*map(self._path_of, commits))
-
-    def _chain(self, before: int | None) -> list[_Commit]:
-        """The commits that make up the table, from the newest back to a full one."""
-        chain = []
-        for commit in self._complete(before):
-            chain.append(commit)
-            if commit.kind == "full":
-                return chain
-        if chain:
-            raise FileNotFoundError(f"{self.path} has changes but not the full version that they apply to.")
-        return chain
-
-    def _complete(self, before: int | None) -> Iterator[_Commit]:
-        """Each version's last complete attempt, newest first."""
-        for commit in sorted(self._listed(), reverse=True):
-            earlier = before is None or commit.version < before
-            if earlier and Location(self.spark, f"{self._path_of(commit)}/_SUCCESS").exists():
-                before = commit.version
-                yield commit
-
-    def _listed(self) -> list[_Commit]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children()))
-        return [_Commit(int(name[1]), int(name[2]), name[3]) for name in names]
-
-    def _path_of(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.folder}"
+        return untouched.unionByName(self._net(changes).where(~F.col("_deleted")).select(*self.columns))
+
+    def _first_key_filter(self, wanted: DataFrame) -> Column:
+        key = F.col(self.keys[0])
+        pack, unpack = _AS_NUMBER.get(self._fields[self.keys[0]].dataType, (F.lit, F.lit))
+        present = wanted.select(pack(key).alias("value")).dropna()
+        values = [row.value for row in present.distinct().take(_MAX_LISTED_VALUES + 1)]
+        if len(values) <= _MAX_LISTED_VALUES:
+            return key.isNull() | key.isin([unpack(F.lit(value)) for value in values])
+        bounds = present.agg(F.min("value"), F.max("value")).first()
+        return key.isNull() | key.between(*(unpack(F.lit(bound)) for bound in bounds))
+
+    def _worth_absorbing(self, folders: list[_Folder]) -> list[_Folder]:
+        """The newest folders, back to the oldest that is no larger than all after it together."""
+        if len(folders) < self._max_folders:
+            return []
+        sizes = [Location(self._spark, self._path_of(folder)).size() for folder in folders]
+        oldest = max((age for age, size in enumerate(sizes) if size <= sum(sizes[:age])), default=0)
+        return folders[: oldest + 1]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _rank bigint, _deleted boolean")
+        return reader.parquet(*map(self._path_of, folders))
+
+    def _folders(self, before: int | None) -> list[_Folder]:
+        """The folders that make up the table, newest first."""
+        newest = self._newest(before)
+        folders = [newest] if newest else []
+        while folders and (since := folders[-1].since):
+            earlier = self._newest(before=since)
+            if earlier is None or earlier.version != since - 1:
+                raise FileNotFoundError(f"{self._path} lacks version {since - 1}, which later ones build on.")
+            folders.append(earlier)
+        return folders
+
+    def _newest(self, before: int | None) -> _Folder | None:
+        """The last complete folder. Versions mostly count up by one, which spares a look at all the others."""
+        for version in (before - 1, None) if before else (None,):
+            for folder in sorted(self._listed(version), reverse=True):
+                is_earlier = before is None or folder.version < before
+                if is_earlier and Location(self._spark, f"{self._path_of(folder)}/_SUCCESS").exists():
+                    return folder
+        return None
+
+    def _listed(self, version: int | None = None) -> list[_Folder]:
+        names = Location(self._spark, self._path).children("v*" if version is None else f"v{version:010d}-*")
+        return [_Folder(*map(int, name.groups())) for name in map(_FOLDER_NAME.fullmatch, names) if name]
+
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self._path}/{folder.name}"

@@ -1,12 +1,15 @@
 """Comparing a DataFrame with expected rows, or with what DuckDB makes of a statement."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from newsflow.plans.sql import expand
 from tests.samples import TABLE_SCHEMAS
 
 
@@ -19,6 +22,13 @@ def column(result: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(result, *order)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -27,9 +37,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def sql_rows(statement: str, data_dir: str) -> list[dict]:
+    """The rows of a statement, in which ``${name}`` stands for one of the library's."""
+    return run_sql(expand(statement), data_dir).to_pylist()
+
+
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert _type_names(actual) == _type_names(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

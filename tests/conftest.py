@@ -1,11 +1,22 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from hypothesis import HealthCheck, settings
 
 from newsflow import schemas
+from newsflow.plans.catalog import all_queries
 from newsflow.resources import LanguageResources
+from newsflow.scratch import scratch_scope
 from newsflow.session import build_session
-from tests import samples
+from tests import awkward, samples
+
+# An example is a whole list of inputs and costs a Spark job, so there are few of them.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -28,12 +39,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample tables at each size."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The sample tables, with 2,500 articles."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(samples.TABLE_SCHEMAS, []))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def resources(spark) -> LanguageResources:
     return LanguageResources.from_tables(
         lexicon=samples.frame(spark, samples.LEXICON, schemas.LEXICON),
@@ -41,3 +62,38 @@ def resources(spark) -> LanguageResources:
         stop_words=samples.frame(spark, samples.STOP_WORDS, schemas.STOP_WORDS),
         lemmas=samples.frame(spark, samples.LEMMAS, schemas.LEMMAS),
     )
+
+
+@pytest.fixture(scope="module")
+def pool(spark):
+    """Small jobs spend their time on planning rather than on the cores, so a module may run several at once."""
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def start_query(spark, pool):
+    """Start a ready-made query in a session of its own, with extra SQL settings."""
+
+    def run(name: str, data_dir: str, sql_settings: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        for setting, value in sql_settings.items():
+            session.conf.set(setting, value)
+        with scratch_scope():
+            return all_queries()[name](session, data_dir).toArrow()
+
+    def start(name: str, data_dir: str, sql_settings: dict[str, str] | None = None) -> Future[pa.Table]:
+        return pool.submit(run, name, data_dir, sql_settings or {})
+
+    return start
+
+
+@pytest.fixture(scope="module")
+def selected(request):
+    """The parameters of those cases of a test that this run has selected, for starting them ahead."""
+
+    def cases(test) -> list[dict]:
+        return [item.callspec.params for item in request.session.items if item.function is test]
+
+    return cases

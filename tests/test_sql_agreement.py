@@ -2,15 +2,58 @@
 
 import pytest
 
+from newsflow.operators.joins import BROADCAST_LIMIT_SETTING
+from newsflow.operators.word_table import INLINE_LIMIT_SETTING
 from newsflow.plans.catalog import all_queries
 from newsflow.plans.sql import statement, statement_names
 from tests.comparison import assert_matches_sql
 
-QUERIES = all_queries()
-STATED = [name for name in QUERIES if name in statement_names()]
+STATED = [name for name in all_queries() if name in statement_names()]
+UNSTATED = [name for name in all_queries() if name not in statement_names()]
 
+# These limits are so low that small tables take the paths that are meant for large ones.
+LIMITS = {
+    "usual": {},
+    "large_tables": {BROADCAST_LIMIT_SETTING: "900", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "large_resources": {INLINE_LIMIT_SETTING: "2"},
+}
+JOINING = [
+    "sentiment_features",
+    "unmerged_article_features",
+    "holdout_features",
+    "leave_one_out_features",
+    "point_in_time_features",
+    "landing_upsert",
+    "source_tone_bias",
+    "story_threads",
+    "naive_bayes_sentiment",
+    "lexicon_expansion",
+    "unscored_article_relabel",
+    "stream_feature_scoring",
+]
+LOOKING_UP = ["article_polarity", "article_words", "headline_body_gap", "lexicon_expansion", "stream_word_counts"]
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_sql_on_the_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+CASES = [
+    *((name, tables, "usual") for tables in ("awkward_dir", "sample_dir", "empty_dir") for name in STATED),
+    *((name, "awkward_dir", "large_tables") for name in JOINING),
+    *((name, "awkward_dir", "large_resources") for name in LOOKING_UP),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, start_query, selected):
+    cases = [(case["name"], case["tables"], case["limits"]) for case in selected(test_query_agrees_with_its_sql)]
+    return {
+        (name, tables, limits): start_query(name, request.getfixturevalue(tables), LIMITS[limits])
+        for name, tables, limits in cases
+    }
+
+
+@pytest.mark.parametrize("name, tables, limits", CASES)
+def test_query_agrees_with_its_sql(request, results, name, tables, limits):
+    assert_matches_sql(results[name, tables, limits].result(), statement(name), request.getfixturevalue(tables))
+
+
+def test_the_other_queries_give_no_rows_for_empty_tables(start_query, empty_dir):
+    running = {name: start_query(name, empty_dir) for name in UNSTATED}
+    assert {name: result.result().num_rows for name, result in running.items()} == dict.fromkeys(UNSTATED, 0)
