@@ -24,6 +24,7 @@ from newsflow.cli.options import (
     run_of,
     topic_of,
 )
+from newsflow.jobs.maintenance import StoredCorpus
 from newsflow.models.sentiment import SentimentModel
 from newsflow.operators.polarity import label_articles
 from newsflow.sources.table import Table
@@ -42,9 +43,10 @@ _LIVE_TABLES = {
     "bursts": Bursts,
     "ingest-health": IngestHealth,
     "delivery-latency": DeliveryLatency,
+    "corpus": StoredCorpus,
 }
 
-_add_output = path_option("--output", "folder that the stream writes to")
+_add_output = path_option("--output", "folder that the job writes to")
 _CONSUMER = (add_topic, add_run, _add_output)
 
 
@@ -137,5 +139,5 @@ def stream_delivery_latency(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(option("table", choices=_LIVE_TABLES), _add_output, add_optional_target)
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Show or write out the present state of a table that a stream keeps current."""
+    """Show or write out the present state of a table that a stream or a merge keeps current."""
     deliver(_LIVE_TABLES[args.table](spark, args.output).read(), args)

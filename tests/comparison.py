@@ -3,14 +3,15 @@
 import io
 import json
 import math
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from newsflow.plans.sql import expand
-from tests.samples import TABLE_SCHEMAS
+from tests.samples import TABLE_SCHEMAS, frame
 
 
 def rows_of(result: DataFrame, *order: str) -> list[dict]:
@@ -22,6 +23,12 @@ def column(result: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(result, *order)]
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What an expression makes of each text."""
+    inputs = frame(spark, [{"text": text} for text in texts], "text string")
+    return {row["text"]: row["value"] for row in rows_of(inputs.withColumn("value", expression(inputs.text)))}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
