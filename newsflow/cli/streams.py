@@ -28,6 +28,7 @@ from newsflow.jobs.maintenance import StoredCorpus
 from newsflow.models.sentiment import SentimentModel
 from newsflow.operators.polarity import label_articles
 from newsflow.sources.table import Table
+from newsflow.sources.version_folders import VersionFolders
 from newsflow.streaming import ingest, scoring
 from newsflow.streaming.current import CategoryWindows, LiveWordCounts, NegativeAlerts
 from newsflow.streaming.monitoring import DeliveryLatency, IngestHealth
@@ -141,3 +142,10 @@ def stream_delivery_latency(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Show or write out the present state of a table that a stream or a merge keeps current."""
     deliver(_LIVE_TABLES[args.table](spark, args.output).read(), args)
+
+
+@COMMANDS.add(path_option("--table", "a folder of numbered versions, below a job's output"))
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of such a table that are no longer needed, for a retention job to remove."""
+    for folder in VersionFolders(spark, args.table).superseded():
+        print(folder.path)

@@ -17,6 +17,9 @@ _MAX_ITERATIONS = 200
 
 _CONCURRENT_FITS = 9
 
+# Every iteration is a job, and a task with fewer of these narrow rows takes longer to start than to run.
+_MIN_ROWS_PER_TASK = 100_000
+
 
 class Weights(NamedTuple):
     """The weights of the feature ``[1, positive_freq, negative_freq]``."""
@@ -64,7 +67,8 @@ def fit_logistic(sums: DataFrame, penalties: Sequence[float] = (0.0,)) -> list[F
     @inheritable_thread_target(sums.sparkSession)
     def fit(trial: Row, penalty: float) -> Fit:
         estimator = LogisticRegression(regParam=penalty, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        model = estimator.fit(examples.where(F.col("trial") == trial.trial))
+        tasks = 1 + trial.rows // _MIN_ROWS_PER_TASK
+        model = estimator.fit(examples.where(F.col("trial") == trial.trial).coalesce(tasks))
         weights = Weights(model.intercept, *model.coefficients.toArray().tolist())
         return Fit(trial.trial, penalty, trial.rows, trial.positive, weights)
 

@@ -19,15 +19,15 @@ def expand_lexicon(worded: DataFrame, resources: LanguageResources, iterations:
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    linked, polarity_of = resources.lexicon.attach(
+    linked, lexicon = resources.lexicon.attach(
         worded.select("article_id", F.array_distinct("words").alias("words")), "words"
     )
-    seed_sum = array_sum(F.array_compact(F.transform("words", polarity_of)))
+    seed_sum = array_sum(F.array_compact(F.transform("words", lexicon.value)))
     links = linked.select(
         "article_id",
         F.size("words").alias("degree"),
         (seed_sum / THOUSAND).alias("seed_sum"),
-        F.filter("words", lambda word: polarity_of(word).isNull()).alias("words"),
+        F.filter("words", lambda word: ~lexicon.has(word)).alias("words"),
     )
     with cached(clustered(links, "article_id")) as articles:
         scores = _word_scores(articles.withColumn("score", F.lit(0.0)))

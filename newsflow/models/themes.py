@@ -46,7 +46,7 @@ def theme_summary(
 
 def _with_themes(corpus: DataFrame, clustering: KMeans) -> DataFrame:
     hashed = HashingTF(inputCol="words", outputCol="used", numFeatures=_DIMENSIONS, binary=True).transform(corpus)
-    vectors = IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed)
+    vectors = materialize(IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed).drop("used"))
     has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
     placeable = vectors.where(has_direction)
     if placeable.isEmpty():

@@ -27,12 +27,6 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans stay put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Partition and sort by a unique key. Once ``cached``, grouping and joining on it needs no shuffle."""
     return rows.repartition(key).sortWithinPartitions(key)

@@ -3,8 +3,6 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,33 +14,32 @@ from newsflow.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ``bigint`` nodes that the edges ``(a, b)`` join to another node.
 
-    ``component`` is one of the component's nodes. In each pass every node merges into whichever of itself
-    and its neighbors has the lowest hash. That shrinks any graph by a constant factor on average, so the
-    number of passes is logarithmic even for one long chain.
+    ``component`` is one of the component's nodes. In each pass every node takes two steps, each to whichever of
+    itself and its neighbors has the lowest hash, and nodes that end in the same place merge. That shrinks any
+    graph by a constant factor on average, so the number of passes is logarithmic even for one long chain.
     """
-    merges = []
-    for seed in itertools.count():
-        edges = materialize(_simplified(edges))
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_lowest_neighbors(edges, seed)))
-        edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
-
-    if not merges:
-        return no_rows(edges.sparkSession, "node bigint, component bigint")
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = materialize(relabel(earlier, "component", components))
-    return components
+    return _contract(edges, seed=0)
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, components: DataFrame, max_nodes: int | None = None) -> DataFrame:
     """Replace the node in ``column`` by its component. A node that isn't listed is its own component."""
     mapping = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    found = lookup(rows, mapping, [column])
+    found = lookup(rows, mapping, [column], max_rows=max_nodes)
     return found.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """One pass, and then the components of the smaller graph that it leaves."""
+    edges = materialize(_simplified(edges))
+    max_nodes = 2 * edges.count()
+    if not max_nodes:
+        return no_rows(edges.sparkSession, "node bigint, component bigint")
+    step = materialize(_lowest_neighbors(edges, seed))
+    merged = materialize(relabel(step, "component", step, max_nodes))
+    remaining = relabel(relabel(edges, "a", merged, max_nodes), "b", merged, max_nodes)
+    return materialize(relabel(merged, "component", _contract(remaining, seed + 1), max_nodes))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

@@ -17,21 +17,21 @@ _ROW_OVERHEAD_BYTES = 24
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column | None = None) -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column | None = None, max_rows: int | None = None
+) -> DataFrame:
     """Left-join ``facts`` to a ``table`` with unique keys, however large it is and however skewed they are.
 
-    The table is measured first, so it should be stored or cheap to compute. Within the broadcast limit,
-    all of it is broadcast. Beyond it, a row is broadcast if its share of all uses is at least the share of
-    the limit that it fills; such rows can't add up to more than the limit. Only the facts with other keys
-    are shuffled, and each of those keys has a tiny share of the facts.
+    The table is measured first, so it should be stored or cheap to compute; a known ``max_rows`` can spare that.
+    Within the broadcast limit, all of it is broadcast. Beyond it, a row is broadcast if its share of all uses is
+    at least the share of the limit that it fills; such rows can't add up to more than the limit. Only the facts
+    with other keys are shuffled, and each of those keys has a tiny share of the facts.
 
-    ``uses`` is an expression on ``table`` that tells how many facts have the row's key. Leave it out if
-    the facts may hold frequent keys that the table lacks; they are then counted here.
+    ``uses`` is an expression on ``table`` that tells how many facts have the row's key. Leave it out if the facts
+    may hold frequent keys that the table lacks; they are then counted here.
     """
-    keys = list(keys)
-    limit = _broadcast_limit(facts)
-    row_bytes = _row_bytes(table)
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    keys, limit, row_bytes = list(keys), _broadcast_limit(table), _row_bytes(table)
+    if _surely_fits(table, max_rows) or (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return facts.join(F.broadcast(table), keys, "left")
 
     columns = table.columns
@@ -47,14 +47,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column
 
 
 def join_back(stored: DataFrame, results: DataFrame, key: str) -> DataFrame:
-    """Join a stored table to fixed-width ``results`` that were computed from it, at most one row per stored row.
+    """Join a stored table to ``results`` that were computed from it, at most one row per stored row.
 
     The table's row count, which Parquet knows without a scan, bounds the size of the results. Within the
     broadcast limit, the wide rows therefore stay where they are.
     """
-    is_fixed_width = not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in results.schema)
-    fits = is_fixed_width and stored.count() * _fixed_row_bytes(results) <= _broadcast_limit(stored)
-    return stored.join(F.broadcast(results) if fits else results, key)
+    return stored.join(F.broadcast(results) if _surely_fits(results, stored.count()) else results, key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,6 +62,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _surely_fits(table: DataFrame, max_rows: int | None) -> bool:
+    if max_rows is None or any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema):
+        return False
+    return max_rows * _fixed_row_bytes(table) <= _broadcast_limit(table)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """The memory that a row takes in a broadcast hash table."""
     variable = (

@@ -29,13 +29,13 @@ def filter_text(articles: DataFrame) -> DataFrame:
 def with_tone(rows: DataFrame, name: str, text: Column, resources: LanguageResources) -> DataFrame:
     """Add a struct of the words ``scored`` in ``text`` and their ``total`` score in ``TONE_UNITS``."""
     tokenized = rows.withColumn("_tokens", tone_tokens(text))
-    tokenized, polarity_of = resources.lexicon.attach(tokenized, "_tokens")
-    tokenized, modifier_of = resources.modifiers.attach(tokenized, "_tokens")
+    tokenized, lexicon = resources.lexicon.attach(tokenized, "_tokens")
+    tokenized, modifiers = resources.modifiers.attach(tokenized, "_tokens")
 
     def summary(scores: Column) -> Column:
         return F.struct(F.array_size(scores).alias("scored"), array_sum(scores).alias("total"))
 
-    tone = let(_word_scores(F.col("_tokens"), polarity_of, modifier_of), summary)
+    tone = let(F.col("_tokens"), lambda tokens: let(_word_scores(tokens, lexicon, modifiers), summary))
     return with_computed(tokenized, name, tone).select(*rows.columns, name)
 
 
@@ -63,17 +63,22 @@ def label_articles(articles: DataFrame, resources: LanguageResources) -> DataFra
     return score_polarity(filter_text(articles), resources)
 
 
-def _word_scores(tokens: Column, polarity_of: Finder, modifier_of: Finder) -> Column:
+def _word_scores(tokens: Column, lexicon: Finder, modifiers: Finder) -> Column:
     """The scores of the tokens found in the lexicon. Modifiers are looked up only next to those."""
     full = THOUSAND * THOUSAND
 
-    def score(polarity: Column, position: Column) -> Column:
-        factor = modifier_of(F.get(tokens, position - 1))["factor"]
-        plain = factor.isNull()
+    def halves_after(word: Column) -> Column:
+        negates = (modifiers.has(word) & modifiers.value(word)["negates"]) | word.endswith(NEGATING_SUFFIX)
+        return F.when(negates, -1).otherwise(2)
+
+    def score(position: Column) -> Column:
+        polarity, previous = lexicon.value(tokens[position]), F.get(tokens, position - 1)
+        factor = modifiers.value(previous)["factor"]
         clamped = F.greatest(F.least(polarity * factor, F.lit(full)), F.lit(-full))
-        strength = F.when(plain, polarity * THOUSAND).otherwise(clamped)
-        before_phrase = F.get(tokens, position - F.when(plain, 1).otherwise(2))
-        negated = let(before_phrase, lambda word: modifier_of(word)["negates"] | word.endswith(NEGATING_SUFFIX))
-        return F.when(polarity.isNotNull(), strength * F.when(negated, -1).otherwise(2))
+        intensified = clamped * halves_after(F.get(tokens, position - 2))
+        plain = polarity * THOUSAND * halves_after(previous)
+        return F.when(modifiers.has(previous) & factor.isNotNull(), intensified).otherwise(plain)
 
-    return F.array_compact(F.transform(F.transform(tokens, polarity_of), score))
+    # The positions run one past the end, as ``sequence`` would count downwards for an empty list.
+    positions = F.sequence(F.lit(0), F.array_size(tokens))
+    return F.transform(F.filter(positions, lambda position: lexicon.has(F.get(tokens, position))), score)

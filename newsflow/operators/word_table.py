@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,26 +16,34 @@ INLINE_LIMIT_SETTING = "spark.newsflow.inline.maxEntries"
 DEFAULT_INLINE_LIMIT = 50_000
 _INLINE_MAX_BYTES = 4 * 1024 * 1024
 
-Finder = Callable[[Column], Column]
+# Up to this many words, ``isin`` is the quickest test for one of them.
+_MAX_LISTED_WORDS = 256
+
+
+class Finder(NamedTuple):
+    """Expressions on a word: whether a table ``has`` it, and its ``value`` there, which is null otherwise."""
+
+    has: Callable[[Column], Column]
+    value: Callable[[Column], Column]
+
+    @classmethod
+    def of_values(cls, value: Callable[[Column], Column]) -> "Finder":
+        return cls(lambda word: value(word).isNotNull(), value)
 
 
 class WordTable:
     """A ``(word, value)`` table with one value per word, for use inside array functions.
 
-    A table that proves small goes into the plan as a literal, so that texts are processed where they are
-    read, with no shuffle. A larger one is joined to the texts' words instead. That needs a batch, which
-    is why streams look words up inside ``foreachBatch``.
+    A table that proves small goes into the plan as a literal, so that texts are processed where they are read,
+    with no shuffle. A larger one is joined to the texts' words instead. That needs a batch, which is why streams
+    look words up inside ``foreachBatch``.
     """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.toDF("word", "value")
 
     def attach(self, rows: DataFrame, words: str) -> tuple[DataFrame, Finder]:
-        """Prepare ``rows`` for lookups of the elements of their array column ``words``.
-
-        Returns the rows, perhaps with a working column more, and a function from an element to its value,
-        which is null for a word that the table lacks.
-        """
+        """The rows, perhaps with a working column more, and a finder for the elements of their column ``words``."""
         return (rows, self._inline) if self._inline else self._joined(rows, words)
 
     @cached_property
@@ -53,7 +62,10 @@ class WordTable:
             return None
         value_type = self._entries.schema["value"].dataType.simpleString()
         maps = F.from_json(F.lit(encoded), f"array<map<string,{value_type}>>")
-        return lambda word: F.get(maps, F.hash(word).bitwiseAND(mask))[word]
+        finder = Finder.of_values(lambda word: F.get(maps, F.hash(word).bitwiseAND(mask))[word])
+        if len(entries) <= _MAX_LISTED_WORDS:
+            return finder._replace(has=lambda word: word.isin(sorted({entry.word for entry in entries})))
+        return finder
 
     def _joined(self, rows: DataFrame, words: str) -> tuple[DataFrame, Finder]:
         """Give each row a map of the entries for its own words."""
@@ -66,4 +78,5 @@ class WordTable:
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "value"))).alias(own_entries))
         )
-        return numbered.join(found, "_row", "left").drop("_row"), lambda word: F.col(own_entries)[word]
+        finder = Finder.of_values(lambda word: F.col(own_entries)[word])
+        return numbered.join(found, "_row", "left").drop("_row"), finder

@@ -17,16 +17,16 @@ def with_tokens(articles: DataFrame, keep_empty: bool = True) -> DataFrame:
 
 def remove_stop_words(articles: DataFrame, resources: LanguageResources) -> DataFrame:
     """Add ``words``: the ``tokens`` that aren't stop words, with order and repeats kept."""
-    prepared, stop_word = resources.stop_words.attach(articles, "tokens")
-    kept = F.filter("tokens", lambda token: stop_word(token).isNull())
+    prepared, stop_words = resources.stop_words.attach(articles, "tokens")
+    kept = F.filter("tokens", lambda token: ~stop_words.has(token))
     return prepared.select(*articles.columns, kept.alias("words"))
 
 
 def lemmatize(articles: DataFrame, resources: LanguageResources) -> DataFrame:
     """Replace each of ``words`` that is a known noun form by its lemma, once."""
-    prepared, lemma_of = resources.lemmas.attach(articles, "words")
-    lemmas = F.transform("words", lambda word: F.coalesce(lemma_of(word), word))
-    return with_computed(prepared, "words", lemmas).select(*articles.columns)
+    prepared, lemmas = resources.lemmas.attach(articles, "words")
+    replaced = F.transform("words", lambda word: F.coalesce(lemmas.value(word), word))
+    return with_computed(prepared, "words", replaced).select(*articles.columns)
 
 
 def add_words(articles: DataFrame, resources: LanguageResources, keep_empty: bool = True) -> DataFrame:

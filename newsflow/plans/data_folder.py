@@ -6,12 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow import schemas
-from newsflow.operators.frames import spread
 from newsflow.operators.leakage import labelled_words
 from newsflow.operators.polarity import label_articles
 from newsflow.operators.words import analyze, worded_articles
 from newsflow.resources import LanguageResources
 from newsflow.sources.feed import RecordedFeed
+from newsflow.sources.files import spread
 from newsflow.sources.topic import FolderTopic, Start
 
 

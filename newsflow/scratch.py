@@ -4,7 +4,6 @@ A result that several steps read is written there once. Unlike a cache, the tabl
 cuts the lineage of iterative jobs, and lets each reader prune columns.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -42,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="newsflow-"))
     return context.getCheckpointDir()

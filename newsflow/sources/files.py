@@ -1,4 +1,4 @@
-"""Parquet files as a stream."""
+"""Parquet inputs, as a batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +8,24 @@ from newsflow.filesystem import Location
 _ANY_AGE = "36500d"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans stay put."""
+    return _spread_like(scan, scan)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a growing folder of Parquet files, or a single file, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = Location(spark, path)
-    if location.is_file():
-        # The file source takes a folder or a pattern, so name the file by a pattern.
-        folder, name = location.qualified().rsplit("/", 1)
-        path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    if not location.is_file():
+        return reader.parquet(path)
+    # The file source takes a folder or a pattern, so name the file by a pattern.
+    folder, name = location.qualified().rsplit("/", 1)
+    return _spread_like(reader.parquet(f"{folder}/{{{name}}}"), spark.read.schema(schema).parquet(path))
+
+
+def _spread_like(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows

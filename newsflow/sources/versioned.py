@@ -1,8 +1,6 @@
 """Keyed updates on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +9,8 @@ from pyspark.sql.types import DateType, StructType, TimestampType
 from newsflow.filesystem import Location
 from newsflow.operators.frames import no_rows
 from newsflow.operators.joins import join_null_safe
+from newsflow.sources.version_folders import Folder, VersionFolders
 
-_FOLDER_NAME = re.compile(r"v(\d+)-try(\d+)-from(\d+)")
 _SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # With more values of the first key than this, a scan is narrowed to their range rather than to a list of them.
@@ -25,23 +23,11 @@ _AS_NUMBER = {
 }
 
 
-class _Folder(NamedTuple):
-    """The net changes of the versions from ``since`` to ``version``."""
-
-    version: int
-    attempt: int
-    since: int
-
-    @property
-    def name(self) -> str:
-        return f"v{self.version:010d}-try{self.attempt}-from{self.since}"
-
-
 class VersionedTable:
     """A table with unique ``keys``, whose every update is a new, numbered folder of changed rows.
 
-    A folder counts once Spark has marked it complete, so an interrupted update leaves no trace. A job that
-    computes version n from ``read(before=n)`` can be run again and counts nothing twice.
+    An interrupted update is never seen. A job that computes version n from ``read(before=n)`` can be run again
+    and counts nothing twice.
 
     When the table consists of more than ``max_folders`` folders, an update takes the small, recent ones into its
     own. A large folder is rewritten only when the changes on top of it have grown as large, so the cost of
@@ -49,19 +35,20 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = 16):
-        self._spark, self._path, self._schema, self._max_folders = spark, path, schema, max_folders
+        self._spark, self._schema, self._max_folders = spark, schema, max_folders
+        self._folders = VersionFolders(spark, path)
         self._fields = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.columns = self._fields.names
         self._values = [name for name in self.columns if name not in self.keys]
 
     def last_version(self, before: int | None = None) -> int | None:
-        newest = self._newest(before)
+        newest = self._folders.newest(before)
         return newest.version if newest else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        return self._resolve(self._folders(before), lambda rows: rows)
+        return self._resolve(self._folders.current(before), lambda rows: rows)
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows of ``read(before)`` that equal a row of ``wanted``, whose columns are the leading keys.
@@ -69,7 +56,7 @@ class VersionedTable:
         Files are sorted by key, so Parquet's statistics let the scan skip those that hold no wanted value of
         the first key, such as the days that a batch doesn't touch.
         """
-        folders = self._folders(before)
+        folders = self._folders.current(before)
         nearby = self._first_key_filter(wanted) if folders else None
 
         def restrict(rows: DataFrame) -> DataFrame:
@@ -87,7 +74,7 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted."""
-        folders = self._folders(before=version)
+        folders = self._folders.current(before=version)
         changes = self._stamp(rows, version, deleted=False)
         if folders and replacing is not None:
             blank = replacing.select(*self.keys, *(F.lit(None).alias(name) for name in self._values))
@@ -100,18 +87,8 @@ class VersionedTable:
         if not kept:
             changes = changes.where(~F.col("_deleted"))
 
-        attempt = 1 + max((folder.attempt for folder in self._listed(version)), default=0)
-        target = _Folder(version, attempt, since=kept[0].version + 1 if kept else 0)
-        changes.sortWithinPartitions(*self.keys).write.options(**_SUCCESS_MARKER).parquet(self._path_of(target))
-
-    def superseded(self) -> list[str]:
-        """The folders that neither the table nor a repeat of its last update needs. They are never deleted here."""
-        current = self._folders(before=None)
-        if not current:
-            return []
-        last = current[0].version
-        needed = {*current, *self._folders(before=last)}
-        return [self._path_of(old) for old in self._listed() if old.version <= last and old not in needed]
+        path = self._folders.new_path(version, on_top_of=kept[0] if kept else None)
+        changes.sortWithinPartitions(*self.keys).write.options(**_SUCCESS_MARKER).parquet(path)
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
         """Within a version, a row outranks the deletion of its key."""
@@ -124,7 +101,7 @@ class VersionedTable:
         last = F.max_by(F.struct(*self._values, "_rank", "_deleted"), "_rank")
         return changes.groupBy(*self.keys).agg(last.alias("_last")).select(*self.keys, "_last.*")
 
-    def _resolve(self, folders: list[_Folder], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _resolve(self, folders: list[Folder], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Lay the later folders over the oldest, which is the bulk of the table and is never aggregated."""
         if not folders:
             return no_rows(self._spark, self._schema)
@@ -146,41 +123,14 @@ class VersionedTable:
         bounds = present.agg(F.min("value"), F.max("value")).first()
         return key.isNull() | key.between(*(unpack(F.lit(bound)) for bound in bounds))
 
-    def _worth_absorbing(self, folders: list[_Folder]) -> list[_Folder]:
+    def _worth_absorbing(self, folders: list[Folder]) -> list[Folder]:
         """The newest folders, back to the oldest that is no larger than all after it together."""
         if len(folders) < self._max_folders:
             return []
-        sizes = [Location(self._spark, self._path_of(folder)).size() for folder in folders]
+        sizes = [Location(self._spark, folder.path).size() for folder in folders]
         oldest = max((age for age, size in enumerate(sizes) if size <= sum(sizes[:age])), default=0)
         return folders[: oldest + 1]
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[Folder]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _rank bigint, _deleted boolean")
-        return reader.parquet(*map(self._path_of, folders))
-
-    def _folders(self, before: int | None) -> list[_Folder]:
-        """The folders that make up the table, newest first."""
-        newest = self._newest(before)
-        folders = [newest] if newest else []
-        while folders and (since := folders[-1].since):
-            earlier = self._newest(before=since)
-            if earlier is None or earlier.version != since - 1:
-                raise FileNotFoundError(f"{self._path} lacks version {since - 1}, which later ones build on.")
-            folders.append(earlier)
-        return folders
-
-    def _newest(self, before: int | None) -> _Folder | None:
-        """The last complete folder. Versions mostly count up by one, which spares a look at all the others."""
-        for version in (before - 1, None) if before else (None,):
-            for folder in sorted(self._listed(version), reverse=True):
-                is_earlier = before is None or folder.version < before
-                if is_earlier and Location(self._spark, f"{self._path_of(folder)}/_SUCCESS").exists():
-                    return folder
-        return None
-
-    def _listed(self, version: int | None = None) -> list[_Folder]:
-        names = Location(self._spark, self._path).children("v*" if version is None else f"v{version:010d}-*")
-        return [_Folder(*map(int, name.groups())) for name in map(_FOLDER_NAME.fullmatch, names) if name]
-
-    def _path_of(self, folder: _Folder) -> str:
-        return f"{self._path}/{folder.name}"
+        return reader.parquet(*(folder.path for folder in folders))

@@ -101,8 +101,12 @@ def test_stored_counts_and_models_score_new_articles(spark, run, pool, tmp_path)
     list(pool.map(check, streams))
 
 
-def test_a_loaded_corpus_takes_merges(spark, run, tmp_path):
-    run("load-corpus {articles} {resources} --store {out}/store")
+def test_a_loaded_corpus_takes_merges(spark, run, tmp_path, capsys):
+    for _ in range(2):
+        run("load-corpus {articles} {resources} --store {out}/store")
+    run("superseded --table {out}/store/articles")
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/store/articles/v0000000000-try1-from0"]
+
     run("merge {topic} {resources} --store {out}/store --version 1")
     run("export corpus --output {out}/store --target {out}/copy")
     actions = column(spark.read.parquet(f"{tmp_path}/copy"), "action", "uuid")

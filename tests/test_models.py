@@ -175,7 +175,7 @@ def test_category_predictions_beat_the_commonest_tag(start_query, sample_dir):
     articles = sql_rows(ARTICLES, sample_dir)
     ((commonest, _),) = Counter(tag for article in side(articles, "train") for tag in article["tags"]).most_common(1)
     tags = {article["article_id"]: article["tags"] for article in articles}
-    rows = [row for row in start_query("category_prediction", sample_dir).result().to_pylist() if row["split"] == "test"]
+    rows = side(start_query("category_prediction", sample_dir).result().to_pylist(), "test")
     hits = np.mean([row["predicted_category"] in tags[row["article_id"]] for row in rows])
     assert hits >= np.mean([commonest in tags[row["article_id"]] for row in rows]) + 0.15
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from newsflow.sources.version_folders import VersionFolders
 from newsflow.sources.versioned import VersionedTable
 from tests.comparison import column, rows_of
 from tests.samples import frame
@@ -31,14 +32,14 @@ def as_dict(result) -> dict:
     return {row["key"]: row["total"] for row in found}
 
 
-def test_a_table_behaves_like_a_dict_even_without_its_superseded_folders(table, rows):
+def test_a_table_behaves_like_a_dict_even_without_its_superseded_folders(spark, table, rows, tmp_path):
     keys, draw, expected = [None, "", *"abcdef"], random.Random(1), {}
     for version in [0, 1, 2, 3, 4, 7, 8, 9, 10]:
         written, replaced = dict.fromkeys(draw.sample(keys, 3), version), dict.fromkeys(draw.sample(keys, 2), 0)
         before, expected = expected, {k: v for k, v in expected.items() if k not in replaced} | written
         table.commit(version, rows(written), replacing=rows(replaced))
-        for folder in table.superseded():
-            shutil.rmtree(folder)
+        for folder in VersionFolders(spark, f"{tmp_path}/table").superseded():
+            shutil.rmtree(folder.path)
         assert as_dict(table.read()) == expected
         assert as_dict(table.read(before=version)) == before
 
