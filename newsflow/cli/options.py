@@ -100,12 +100,13 @@ def add_topic(parser: ArgumentParser) -> None:
         type=_start,
         help="where a new consumer begins: earliest, latest or a time (default: latest for Kafka, else earliest)",
     )
+    group.add_argument("--files-per-batch", type=int, metavar="N", help="work off a folder's backlog in steps")
     group.add_argument("--kafka-option", **_pairs("passed to the connector, such as maxOffsetsPerTrigger=100000"))
 
 
 def topic_of(args: Namespace) -> Topic:
     if args.topic_folder:
-        return FolderTopic(args.topic_folder, args.topic, args.start or FolderTopic.start)
+        return FolderTopic(args.topic_folder, args.topic, args.start or FolderTopic.start, args.files_per_batch)
     key, secret = os.environ.get(KAFKA_KEY_VARIABLE, ""), os.environ.get(KAFKA_SECRET_VARIABLE, "")
     return KafkaTopic(args.kafka, args.topic, key, secret, args.start or KafkaTopic.start, dict(args.kafka_option))
 

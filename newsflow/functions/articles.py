@@ -20,17 +20,17 @@ def article_to_json() -> Column:
 
 
 def article_from_json(text: Column) -> Column:
-    """The article fields as a struct, or null unless ``text`` is exactly one JSON object.
+    """A struct with the article fields, or null unless ``text`` is exactly one JSON object.
 
-    An absent member is null, and so is ``categories`` if it isn't a list.
+    An absent member is null, and so is ``categories`` if it isn't a list. Only such an article, or a malformed
+    text, is parsed more than once.
     """
 
-    def typed(members: Column) -> Column:
-        texts = [members[name].alias(name) for name in ARTICLE_FIELDS if name != "categories"]
-        categories = list_values(list_member(text, members, "categories")).alias("categories")
-        return F.when(members.isNotNull(), F.struct(*texts, categories))
+    def with_categories(members: Column) -> Column:
+        return members.withField("categories", list_values(list_member(text, members, "categories")))
 
-    return let(parse_object(text, ARTICLE_FIELDS), typed)
+    usual = parse_object(text, ARTICLE_FIELDS, lists=["categories"])
+    return F.coalesce(usual, let(parse_object(text, ARTICLE_FIELDS), with_categories))
 
 
 def article_key(prefix: str) -> Column:

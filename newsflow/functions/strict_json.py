@@ -23,14 +23,17 @@ _OPTIONS = {
 _BOUNDARY = "boundary_7c1e94d2b6a8"
 
 
-def parse_object(text: Column, members: Sequence[str]) -> Column:
+def parse_object(text: Column, members: Sequence[str], lists: Sequence[str] = ()) -> Column:
     """The named top-level members as a struct, or null unless ``text`` is exactly one JSON object.
 
-    Strings are unescaped, other values give their compact JSON text, and of a repeated name the last
-    counts. The text is parsed as the first item of a list whose second item is a boundary object. The
-    parser finds the boundary in that place only if the text was one whole value with nothing after it.
+    Strings are unescaped, other values give their compact JSON text, and of a repeated name the last counts.
+    Those of the members that ``lists`` names are read as by ``list_values``; any other value but null in one of
+    them makes the whole result null.
+
+    The text is parsed as the first item of a list whose second item is a boundary object. The parser finds the
+    boundary in that place only if the text was one whole value with nothing after it.
     """
-    fields = ", ".join(f"`{name}`: string" for name in (*members, _BOUNDARY))
+    fields = ", ".join(f"`{name}`: {'array<string>' if name in lists else 'string'}" for name in (*members, _BOUNDARY))
     enclosed = F.concat(F.lit(f'{{"{_BOUNDARY}":['), text, F.lit(f',{{"{_BOUNDARY}":1}}]}}'))
     parsed = F.from_json(enclosed, f"{_BOUNDARY} array<struct<{fields}>>, syntax_error string", _OPTIONS)
 

@@ -1,6 +1,6 @@
 """How good the sentiment model is: on a held-out period, across folds, and retrained month by month."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from newsflow.functions.basic import sigmoid
 from newsflow.functions.times import month_start, utc_day
 from newsflow.models.logistic import Fit, Weights, fit_logistic, linear_score
-from newsflow.operators.frames import literal_rows
+from newsflow.operators.frames import literal_rows, no_rows
 from newsflow.operators.leakage import is_training, refitted_sums
 from newsflow.scratch import materialize
 
-_FIT = (
-    "trial int, penalty double, train_rows bigint, train_positive bigint, "
-    "w_bias double, w_positive double, w_negative double"
+_WEIGHTS = "w_bias double, w_positive double, w_negative double"
+_FIT = f"trial int, penalty double, train_rows bigint, train_positive bigint, {_WEIGHTS}"
+_BACKTEST = (
+    f"month_start date, train_rows bigint, test_rows bigint, {_WEIGHTS}, accuracy double, baseline_accuracy double"
 )
 
 
@@ -50,13 +51,31 @@ def evaluate_holdout(sums: DataFrame) -> DataFrame:
     )
 
 
+def prediction_quality(predicted: DataFrame, *slices: Column | str) -> DataFrame:
+    """How well the rows of ``SentimentModel.predict`` meet their ``actual_label``, in each slice."""
+    actual, probability = F.col("actual_label"), F.col("probability")
+    return predicted.groupBy(*slices).agg(
+        F.count("*").alias("articles"),
+        F.avg(actual).alias("positive_share"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg((F.col("predicted_label") == actual).cast("int")).alias("accuracy"),
+        F.avg((probability - actual) ** 2).alias("brier"),
+    )
+
+
+def calibration(predicted: DataFrame, bins: int = 10) -> DataFrame:
+    """``prediction_quality`` per band of probability. Where the model is right, share and probability agree."""
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)) / bins
+    return prediction_quality(predicted, band.alias("probability_from"))
+
+
 def cross_validate(training: DataFrame, penalty_exps: Sequence[int] = (-6, -4, -2), folds: int = 3) -> DataFrame:
     """The Brier score of each penalty ``10^penalty_exp`` on each fold, and which penalty is ``chosen``.
 
     The word counts are refitted without the fold that is scored; they would otherwise leak its labels.
     """
-    roles = _roles(list(range(folds)), lambda trial: F.col("part") != trial)
-    sums = materialize(refitted_sums(training, F.pmod("article_id", F.lit(folds)), roles))
+    own_fold = F.pmod("article_id", F.lit(folds))
+    sums = materialize(refitted_sums(training, own_fold, range(folds), lambda fold, held_out: fold != held_out))
     fits = fit_logistic(sums.where("fitting"), [10.0**exponent for exponent in penalty_exps])
     per_fold = (
         _with_scores(sums.where(~F.col("fitting")), fits)
@@ -80,11 +99,10 @@ def cross_validate(training: DataFrame, penalty_exps: Sequence[int] = (-6, -4, -
 def backtest_monthly(corpus: DataFrame) -> DataFrame:
     """Train on all that landed before each month, counts included, and test on the month itself."""
     month = F.unix_date(month_start(utc_day(F.col("landed_at"))))
-    tested_months = sorted(row[0] for row in corpus.select(month).distinct().collect())[1:]
-    roles = F.filter(
-        _roles(tested_months, lambda trial: F.col("part") < trial), lambda role: F.col("part") <= role["trial"]
-    )
-    sums = materialize(refitted_sums(corpus, month, roles))
+    months = sorted(row[0] for row in corpus.select(month).distinct().collect())
+    if len(months) < 2:
+        return no_rows(corpus.sparkSession, _BACKTEST)
+    sums = materialize(refitted_sums(corpus, month, months[1:], lambda own, trial: F.when(own <= trial, own < trial)))
 
     def share_right(predicted: Column) -> Column:
         return F.count_if(predicted.cast("int") == F.col("actual_label")) / F.count("*")
@@ -101,11 +119,6 @@ def backtest_monthly(corpus: DataFrame) -> DataFrame:
     )
 
 
-def _roles(trials: list[int], fitting: Callable[[Column], Column]) -> Column:
-    numbers = F.lit(trials).cast("array<int>")
-    return F.transform(numbers, lambda trial: F.struct(trial.alias("trial"), fitting(trial).alias("fitting")))
-
-
 def _with_scores(sums: DataFrame, fits: list[Fit]) -> DataFrame:
     """Each row once per fit of its trial, with the fit's columns and the ``score`` that it gives."""
     rows = [{**vars(fit), **fit.weights._asdict()} for fit in fits]

@@ -5,6 +5,7 @@ Each variant here keeps something out of the counts: later articles, a test peri
 All of them take the result of ``labelled_words``.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +15,16 @@ from newsflow.functions.articles import LABELS
 from newsflow.functions.text import self_occurrences
 from newsflow.functions.times import utc_day
 from newsflow.operators.counts import class_frequency_sums, count_words, occurrences
-from newsflow.operators.words import analyze
+from newsflow.operators.joins import lookup
+from newsflow.operators.words import analyze, explode_words
 from newsflow.resources import LanguageResources
 from newsflow.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
 
+Role = Callable[[Column, int], Column]
+
 
 def labelled_words(articles: DataFrame, resources: LanguageResources) -> DataFrame:
     """The stored articles that have words, analyzed once and reduced to what counts and models need."""
@@ -86,22 +90,30 @@ def point_in_time_sums(corpus: DataFrame) -> DataFrame:
     return sums.select("article_id", "landed_day", "positive_freq", "negative_freq", "actual_label")
 
 
-def refitted_sums(corpus: DataFrame, part: Column, roles: Column) -> DataFrame:
-    """Each article's sums in every trial it takes part in, with the counts refitted for each trial.
+def refitted_sums(corpus: DataFrame, part: Column, trials: Sequence[int], fits_on: Role) -> DataFrame:
+    """Each article's sums in every ``trial`` that it takes part in, with the counts refitted for each trial.
 
-    ``part`` divides the corpus, say into folds or months. ``roles`` is an expression on the column
-    ``part`` that lists the ``(trial, fitting)`` pairs of that part. Words are counted once per part, and a
-    trial's counts add up those of the parts that it is fitted on.
+    ``part`` divides the corpus, say into folds or months. ``fits_on(part, trial)`` becomes the column ``fitting``:
+    true if the trial is fitted on that part, false if it is tested on it, and null if it leaves it out. The counts
+    have a pair of columns per trial, so the words are counted once and looked up once for all of them.
     """
-    parted = corpus.withColumn("part", part)
-    counts = (
-        count_words(parted, per=["part"])
-        .select("*", F.inline(roles))
-        .groupBy("trial", "word")
-        .agg(
-            *(F.sum(F.when(F.col("fitting"), F.col(label))).alias(label) for label in LABELS),
-            F.sum(occurrences()).alias("tokens"),
-        )
+    tokens = explode_words(corpus.select("article_id", "label", "actual_label", "words", part.alias("part")))
+    fitting = {trial: fits_on(F.col("part"), trial) for trial in trials}
+    counted = {
+        f"{label}_{trial}": F.count_if(fitting[trial] & (F.col("label") == label))
+        for trial in trials
+        for label in LABELS
+    }
+    counts = tokens.groupBy("word").agg(F.count("*").alias("tokens"), *(counted[name].alias(name) for name in counted))
+    sums = (
+        lookup(tokens, materialize(counts), ["word"], uses=F.col("tokens"))
+        .groupBy("article_id", "actual_label", "part")
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
-    entries = parted.select("article_id", "actual_label", "words", F.inline(roles))
-    return class_frequency_sums(entries, materialize(counts), per=["trial"], uses=F.col("tokens"))
+
+    def in_trial(trial: int) -> Column:
+        class_sums = (F.col(f"{label}_{trial}").alias(f"{label}_freq") for label in LABELS)
+        return F.struct(F.lit(trial).alias("trial"), fitting[trial].alias("fitting"), *class_sums)
+
+    entries = sums.select("article_id", "actual_label", F.inline(F.array(*map(in_trial, trials))))
+    return entries.where(F.col("fitting").isNotNull())

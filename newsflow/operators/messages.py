@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.articles import article_from_json, article_to_json
 from newsflow.operators.frames import with_computed
-from newsflow.schemas import MESSAGE_ID
+from newsflow.schemas import ARTICLE_FIELDS, MESSAGE_ID
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def decode_articles(rows: DataFrame, json_column: str) -> DataFrame:
     """Add the article fields of a JSON column. They are all null where ``is_object`` is false."""
     parsed = with_computed(rows, "_article", article_from_json(F.col(json_column)))
-    return parsed.select(*rows.columns, "_article.*", F.col("_article").isNotNull().alias("is_object"))
+    fields = (f"_article.{name}" for name in ARTICLE_FIELDS)
+    return parsed.select(*rows.columns, *fields, F.col("_article").isNotNull().alias("is_object"))
 
 
 def validate_articles(decoded: DataFrame) -> DataFrame:

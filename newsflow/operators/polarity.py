@@ -4,6 +4,8 @@ The model is that of De Smedt and Daelemans, "Pattern for Python" (JMLR 2012): a
 mean score of the words that the lexicon knows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,18 @@ def filter_text(articles: DataFrame) -> DataFrame:
 
 def with_tone(rows: DataFrame, name: str, text: Column, resources: LanguageResources) -> DataFrame:
     """Add a struct of the words ``scored`` in ``text`` and their ``total`` score in ``TONE_UNITS``."""
-    tokenized = rows.withColumn("_tokens", tone_tokens(text))
-    tokenized, lexicon = resources.lexicon.attach(tokenized, "_tokens")
-    tokenized, modifiers = resources.modifiers.attach(tokenized, "_tokens")
 
-    def summary(scores: Column) -> Column:
-        return F.struct(F.array_size(scores).alias("scored"), array_sum(scores).alias("total"))
+    def summary(words: Column, scores: Column) -> Column:
+        return let(scores, lambda each: F.struct(F.array_size(each).alias("scored"), array_sum(each).alias("total")))
 
-    tone = let(F.col("_tokens"), lambda tokens: let(_word_scores(tokens, lexicon, modifiers), summary))
-    return with_computed(tokenized, name, tone).select(*rows.columns, name)
+    return _with_scores(rows, name, text, resources, summary)
+
+
+def with_word_scores(rows: DataFrame, name: str, text: Column, resources: LanguageResources) -> DataFrame:
+    """Add what ``with_tone`` sums up: a list of each scored ``word`` with its ``score``."""
+    return _with_scores(
+        rows, name, text, resources, lambda words, scores: F.arrays_zip(words.alias("word"), scores.alias("score"))
+    )
 
 
 def mean_score(tone: Column) -> Column:
@@ -63,22 +68,36 @@ def label_articles(articles: DataFrame, resources: LanguageResources) -> DataFra
     return score_polarity(filter_text(articles), resources)
 
 
-def _word_scores(tokens: Column, lexicon: Finder, modifiers: Finder) -> Column:
-    """The scores of the tokens found in the lexicon. Modifiers are looked up only next to those."""
-    full = THOUSAND * THOUSAND
+def _with_scores(
+    rows: DataFrame, name: str, text: Column, resources: LanguageResources, combine: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add what ``combine`` makes of the tokens that are found in the lexicon, and of their scores."""
+    tokenized = rows.withColumn("_tokens", tone_tokens(text))
+    tokenized, lexicon = resources.lexicon.attach(tokenized, "_tokens")
+    tokenized, modifiers = resources.modifiers.attach(tokenized, "_tokens")
+
+    def read(tokens: Column) -> Column:
+        def combine_at(found: Column) -> Column:
+            scores = F.transform(found, lambda position: _score(tokens, position, lexicon, modifiers))
+            return combine(F.transform(found, lambda position: tokens[position]), scores)
+
+        # The positions run one past the end, as ``sequence`` would count downwards for an empty list.
+        positions = F.sequence(F.lit(0), F.array_size(tokens))
+        return let(F.filter(positions, lambda position: lexicon.has(F.get(tokens, position))), combine_at)
+
+    return with_computed(tokenized, name, let(F.col("_tokens"), read)).select(*rows.columns, name)
+
+
+def _score(tokens: Column, position: Column, lexicon: Finder, modifiers: Finder) -> Column:
+    """The score of the lexicon word at a position, given the two tokens before it."""
 
     def halves_after(word: Column) -> Column:
         negates = (modifiers.has(word) & modifiers.value(word)["negates"]) | word.endswith(NEGATING_SUFFIX)
         return F.when(negates, -1).otherwise(2)
 
-    def score(position: Column) -> Column:
-        polarity, previous = lexicon.value(tokens[position]), F.get(tokens, position - 1)
-        factor = modifiers.value(previous)["factor"]
-        clamped = F.greatest(F.least(polarity * factor, F.lit(full)), F.lit(-full))
-        intensified = clamped * halves_after(F.get(tokens, position - 2))
-        plain = polarity * THOUSAND * halves_after(previous)
-        return F.when(modifiers.has(previous) & factor.isNotNull(), intensified).otherwise(plain)
-
-    # The positions run one past the end, as ``sequence`` would count downwards for an empty list.
-    positions = F.sequence(F.lit(0), F.array_size(tokens))
-    return F.transform(F.filter(positions, lambda position: lexicon.has(F.get(tokens, position))), score)
+    polarity, previous = lexicon.value(tokens[position]), F.get(tokens, position - 1)
+    factor, full = modifiers.value(previous)["factor"], THOUSAND * THOUSAND
+    clamped = F.greatest(F.least(polarity * factor, F.lit(full)), F.lit(-full))
+    intensified = clamped * halves_after(F.get(tokens, position - 2))
+    plain = polarity * THOUSAND * halves_after(previous)
+    return F.when(modifiers.has(previous) & factor.isNotNull(), intensified).otherwise(plain)

@@ -18,7 +18,7 @@ from newsflow.operators.messages import (
 from newsflow.operators.versions import revision_history
 from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
 from newsflow.plans.data_folder import DataFolder
-from newsflow.reports.delivery import poll_yield, reconcile_deliveries
+from newsflow.reports.delivery import offset_gaps, poll_yield, reconcile_deliveries
 from newsflow.schemas import ARTICLE_FIELDS, MESSAGE_ID
 from newsflow.sources.feed import LiveFeed, read_feed
 from newsflow.sources.landing import LandingZone
@@ -112,6 +112,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_deliveries(data.pages(), data.messages(), data.articles())
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that are missing from each partition, where messages may have been lost."""
+    return offset_gaps(DataFolder(spark, data_dir).topic().read(spark))
+
+
 def article_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that overwriting hides, and which edits flipped the label."""
     data = DataFolder(spark, data_dir)

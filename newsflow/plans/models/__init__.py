@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import distinct_categories
+from newsflow.functions.times import utc_day, week_start
 from newsflow.jobs.models import train_on_history
 from newsflow.models import bayes, validation
 from newsflow.models.categories import predict_categories
@@ -48,6 +49,17 @@ def sentiment_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.evaluate_holdout(holdout_sums(split, materialize(training_counts(split))))
 
 
+def sentiment_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out articles are positive as often as the model's probabilities say."""
+    return validation.calibration(_held_out_predictions(spark, data_dir))
+
+
+def sentiment_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's quality per week since training and per language, which tells when to retrain it."""
+    week = week_start(utc_day(F.col("landed_at"))).alias("week_start")
+    return validation.prediction_quality(_held_out_predictions(spark, data_dir), week, "language")
+
+
 def sentiment_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the model's penalty by three-fold cross-validation on the training articles."""
     data = DataFolder(spark, data_dir)
@@ -101,3 +113,12 @@ def theme_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_time(DataFolder(spark, data_dir).labelled_words(), TEST_FROM)
+
+
+def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    model = train_on_history(data.articles(), data.resources, TEST_FROM, new_path(spark, "model"))
+    if model is None:
+        return no_rows(spark, f"landed_at timestamp, language string, {_PREDICTIONS}")
+    held_out = split_by_time(data.analyzed(), TEST_FROM).where(~is_training())
+    return model.predict(materialize(held_out.select("article_id", "landed_at", "language", "actual_label", "words")))

@@ -27,6 +27,11 @@ def negative_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.gloomy_spells(category_sentiment_daily(spark, data_dir))
 
 
+def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose sentiment has been changed by late articles, for reports that were sent out at their end."""
+    return categories.restatements(DataFolder(spark, data_dir).labelled())
+
+
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of category, source and month, with each article once per cell."""
     return categories.monthly_cube(DataFolder(spark, data_dir).labelled())
@@ -48,6 +53,17 @@ def headline_body_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlets.headline_gap(data.articles(), data.resources)
 
 
+def reprint_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outlet reprints whose texts, in what tone and how soon."""
+    return outlets.reprints(DataFolder(spark, data_dir).labelled())
+
+
+def lexicon_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each lexicon word is used, and how many labels it decides."""
+    data = DataFolder(spark, data_dir)
+    return audit.word_impact(data.articles(), data.resources)
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how many articles are positive only because the lexicon found no tone."""
     data = DataFolder(spark, data_dir)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.basic import digest, floor_div
+from newsflow.functions.basic import array_sum, digest, floor_div
+from newsflow.functions.text import compose_text
 from newsflow.functions.times import published_instant
 from newsflow.operators.features import IDENTITY_COLUMNS, with_identity
-from newsflow.operators.polarity import TONE_UNITS
+from newsflow.operators.polarity import TONE_UNITS, filter_text, with_word_scores
 from newsflow.operators.words import remove_stop_words, with_tokens
 from newsflow.resources import LanguageResources
 
@@ -78,6 +79,28 @@ def coverage_by_language(scored: DataFrame) -> DataFrame:
     )
 
 
+def word_impact(articles: DataFrame, resources: LanguageResources) -> DataFrame:
+    """How much each lexicon word that occurs matters, which tells the entries that are worth reviewing.
+
+    ``decisive`` counts the articles that would get the other label if the word scored nothing.
+    """
+    total, score = F.col("total"), F.col("score")
+    return (
+        with_word_scores(filter_text(articles), "scores", compose_text(), resources)
+        .withColumn("total", array_sum(F.col("scores.score")))
+        .select("article_id", "total", F.inline("scores"))
+        .groupBy("article_id", "total", "word")
+        .agg(F.count("*").alias("uses"), F.sum(score).alias("score"))
+        .groupBy("word")
+        .agg(
+            F.sum("uses").alias("uses"),
+            F.count("*").alias("articles"),
+            F.count_if((total >= 0) != (total - score >= 0)).alias("decisive"),
+            (F.sum(score) / F.sum("uses") / TONE_UNITS).alias("mean_score"),
+        )
+    )
+
+
 def threshold_sweep(labelled: DataFrame, step_pct: int = 5) -> DataFrame:
     """The class balance for each polarity threshold from -1 to 1, and how many labels differ from those at 0.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
 from newsflow.functions.basic import floor_div, wide
-from newsflow.functions.times import month_start, published_day
+from newsflow.functions.times import month_start, published_day, utc_day
 from newsflow.operators.frames import top_per_group
 
 
@@ -28,6 +28,27 @@ def daily_sentiment(labelled: DataFrame) -> DataFrame:
     )
 
 
+def restatements(labelled: DataFrame) -> DataFrame:
+    """The days whose sentiment, as it stood at their end, has since been changed by articles that landed late.
+
+    ``first_share`` is the positive share at the day's end, null if it had no articles then.
+    """
+    is_late, is_positive = utc_day(F.col("landed_at")) > F.col("published_day"), F.col("actual_label")
+    entries = labelled.select("landed_at", "actual_label", published_day().alias("published_day"), "categories")
+    return (
+        entries.withColumn("category", F.explode(distinct_categories()))
+        .groupBy("category", "published_day")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count_if(is_late).alias("late_articles"),
+            F.avg(F.when(~is_late, is_positive)).alias("first_share"),
+            F.avg(is_positive).alias("final_share"),
+            F.max("landed_at").alias("last_landed"),
+        )
+        .where(F.col("late_articles") > 0)
+    )
+
+
 def weekly_trend(daily: DataFrame) -> DataFrame:
     """For each row of ``daily_sentiment``, the seven days up to it against the seven days before those."""
     columns = []

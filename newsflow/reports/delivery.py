@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.operators.feed import element_key, parse_pages, sightings
@@ -10,6 +10,9 @@ from newsflow.operators.messages import accepted_messages
 from newsflow.schemas import ARTICLE_KEY, MESSAGE_ID
 from newsflow.scratch import materialize
 
+# One task sorts at most 2^20 consecutive offsets of a partition.
+_OFFSET_BITS_PER_BLOCK = 20
+
 
 def poll_yield(pages: DataFrame) -> DataFrame:
     """Each poll's status, its elements, its distinct article keys, and the keys that no earlier poll had."""
@@ -54,6 +57,29 @@ def reconcile_deliveries(pages: DataFrame, messages: DataFrame, articles: DataFr
     )
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The runs of offsets that are missing between a partition's messages, where some may have been lost.
+
+    A partition is too large for one task, so gaps are found within blocks of offsets, and then between blocks.
+    """
+    block = F.shiftright("msg_offset", _OFFSET_BITS_PER_BLOCK).alias("block")
+    offsets = messages.select("msg_partition", block, "msg_offset").repartition("msg_partition", "block")
+    blocks = offsets.groupBy("msg_partition", "block").agg(
+        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+    )
+
+    def gaps(spans: DataFrame, within: list[str], first: str, last: str) -> DataFrame:
+        following = F.lead(first).over(Window.partitionBy(*within).orderBy(first))
+        return spans.select("msg_partition", F.col(last).alias("after_offset"), following.alias("before_offset"))
+
+    return (
+        gaps(offsets, ["msg_partition", "block"], "msg_offset", "msg_offset")
+        .unionByName(gaps(blocks, ["msg_partition"], "lowest", "highest"))
+        .withColumn("missing", F.col("before_offset") - F.col("after_offset") - 1)
+        .where(F.col("missing") > 0)
+    )
+
+
 def objects_per_day(compacted: DataFrame) -> DataFrame:
     """What a compacted bucket holds for each publication day."""
     return compacted.groupBy("published_day").agg(

@@ -1,15 +1,16 @@
-"""How outlets differ in tone."""
+"""How outlets differ in tone, and whose texts they reprint."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.articles import distinct_categories
-from newsflow.functions.basic import summable
+from newsflow.functions.articles import NEGATIVE, count_label, distinct_categories
+from newsflow.functions.basic import digest, summable
 from newsflow.functions.text import compose_text
 from newsflow.functions.times import published_day, week_start
 from newsflow.operators.joins import lookup
 from newsflow.operators.polarity import filter_text, mean_score, with_tone
 from newsflow.resources import LanguageResources
+from newsflow.schemas import TEXT_FIELDS
 from newsflow.scratch import materialize
 
 
@@ -61,3 +62,30 @@ def headline_gap(articles: DataFrame, resources: LanguageResources) -> DataFrame
             F.avg(title - body).alias("mean_gap"),
         )
     )
+
+
+def reprints(labelled: DataFrame) -> DataFrame:
+    """How many texts each outlet has taken from each ``origin``, how many of them negative, and how much later.
+
+    A text's origin is the outlet whose copy landed first. Texts without a title don't count.
+    """
+    copies = materialize(
+        labelled.where(F.col("source").isNotNull() & (F.col("title") != ""))
+        .groupBy(digest(*TEXT_FIELDS).alias("text"), "label", "source")
+        .agg(F.min(F.unix_micros("landed_at")).alias("landed"))
+    )
+    origins = materialize(
+        copies.groupBy("text")
+        .agg(F.min(F.struct("landed", "source")).alias("first"), F.count("*").alias("outlets"))
+        .where(F.col("outlets") > 1)
+    )
+    return (
+        lookup(copies, origins, ["text"])
+        .where(F.col("source") != F.col("first.source"))
+        .groupBy(F.col("first.source").alias("origin"), "source")
+        .agg(
+            F.count("*").alias("texts"),
+            count_label(NEGATIVE),
+            F.avg((F.col("landed") - F.col("first.landed")) / 1_000_000).alias("mean_lag_seconds"),
+        )
+    )

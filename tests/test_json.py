@@ -60,6 +60,9 @@ def test_text_fields_take_the_last_top_level_member(spark):
         '{"title": "a", "title": null}': None,
         '{"t\\u0069tle": "\\u00e9\\ud83d\\ude42"}': "é🙂",
         '{"Title": "a", "origin": {"title": "b"}}': None,
+        '{"categories": {"title": "a"}, "title": "b"}': "b",
+        '{"title": "a", "categories": {"title": "b"}}': "a",
+        '{"title": "a", "categories": 1} x': None,
         '{"title": 12}': "12",
         '{"title": { "a" : [true, null] }}': '{"a":[true,null]}',
     }

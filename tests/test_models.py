@@ -1,6 +1,6 @@
 """The models, against plain numpy on features that DuckDB computes."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
@@ -16,13 +16,16 @@ SENTIMENT_QUERIES = [
     "sentiment_model_train",
     "sentiment_model_predict",
     "sentiment_model_evaluate",
+    "sentiment_model_calibration",
+    "sentiment_model_drift",
     "sentiment_model_tuning",
     "sentiment_model_backtest",
     "stream_model_scoring",
     "word_model_sentiment",
 ]
 ARTICLES = """
-    SELECT *, date_trunc('month', landed_at)::DATE AS month, coalesce(list_distinct(categories), []) AS tags
+    SELECT *, date_trunc('month', landed_at)::DATE AS month, date_trunc('week', landed_at)::DATE AS week_start,
+           coalesce(list_distinct(categories), []) AS tags
     FROM articles JOIN ${article_words} USING (article_id) JOIN ${holdout_features} USING (article_id)
     ORDER BY article_id
 """
@@ -129,6 +132,23 @@ def test_the_evaluation_follows_from_its_weights(result, articles):
         assert [report["accuracy"], report["f1"], report["auc"]] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "query, slices",
+    [("sentiment_model_calibration", ["probability_from"]), ("sentiment_model_drift", ["week_start", "language"])],
+)
+def test_quality_per_slice_of_the_held_out_articles(result, articles, query, slices):
+    training, held_out = side(articles, "train"), side(articles, "test")
+    expected = defaultdict(list)
+    for article, probability in zip(held_out, sigmoid(design(held_out, training) @ best_weights(training))):
+        known = article | {"probability_from": min(int(probability * 10), 9) / 10}
+        expected[tuple(known[name] for name in slices)].append((probability, article["actual_label"]))
+    for row in result(query):
+        p, y = np.transpose(expected.pop(tuple(row.pop(name) for name in slices)))
+        figures = [len(y), y.mean(), p.mean(), np.mean((p >= 0.5) == y), np.mean((p - y) ** 2)]
+        assert list(row.values()) == pytest.approx(figures, abs=1e-6)
+    assert not expected
+
+
 def test_tuning_refits_the_counts_inside_each_fold(result, articles):
     rows, briers = result("sentiment_model_tuning"), Counter()
     assert len(rows) == 9

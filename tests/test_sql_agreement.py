@@ -25,6 +25,7 @@ JOINING = [
     "point_in_time_features",
     "landing_upsert",
     "source_tone_bias",
+    "reprint_flows",
     "story_threads",
     "naive_bayes_sentiment",
     "lexicon_expansion",

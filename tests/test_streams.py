@@ -159,6 +159,16 @@ def test_batches_stops_and_replays_change_nothing(results, awkward_dir, name):
     assert_matches_sql(results[name].result(), expand(STREAMS[name][1]), awkward_dir)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(new_site):
+    site = new_site()
+    before = site.spark.conf.getAll
+    site.send(message(1, article()))
+    query = ingest.announce_new_articles(site.spark, site.topic, site.output, site.run)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert site.spark.conf.getAll == before
+
+
 def test_an_edit_withdraws_an_alert(new_site):
     site = new_site()
     site.send(*(message(offset, article(uuid, "bad", categories=["tech"])) for offset, uuid in enumerate("ab")))

@@ -6,6 +6,7 @@ import pytest
 
 from newsflow import schemas
 from newsflow.operators.messages import distinct_messages, encode_messages
+from newsflow.reports.delivery import offset_gaps
 from newsflow.sources.landing import LandingZone
 from newsflow.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from newsflow.streaming.ingest import stream_to_landing
@@ -61,3 +62,10 @@ def test_a_consumer_skips_the_backlog_but_nothing_after_it(spark, tmp_path, star
         stream_to_landing(spark, topic, zone, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
     seen = [(row["msg_partition"], row["msg_offset"]) for row in rows_of(zone.log(spark), *schemas.MESSAGE_ID)]
     assert seen == [*backlog, (0, 4), (1, 2), (2, 1)]
+
+
+def test_gaps_are_found_between_near_and_far_offsets(spark):
+    offsets = [0, 1, 1, 4, 2**20 - 1, 2**20, 2**40]
+    messages = [*(message(offset, None) for offset in offsets), message(2, None, partition=1)]
+    gaps = rows_of(offset_gaps(frame(spark, messages, schemas.MESSAGE)), "after_offset")
+    assert [(gap["after_offset"], gap["before_offset"]) for gap in gaps] == [(1, 4), (4, 2**20 - 1), (2**20, 2**40)]
