@@ -37,9 +37,12 @@ class Command:
     run: Run
     groups: tuple[OptionGroup, ...]
 
+    @property
+    def name(self) -> str:
+        return self.run.__name__.replace("_", "-")
+
     def add_to(self, commands) -> None:
-        name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = commands.add_parser(name, help=summary, description=summary)
+        parser = commands.add_parser(self.name, help=self.run.__doc__, description=self.run.__doc__)
         parser.set_defaults(run=self.run)
         for add_options in self.groups:
             add_options(parser)

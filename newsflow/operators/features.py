@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.articles import feature_vector
 from newsflow.functions.times import published_instant
+from newsflow.operators.categories import explode_categories
 from newsflow.operators.counts import class_frequency_sums, class_totals, count_words, occurrences
 from newsflow.operators.joins import join_back
 from newsflow.operators.polarity import filter_text
@@ -33,15 +34,6 @@ def regroup_words(merged: DataFrame) -> DataFrame:
     return merged.withColumn("words", F.flatten(F.array_repeat("words", F.col("copies").cast("int"))))
 
 
-def explode_categories(articles: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per element of ``categories``, as ``category`` and its position ``category_pos``.
-
-    With ``keep_empty``, an article without categories gives one row with both null.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return articles.select("*", explode("categories").alias("category_pos", "category")).drop("categories")
-
-
 def project_output(features: DataFrame) -> DataFrame:
     """The ten columns of the feature table, in which ``categories`` holds a single category."""
     return features.withColumnRenamed("category", "categories").select(*OUTPUT_COLUMNS)
@@ -73,7 +65,7 @@ def sentiment_features(
     counts = explode_words(corpus).groupBy("word").agg(*class_totals(copies), F.count("*").alias("tokens"))
     sums = class_frequency_sums(corpus.select("row_id", "words"), materialize(counts), uses=F.col("tokens"))
     features = (
-        join_back(corpus, sums, "row_id")
+        join_back(corpus, sums, "row_id", corpus.count())
         .withColumns({name: F.col(name) * copies for name in ("positive_freq", "negative_freq")})
         .withColumn("feature", feature_vector())
     )
@@ -91,6 +83,7 @@ def unmerged_features(articles: DataFrame, resources: LanguageResources) -> Data
     )
     counts = materialize(count_words(corpus))
     sums = class_frequency_sums(corpus.select("article_id", "words"), counts, uses=occurrences())
-    return explode_categories(join_back(corpus, sums, "article_id"), keep_empty=True).select(
+    features = join_back(corpus, sums, "article_id", corpus.count())
+    return explode_categories(features, keep_empty=True).select(
         "article_id", "category_pos", "category", "word_count", feature_vector().alias("feature"), "actual_label"
     )

@@ -46,13 +46,12 @@ def lookup(
     return rare.join(table.select(*columns), keys, "left").unionByName(frequent)
 
 
-def join_back(stored: DataFrame, results: DataFrame, key: str) -> DataFrame:
-    """Join a stored table to ``results`` that were computed from it, at most one row per stored row.
+def join_back(rows: DataFrame, results: DataFrame, key: str, max_results: int) -> DataFrame:
+    """Join wide ``rows`` to narrow ``results`` on a key that is unique in both.
 
-    The table's row count, which Parquet knows without a scan, bounds the size of the results. Within the
-    broadcast limit, the wide rows therefore stay where they are.
+    If ``max_results`` such rows are within the broadcast limit, the wide rows stay where they are.
     """
-    return stored.join(F.broadcast(results) if _surely_fits(results, stored.count()) else results, key)
+    return rows.join(F.broadcast(results) if _surely_fits(results, max_results) else results, key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +10,17 @@ from newsflow.plans import estimates, features, ingest, landing, models, sentime
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_GROUPS = (ingest, landing, text, features, sentiment, vocabulary, estimates, streams, models)
+GROUPS = (ingest, landing, text, features, sentiment, vocabulary, estimates, streams, models)
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the query groups that take ``(spark, data_dir)``, in the order defined."""
+def queries_of(group: ModuleType) -> dict[str, Query]:
+    """The public functions that a group defines, in the order defined."""
     return {
         name: function
-        for group in _GROUPS
         for name, function in vars(group).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function) and function.__module__ == group.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    return {name: query for group in GROUPS for name, query in queries_of(group).items()}

@@ -77,4 +77,5 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stories followed through their rewrites and reprints, with their first and last label."""
-    return threads.thread_summary(DataFolder(spark, data_dir).labelled())
+    data = DataFolder(spark, data_dir)
+    return threads.thread_summary(data.articles(), data.resources)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
 from newsflow.functions.basic import floor_div, wide
 from newsflow.functions.times import month_start, published_day, utc_day
+from newsflow.operators.categories import per_category
 from newsflow.operators.frames import top_per_group
 
 
@@ -16,7 +17,7 @@ def daily_sentiment(labelled: DataFrame) -> DataFrame:
     """Sentiment per category and publication day. No category, and no valid time, each count as null."""
     return (
         labelled.select("label", "polarity", published_day().alias("published_day"), "categories")
-        .withColumn("category", F.explode_outer(distinct_categories()))
+        .transform(per_category, keep_empty=True)
         .groupBy("category", "published_day")
         .agg(
             F.count("*").alias("articles"),
@@ -36,7 +37,7 @@ def restatements(labelled: DataFrame) -> DataFrame:
     is_late, is_positive = utc_day(F.col("landed_at")) > F.col("published_day"), F.col("actual_label")
     entries = labelled.select("landed_at", "actual_label", published_day().alias("published_day"), "categories")
     return (
-        entries.withColumn("category", F.explode(distinct_categories()))
+        per_category(entries)
         .groupBy("category", "published_day")
         .agg(
             F.count("*").alias("articles"),
@@ -141,7 +142,7 @@ def monthly_extremes(labelled: DataFrame, places: int = 5) -> DataFrame:
     entries = (
         labelled.withColumn("month_start", month_start(published_day()))
         .where((F.col("polarity") != 0) & F.col("month_start").isNotNull())
-        .withColumn("category", F.explode(distinct_categories()))
+        .transform(per_category)
     )
     group = ["category", "month_start", "label"]
     return top_per_group(entries, group, order, places).select(*group, "place", "article_id", "title", "polarity")

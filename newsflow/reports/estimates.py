@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.articles import distinct_categories
 from newsflow.functions.basic import floor_div
 from newsflow.functions.times import month_start, published_day, published_instant, utc_day
+from newsflow.operators.categories import per_category
 from newsflow.operators.words import explode_words
 from newsflow.schemas import ARTICLE_KEY, MESSAGE_ID
 
@@ -21,7 +21,7 @@ _QUANTILE_ACCURACY = 2000
 def vocabulary_sizes(analyzed: DataFrame) -> DataFrame:
     """Per category and label, the exact number of words and an estimate of the distinct ones."""
     return (
-        analyzed.select("label", "words", F.explode_outer(distinct_categories()).alias("category"))
+        per_category(analyzed, keep_empty=True)
         .transform(explode_words)
         .groupBy("category", "label")
         .agg(
@@ -52,7 +52,7 @@ def polarity_quantiles(labelled: DataFrame) -> DataFrame:
     return (
         labelled.select("polarity", month_start(published_day()).alias("month_start"), "categories")
         .where(F.col("month_start").isNotNull())
-        .withColumn("category", F.explode(distinct_categories()))
+        .transform(per_category)
         .groupBy("category", "month_start")
         .agg(F.count("*").alias("articles"), *_percentiles("polarity", 10, 50, 90))
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.articles import NEGATIVE, count_label, distinct_categories
+from newsflow.functions.articles import NEGATIVE, count_label
 from newsflow.functions.basic import digest, summable
 from newsflow.functions.text import compose_text
 from newsflow.functions.times import published_day, week_start
+from newsflow.operators.categories import per_category
 from newsflow.operators.joins import lookup
 from newsflow.operators.polarity import filter_text, mean_score, with_tone
 from newsflow.resources import LanguageResources
@@ -23,7 +24,7 @@ def tone_bias(labelled: DataFrame) -> DataFrame:
     own = materialize(
         labelled.select("source", "polarity", week_start(published_day()).alias("week"), "categories")
         .dropna(subset=["source", "week"])
-        .withColumn("category", F.explode(distinct_categories()))
+        .transform(per_category)
         .groupBy("category", "week", "source")
         .agg(F.count("*").alias("entries"), F.sum(summable(polarity)).alias("polarity"))
     )

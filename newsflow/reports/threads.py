@@ -6,40 +6,22 @@ from pyspark.sql import functions as F
 from newsflow.functions.articles import NEGATIVE, count_label
 from newsflow.functions.basic import digest
 from newsflow.operators.graph import connected_components, relabel
-from newsflow.operators.joins import lookup
+from newsflow.operators.joins import join_back, lookup
+from newsflow.operators.polarity import filter_text, label_articles
+from newsflow.resources import LanguageResources
 from newsflow.schemas import TEXT_FIELDS
 from newsflow.scratch import materialize
 
 _LINKS = ("rewrite", "reprint")
 
 
-def thread_summary(labelled: DataFrame) -> DataFrame:
-    """One row per thread of two or more articles that chains of rewrites and reprints join.
-
-    Articles are never paired. Those that share a uuid or a text form a group, named after its smallest
-    ``article_id``, and an article that is in two groups is an edge between them. The graph thus has one
-    node for a text however many copies there are, and none for the many articles that stand alone.
-    """
-    articles = materialize(
-        labelled.select(
-            "article_id",
-            "landed_at",
-            "source",
-            "label",
-            F.when(F.col("uuid") != "", digest("uuid")).alias("rewrite"),
-            F.when(F.col("title") != "", digest(*TEXT_FIELDS)).alias("reprint"),
-        )
-    )
-    members = materialize(_with_groups(articles))
-    edges = members.select(F.col("rewrite_group").alias("a"), F.col("reprint_group").alias("b")).dropna()
-    threaded = relabel(
-        members.withColumn("thread", F.coalesce("rewrite_group", "reprint_group")),
-        "thread",
-        connected_components(edges),
-    )
+def thread_summary(articles: DataFrame, resources: LanguageResources) -> DataFrame:
+    """One row per thread of ``thread_members``, with its size and tone. Only the members' texts are scored."""
+    members = thread_members(articles)
     arrival = F.struct("landed_at", "article_id")
     return (
-        threaded.groupBy("thread")
+        label_articles(join_back(articles, members, "article_id", members.count()), resources)
+        .groupBy("thread")
         .agg(
             F.min("article_id").alias("thread_id"),
             F.count("*").alias("articles"),
@@ -52,6 +34,24 @@ def thread_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+def thread_members(articles: DataFrame) -> DataFrame:
+    """``(article_id, thread)`` for the articles that chains of rewrites and reprints join to another.
+
+    Articles are never paired. Those that share a uuid or a text form a group, named after its smallest
+    ``article_id``, and an article that is in two groups is an edge between them. The graph thus has one node for
+    a text however many copies there are, and none for the many articles that stand alone.
+    """
+    links = filter_text(articles).select(
+        "article_id",
+        F.when(F.col("uuid") != "", digest("uuid")).alias("rewrite"),
+        F.when(F.col("title") != "", digest(*TEXT_FIELDS)).alias("reprint"),
+    )
+    grouped = materialize(_with_groups(materialize(links)))
+    edges = grouped.select(F.col("rewrite_group").alias("a"), F.col("reprint_group").alias("b")).dropna()
+    members = grouped.select("article_id", F.coalesce("rewrite_group", "reprint_group").alias("thread"))
+    return materialize(relabel(members, "thread", connected_components(edges)))
+
+
 def _with_groups(articles: DataFrame) -> DataFrame:
     """The articles that share a link with another, with their ``rewrite_group`` and ``reprint_group``."""
     groups = materialize(

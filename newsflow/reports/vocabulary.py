@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
+from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label
 from newsflow.functions.text import adjacent_pairs
 from newsflow.functions.times import month_start, published_day, utc_day, week_start
+from newsflow.operators.categories import per_category
 from newsflow.operators.counts import class_totals, count_words, occurrences
 from newsflow.operators.frames import top_per_group
 from newsflow.operators.joins import lookup
@@ -28,7 +29,7 @@ def top_words(analyzed: DataFrame, places: int = 50) -> DataFrame:
 
 def separating_words(analyzed: DataFrame, places: int = 20, min_count: int = 5) -> DataFrame:
     """Per category and label, the words whose smoothed count most exceeds that under the other label."""
-    counts = count_words(analyzed.withColumn("category", F.explode(distinct_categories())), per=["category"])
+    counts = count_words(per_category(analyzed), per=["category"])
     candidates = (
         _per_label(counts)
         .where(F.col("own_count") >= min_count)

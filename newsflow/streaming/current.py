@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow import schemas
-from newsflow.functions.articles import NEGATIVE, count_label, distinct_categories
+from newsflow.functions.articles import NEGATIVE, count_label
 from newsflow.functions.basic import summable, wide
 from newsflow.functions.times import published_day, published_instant, utc_hour
+from newsflow.operators.categories import per_category
 from newsflow.operators.counts import class_totals, count_words, occurrences
 from newsflow.operators.joins import lookup
 from newsflow.operators.messages import accepted_messages
@@ -83,7 +84,7 @@ class CategoryWindows:
         def update(batch: DataFrame, batch_id: int) -> None:
             sign = F.col("sign")
             deltas = (
-                _per_category(current.apply(batch, batch_id))
+                _countable(current.apply(batch, batch_id))
                 .groupBy(utc_hour(published_instant()).alias("window_start"), "category")
                 .agg(*class_totals(sign), F.sum(summable(F.col("polarity") * sign)).alias("polarity_sum"))
             )
@@ -149,7 +150,7 @@ class NegativeAlerts:
         """Take the usual shares from a labelled corpus, unless they are set already."""
         if self._baseline.last_version() is None:
             usual = (
-                labelled.withColumn("category", F.explode(distinct_categories()))
+                per_category(labelled)
                 .groupBy("category")
                 .agg(F.count("*").alias("usual_articles"), count_label(NEGATIVE).alias("usual_negative"))
             )
@@ -161,7 +162,7 @@ class NegativeAlerts:
         baseline = self._baseline.read()
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            changes = _per_category(current.apply(batch, batch_id))
+            changes = _countable(current.apply(batch, batch_id))
             deltas = changes.groupBy(*self._days.keys).agg(*class_totals(F.col("sign")))
             touched = _add_counts(self._days, deltas, batch_id)
             self._alerts.commit(batch_id, self._raised(lookup(touched, baseline, ["category"])), replacing=touched)
@@ -187,10 +188,9 @@ def _current_tones(spark: SparkSession, path: str, resources: LanguageResources)
     return CurrentArticles(spark, f"{path}/articles", _TONE, lambda articles: score_polarity(articles, resources))
 
 
-def _per_category(changes: DataFrame) -> DataFrame:
+def _countable(changes: DataFrame) -> DataFrame:
     """The changed versions that have a text and a valid time, once for each of their categories."""
-    countable = changes.where(F.col("label").isNotNull() & F.col("published_day").isNotNull())
-    return countable.withColumn("category", F.explode(distinct_categories()))
+    return per_category(changes.dropna(subset=["label", "published_day"]))
 
 
 def _add_counts(table: VersionedTable, deltas: DataFrame, batch_id: int) -> DataFrame:

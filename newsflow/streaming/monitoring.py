@@ -90,7 +90,8 @@ class DeliveryLatency:
         def update(batch: DataFrame, batch_id: int) -> None:
             arrived = materialize(batch.distinct())
             earlier = self._events.matching(arrived.select(*self._GROUP), before=batch_id)
-            self._latencies.commit(batch_id, self._match(earlier.unionByName(arrived).distinct()))
+            groups = earlier.unionByName(arrived).repartition(*self._GROUP).distinct()
+            self._latencies.commit(batch_id, self._match(groups))
             self._events.commit(batch_id, arrived)
 
         return start_batches(events, update, run)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import joins
 from newsflow.operators.graph import connected_components
-from newsflow.scratch import materialize
 from newsflow.session import session_settings
 from tests.comparison import assert_same_rows, column, plan_of, rows_of
 from tests.samples import frame
@@ -35,8 +34,7 @@ def test_beyond_the_limit_only_the_frequent_keys_are_broadcast(spark, low_limit,
 
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (100, False)])
 def test_results_are_broadcast_back_only_within_the_limit(spark, low_limit, rows, is_broadcast):
-    stored = materialize(spark.range(rows))
-    joined = joins.join_back(stored, stored.groupBy("id").count(), "id")
+    joined = joins.join_back(spark.range(rows), spark.range(rows).groupBy("id").count(), "id", rows)
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.count() == rows
 
