@@ -1,12 +1,16 @@
 """The command line: one command per job, for an operator or a scheduler."""
 
 import argparse
+import logging
+import time
 from collections.abc import Sequence
 
 import newsflow
 from newsflow.cli import batch, streams
 from newsflow.session import build_session
 
+logger = logging.getLogger(newsflow.__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsflow", description=newsflow.__doc__)
@@ -19,4 +23,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command to its end. A job that fails raises, so the process exits with an error."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    started = time.monotonic()
     args.run(build_session(f"newsflow {args.command}"), args)
+    logger.info("%s finished in %.0f s.", args.command, time.monotonic() - started)

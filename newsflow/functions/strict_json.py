@@ -2,7 +2,7 @@
 
 On its own ``from_json`` is too forgiving to validate with: it ignores whatever follows the first value,
 and reads the string ``"[1]"`` and the list ``[1]`` as the same text. These functions close both gaps
-without leaving the JVM.
+without leaving the JVM. The parser's own limits apply: a text nested a thousand levels deep is malformed.
 """
 
 from collections.abc import Sequence
@@ -47,9 +47,8 @@ def parse_object(text: Column, members: Sequence[str], lists: Sequence[str] = ()
 
 def list_member(text: Column, parsed: Column, name: str) -> Column:
     """The JSON text of member ``name`` of ``parsed = parse_object(text, ...)``; null unless it is a list."""
-    string_may_open_with_bracket = text.contains('"[') | text.contains('"\\u005')
     marked = F.from_json(_mark_strings(text), f"` {name}` string", _OPTIONS)[f" {name}"]
-    is_list = parsed[name].startswith("[") & (~string_may_open_with_bracket | marked.startswith("["))
+    is_list = parsed[name].startswith("[") & (~_string_may_open_with(text, "[") | marked.startswith("["))
     return F.when(is_list, parsed[name])
 
 
@@ -65,7 +64,11 @@ def list_documents(list_text: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
         return F.when(marked.startswith(" "), quoted).otherwise(value)
 
-    return F.zip_with(list_values(list_text), list_values(_mark_strings(list_text)), as_json)
+    def documents(values: Column) -> Column:
+        all_objects = F.forall(values, lambda value: value.startswith("{")) & ~_string_may_open_with(list_text, "{")
+        return F.when(all_objects, values).otherwise(F.zip_with(values, list_values(_mark_strings(list_text)), as_json))
+
+    return let(list_values(list_text), documents)
 
 
 def member_types(text: Column) -> Column:
@@ -85,6 +88,11 @@ def member_types(text: Column) -> Column:
     return let(F.reverse(F.map_keys(entries(text))), first_of_each)
 
 
+def _string_may_open_with(text: Column, bracket: str) -> Column:
+    """A quick test that spares most texts a second parse. An escape's last digit may be in either case."""
+    return text.contains(f'"{bracket}') | text.contains(f'"\\u{ord(bracket) // 16:03x}')
+
+
 def _mark_strings(text: Column) -> Column:
     """Put a space after every quote: the JSON stays valid, and strings alone now start with a space."""
     return F.replace(text, F.lit('"'), F.lit('" '))

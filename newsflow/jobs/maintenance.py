@@ -92,9 +92,8 @@ class StoredCorpus:
     @scratch_scope()
     def merge(self, messages: DataFrame, version: int) -> None:
         """Overwrite every stored row that has a message's key, add the new keys, and quarantine the rejects."""
-        lowest = max(self._articles.last_version() or 0, 1)
-        if version < lowest:
-            raise ValueError(f"The version of this merge must be at least {lowest}.")
+        if version < 1:
+            raise ValueError("Merges are numbered from 1.")
         rejected_value = F.when(~is_accepted(), F.col("msg_value")).alias("msg_value")
         decoded = materialize(
             decode_messages(messages).select(*MESSAGE_ORDER, *ARTICLE_FIELDS, "reason", rejected_value)

@@ -1,9 +1,10 @@
 """How good the sentiment model is: on a held-out period, across folds, and retrained month by month."""
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.basic import sigmoid
@@ -72,7 +73,8 @@ def calibration(predicted: DataFrame, bins: int = 10) -> DataFrame:
 def cross_validate(training: DataFrame, penalty_exps: Sequence[int] = (-6, -4, -2), folds: int = 3) -> DataFrame:
     """The Brier score of each penalty ``10^penalty_exp`` on each fold, and which penalty is ``chosen``.
 
-    The word counts are refitted without the fold that is scored; they would otherwise leak its labels.
+    The word counts are refitted without the fold that is scored; they would otherwise leak its labels. Of equally
+    good penalties, the largest is chosen.
     """
     own_fold = F.pmod("article_id", F.lit(folds))
     sums = materialize(refitted_sums(training, own_fold, range(folds), lambda fold, held_out: fold != held_out))
@@ -85,15 +87,14 @@ def cross_validate(training: DataFrame, penalty_exps: Sequence[int] = (-6, -4, -
             F.avg((sigmoid(F.col("score")) - F.col("actual_label")) ** 2).alias("brier"),
         )
     )
-    # These windows see one row per penalty and fold.
-    folds_in_order = Window.partitionBy("penalty_exp").orderBy("fold")
-    mean_brier = F.avg("brier").over(folds_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    best = F.first("penalty_exp").over(Window.orderBy("mean_brier", F.desc("penalty_exp")))
-    return (
-        per_fold.withColumn("mean_brier", mean_brier)
-        .withColumn("chosen", F.col("penalty_exp") == best)
-        .drop("mean_brier")
-    )
+    results = [row.asDict() for row in per_fold.collect()]
+
+    def mean_brier(exponent: int) -> float:
+        return fmean(row["brier"] for row in results if row["penalty_exp"] == exponent)
+
+    best = min(sorted({row["penalty_exp"] for row in results}, reverse=True), key=mean_brier, default=None)
+    table = literal_rows(training.sparkSession, results, per_fold.schema.toDDL())
+    return table.withColumn("chosen", F.col("penalty_exp") == best)
 
 
 def backtest_monthly(corpus: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that hold up when a few keys own most of the rows."""
 
+import logging
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from newsflow.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.newsflow.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -34,6 +37,7 @@ def lookup(
     if _surely_fits(table, max_rows) or (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return facts.join(F.broadcast(table), keys, "left")
 
+    logger.info("The table by %s exceeds %d bytes, so only its frequent keys are broadcast.", keys, limit)
     columns = table.columns
     if uses is None:
         table = materialize(facts.groupBy(*keys).agg(F.count("*").alias("_uses")).join(table, keys, "left"))

@@ -1,6 +1,7 @@
 """Looking words up in a language resource without taking the article apart."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from newsflow.operators.joins import lookup
 from newsflow.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 INLINE_LIMIT_SETTING = "spark.newsflow.inline.maxEntries"
-DEFAULT_INLINE_LIMIT = 50_000
-_INLINE_MAX_BYTES = 4 * 1024 * 1024
+# The noun forms of a whole English dictionary fit.
+DEFAULT_INLINE_LIMIT = 250_000
+_INLINE_MAX_BYTES = 16 * 1024 * 1024
 
 # Up to this many words, ``isin`` is the quickest test for one of them.
 _MAX_LISTED_WORDS = 256
@@ -69,6 +73,7 @@ class WordTable:
 
     def _joined(self, rows: DataFrame, words: str) -> tuple[DataFrame, Finder]:
         """Give each row a map of the entries for its own words."""
+        logger.warning("A language resource is too large for the plan and is joined, which is slower.")
         own_entries = f"_entries_{uuid.uuid4().hex}"
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         used = numbered.select("_row", F.explode(F.array_distinct(words)).alias("word"))

@@ -1,9 +1,11 @@
 """What the feature job does to the corpus without saying so: merges, drops and default labels."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.basic import array_sum, digest, floor_div
+from newsflow.functions.basic import array_sum, digest
 from newsflow.functions.text import compose_text
 from newsflow.functions.times import published_instant
 from newsflow.operators.features import IDENTITY_COLUMNS, with_identity
@@ -101,34 +103,22 @@ def word_impact(articles: DataFrame, resources: LanguageResources) -> DataFrame:
     )
 
 
-def threshold_sweep(labelled: DataFrame, step_pct: int = 5) -> DataFrame:
-    """The class balance for each polarity threshold from -1 to 1, and how many labels differ from those at 0.
+def threshold_sweep(labelled: DataFrame, thresholds_pct: Sequence[int] = range(-100, 101, 5)) -> DataFrame:
+    """The class balance for each polarity threshold, and how many labels differ from those at 0."""
+    full_score = F.greatest("scored", F.lit(1)).cast("bigint") * TONE_UNITS
 
-    Each article is counted under the highest threshold that it meets, found in exact integer arithmetic.
-    The windows then run over one row per threshold.
-    """
-    if step_pct <= 0 or 100 % step_pct:
-        raise ValueError("step_pct must divide 100.")
-    step_units = F.greatest("scored", F.lit(1)).cast("bigint") * (TONE_UNITS * step_pct // 100)
-    highest_met = F.greatest(F.least(floor_div(F.col("tone.total"), step_units) * step_pct, F.lit(100)), F.lit(-101))
-    thresholds = labelled.sparkSession.range(-100, 101, step_pct, 1).select("id", F.lit(0))
-    histogram = (
-        labelled.select(highest_met, F.lit(1))
-        .union(thresholds)
-        .toDF("threshold_pct", "articles")
-        .groupBy(F.col("threshold_pct").cast("int").alias("threshold_pct"))
-        .agg(F.sum("articles").alias("articles"))
+    def positive(pct: int) -> Column:
+        """In whole numbers, so that a mean of exactly 0.1 meets the threshold 0.1."""
+        return F.count_if(F.col("tone.total") * 100 >= full_score * pct)
+
+    balances = F.array(*(F.struct(F.lit(pct).alias("pct"), positive(pct).alias("positive")) for pct in thresholds_pct))
+    totals = labelled.agg(F.count("*").alias("articles"), positive(0).alias("usual"), balances.alias("balances"))
+    return totals.select("*", F.inline("balances")).select(
+        F.col("pct").alias("threshold_pct"),
+        "positive",
+        (F.col("articles") - F.col("positive")).alias("negative"),
+        F.abs(F.col("positive") - F.col("usual")).alias("relabelled"),
     )
-    downwards = Window.orderBy(F.desc("threshold_pct"))
-    everything = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positive = F.sum("articles").over(downwards)
-    positive_at_zero = F.sum(F.when(F.col("threshold_pct") >= 0, F.col("articles"))).over(everything)
-    return histogram.select(
-        "threshold_pct",
-        positive.alias("positive"),
-        (F.sum("articles").over(everything) - positive).alias("negative"),
-        F.abs(positive - positive_at_zero).alias("relabelled"),
-    ).where(F.col("threshold_pct") >= -100)
 
 
 def _identities(articles: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from newsflow import schemas
 from newsflow.filesystem import Location
+from newsflow.operators.joins import lookup
 from newsflow.sources.files import stream_parquet
 from newsflow.sources.versioned import VersionedTable
 
@@ -117,7 +118,7 @@ class FolderTopic:
         if saved.last_version() is None:
             saved.commit(0, self._start_offsets(spark))
         return (
-            messages.join(saved.read(), "msg_partition", "left")
+            lookup(messages, saved.read(), ["msg_partition"], uses=F.lit(1))
             .where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
             .drop("start_offset")
         )

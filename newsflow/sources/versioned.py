@@ -1,6 +1,7 @@
 """Keyed updates on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,8 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted."""
+        if version < self._reached:
+            raise ValueError(f"Version {version} is in the past; it must be at least {self._reached}.")
         folders = self._folders.current(before=version)
         changes = self._stamp(rows, version, deleted=False)
         if folders and replacing is not None:
@@ -89,6 +92,12 @@ class VersionedTable:
 
         path = self._folders.new_path(version, on_top_of=kept[0] if kept else None)
         changes.sortWithinPartitions(*self.keys).write.options(**_SUCCESS_MARKER).parquet(path)
+        self._reached = version
+
+    @cached_property
+    def _reached(self) -> int:
+        """The last version, which is the earliest that may be written: later ones build on those before."""
+        return self.last_version() or 0
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
         """Within a version, a row outranks the deletion of its key."""

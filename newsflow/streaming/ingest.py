@@ -21,9 +21,13 @@ _SALTS = 256
 
 
 def stream_feed_to_topic(spark: SparkSession, feed: Feed, topic: Topic, run: StreamRun) -> StreamingQuery:
-    """Publish every element of every usable page as one message. Other pages are passed over."""
-    messages = encode_elements(unnest_feed(parse_pages(feed.stream(spark))))
-    return start(spark, topic.sink(messages), run)
+    """Publish every element of every usable page as one message.
+
+    Other pages are passed over. The stream's progress counts them as ``failed``, in the observed metrics ``feed``.
+    """
+    failed = F.count_if(~F.col("status").isin("ok", "empty")).alias("failed")
+    pages = parse_pages(feed.stream(spark)).observe("feed", F.count("*").alias("polls"), failed)
+    return start(spark, topic.sink(encode_elements(unnest_feed(pages))), run)
 
 
 def stream_to_landing(
@@ -32,9 +36,10 @@ def stream_to_landing(
     """Land every message once: articles in the log, the rest in the quarantine.
 
     A failed write fails its micro-batch, which is done again on restart. ``run_number`` is stored with the
-    rows, to tell which start of the job wrote them.
+    rows, to tell which start of the job wrote them. The observed metrics ``landing`` count the ``rejected``.
     """
-    decoded = decode_messages(read_article_stream(spark, topic, run.checkpoint))
+    rejected = F.count("reason").alias("rejected")
+    decoded = decode_messages(read_article_stream(spark, topic, run.checkpoint)).observe("landing", rejected)
     return start(spark, zone.land_articles(decoded, run_number), run)
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from newsflow import schemas
@@ -84,6 +84,7 @@ def test_categories_are_null_unless_they_are_a_list(spark):
     assert evaluate(spark, lambda text: article_from_json(text)["categories"], cases) == cases
 
 
+@example(['[{"a": 1}, "{}"]', '["\\u007B}"]', '[{"a": "{"}, {}]'])
 @given(st.lists(st.lists(VALUES, max_size=4).map(json.dumps), min_size=20, max_size=40))
 def test_list_elements_keep_their_value(spark, texts):
     for text, documents in evaluate(spark, list_documents, texts).items():

@@ -28,7 +28,7 @@ from newsflow.streaming.outlets import Bursts, SlidingTone
 from newsflow.streaming.runner import StreamRun
 from tests import awkward
 from tests.comparison import assert_matches_sql, column, rows_of
-from tests.samples import add_file, article, message
+from tests.samples import add_file, article, message, page
 
 
 @dataclass
@@ -169,6 +169,17 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(new_site):
     assert site.spark.conf.getAll == before
 
 
+def test_failed_polls_and_rejected_messages_show_in_the_progress(new_site):
+    site = new_site()
+    add_file(Path(site.feed.path), [page(1, [article(), "no article"]), page(2, []), page(3, None)], schemas.FEED_PAGE)
+    publishing = ingest.stream_feed_to_topic(site.spark, site.feed, site.topic, StreamRun(f"{site.folder}/publishing"))
+    publishing.awaitTermination()
+    landing = ingest.stream_to_landing(site.spark, site.topic, LandingZone(site.output), site.run)
+    landing.awaitTermination()
+    assert publishing.lastProgress.observedMetrics["feed"].asDict() == {"polls": 3, "failed": 1}
+    assert landing.lastProgress.observedMetrics["landing"].rejected == 1
+
+
 def test_an_edit_withdraws_an_alert(new_site):
     site = new_site()
     site.send(*(message(offset, article(uuid, "bad", categories=["tech"])) for offset, uuid in enumerate("ab")))

@@ -59,6 +59,14 @@ def test_a_repeated_update_counts_once(table, rows):
     assert as_dict(table.read()) == {"a": 6, "b": 1, None: 2}
 
 
+def test_a_past_version_cannot_be_written_again(spark, table, rows, tmp_path):
+    table.commit(0, rows({"a": 1}))
+    table.commit(1, rows({"b": 1}))
+    for writer in (table, VersionedTable(spark, f"{tmp_path}/table", SCHEMA, ["key"])):
+        with pytest.raises(ValueError, match="at least 1"):
+            writer.commit(0, rows({"c": 1}))
+
+
 def test_an_interrupted_update_leaves_no_trace(table, rows):
     table.commit(0, rows({"a": 1}))
     failing = table.read().withColumn("total", F.raise_error(F.col("key")))
