@@ -15,9 +15,7 @@ from newsflow.operators.words import explode_words
 
 def class_totals(weight: Column | int = 1) -> list[Column]:
     """Aggregates ``negative`` and ``positive``: the weight of the rows with that label, 0 if none."""
-    return [
-        F.sum(F.when(F.col("label") == label, weight).otherwise(0)).alias(label) for label in LABELS
-    ]
+    return [F.sum(F.when(F.col("label") == label, weight).otherwise(0)).alias(label) for label in LABELS]
 
 
 def word_label_counts(analyzed: DataFrame) -> DataFrame:

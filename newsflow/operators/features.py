@@ -39,9 +39,7 @@ def project_output(features: DataFrame) -> DataFrame:
     return features.withColumnRenamed("category", "categories").select(*OUTPUT_COLUMNS)
 
 
-def sentiment_features(
-    articles: DataFrame, resources: LanguageResources, repeat_words: bool = True
-) -> DataFrame:
+def sentiment_features(articles: DataFrame, resources: LanguageResources, repeat_words: bool = True) -> DataFrame:
     """The feature table of a corpus, with word counts from that corpus.
 
     Identical articles are merged first, so that a text is analyzed once however many copies it has; the

@@ -1,4 +1,4 @@
-"""Training, scoring and judging models. All of them learn from the articles before ``TEST_FROM``."""
+"""Training, scoring and evaluating models. All of them learn from the articles before ``TEST_FROM``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

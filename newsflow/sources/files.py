@@ -9,7 +9,7 @@ _ANY_AGE = "36500d"
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans stay put."""
+    """Give every core a share of a scan whose splits would leave half of them idle. Larger scans stay put."""
     return _spread_like(scan, scan)
 
 
@@ -28,4 +28,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 def _spread_like(rows: DataFrame, scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows

@@ -180,6 +180,12 @@ def test_failed_polls_and_rejected_messages_show_in_the_progress(new_site):
     assert landing.lastProgress.observedMetrics["landing"].rejected == 1
 
 
+def test_an_article_is_stale_only_after_a_whole_day(new_site):
+    site = new_site()
+    site.send(message(1, article(), minutes=24 * 60), message(2, article(), minutes=24 * 60 + 0.001))
+    assert [(row["messages"], row["stale"]) for row in rows_of(health(site))] == [(2, 1)]
+
+
 def test_an_edit_withdraws_an_alert(new_site):
     site = new_site()
     site.send(*(message(offset, article(uuid, "bad", categories=["tech"])) for offset, uuid in enumerate("ab")))

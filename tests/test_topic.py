@@ -1,18 +1,19 @@
 """Topics. There is no broker here, so Kafka is tested as far as its options and columns; the secrets are made up."""
 
+import json
 from datetime import timedelta
 
 import pytest
 
 from newsflow import schemas
-from newsflow.operators.messages import distinct_messages, encode_messages
-from newsflow.reports.delivery import offset_gaps
+from newsflow.operators.feed import parse_pages, unnest_feed
+from newsflow.operators.messages import distinct_messages, encode_elements, encode_messages
 from newsflow.sources.landing import LandingZone
 from newsflow.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from newsflow.streaming.ingest import stream_to_landing
 from newsflow.streaming.runner import StreamRun
-from tests.comparison import rows_of
-from tests.samples import T0, add_file, article, corpus, frame, message
+from tests.comparison import column, rows_of
+from tests.samples import T0, add_file, article, corpus, frame, message, page
 
 
 def test_kafka_credentials_turn_on_sasl_over_tls():
@@ -64,8 +65,8 @@ def test_a_consumer_skips_the_backlog_but_nothing_after_it(spark, tmp_path, star
     assert seen == [*backlog, (0, 4), (1, 2), (2, 1)]
 
 
-def test_gaps_are_found_between_near_and_far_offsets(spark):
-    offsets = [0, 1, 1, 4, 2**20 - 1, 2**20, 2**40]
-    messages = [*(message(offset, None) for offset in offsets), message(2, None, partition=1)]
-    gaps = rows_of(offset_gaps(frame(spark, messages, schemas.MESSAGE)), "after_offset")
-    assert [(gap["after_offset"], gap["before_offset"]) for gap in gaps] == [(1, 4), (4, 2**20 - 1), (2**20, 2**40)]
+def test_feed_elements_become_messages_in_the_order_of_their_polls(spark):
+    poll_ids = [-(2**63), -1, 0, 2**32 - 1, 2**32, 2**63 - 1]
+    pages = frame(spark, [page(poll_id, [[poll_id, 0], [poll_id, 1]]) for poll_id in poll_ids], schemas.FEED_PAGE)
+    values = column(encode_elements(unnest_feed(parse_pages(pages))), "msg_value", *schemas.MESSAGE_ORDER)
+    assert [json.loads(value) for value in values] == [[poll_id, pos] for poll_id in poll_ids for pos in (0, 1)]
