@@ -128,11 +128,12 @@ def run_of(args: Namespace) -> StreamRun:
 
 def add_landing(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", metavar="PATH", required=True, help="folder of the landing zone")
+    parser.add_argument("--landing-format", choices=["parquet", "orc", "json"], default=LandingZone.format)
     _add_prefix(parser)
 
 
 def landing_of(args: Namespace) -> LandingZone:
-    return LandingZone(args.landing, args.prefix)
+    return LandingZone(args.landing, args.prefix, args.landing_format)
 
 
 def add_bucket(parser: ArgumentParser) -> None:

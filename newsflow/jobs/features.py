@@ -56,8 +56,8 @@ class FeatureJob:
         On its first run the consumer begins at the topic's start, or it would miss what has just been published.
         """
         stream_feed_to_topic(spark, feed, topic, StreamRun(f"{checkpoints}/publish")).awaitTermination()
-        whole_topic = replace(topic, start="earliest")
-        stream_to_landing(spark, whole_topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
+        own_topic = replace(topic, start="earliest", redelivers=False)
+        stream_to_landing(spark, own_topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
         self.append(zone.articles(spark))
 
     @scratch_scope()

@@ -7,6 +7,9 @@ from newsflow.functions.articles import article_from_json, article_to_json
 from newsflow.operators.frames import with_computed
 from newsflow.schemas import ARTICLE_FIELDS, MESSAGE_ID
 
+# The low bits of a feed element's offset hold its place in the page.
+_POS_BITS = 31
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message of a table once. A redelivered row is an exact copy, so whole rows are compared."""
@@ -75,13 +78,18 @@ def encode_elements(elements: DataFrame) -> DataFrame:
     poll_id = F.col("poll_id")
     return elements.select(
         F.shiftright(poll_id, 32).cast("int").alias("msg_partition"),
-        (F.shiftleft(poll_id.bitwiseAND(0xFFFFFFFF), 31) + F.col("pos")).alias("msg_offset"),
+        (F.shiftleft(poll_id.bitwiseAND(0xFFFFFFFF), _POS_BITS) + F.col("pos")).alias("msg_offset"),
         F.col("polled_at").alias("msg_time"),
         F.col("raw").cast("binary").alias("msg_value"),
         _headers("poll_id", "pos"),
     )
 
 
+def offset_block() -> Column:
+    """A number shared by neighboring messages: 2^18 offsets of a broker, or 2^16 polls of ``encode_elements``."""
+    return F.shiftright("msg_offset", _POS_BITS + 16) + F.shiftright(F.pmod("msg_offset", F.lit(1 << _POS_BITS)), 18)
+
+
 def header(name: str) -> Column:
     """The text of one of the row's message headers."""
     matching = F.filter("msg_headers", lambda entry: entry["key"] == name)

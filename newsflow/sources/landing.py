@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from newsflow import schemas
 from newsflow.functions.articles import article_key
 from newsflow.functions.times import end_of_day, published_day
-from newsflow.operators.messages import is_accepted
+from newsflow.operators.messages import is_accepted, offset_block
 from newsflow.operators.versions import latest_articles
 from newsflow.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ID, MESSAGE_ORDER
+from newsflow.sources.table import Table
 
 DEFAULT_PREFIX = "landing/wire-"
 
@@ -21,24 +22,25 @@ _SCHEMA = (
     "outcome string, published_day date"
 )
 
-# A file takes one day's share of 2^18 consecutive offsets, so a busy day is spread over many tasks.
-_OFFSET_BITS_PER_FILE = 18
-
 
 @dataclass(frozen=True)
 class LandingZone:
-    """An append-only Parquet log under ``<path>/outcome=accepted|rejected/published_day=<day>/``.
+    """An append-only log of Parquet, ORC or JSON files under ``<path>/outcome=<outcome>/published_day=<day>/``.
 
-    Nothing is overwritten: the last write of a key wins when the zone is read. The quarantine is part of
-    the same log, so that one commit covers a batch's articles and its rejects. ``prefix`` begins each
-    article's ``object_name``.
+    Nothing is overwritten: the last write of a key wins when the zone is read. The outcome is ``accepted`` or
+    ``rejected``. The quarantine is thus part of the same log, and one commit covers a batch's articles and its
+    rejects. ``prefix`` begins each article's ``object_name``.
     """
 
     path: str
     prefix: str = DEFAULT_PREFIX
+    format: str = "parquet"
 
     def land_articles(self, decoded: DataFrame, run_number: int = 1) -> DataStreamWriter:
-        """A writer that adds each decoded message exactly once, marked with the run that wrote it."""
+        """A writer that adds each decoded message exactly once, marked with the run that wrote it.
+
+        A file takes one day's share of a block of offsets, so a quiet day gets few files and a busy one many tasks.
+        """
         accepted = is_accepted()
         rows = decoded.select(
             *MESSAGE_ORDER,
@@ -52,8 +54,9 @@ class LandingZone:
             F.when(accepted, published_day()).alias("published_day"),
         )
         return (
-            rows.repartition("published_day", F.shiftright("msg_offset", _OFFSET_BITS_PER_FILE))
-            .writeStream.format("parquet")
+            rows.repartition("published_day", offset_block())
+            .writeStream.format(self.format)
+            .options(**self._table.all_options)
             .partitionBy("outcome", "published_day")
             .option("path", self.path)
         )
@@ -78,5 +81,9 @@ class LandingZone:
         stored_as = ["object_name", "published_day", "raw"]
         return latest_articles(self.log(spark), [*CONTENT_FIELDS, *stored_as]).select(*ARTICLE_FIELDS, *stored_as)
 
+    @property
+    def _table(self) -> Table:
+        return Table(self.path, self.format)
+
     def _read(self, spark: SparkSession, outcome: str) -> DataFrame:
-        return spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("outcome") == outcome).drop("outcome")
+        return self._table.read(spark, _SCHEMA).where(F.col("outcome") == outcome).drop("outcome")

@@ -44,7 +44,7 @@ class Table:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table's columns that ``schema`` declares, in that order."""
         declared = StructType.fromDDL(schema)
-        reader = spark.read.format(self.format).options(**self._options)
+        reader = spark.read.format(self.format).options(**self.all_options)
         if self.in_catalog:
             return reader.table(self.target).select(*declared.names)
         if self.format in _FILE_FORMATS:
@@ -52,11 +52,11 @@ class Table:
         return reader.load(self.target).select(*declared.names)
 
     @property
-    def _options(self) -> dict[str, str]:
+    def all_options(self) -> dict[str, str]:
         return {**_FORMAT_DEFAULTS.get(self.format, {}), **self.options}
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-        writer = rows.write.format(self.format).options(**self._options)
+        writer = rows.write.format(self.format).options(**self.all_options)
         return writer.partitionBy(*partition_by) if partition_by else writer
 
     def _save(self, writer: DataFrameWriter) -> None:

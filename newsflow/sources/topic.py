@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import ClassVar, Literal
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     # Spark tracks the offsets itself, and reads each of them once.
-    redelivers: ClassVar[bool] = False
+    redelivers: bool = False
 
     def connection_options(self) -> dict[str, str]:
         connection = {"kafka.bootstrap.servers": self.servers}
@@ -100,8 +100,8 @@ class FolderTopic:
     start: Start = "earliest"
     files_per_batch: int | None = None
 
-    # A recording holds whatever its consumer got, repeats included.
-    redelivers: ClassVar[bool] = True
+    # A recording holds whatever its consumer got, repeats included. What ``sink`` has written holds none.
+    redelivers: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder."""

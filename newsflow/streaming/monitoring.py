@@ -89,10 +89,10 @@ class DeliveryLatency:
 
         def update(batch: DataFrame, batch_id: int) -> None:
             arrived = materialize(batch.distinct())
-            earlier = self._events.matching(arrived.select(*self._GROUP), before=batch_id)
-            groups = earlier.unionByName(arrived).repartition(*self._GROUP).distinct()
-            self._latencies.commit(batch_id, self._match(groups))
             self._events.commit(batch_id, arrived)
+            # The first batch has no earlier events to fetch.
+            touched = self._events.matching(arrived.select(*self._GROUP), before=batch_id + 1) if batch_id else arrived
+            self._latencies.commit(batch_id, self._match(touched))
 
         return start_batches(events, update, run)
 
@@ -108,21 +108,20 @@ class DeliveryLatency:
         )
 
     def _match(self, events: DataFrame) -> DataFrame:
-        """A sighting matches its own period's messages from its phase on, and the next's up to its phase."""
-        length = micros(self._within)
-        elapsed, is_message = F.col("elapsed"), F.col("msg_offset").isNotNull()
-        in_own, in_next = (F.when(is_message & part, elapsed) for part in (elapsed < length, elapsed >= length))
+        """A sighting matches its own period's messages from its phase on, and the next's up to its phase.
+
+        A group's messages first shrink to one row per instant, however many of them there are.
+        """
+        length, elapsed, messages = micros(self._within), F.col("elapsed"), F.col("messages")
         group = Window.partitionBy(*self._GROUP)
-        from_phase, up_to_phase = group.orderBy(F.desc("phase")), group.orderBy("phase")
-        first_match = F.least(F.min(in_own).over(from_phase), F.min(in_next).over(up_to_phase))
+        sides = [(elapsed < length, group.orderBy(F.desc("phase"))), (elapsed >= length, group.orderBy("phase"))]
+        matches = sum(F.sum(F.when(in_period, messages).otherwise(0)).over(reach) for in_period, reach in sides)
+        firsts = (F.min(F.when(in_period & (messages > 0), elapsed)).over(reach) for in_period, reach in sides)
+        latency = F.least(*firsts) - elapsed
         return (
-            events.withColumn("phase", elapsed % length)
-            .select(
-                "poll_id",
-                "pos",
-                "uuid",
-                (F.count(in_own).over(from_phase) + F.count(in_next).over(up_to_phase)).alias("matches"),
-                (first_match - elapsed).alias("latency_micros"),
-            )
+            events.groupBy(*self._GROUP, "poll_id", "pos", "elapsed")
+            .agg(F.count("msg_offset").alias("messages"))
+            .withColumn("phase", elapsed % length)
+            .select("poll_id", "pos", "uuid", matches.alias("matches"), latency.alias("latency_micros"))
             .where(F.col("poll_id").isNotNull())
         )

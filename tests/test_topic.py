@@ -1,4 +1,7 @@
-"""Topics. There is no broker here, so Kafka is tested as far as its options and columns; the secrets are made up."""
+"""Topics and the landing zone. The secrets and the broken bytes are made up for the tests.
+
+There is no broker here, so Kafka is tested as far as its options and columns.
+"""
 
 import json
 from datetime import timedelta
@@ -65,6 +68,17 @@ def test_a_consumer_skips_the_backlog_but_nothing_after_it(spark, tmp_path, star
     assert seen == [*backlog, (0, 4), (1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_a_landing_zone_keeps_whole_articles_and_the_bytes_of_rejects(spark, tmp_path, file_format):
+    story = article(keywords=["undeclared"])
+    add_file(tmp_path / "topic", [message(1, story), message(2, b"\xff")], schemas.MESSAGE)
+    zone = LandingZone(f"{tmp_path}/landing", "news/", file_format)
+    stream_to_landing(spark, FolderTopic(f"{tmp_path}/topic"), zone, StreamRun(f"{tmp_path}/c")).awaitTermination()
+    (landed,) = rows_of(zone.objects(spark))
+    assert (landed["object_name"], json.loads(landed["raw"])) == (f"news/{story['published_at']}_u1.json", story)
+    assert column(zone.quarantine(spark), "msg_value") == [b"\xff"]
+
+
 def test_feed_elements_become_messages_in_the_order_of_their_polls(spark):
     poll_ids = [-(2**63), -1, 0, 2**32 - 1, 2**32, 2**63 - 1]
     pages = frame(spark, [page(poll_id, [[poll_id, 0], [poll_id, 1]]) for poll_id in poll_ids], schemas.FEED_PAGE)
