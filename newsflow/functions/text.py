@@ -11,12 +11,9 @@ from newsflow.schemas import TEXT_FIELDS
 # A word as the lexicon sees it. The apostrophe stays, so that "isn't" can negate.
 TONE_TOKEN = r"[a-z]+(?:'[a-z]+)?"
 
-# Character classes are spelled out. Java turns such a class into one table lookup, whereas a union of
-# ranges like [^a-zA-Z\s] is a chain of calls per character and makes cleaning five times slower.
-_LINE_SPACE = r"\t\n\x0B\f\r"
-_NOT_LETTER_OR_SPACE = f"[^{string.ascii_letters} {_LINE_SPACE}]+"
-
-_TO_THE_END = 2**31 - 2
+# The class is spelled out. Java turns that into one table lookup, whereas a union of ranges is a chain of calls
+# per character.
+_NOT_LETTER_OR_SPACE = rf"[^{string.ascii_letters} \t\n\x0B\f\r]+"
 
 
 def compose_text(*fields: str) -> Column:
@@ -44,12 +41,14 @@ def tokenize(text: Column, keep_empty: bool = True) -> Column:
 
     Leading or repeated white space gives empty tokens; those at the end are dropped.
     """
-    spaced = F.regexp_replace(text, f"[{_LINE_SPACE}]", " ")
     if not keep_empty:
-        return F.array_remove(F.split(spaced, " "), "")
-    # ``split`` gives at least one token. With a spare one in front, cut off again, blank text gives none.
-    padded = let(spaced, lambda line: F.when(line == "", " ").otherwise(F.rtrim(F.concat(F.lit(" "), line))))
-    return F.slice(F.split(padded, " "), 2, _TO_THE_END)
+        return F.array_remove(F.split(text, r"\s"), "")
+
+    def split(line: Column) -> Column:
+        is_blank = line.rlike(r"\A\s+\z")
+        return F.when(is_blank, F.array()).otherwise(F.split(F.rtrim(line, F.lit(string.whitespace)), r"\s"))
+
+    return let(text, split)
 
 
 def tone_tokens(text: Column) -> Column:

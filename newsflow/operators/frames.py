@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, which is then evaluated exactly once per row.
 
-    Catalyst copies a projected expression into each later filter on it, but leaves the output of a
-    generator alone. Filters on other columns still reach the scan.
+    Catalyst copies a projected expression into each later filter on it, but leaves the output of a generator
+    alone. Filters on other columns still reach the scan. The expression itself stays in a projection, where it
+    is fused with the steps before it.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:
