@@ -85,9 +85,11 @@ def encode_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def offset_block() -> Column:
-    """A number shared by neighboring messages: 2^18 offsets of a broker, or 2^16 polls of ``encode_elements``."""
-    return F.shiftright("msg_offset", _POS_BITS + 16) + F.shiftright(F.pmod("msg_offset", F.lit(1 << _POS_BITS)), 18)
+def message_block() -> Column:
+    """A value that neighboring messages share: 2^15 offsets of eight partitions, or 2^16 polls of the feed."""
+    low_bits = F.pmod("msg_offset", F.lit(1 << _POS_BITS))
+    offsets = F.shiftright(low_bits, 15) + F.shiftright("msg_offset", _POS_BITS + 16)
+    return F.xxhash64(F.shiftright("msg_partition", 3), offsets)
 
 
 def header(name: str) -> Column:

@@ -26,9 +26,13 @@ class DataFolder:
     def resources(self) -> LanguageResources:
         return LanguageResources.from_folder(self.spark, self.path)
 
+    def corpus(self) -> DataFrame:
+        """The stored articles as they lie, for a query that begins with a shuffle or does little per row."""
+        return self._read("articles", schemas.STORED_ARTICLE)
+
     def articles(self) -> DataFrame:
-        """The stored corpus."""
-        return spread(self._read("articles", schemas.STORED_ARTICLE))
+        """The stored articles, with a share for every core."""
+        return spread(self.corpus())
 
     def labelled(self) -> DataFrame:
         return label_articles(self.articles(), self.resources)

@@ -34,7 +34,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each outlet's articles take from publication to landing."""
-    return estimates.arrival_delays(DataFolder(spark, data_dir).articles())
+    return estimates.arrival_delays(DataFolder(spark, data_dir).corpus())
 
 
 def approx_rolling_articles(spark: SparkSession, data_dir: str) -> DataFrame:

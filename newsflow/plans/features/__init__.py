@@ -21,7 +21,7 @@ from newsflow.streaming.ingest import stream_to_landing
 def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the stored corpus: one labelled feature per article and category."""
     data = DataFolder(spark, data_dir)
-    return features.sentiment_features(data.articles(), data.resources)
+    return features.sentiment_features(data.corpus(), data.resources)
 
 
 def landing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def feed_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the appending daily job has run for the last two days of the corpus."""
     data, target = DataFolder(spark, data_dir), new_table(spark, "features")
-    articles = data.articles()
+    articles = data.corpus()
     last_day = _last_day(articles, "landed_at")
     if last_day is None:
         return no_rows(spark, schemas.DATED_FEATURES)

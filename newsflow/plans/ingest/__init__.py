@@ -109,7 +109,7 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article key's copies in feed, topic and corpus, which shows lost and repeated deliveries."""
     data = DataFolder(spark, data_dir)
-    return reconcile_deliveries(data.pages(), data.messages(), data.articles())
+    return reconcile_deliveries(data.pages(), data.messages(), data.corpus())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus after the topic's new and edited articles are merged into it."""
     data = DataFolder(spark, data_dir)
     corpus = StoredCorpus(spark, new_path(spark, "corpus"))
-    corpus.load(data.articles())
+    corpus.load(data.corpus())
     corpus.merge(data.messages(), version=1)
     return corpus.read()
 
@@ -51,8 +51,7 @@ def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word counts after that merge, updated from the changed articles alone."""
     data = DataFolder(spark, data_dir)
-    articles = data.articles()
     counts = StoredWordCounts(spark, new_path(spark, "word_counts"), data.resources)
-    counts.load(articles)
-    counts.apply(corpus_changes(articles, latest_articles(accepted_messages(data.messages()))), version=1)
+    counts.load(data.articles())
+    counts.apply(corpus_changes(data.corpus(), latest_articles(accepted_messages(data.messages()))), version=1)
     return counts.read_with_change(since=1)

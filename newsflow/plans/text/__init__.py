@@ -6,23 +6,21 @@ from pyspark.sql import functions as F
 from newsflow.functions.times import published_instant, utc_day
 from newsflow.operators import counts
 from newsflow.operators.lemmas import build_lemma_table
-from newsflow.operators.polarity import filter_text, label_articles
-from newsflow.operators.words import add_words, analyze
+from newsflow.operators.polarity import filter_text
+from newsflow.operators.words import add_words
 from newsflow.plans.common import new_table
 from newsflow.plans.data_folder import DataFolder
 
 
 def published_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's publication instant and UTC day; null where the text names no valid time."""
-    instants = DataFolder(spark, data_dir).articles().select("article_id", published_instant().alias("timestamp"))
+    instants = DataFolder(spark, data_dir).corpus().select("article_id", published_instant().alias("timestamp"))
     return instants.withColumn("published_day", utc_day(F.col("timestamp")))
 
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's polarity and label, from its raw text."""
-    data = DataFolder(spark, data_dir)
-    labelled = label_articles(data.articles(), data.resources)
-    return labelled.select("article_id", "scored", "polarity", "label", "actual_label")
+    return DataFolder(spark, data_dir).labelled().select("article_id", "scored", "polarity", "label", "actual_label")
 
 
 def article_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +31,12 @@ def article_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in long form: one row per word and label that it occurs under."""
-    data = DataFolder(spark, data_dir)
-    return counts.word_label_counts(analyze(data.articles(), data.resources))
+    return counts.word_label_counts(DataFolder(spark, data_dir).analyzed())
 
 
 def word_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each word's occurrences in negative and in positive articles, and read them back."""
-    data = DataFolder(spark, data_dir)
-    return new_table(spark, "word_counts").create(counts.count_words(analyze(data.articles(), data.resources)))
+    return new_table(spark, "word_counts").create(counts.count_words(DataFolder(spark, data_dir).analyzed()))
 
 
 def word_count_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from newsflow import schemas
 from newsflow.functions.articles import article_key
 from newsflow.functions.times import end_of_day, published_day
-from newsflow.operators.messages import is_accepted, offset_block
+from newsflow.operators.messages import is_accepted, message_block
 from newsflow.operators.versions import latest_articles
 from newsflow.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ID, MESSAGE_ORDER
 from newsflow.sources.table import Table
@@ -39,7 +39,7 @@ class LandingZone:
     def land_articles(self, decoded: DataFrame, run_number: int = 1) -> DataStreamWriter:
         """A writer that adds each decoded message exactly once, marked with the run that wrote it.
 
-        A file takes one day's share of a block of offsets, so a quiet day gets few files and a busy one many tasks.
+        A file takes one day's share of a block of messages, so a quiet day gets few files and a busy one many tasks.
         """
         accepted = is_accepted()
         rows = decoded.select(
@@ -54,7 +54,7 @@ class LandingZone:
             F.when(accepted, published_day()).alias("published_day"),
         )
         return (
-            rows.repartition("published_day", offset_block())
+            rows.repartition("published_day", message_block())
             .writeStream.format(self.format)
             .options(**self._table.all_options)
             .partitionBy("outcome", "published_day")

@@ -24,10 +24,7 @@ class SlidingTone:
     def __init__(self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"):
         self._spark = spark
         self._length, self._slide = length, slide
-        schema = (
-            "window_start timestamp, source string, messages bigint, negative bigint, "
-            "polarity_sum decimal(32,15)"
-        )
+        schema = "window_start timestamp, source string, messages bigint, negative bigint, polarity_sum decimal(32,15)"
         self._totals = VersionedTable(spark, path, schema, ["window_start", "source"])
 
     def start(self, topic: Topic, resources: LanguageResources, run: StreamRun) -> StreamingQuery:

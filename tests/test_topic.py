@@ -10,7 +10,7 @@ import pytest
 
 from newsflow import schemas
 from newsflow.operators.feed import parse_pages, unnest_feed
-from newsflow.operators.messages import distinct_messages, encode_elements, encode_messages
+from newsflow.operators.messages import distinct_messages, encode_elements, encode_messages, message_block
 from newsflow.sources.landing import LandingZone
 from newsflow.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from newsflow.streaming.ingest import stream_to_landing
@@ -79,6 +79,19 @@ def test_a_landing_zone_keeps_whole_articles_and_the_bytes_of_rejects(spark, tmp
     assert column(zone.quarantine(spark), "msg_value") == [b"\xff"]
 
 
+@pytest.mark.parametrize(
+    "partition, offset, largest",
+    [
+        pytest.param("id % 50", "id div 50", 8 * 2**15, id="many partitions"),
+        pytest.param("0", "3000000000 + id", 2**15, id="one partition"),
+        pytest.param("0", "shiftleft(id div 3, 31) + id % 3", 3 * 2**16, id="feed"),
+    ],
+)
+def test_no_block_of_messages_is_too_large_for_one_task(spark, partition, offset, largest):
+    messages = spark.range(3_000_000).selectExpr(f"int({partition}) AS msg_partition", f"{offset} AS msg_offset")
+    assert max(column(messages.groupBy(message_block()).count(), "count")) == largest
+
+
 def test_feed_elements_become_messages_in_the_order_of_their_polls(spark):
     poll_ids = [-(2**63), -1, 0, 2**32 - 1, 2**32, 2**63 - 1]
     pages = frame(spark, [page(poll_id, [[poll_id, 0], [poll_id, 1]]) for poll_id in poll_ids], schemas.FEED_PAGE)
