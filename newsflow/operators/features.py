@@ -39,34 +39,31 @@ def project_output(features: DataFrame) -> DataFrame:
     return features.withColumnRenamed("category", "categories").select(*OUTPUT_COLUMNS)
 
 
-def sentiment_features(articles: DataFrame, resources: LanguageResources, repeat_words: bool = True) -> DataFrame:
-    """The feature table of a corpus, with word counts from that corpus.
-
-    Identical articles are merged first, so that a text is analyzed once however many copies it has; the
-    copies then act as a weight. Articles without categories add to the counts but give no row.
+def merged_features(articles: DataFrame, resources: LanguageResources) -> DataFrame:
+    """One row per distinct article that has words, with its ``copies``, its ``words`` once, and its ``feature``.
 
-    A merged article lists the words of all its copies, so its row grows with their number. Where a text
-    can have millions of copies, set ``repeat_words`` to false: the words are then listed once, and the
-    feature stays the same.
+    Identical articles are merged first, so that a text is analyzed once however many copies it has. The copies
+    then act as a weight, both in the word counts and in the article's sums over them.
     """
-    corpus = materialize(
-        analyze(merge_identical(articles), resources).select(
-            F.monotonically_increasing_id().alias("row_id"),
-            *IDENTITY_COLUMNS,
-            "copies",
-            "words",
-            "label",
-            "actual_label",
-        )
-    )
+    analyzed = analyze(merge_identical(articles), resources).withColumn("row_id", F.monotonically_increasing_id())
+    corpus = materialize(analyzed.select("row_id", *IDENTITY_COLUMNS, "copies", "words", "label", "actual_label"))
     copies = F.col("copies")
     counts = explode_words(corpus).groupBy("word").agg(*class_totals(copies), F.count("*").alias("tokens"))
     sums = class_frequency_sums(corpus.select("row_id", "words"), materialize(counts), uses=F.col("tokens"))
-    features = (
+    return (
         join_back(corpus, sums, "row_id", corpus.count())
         .withColumns({name: F.col(name) * copies for name in ("positive_freq", "negative_freq")})
-        .withColumn("feature", feature_vector())
+        .select(*IDENTITY_COLUMNS, "copies", "words", feature_vector().alias("feature"), "actual_label")
     )
+
+
+def sentiment_features(articles: DataFrame, resources: LanguageResources, repeat_words: bool = True) -> DataFrame:
+    """The feature table of a corpus. Articles without categories add to its word counts but give no row.
+
+    A merged article lists the words of all its copies, so its row grows with their number. Where a text can have
+    millions of copies, set ``repeat_words`` to false: the words are then listed once, and the feature stays the same.
+    """
+    features = merged_features(articles, resources)
     if repeat_words:
         features = regroup_words(features)
     return project_output(explode_categories(features))

@@ -65,6 +65,12 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark, schemas.DATED_FEATURES)
 
 
+def merged_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features before they are spread over categories: one row per distinct article, with its copies."""
+    data = DataFolder(spark, data_dir)
+    return features.merged_features(data.corpus(), data.resources)
+
+
 def unmerged_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features without empty words or merging, and with the uncategorized articles."""
     data = DataFolder(spark, data_dir)

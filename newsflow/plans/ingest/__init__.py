@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.articles import article_key
 from newsflow.operators.feed import requested_articles
 from newsflow.operators.messages import (
     accepted_messages,
@@ -15,13 +16,13 @@ from newsflow.operators.messages import (
     is_accepted,
     quarantined,
 )
-from newsflow.operators.versions import revision_history
+from newsflow.operators.versions import latest_articles, revision_history
 from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
 from newsflow.plans.data_folder import DataFolder
 from newsflow.reports.delivery import offset_gaps, poll_yield, reconcile_deliveries
 from newsflow.schemas import ARTICLE_FIELDS, MESSAGE_ID
 from newsflow.sources.feed import LiveFeed, read_feed
-from newsflow.sources.landing import LandingZone
+from newsflow.sources.landing import DEFAULT_PREFIX, LandingZone
 from newsflow.sources.polling import FeedRequest, from_recording
 from newsflow.sources.topic import FolderTopic, Topic, drop_redeliveries
 from newsflow.streaming.ingest import stream_feed_to_topic, stream_to_landing
@@ -106,6 +107,12 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.objects(spark)
 
 
+def latest_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message that holds each article's last version, read straight from the topic without landing it."""
+    latest = latest_articles(accepted_messages(DataFolder(spark, data_dir).messages()), ["title"])
+    return latest.withColumn("object_name", article_key(DEFAULT_PREFIX))
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article key's copies in feed, topic and corpus, which shows lost and repeated deliveries."""
     data = DataFolder(spark, data_dir)

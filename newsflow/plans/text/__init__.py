@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import compose_text, lowercase_text, strip_non_letters
 from newsflow.functions.times import published_instant, utc_day
 from newsflow.operators import counts
 from newsflow.operators.lemmas import build_lemma_table
 from newsflow.operators.polarity import filter_text
-from newsflow.operators.words import add_words
+from newsflow.operators.words import add_words, explode_words, remove_stop_words, with_tokens
 from newsflow.plans.common import new_table
 from newsflow.plans.data_folder import DataFolder
+from newsflow.scratch import materialize
 
 
 def published_instants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,18 @@ def article_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_words(filter_text(data.articles()), data.resources).select("article_id", "tokens", "words")
 
 
+def article_text_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's text as joined, lowercased and cleaned, and its words before they are lemmatized."""
+    data, lowercased = DataFolder(spark, data_dir), lowercase_text(compose_text())
+    return remove_stop_words(with_tokens(filter_text(data.articles())), data.resources).select(
+        "article_id",
+        compose_text().alias("text"),
+        lowercased.alias("lowercased"),
+        strip_non_letters(lowercased).alias("cleaned"),
+        F.col("words").alias("kept_tokens"),
+    )
+
+
 def word_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in long form: one row per word and label that it occurs under."""
     return counts.word_label_counts(DataFolder(spark, data_dir).analyzed())
@@ -45,6 +59,14 @@ def word_count_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.withColumn("counts", F.to_json("counts"))
 
 
+def word_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every article with its two counts: the terms that an article's feature adds up."""
+    corpus = DataFolder(spark, data_dir).labelled_words()
+    tokens = explode_words(corpus.select("article_id", "words"))
+    found = counts.lookup_word_counts(tokens, materialize(counts.count_words(corpus)), uses=counts.occurrences())
+    return found.select("article_id", "word_pos", "word", "negative", "positive")
+
+
 def lemma_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a lemma table from the nouns and store it; it can take the place of the ``lemmas`` resource."""
     return new_table(spark, "lemmas").create(build_lemma_table(DataFolder(spark, data_dir).nouns()))
