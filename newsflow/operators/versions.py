@@ -75,6 +75,7 @@ def _slice_offsets(runs: DataFrame) -> DataFrame:
     """For the first key of each slice, the only one that can have begun earlier, its versions so far."""
     run = F.struct(F.struct(*ARTICLE_KEY).alias("key"), "run", "content")
     ends = runs.groupBy("slice").agg(F.min(run).alias("head"), F.max(run).alias("tail"))
+    # These windows see one row per slice.
     head, before = F.col("head"), F.lag("tail").over(Window.orderBy("slice"))
     continues = (head["content"] == before["content"]).cast("int")
     carried = ends.withColumn("carried", F.when(head["key"] == before["key"], before["run"] - continues))
