@@ -33,7 +33,7 @@ def lookup(
     ``uses`` is an expression on ``table`` that tells how many facts have the row's key. Leave it out if the facts
     may hold frequent keys that the table lacks; they are then counted here.
     """
-    keys, limit, row_bytes = list(keys), _broadcast_limit(table), _row_bytes(table)
+    keys, limit, row_bytes = list(keys), broadcast_limit(table), _row_bytes(table)
     if _surely_fits(table, max_rows) or (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return facts.join(F.broadcast(table), keys, "left")
 
@@ -68,7 +68,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _surely_fits(table: DataFrame, max_rows: int | None) -> bool:
     if max_rows is None or any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema):
         return False
-    return max_rows * _fixed_row_bytes(table) <= _broadcast_limit(table)
+    return max_rows * _fixed_row_bytes(table) <= broadcast_limit(table)
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -85,5 +85,5 @@ def _fixed_row_bytes(table: DataFrame) -> int:
     return _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
