@@ -38,10 +38,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, with 2,500 articles."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """The sample tables at ten times that size."""
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
