@@ -5,7 +5,7 @@ Vectors and softmax are trained together. A misspelling that training never saw
 the word it imitates. See Joulin, Grave, Bojanowski and Mikolov, "Bag of tricks for efficient text classification"
 (EACL 2017).
 
-Only n-grams whose presence goes with the label get a vector; all others have the zero vector. That keeps a few
+Only n-grams that are commoner in toxic texts get a vector; all others have the zero vector. That keeps a few
 hundred examples from being learned by heart, and the model small enough to send to every task.
 """
 
@@ -28,6 +28,11 @@ THRESHOLD = 0.3
 _NGRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 
+# Every bag has this many zero vectors more, some 30 words' worth, so that one stray n-gram can't decide a short text.
+_PADDING = 500
+# In choosing n-grams, a text with more of them than this has no more say for its length.
+_FULL_SAY = 4000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,19 +41,24 @@ class Training:
     max_examples: int = 20_000
     max_bytes: int = 32 * 2**20
     max_ngrams: int = 20_000
-    # The least G statistic of an n-gram's presence against the label. Chance reaches 15 once in 10,000 n-grams.
+    # An n-gram gets a vector if it is in this many toxic texts, at this multiple of its usual rate, with a
+    # G statistic that chance reaches about once in 10,000 times.
+    min_toxic_texts: int = 3
+    min_lift: float = 3.0
     min_evidence: float = 15.0
     dimensions: int = 8
-    steps: int = 300
+    steps: int = 200
     learning_rate: float = 0.05
     # The weight, against the loss of one example, of the lengths of the vectors. It draws most of them to zero.
-    penalty: float = 0.5
+    penalty: float = 1.0
+    # In each step, each example loses up to this part of its n-grams' weight, as it would to misspellings.
+    fading: float = 0.5
     seed: int = 0
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """``vectors[i]`` belongs to the n-grams in ``buckets[i]``. ``weights`` and ``bias`` give the two classes' logits."""
+    """``vectors[i]`` belongs to the n-grams in ``buckets[i]``. ``weights`` and ``bias`` give the classes' logits."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -60,6 +70,7 @@ class ToxicityModel:
         return per_text(text, self.scorer, pa.float64())
 
     def scorer(self) -> Callable[[str], float]:
+        """The same for one text at a time."""
         bag_of = _bags(self.buckets)
 
         def score(text: str) -> float:
@@ -97,11 +108,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
         .limit(training.max_examples)
     )
     labelled = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw")))
-    examples = examples.withColumn("draw", F.xxhash64("draw", "text")).where(F.octet_length("text") <= training.max_bytes)
+    examples = materialize(
+        labelled.where(F.octet_length("text") <= training.max_bytes)
+        .groupBy("text")
+        .agg(F.max("toxic").alias("toxic"), F.xxhash64(F.min("draw"), "text").alias("draw"))
+    )
     sizes = examples.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(training.max_examples)
-    within = sizes.withColumn("total", F.sum("size").over(Window.orderBy("draw"))).where(F.col("total") <= training.max_bytes)
-    sample = examples.join(F.broadcast(within.select("draw")), "draw").toArrow().sort_by("draw")
+    totals = sizes.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("total"))
+    within = F.broadcast(totals.where(F.col("total") <= training.max_bytes))
+    sample = examples.join(within, "draw").toArrow().sort_by("draw")
     return fit(list(strings(sample["text"])), sample["toxic"].to_numpy().astype(np.int64), training)
 
 
@@ -138,10 +153,11 @@ def fit(texts: Sequence[str], labels: np.ndarray, training: Training = Training(
 
     targets, optimizer = np.eye(2)[labels], _Adam(vectors, weights, bias)
     for step in range(training.steps):
+        intact = random.uniform(1 - training.fading, 1, (len(bags), 1))
         # The mean is linear, so each n-gram's logits can be formed before they are averaged.
-        logits = _sums(example, share, (vectors @ weights).T, row, len(bags)) + bias
+        logits = intact * _sums(example, share, (vectors @ weights).T, row, len(bags)) + bias
         errors = _softmax(logits) - targets
-        blame = _sums(row, share, errors.T, example, len(buckets))
+        blame = _sums(row, share, (intact * errors).T, example, len(buckets))
         lengths = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + 1e-4)
         optimizer.step(
             training.learning_rate * (1 - step / training.steps),
@@ -168,15 +184,25 @@ class _Adam:
 
 
 def _telling_buckets(texts: Sequence[str], labels: np.ndarray, training: Training) -> np.ndarray:
-    """The buckets whose presence in a text says most for its being toxic, by a G-test."""
-    subwords, present = Subwords(_NGRAM_SIZES, _BUCKET_BITS), np.zeros((2, 2**_BUCKET_BITS), np.int32)
+    """The buckets that are most clearly commoner in toxic texts than in others, by a G-test of their rates."""
+    if len(np.unique(labels)) < 2:
+        return np.zeros(0, np.int64)
+    subwords, exposure = Subwords(_NGRAM_SIZES, _BUCKET_BITS), np.ones((2, 1))
+    uses, toxic_texts = np.zeros((2, 2**_BUCKET_BITS), np.float32), np.zeros(2**_BUCKET_BITS, np.int32)
     for text, label in zip(texts, labels):
-        present[label, subwords(text)] += 1
-    seen, totals = np.flatnonzero(present[1]), np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack([present[:, seen], totals - present[:, seen]]).astype(np.float32)
-    expected = observed.sum(axis=1, keepdims=True) * (totals / max(len(texts), 1)).astype(np.float32)
-    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    evidence[observed[0, 1] <= expected[0, 1]] = 0
+        ngrams = subwords(text)
+        weight = np.float32(_FULL_SAY / max(len(ngrams), _FULL_SAY))
+        np.add.at(uses[label], ngrams, weight)
+        exposure[label] += weight * len(ngrams)
+        if label:
+            toxic_texts[ngrams] += 1
+
+    seen = np.flatnonzero(toxic_texts >= training.min_toxic_texts)
+    observed = uses[:, seen]
+    expected = observed.sum(axis=0) * exposure / exposure.sum()
+    evidence = 2 * (observed * np.log((observed + 1e-9) / expected)).sum(axis=0)
+    usual_rate, toxic_rate = observed / exposure
+    evidence[toxic_rate < training.min_lift * usual_rate] = 0
     best = np.argsort(-evidence, kind="stable")[: training.max_ngrams]
     return np.sort(seen[best[evidence[best] >= training.min_evidence]])
 
@@ -189,7 +215,7 @@ def _bags(buckets: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]
     def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
         ngrams = subwords(text)
         found, counts = np.unique(ngrams[has_vector.take(ngrams)], return_counts=True)
-        return np.searchsorted(buckets, found), counts / max(len(ngrams), 1)
+        return np.searchsorted(buckets, found), counts / (len(ngrams) + _PADDING)
 
     return bag
 
