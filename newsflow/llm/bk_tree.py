@@ -39,7 +39,12 @@ def build_forest(fingerprints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def search_forest(
-    fingerprints: np.ndarray, parents: np.ndarray, offsets: np.ndarray, probes: np.ndarray, trees: np.ndarray, radius: int
+    fingerprints: np.ndarray,
+    parents: np.ndarray,
+    offsets: np.ndarray,
+    probes: np.ndarray,
+    trees: np.ndarray,
+    radius: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All matches within ``radius`` of ``probes[i]`` in tree ``trees[i]``, as batches of probe and node indices."""
     sizes = np.diff(offsets)

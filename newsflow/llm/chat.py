@@ -20,7 +20,10 @@ _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 
 
 def expand_conversations(
-    turns: DataFrame, keep_unanswered: bool = False, train_on_end: bool = False, examples_per_task: int = EXAMPLES_PER_TASK
+    turns: DataFrame,
+    keep_unanswered: bool = False,
+    train_on_end: bool = False,
+    examples_per_task: int = EXAMPLES_PER_TASK,
 ) -> DataFrame:
     """One example for each assistant row of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 

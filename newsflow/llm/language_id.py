@@ -88,8 +88,10 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(languages) or (UNDETERMINED,), log_probabilities)
 
 
-def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float = 10.0, trust: float = 0.9) -> DataFrame:
-    """The most probable of the model's languages for each row of ``pages``, which has ``page_id``, ``url`` and ``html``.
+def identify_languages(
+    pages: DataFrame, model: LanguageModel, smoothing: float = 10.0, trust: float = 0.9
+) -> DataFrame:
+    """The most probable language for each row of ``pages``, which has ``page_id``, ``url`` and ``html``.
 
     ``smoothing`` is how many pages a level's prior is worth to the level below. ``trust`` is the share of
     declarations that is taken to be right until the crawl shows otherwise.
@@ -116,7 +118,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     return (
         lookup(evidence, hosts, ["host"], uses=F.col("pages"))
         .withColumn("prior", _smoothed(F.col("host_votes"), F.col("votes"), F.col("prior"), smoothing))
-        .withColumn("fused", F.zip_with("prior", F.get(likelihoods, "claim"), lambda prior, claim: F.log(prior * claim)))
+        .withColumn(
+            "fused", F.zip_with("prior", F.get(likelihoods, "claim"), lambda prior, claim: F.log(prior * claim))
+        )
         .withColumn("fused", F.zip_with("fused", "scores", lambda others, text: others + text))
         .withColumn("peak", F.array_max("fused"))
         .select(
@@ -136,7 +140,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     declared = F.coalesce(*(F.nullif(F.lower(F.regexp_extract("html", rule, 1)), F.lit("")) for rule in _DECLARATIONS))
     host = F.rtrim(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("."))
     claim = F.array_position(F.lit(list(model.languages)), F.col("declared_language"))
-    telling = F.array_min("scores") < 0
+    telling, all_odds = F.array_min("scores") < 0, _total(F.transform("scores", lambda score: F.exp(score)))
     return (
         pages.select(
             "page_id",
@@ -145,7 +149,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
             per_text(F.col("html"), model.page_scorer, pa.list_(pa.float64())).alias("scores"),
         )
         .withColumn("claim", F.coalesce(claim, F.lit(0)).cast("int"))
-        .withColumn("worth", F.when(telling, _VOTE / _total(F.transform("scores", lambda score: F.exp(score)))).otherwise(0))
+        .withColumn("worth", F.when(telling, _VOTE / all_odds).otherwise(0))
         .withColumn("votes", F.transform("scores", lambda score: F.round(F.exp(score) * F.col("worth")).cast("bigint")))
         .drop("worth")
     )

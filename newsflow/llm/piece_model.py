@@ -7,6 +7,7 @@ and projects the pieces' widths back through the alignment to spans of the origi
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,7 @@ class PieceModel:
         )
         surfaces = [_surface(text, kind, trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())) for text, kind in pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._is_control = np.array([kind == _CONTROL for _, kind in pieces])
         self._begins_word = [text.startswith(SPACE_MARK) for text, _ in pieces]
         self._packed = [array("i", (piece, len(surface))).tobytes() for piece, surface in enumerate(surfaces)]
 
@@ -74,15 +76,13 @@ class PieceModel:
         ids, widths = np.frombuffer(packed, np.int32).reshape(-1, 2).T
         return ids, np.concatenate((origins[:1], origins.take(np.cumsum(widths))))
 
-    def decode(self, ids: np.ndarray | pa.Array) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Each byte that isn't part of a character gives a replacement character."""
-        surfaces = self._surfaces.take(ids)
-        _, offsets, data = surfaces.buffers()
-        text = data[self._added_spaces(np.asarray(ids)) : np.frombuffer(offsets, np.int64)[len(surfaces)]].to_pybytes()
-        try:
-            return text.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        _, offsets, data = self._surfaces.take(ids).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(ids) + 1)
+        # A control piece has no text, but the bytes on either side of it can't form one character.
+        cuts = np.maximum([0, *offsets[:-1][self._is_control[ids]], offsets[-1]], self._added_spaces(ids))
+        return "".join(_as_text(data[start:stop].to_pybytes()) for start, stop in pairwise(cuts.tolist()))
 
     def _added_spaces(self, ids: np.ndarray) -> int:
         """How many spaces at the start of the decoded text are owed to normalizing."""
@@ -104,6 +104,13 @@ class PieceModel:
         return b"".join(array("i", pair).tobytes() for pair in zip(ids, widths))
 
 
+def _as_text(encoded: bytes) -> str:
+    try:
+        return encoded.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", encoded.decode(errors="surrogateescape"))
+
+
 def _surface(text: bytes, kind: int, unknown: bytes) -> bytes:
     """What a piece decodes to. A byte piece is spelled like ``<0x41>``."""
     if kind == _BYTE:

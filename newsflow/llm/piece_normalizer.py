@@ -65,13 +65,13 @@ class Normalizer:
         source = np.frombuffer(text, np.uint8)
         begins_character = source & 0xC0 != 0x80
         if self.compiled_map:
-            output, origins = self._replace(text, np.flatnonzero(begins_character))
+            output, origins, indent = self._replace(text, np.flatnonzero(begins_character))
         else:
-            output, origins = source, np.arange(len(text), dtype=np.int32)
+            output, origins, indent = source, np.arange(len(text), dtype=np.int32), len(text) - len(text.lstrip(b" "))
             if not text.isascii():
                 origins = np.maximum.accumulate(origins * begins_character)
         if self.squeeze_spaces:
-            return self._squeeze(output, origins, len(text))
+            return self._squeeze(output, origins, indent, len(text))
         if self.add_prefix and text:
             return _unmarked(b" " + output.tobytes(), np.concatenate(([0], origins, [len(text)]), dtype=np.int32))
         return _unmarked(output.tobytes(), np.concatenate((origins, [len(text)]), dtype=np.int32))
@@ -85,7 +85,8 @@ class Normalizer:
         longest_first = sorted(self.protected, key=len, reverse=True)
         return re.compile(b"(?=(%s))" % b"|".join(map(re.escape, longest_first)))
 
-    def _replace(self, text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _replace(self, text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The mapped bytes, their source offsets, and how many bytes at the start became single spaces."""
         source = np.frombuffer(text, np.uint8)
         lengths, offsets, sizes = self._map.longest_matches(source, starts)
         # Output is copied from the source, or from the replacements that are laid behind it.
@@ -96,22 +97,25 @@ class Normalizer:
             at = np.searchsorted(starts, found.start())
             offsets[at], sizes[at], lengths[at] = found.start(), len(found[1]), len(found[1])
         # A match of several characters swallows those after its first, and any match that begins among them.
-        free = 0
+        free, used = 0, np.ones(len(starts), bool)
         for at in np.flatnonzero(lengths > character_sizes):
             if at >= free:
                 free = np.searchsorted(starts, starts[at] + lengths[at])
-                sizes[at + 1 : free] = 0
-        places = ranges(offsets, sizes)
+                used[at + 1 : free] = False
+        starts, sizes = starts[used], sizes[used]
+        places = ranges(offsets[used], sizes)
         replaced = self._map.replacements.take(places - len(source), mode="clip")
-        return np.where(places < len(source), source.take(places, mode="clip"), replaced), np.repeat(starts, sizes)
+        output = np.where(places < len(source), source.take(places, mode="clip"), replaced)
+        blanks = min(np.argmax(np.append(differs, True)) for differs in (sizes != 1, output != _SPACE))
+        return output, np.repeat(starts, sizes), np.append(starts, len(source))[blanks]
 
-    def _squeeze(self, output: np.ndarray, origins: np.ndarray, end: int) -> tuple[bytes, np.ndarray]:
+    def _squeeze(self, output: np.ndarray, origins: np.ndarray, indent: int, end: int) -> tuple[bytes, np.ndarray]:
         """Drop leading, repeated and trailing spaces."""
         is_space = output == _SPACE
         kept = ~(is_space & np.concatenate(([True], is_space))[:-1])
         output, origins = output[kept].tobytes(), np.append(origins[kept], end)
         if self.add_prefix:
-            output, origins = b" " + output, np.concatenate((origins[:1], origins))
+            output, origins = b" " + output, np.concatenate(([indent], origins))
         output, origins = _unmarked(output, origins.astype(np.int32))
         output = output.rstrip(b" ")
         return output, origins[: len(output) + 1]

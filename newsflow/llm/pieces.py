@@ -55,7 +55,7 @@ def _encode(serialized: bytes, round_trip: bool, batches: Iterator[pa.RecordBatc
         lists = {"ids": ids, "starts": [places[:-1] for places in bounds], "stops": [places[1:] for places in bounds]}
         columns = {name: pa.ListArray.from_arrays(offsets, np.concatenate(values)) for name, values in lists.items()}
         if round_trip:
-            columns["decoded"] = pa.array((model.decode(pieces.values) for pieces in columns["ids"]), pa.string())
+            columns["decoded"] = pa.array(map(model.decode, ids), pa.string())
         yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
 
 
@@ -63,5 +63,5 @@ def _decode(serialized: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     model = PieceModel(serialized)
     for batch in batches:
         for run in runs_of(batch["ids"].value_lengths().to_numpy(), SLICE_BYTES):
-            texts = pa.array((model.decode(pieces.values) for pieces in batch["ids"][run]), pa.string())
+            texts = pa.array((model.decode(pieces.values.to_numpy()) for pieces in batch["ids"][run]), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"][run], "text": texts})

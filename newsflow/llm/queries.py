@@ -38,6 +38,11 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def statement(query_name: str) -> str:
+    """A query restated in DuckDB's SQL, over views named like the tables, for those that SQL can state."""
+    return Path(__file__).with_name(f"{query_name}.sql").read_text(encoding="utf-8")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that occur earlier in the corpus."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir))

@@ -74,7 +74,9 @@ class Ring:
         return [share + (shard < left_over) for shard in range(self.n_shards)]
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: Sequence[str] = ("doc_id",), cell_rows: int = ROWS_PER_CELL) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, ring: Ring, key: Sequence[str] = ("doc_id",), cell_rows: int = ROWS_PER_CELL
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0. Columns of those names are replaced.
 
     The result depends on the rows alone, not on their order or partitioning. Rows that share a ``key``, null

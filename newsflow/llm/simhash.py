@@ -47,7 +47,10 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tree_size: int = TREE_SIZE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    tree_size: int = TREE_SIZE,
 ) -> DataFrame:
     """Group the documents that chains of fingerprints within ``max_distance`` bits connect.
 
@@ -57,7 +60,9 @@ def find_near_duplicates(
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     signed = materialize(documents.select("doc_id", fingerprint, *identity()))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses")))
+    distinct = materialize(
+        signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
+    )
     components = connected_components(link_fingerprints(distinct, max_distance, tree_size))
     shared = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -93,7 +98,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tre
     visitors = split.where(F.col("part") > 0).select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part"), F.col("nodes").alias("probes")
     )
-    visits = lookup(visitors.repartition("shard", "part"), split, ["shard", "part"], uses=F.col("parts") - F.col("part"))
+    visits = lookup(
+        visitors.repartition("shard", "part"), split, ["shard", "part"], uses=F.col("parts") - F.col("part")
+    )
     searches = trees.withColumn("probes", F.col("nodes")).unionByName(visits).select("nodes", "parents", "probes")
     return searches.mapInArrow(partial(_search, max_distance), "a bigint, b bigint")
 
@@ -152,7 +159,9 @@ def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         tree_of = np.repeat(np.arange(len(trees)), np.diff(probe_offsets))
         known, places = np.unique(np.concatenate((nodes, probes)), return_inverse=True)
         roots = np.arange(len(known))
-        for probe, node in search_forest(nodes.view(np.uint64), parents, offsets, probes.view(np.uint64), tree_of, radius):
+        for probe, node in search_forest(
+            nodes.view(np.uint64), parents, offsets, probes.view(np.uint64), tree_of, radius
+        ):
             _unite(roots, places[node], places[len(nodes) + probe])
         linked = np.flatnonzero(roots != np.arange(len(known)))
         yield pa.record_batch([known[linked], known[roots[linked]]], names=["a", "b"])

@@ -85,7 +85,9 @@ def _verdicts_by_document(passages: DataFrame) -> DataFrame:
         passages.withColumn("verdict", verdict)
         .where(F.col("verdict").isNotNull())
         .groupBy(*IDENTITY)
-        .agg(*(F.collect_set(F.when(F.col("verdict") == kind, windows)).alias(kind) for kind in ("repeated", "disputed")))
+        .agg(
+            *(F.collect_set(F.when(F.col("verdict") == kind, windows)).alias(kind) for kind in ("repeated", "disputed"))
+        )
     )
 
 
@@ -186,8 +188,9 @@ def _without_repeats(
         return len(words), 0, [], b" ".join(words)
     starts_repeat = np.zeros(len(words), np.int32)
     for passage in chain(repeated, disputed):
-        starts_repeat[passage["start"] : passage["start"] + passage["n_windows"]] = 1
-    starts_repeat[originals or []] = 0
+        starts_repeat[passage["start"] : passage["start"] + passage["n_windows"]] += 1
+    # A passage of a document that is stored twice can be in both lists, and is then repeated all the same.
+    starts_repeat[originals or []] -= 1
     begun = np.concatenate((np.zeros(window, np.int64), np.cumsum(starts_repeat)))
     removed = begun[window:] > begun[:-window]
     edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()

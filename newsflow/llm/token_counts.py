@@ -141,6 +141,8 @@ def _check_supported(model: dict, added_tokens: list[dict]) -> None:
         raise ValueError(f"Only BPE models can be counted, not {model['type']}.")
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     used = [option for option in options if model.get(option)]
-    used += [flag for flag in ("single_word", "lstrip", "rstrip", "normalized") for token in added_tokens if token[flag]]
+    used += [
+        flag for flag in ("single_word", "lstrip", "rstrip", "normalized") for token in added_tokens if token[flag]
+    ]
     if used:
         raise ValueError(f"The tokenizer uses options that aren't supported: {', '.join(sorted(set(used)))}.")
