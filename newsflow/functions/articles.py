@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsflow.functions.basic import let
-from newsflow.functions.strict_json import list_member, list_values, parse_object
+from newsflow.functions.strict_json import parse_object
 from newsflow.schemas import ARTICLE_FIELDS
 
 POSITIVE = "positive"
@@ -22,15 +21,9 @@ def article_to_json() -> Column:
 def article_from_json(text: Column) -> Column:
     """A struct with the article fields, or null unless ``text`` is exactly one JSON object.
 
-    An absent member is null, and so is ``categories`` if it isn't a list. Only such an article, or a malformed
-    text, is parsed more than once.
+    An absent member is null, and so is ``categories`` if it isn't a list.
     """
-
-    def with_categories(members: Column) -> Column:
-        return members.withField("categories", list_values(list_member(text, members, "categories")))
-
-    usual = parse_object(text, ARTICLE_FIELDS, lists=["categories"])
-    return F.coalesce(usual, let(parse_object(text, ARTICLE_FIELDS), with_categories))
+    return parse_object(text, ARTICLE_FIELDS, lists=["categories"])
 
 
 def article_key(prefix: str) -> Column:

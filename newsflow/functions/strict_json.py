@@ -1,10 +1,12 @@
-"""Strict JSON on top of ``from_json``.
+"""Strict and exact JSON, without leaving the JVM.
 
-On its own ``from_json`` is too forgiving to validate with: it ignores whatever follows the first value,
-and reads the string ``"[1]"`` and the list ``[1]`` as the same text. These functions close both gaps
-without leaving the JVM. The parser's own limits apply: a text nested a thousand levels deep is malformed.
+On its own ``from_json`` won't do for outside data. It ignores whatever follows the first value, passes fractions
+through a double, reads the string ``"[1]"`` and the list ``[1]`` as the same text, and has limits on depth and size.
+It still reads all ordinary texts here. One that it rejects, or may have altered, is read a second time from its
+tokens, which is slower but has none of those faults.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,93 +20,174 @@ _OPTIONS = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "syntax_error",
 }
+# For validating, which only passes over values.
+_ANY_SIZE = {**_OPTIONS, "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
 
-# A member name that no document holds, used like a MIME boundary.
-_BOUNDARY = "boundary_7c1e94d2b6a8"
+# A member name that is used like a MIME boundary. Each process draws its own, so no document can be made to hold it.
+_BOUNDARY = f"boundary_{secrets.token_hex(12)}"
+
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{},:]|[^ \t\n\r"\[\]{},:]++'
+_VALID_STRING = r'\A"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
+
+# A number that a double might spell differently: minus zero, or one with an exponent, many digits or idle zeros.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0(?!\.)|-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0(?!\d))))"
+# The start of a value that may not have been a string, on a line of its own.
+_MAY_HOLD_NUMBER = r'(?m)^(?:[\[{"]|-?\d[\d.]*+(?:E-?\d++)?$)'
+_LONGEST_DOUBLE = 25
 
 
 def parse_object(text: Column, members: Sequence[str], lists: Sequence[str] = ()) -> Column:
     """The named top-level members as a struct, or null unless ``text`` is exactly one JSON object.
 
-    Strings are unescaped, other values give their compact JSON text, and of a repeated name the last counts.
-    Those of the members that ``lists`` names are read as by ``list_values``; any other value but null in one of
-    them makes the whole result null.
+    Strings are unescaped, other values give their compact JSON text with numbers as they were written, and of a
+    repeated name the last counts. A member that ``lists`` names is a list of such values, or else null.
+    """
+
+    def is_exact(parsed: Column) -> Column:
+        starts = (parsed[name] if name in lists else F.left(parsed[name], F.lit(_LONGEST_DOUBLE)) for name in members)
+        return ~(F.concat_ws("\n", *starts).rlike(_MAY_HOLD_NUMBER) & text.rlike(_FRAGILE_NUMBER))
+
+    def read(entries: Column) -> Column:
+        documents = F.transform(F.lit(list(members)), lambda name: _document_of(entries, name))
+        values = F.transform(documents, lambda found: F.struct(text_of(found), list_values(found)))
+        return F.when(entries.isNotNull(), values.cast("array<struct<text: string, list: array<string>>>"))
+
+    def named(values: Column) -> Column:
+        fields = (values[at]["list" if name in lists else "text"].alias(name) for at, name in enumerate(members))
+        return F.when(values.isNotNull(), F.struct(*fields))
+
+    usual = let(
+        _parse_quickly(text, members, lists), lambda parsed: F.when(is_exact(parsed), parsed.dropFields(_BOUNDARY))
+    )
+    return F.coalesce(usual, let(let(_entries(text), read), named))
+
+
+def parse_list_member(text: Column, name: str) -> Column:
+    """A struct whose ``documents`` are the elements of list member ``name``, each as a JSON text; nulls as null.
+
+    The struct is null unless ``text`` is exactly one JSON object, and ``documents`` unless the member is a list.
+    """
+
+    def if_plain_objects(values: Column) -> Column:
+        may_be_string = text.contains('"{') | text.contains('"\\u007')
+        plain = F.forall(values, lambda value: value.startswith("{")) & ~may_be_string & ~text.rlike(_FRAGILE_NUMBER)
+        return F.when(plain, F.struct(values.alias("documents")))
+
+    def read(entries: Column) -> Column:
+        elements = let(_document_of(entries, F.lit(name)), _elements)
+        documents = F.transform(elements, lambda element: F.when(element != "null", element))
+        return F.when(entries.isNotNull(), F.struct(documents.alias("documents")))
+
+    return F.coalesce(let(_parse_quickly(text, [name], [name])[name], if_plain_objects), let(_entries(text), read))
+
+
+def object_members(text: Column) -> Column:
+    """``(name, document)`` for the top-level members, or null unless ``text`` is exactly one JSON object.
+
+    ``document`` is the value's compact JSON text. Of a repeated name, only the last is listed.
+    """
+
+    def last_of_each(entries: Column) -> Column:
+        def by_names(names: Column) -> Column:
+            lasts = F.filter(entries, lambda entry, at: F.array_position(names, entry["name"]) == F.size(names) - at)
+            return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(lasts)
+
+        return let(F.reverse(entries["name"]), by_names)
+
+    return let(_entries(text), last_of_each)
+
+
+def text_of(document: Column) -> Column:
+    """A valid JSON text as a field's value: a string unescaped, null as null, and anything else as it is."""
+    return F.when(document.startswith('"'), _as_list(document)[0]).when(document != "null", document)
+
+
+def list_values(document: Column) -> Column:
+    """``text_of`` each element of a valid JSON text; null unless it is a list."""
+    return F.transform(_elements(document), text_of)
+
+
+def json_type(document: Column) -> Column:
+    first = F.substring(document, 1, 1)
+    return (
+        F.when(first == "n", "null")
+        .when(first == '"', "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _parse_quickly(text: Column, members: Sequence[str], lists: Sequence[str], options: dict = _OPTIONS) -> Column:
+    """``from_json``, but null if anything follows the object.
 
     The text is parsed as the first item of a list whose second item is a boundary object. The parser finds the
     boundary in that place only if the text was one whole value with nothing after it.
     """
     fields = ", ".join(f"`{name}`: {'array<string>' if name in lists else 'string'}" for name in (*members, _BOUNDARY))
     enclosed = F.concat(F.lit(f'{{"{_BOUNDARY}":['), text, F.lit(f',{{"{_BOUNDARY}":1}}]}}'))
-    parsed = F.from_json(enclosed, f"{_BOUNDARY} array<struct<{fields}>>, syntax_error string", _OPTIONS)
+    parsed = F.from_json(enclosed, f"{_BOUNDARY} array<struct<{fields}>>, syntax_error string", options)
 
     def first_item(envelope: Column) -> Column:
         items = envelope[_BOUNDARY]
-        whole = envelope["syntax_error"].isNull() & F.get(items, 1)[_BOUNDARY].isNotNull()
-        return F.when(whole, F.get(items, 0))
+        return F.when(envelope["syntax_error"].isNull() & F.get(items, 1)[_BOUNDARY].isNotNull(), F.get(items, 0))
 
     return let(parsed, first_item)
 
 
-def list_member(text: Column, parsed: Column, name: str) -> Column:
-    """The JSON text of member ``name`` of ``parsed = parse_object(text, ...)``; null unless it is a list."""
-    marked = F.from_json(_mark_strings(text), f"` {name}` string", _OPTIONS)[f" {name}"]
-    is_list = parsed[name].startswith("[") & (~_string_may_open_with(text, "[") | marked.startswith("["))
-    return F.when(is_list, parsed[name])
-
+def _entries(text: Column) -> Column:
+    """``(name, document)`` for every top-level member in order, or null unless ``text`` is exactly one object."""
 
-def list_values(list_text: Column) -> Column:
-    """The elements of a JSON list: strings unescaped, nulls as null and others as their JSON text."""
-    return F.from_json(list_text, "array<string>", _OPTIONS)
+    def if_valid(tokens: Column) -> Column:
+        # Valid strings are emptied, since the parser has a fixed limit on the length of names.
+        outline = F.transform(tokens, lambda token: F.regexp_replace(token, _VALID_STRING, '""'))
+        return F.when(_parse_quickly(F.array_join(outline, " "), [], [], _ANY_SIZE).isNotNull(), _parts(tokens))
 
+    def paired(parts: Column) -> Column:
+        names, documents = F.filter(parts, lambda _, at: at % 2 == 0), F.filter(parts, lambda _, at: at % 2 == 1)
+        return F.zip_with(
+            names, documents, lambda name, value: F.struct(text_of(name).alias("name"), value.alias("document"))
+        )
 
-def list_documents(list_text: Column) -> Column:
-    """The elements of a JSON list, each as a JSON text of its own; nulls as null."""
+    return let(let(_tokens(text), if_valid), paired)
 
-    def as_json(value: Column, marked: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        return F.when(marked.startswith(" "), quoted).otherwise(value)
 
-    def documents(values: Column) -> Column:
-        all_objects = F.forall(values, lambda value: value.startswith("{")) & ~_string_may_open_with(list_text, "{")
-        return F.when(all_objects, values).otherwise(F.zip_with(values, list_values(_mark_strings(list_text)), as_json))
+def _document_of(entries: Column, name: Column) -> Column:
+    return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))["document"]
 
-    return let(list_values(list_text), documents)
 
+def _elements(document: Column) -> Column:
+    return F.when(document.startswith("["), let(_tokens(document), _parts))
 
-def member_types(text: Column) -> Column:
-    """``(member_name, json_type)`` for each top-level member of an object; of a repeated name, the last."""
 
-    def entries(document: Column) -> Column:
-        return F.from_json(document, "map<string,string>", _OPTIONS)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def describe(name: Column, marked: Column) -> Column:
-        return F.struct(name.alias("member_name"), _json_type(marked).alias("json_type"))
 
-    def first_of_each(names: Column) -> Column:
-        members = F.zip_with(names, F.reverse(F.map_values(entries(_mark_strings(text)))), describe)
-        firsts = F.filter(members, lambda member, i: F.array_position(names, member["member_name"]) == i + 1)
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(firsts)
+def _parts(tokens: Column) -> Column:
+    """What lies between the outermost brackets, commas and colons of a valid object or list, as compact texts."""
 
-    return let(F.reverse(F.map_keys(entries(text))), first_of_each)
+    def advance(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth, place = state["depth"] + opens.cast("int"), state["place"] + 1
+        is_cut = (depth == 1) & (opens | closes | token.isin(",", ":"))
+        cuts = F.when(is_cut, F.concat(state["cuts"], F.array(place))).otherwise(state["cuts"])
+        return F.struct((depth - closes.cast("int")).alias("depth"), place.alias("place"), cuts.alias("cuts"))
 
+    def respelled(token: Column) -> Column:
+        return F.when(token.contains("\\"), F.btrim(F.to_json(_as_list(token)), F.lit("[]"))).otherwise(token)
 
-def _string_may_open_with(text: Column, bracket: str) -> Column:
-    """A quick test that spares most texts a second parse. An escape's last digit may be in either case."""
-    return text.contains(f'"{bracket}') | text.contains(f'"\\u{ord(bracket) // 16:03x}')
+    def between(cut: Column, next_cut: Column) -> Column:
+        return F.array_join(F.transform(F.slice(tokens, cut + 1, next_cut - cut - 1), respelled), "")
 
-
-def _mark_strings(text: Column) -> Column:
-    """Put a space after every quote: the JSON stays valid, and strings alone now start with a space."""
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    start = F.expr("struct(0 AS depth, 0 AS place, CAST(array() AS array<int>) AS cuts)")
+    parts = let(
+        F.aggregate(tokens, start, advance)["cuts"],
+        lambda cuts: F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between),
+    )
+    return F.filter(parts, lambda part: part != "")
 
 
-def _json_type(marked: Column) -> Column:
-    first = F.substring(marked, 1, 1)
-    return (
-        F.when(marked.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def _as_list(string: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _OPTIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.basic import let
-from newsflow.functions.strict_json import list_documents, list_member, parse_object
+from newsflow.functions.strict_json import parse_list_member, parse_object
 from newsflow.operators.frames import with_computed
 from newsflow.operators.messages import decode_articles
 from newsflow.schemas import ARTICLE_KEY
@@ -20,23 +20,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``status`` is ``malformed`` unless the body is one JSON object, ``no_data`` unless its ``data`` member
     is a list, and else ``empty`` or ``ok``. ``raw`` is an element's JSON text.
     """
-    body = F.col("body")
-
-    def read(members: Column) -> Column:
-        documents = let(list_member(body, members, "data"), list_documents)
-        elements = F.transform(documents, lambda raw, pos: F.struct(pos.alias("pos"), raw.alias("raw")))
-        return F.when(members.isNotNull(), F.struct(elements.alias("elements")))
-
     page = F.col("_page")
+    elements = F.transform(page["documents"], lambda raw, pos: F.struct(pos.alias("pos"), raw.alias("raw")))
     status = (
         F.when(page.isNull(), "malformed")
-        .when(page["elements"].isNull(), "no_data")
-        .when(F.size(page["elements"]) == 0, "empty")
+        .when(page["documents"].isNull(), "no_data")
+        .when(F.size(page["documents"]) == 0, "empty")
         .otherwise("ok")
     )
     return (
-        with_computed(pages, "_page", let(parse_object(body, ["data"]), read))
-        .withColumns({"status": status, "elements": page["elements"]})
+        with_computed(pages, "_page", parse_list_member(F.col("body"), "data"))
+        .withColumns({"status": status, "elements": elements})
         .drop("body", "_page")
     )
 

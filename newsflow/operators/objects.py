@@ -1,18 +1,27 @@
 """Landed objects: a bucket with one JSON file per article, seen as ``(object_name, updated_at, content)``."""
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from newsflow.functions.articles import OBJECT_SUFFIX, article_key
-from newsflow.functions.strict_json import member_types, parse_object
+from newsflow.functions.strict_json import json_type, list_values, object_members, text_of
+from newsflow.operators.frames import with_computed
 from newsflow.operators.messages import decode_articles
 from newsflow.schemas import ARTICLE_FIELDS
 
-_SPARK_TYPES = {"number": DoubleType(), "boolean": BooleanType(), "array": ArrayType(StringType())}
+MAX_INFERRED_COLUMNS = 200
 
-# More distinct member names than this are data rather than a schema.
-_MAX_MEMBERS = 10_000
+# Each column type with the kinds of value that it can hold, the narrowest first. A string holds any.
+_COLUMN_TYPES = {
+    "bigint": {"short", "long"},
+    "decimal(38,0)": {"short", "long", "huge"},
+    "double": {"short", "fraction"},
+    "boolean": {"boolean"},
+    "array<string>": {"array"},
+}
 
 
 def select_files(objects: DataFrame, prefix: str, suffix: str = OBJECT_SUFFIX) -> DataFrame:
@@ -40,12 +49,10 @@ def is_readable() -> Column:
 
 def infer_members(objects: DataFrame, prefix: str) -> DataFrame:
     """Which top-level members the readable objects have, with which JSON types, how often and when."""
-    content = F.col("content")
-    members = F.when(parse_object(content, []).isNotNull(), member_types(content))
     return (
         select_files(objects, prefix)
-        .select("updated_at", F.inline(members))
-        .groupBy("member_name", "json_type")
+        .select("updated_at", F.inline(object_members(F.col("content"))))
+        .groupBy(F.col("name").alias("member_name"), json_type(F.col("document")).alias("json_type"))
         .agg(
             F.count("*").alias("objects"),
             F.min("updated_at").alias("first_seen"),
@@ -55,16 +62,57 @@ def infer_members(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def scan_inferred(objects: DataFrame, prefix: str) -> DataFrame:
-    """``(object_name, article)`` for the readable objects, with a schema inferred from all of them.
+def scan_inferred(objects: DataFrame, prefix: str, max_columns: int = MAX_INFERRED_COLUMNS) -> DataFrame:
+    """The readable objects by ``object_name``, with a schema inferred from all of them.
 
-    A member that is an object, or whose type differs between articles, is kept as text.
+    The ``max_columns`` commonest members get a typed column. All others are in the map ``other_members``, as JSON.
+    Whole numbers stay exact. A member that is an object, or whose values fit no one type, is kept as text. Of names
+    that are equal but for case, or equal to those two, all but the commonest get a number: ``Title_2``.
     """
-    json_type = F.nullif(F.col("json_type"), F.lit("null"))
-    only_type = F.when(F.count(json_type) == 1, F.max(json_type))
-    members = infer_members(objects, prefix).groupBy("member_name").agg(only_type).take(_MAX_MEMBERS + 1)
-    if len(members) > _MAX_MEMBERS:
-        raise ValueError(f"The objects have more than {_MAX_MEMBERS} member names; read them with a declared schema.")
-    schema = StructType([StructField(name, _SPARK_TYPES.get(kind, StringType())) for name, kind in sorted(members)])
-    readable = select_files(objects, prefix).where(parse_object(F.col("content"), []).isNotNull())
-    return readable.select("object_name", F.from_json("content", schema).alias("article"))
+    parsed = with_computed(select_files(objects, prefix), "members", object_members(F.col("content")))
+    readable = parsed.where(F.col("members").isNotNull())
+    commonest = (
+        readable.select(F.inline("members"))
+        .groupBy("name")
+        .agg(F.collect_set(_value_kind(F.col("document"))).alias("kinds"), F.count("*").alias("objects"))
+        .orderBy(F.desc("objects"), F.desc("name"))
+        .take(max_columns)
+    )
+    names = [member.name for member in commonest]
+    columns = {
+        column: _typed(F.col("documents")[member.name], set(member.kinds) - {"null"})
+        for column, member in zip(_unique_names(names, taken={"object_name", "other_members"}), commonest)
+    }
+    return with_computed(readable, "documents", F.map_from_entries("members")).select(
+        "object_name",
+        *(columns[column].alias(column) for column in sorted(columns)),
+        F.map_filter("documents", lambda name, _: ~name.isin(names)).alias("other_members"),
+    )
+
+
+def _value_kind(document: Column) -> Column:
+    """The JSON type, with numbers told apart by what can hold them. A ``short`` one is exact even in a double."""
+    return (
+        F.when(json_type(document) != "number", json_type(document))
+        .when(
+            document.rlike("[.eE]"),
+            F.when(F.abs(document.cast("double")) < float("inf"), "fraction").otherwise("number"),
+        )
+        .when(F.length(document) <= 15, "short")
+        .when(document.try_cast("bigint").isNotNull(), "long")
+        .when(F.length(document) <= 38, "huge")
+        .otherwise("number")
+    )
+
+
+def _typed(document: Column, kinds: set[str]) -> Column:
+    fitting = next((name for name, holds in _COLUMN_TYPES.items() if kinds and kinds <= holds), "string")
+    return list_values(document) if fitting == "array<string>" else text_of(document).cast(fitting)
+
+
+def _unique_names(names: Iterable[str], taken: set[str]) -> Iterator[str]:
+    for name in names:
+        spellings = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(spelling for spelling in spellings if spelling and spelling.lower() not in taken)
+        taken = taken | {free.lower()}
+        yield free

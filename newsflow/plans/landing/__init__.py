@@ -28,8 +28,8 @@ def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed articles with a typed column for every member that they have, declared or not."""
-    return scan_inferred(DataFolder(spark, data_dir).objects(), DEFAULT_PREFIX).select("object_name", "article.*")
+    """The landed articles with every member that they have, declared or not, the common ones as typed columns."""
+    return scan_inferred(DataFolder(spark, data_dir).objects(), DEFAULT_PREFIX)
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Strict JSON, and articles as messages. The broken documents are made up for the tests."""
 
 import json
+from functools import partial
 
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from newsflow import schemas
 from newsflow.functions.articles import article_from_json
-from newsflow.functions.strict_json import list_documents, member_types, parse_object
+from newsflow.functions.strict_json import json_type, object_members, parse_list_member, parse_object
 from newsflow.operators.messages import decode_messages, encode_messages, quarantined
 from tests.comparison import column, evaluate, rows_of
 from tests.samples import article, corpus, frame, message
@@ -15,7 +17,7 @@ from tests.samples import article, corpus, frame, message
 TEXTS = st.text('a "\\[]{},:\n\x00é🙂', max_size=6)
 OPTIONAL = st.none() | TEXTS
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | TEXTS,
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3),
     max_leaves=5,
 )
@@ -29,6 +31,10 @@ def is_one_object(text: str) -> bool:
         return False
 
 
+def elements_of(list_text):
+    return parse_list_member(F.concat(F.lit('{"data": '), list_text, F.lit("}")), "data")["documents"]
+
+
 @st.composite
 def damaged_objects(draw) -> str:
     text = json.dumps({"uuid": draw(VALUES), "other": draw(VALUES)})
@@ -41,6 +47,7 @@ def test_only_exactly_one_strict_object_is_parsed(spark):
     rejected = [
         *(None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", "\ufeff{}"),
         *("{}{}", "{},{}", "{} x", "{}]", "{}]}", "{},", "null,{}"),
+        *('{"a": "x"},{"boundary_7c1e94d2b6a8":1}]} garbage', '{"a": 1 2}', '{"a": "x" "y"}', '{1: 2}', '{"a": 1}"'),
         *("{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"b": -Infinity}', '{"a": 01}', '{"a": 1/**/}'),
         *('{"a": "line\nbreak"}', '{"b": "\\q"}', '{"b": ["\\u12"]}'),
     ]
@@ -87,13 +94,40 @@ def test_categories_are_null_unless_they_are_a_list(spark):
 @example(['[{"a": 1}, "{}"]', '["\\u007B}"]', '[{"a": "{"}, {}]'])
 @given(st.lists(st.lists(VALUES, max_size=4).map(json.dumps), min_size=20, max_size=40))
 def test_list_elements_keep_their_value(spark, texts):
-    for text, documents in evaluate(spark, list_documents, texts).items():
-        assert [json.loads(document or "null") for document in documents] == json.loads(text)
+    load = partial(json.loads, parse_float=str)
+    for text, documents in evaluate(spark, elements_of, texts).items():
+        assert [load(document or "null") for document in documents] == load(text)
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = [
+        "12345678.5", "1e3", "1.50", "1.5", "-0", "-0.0", "0.0001", "9007199254740993.0", "1e400", "-1E-400", "7" * 1200
+    ]
+    texts = {f'{{"uuid": {n}, "title": [ {n}, "\\u00e9" ], "categories": ["a", {n}]}}': n for n in numbers}
+    for text, found in evaluate(spark, article_from_json, texts).items():
+        number = texts[text]
+        assert (found["uuid"], found["title"], found["categories"]) == (number, f'[{number},"é"]', ["a", number])
+    alone = {f'{{"published_at": "2024-03-01", "uuid": {number}}}': number for number in numbers}
+    assert evaluate(spark, lambda text: article_from_json(text)["uuid"], alone) == alone
+    pages = {f'[{{"score": {number}}}]': [f'{{"score":{number}}}'] for number in numbers}
+    assert evaluate(spark, elements_of, pages) == pages
+
+
+def test_no_valid_text_is_too_deep_or_too_long(spark):
+    members = ['"n":' + "7" * 1200, '"deep":' + "[" * 1100 + "]" * 1100, f'"{"x" * 60_000}":"{"\\n" * 60_000}"']
+    texts = [f'{{{member},"uuid":"a"}}' for member in members]
+    assert evaluate(spark, lambda text: article_from_json(text)["uuid"], texts) == dict.fromkeys(texts, "a")
+    pages = {f"[{text}, {{}}]": [text, "{}"] for text in texts}
+    assert evaluate(spark, elements_of, pages) == pages
 
 
 def test_member_types_tell_strings_from_what_they_look_like(spark):
     text = '{"a": "1", "b": 1, "c": "[", "d": [], "e": {"x": 1}, "f": "true", "g": false, "": "", "h": 1, "h": null}'
-    found = {member["member_name"]: member["json_type"] for member in evaluate(spark, member_types, [text])[text]}
+
+    def types(text):
+        return F.transform_values(F.map_from_entries(object_members(text)), lambda _, document: json_type(document))
+
+    found = dict(evaluate(spark, types, [text])[text])
     assert found == dict.fromkeys(["a", "c", "f", ""], "string") | {
         "b": "number",
         "d": "array",
