@@ -1,35 +1,56 @@
-"""A bucket or folder with one JSON file per article."""
+"""A bucket or folder with one JSON file per article.
 
+Spark's file sources hold the whole listing in one process, and skip empty files and names that start with ``_`` or
+``.``. Here names are a DataFrame, and tasks both list and fetch. They use Arrow's file systems, which take their
+credentials from the executors' environment.
+"""
+
+import math
+from functools import partial, reduce
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow import schemas
 from newsflow.filesystem import Location
 from newsflow.functions.articles import OBJECT_SUFFIX
-from newsflow.operators.frames import no_rows
+from newsflow.operators.frames import literal_rows
+from newsflow.operators.objects import select_files
+from newsflow.scratch import materialize
+from newsflow.sources import storage
+
+cloudpickle.register_pickle_by_value(storage)
 
-# Object names hold colons, on which the checksum layer of Hadoop's local file system fails.
-_LOCAL_NAMES_WITH_COLONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_FILES_PER_TASK = 20_000
 
 
-def read_bucket(spark: SparkSession, root: str, prefix: str = "", suffix: str = OBJECT_SUFFIX) -> DataFrame:
-    """The files below ``root`` with that name prefix and suffix, as ``schemas.BUCKET_OBJECT``.
+def read_bucket(
+    spark: SparkSession, root: str, prefix: str = "", suffix: str = OBJECT_SUFFIX, inventory: DataFrame | None = None
+) -> DataFrame:
+    """Every file below ``root`` with that name prefix and suffix, as ``schemas.BUCKET_OBJECT``.
 
-    Only the folder that the prefix lies in is listed. Content that isn't UTF-8 is null. Spark's listing
-    leaves out files of zero bytes and those whose own name starts with ``_`` or ``.``.
+    Content that isn't UTF-8 is null. A folder is listed by a single task, so for one with very many files pass the
+    storage service's ``inventory`` instead: a table with each ``object_name`` once.
     """
-    base = Location(spark, root).qualified().rstrip("/") + "/"
-    folder = base + prefix.rpartition("/")[0]
-    if Location(spark, root).exists() and not Location(spark, folder).exists():
-        return no_rows(spark, schemas.BUCKET_OBJECT)
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", **_LOCAL_NAMES_WITH_COLONS
-    )
-    return files.where(F.col("path").startswith(base + prefix)).select(
-        F.substr("path", F.lit(len(base) + 1)).alias("object_name"),
-        F.col("modificationTime").alias("updated_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no bucket or folder at {root}.")
+    names = list_bucket(spark, root, prefix) if inventory is None else inventory.select("object_name")
+    wanted = select_files(names, prefix, suffix)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted.count() / _FILES_PER_TASK))
+    fetch = partial(storage.fetch_files, location.qualified())
+    files = wanted.repartition(n_tasks).mapInArrow(fetch, "object_name string, updated_at timestamp, content binary")
+    return files.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+
+
+def list_bucket(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The ``object_name`` of every file with that prefix. The folders of one level are listed in parallel."""
+    list_folders = partial(storage.list_folders, Location(spark, root).qualified())
+    folders = literal_rows(spark, [{"object_name": prefix[: prefix.rfind("/") + 1]}], "object_name string")
+    files = []
+    while not files or not folders.isEmpty():
+        entries = folders.mapInArrow(list_folders, "object_name string, is_folder boolean")
+        level = materialize(entries.where(F.col("object_name").startswith(prefix)))
+        files.append(level.where(~F.col("is_folder")).select("object_name"))
+        folders = level.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.unionByName, files)

@@ -3,12 +3,13 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from newsflow import schemas
 from newsflow.operators.objects import scan_articles, scan_inferred
+from newsflow.plans.data_folder import DataFolder
+from newsflow.scratch import materialize
 from newsflow.sources.bucket import read_bucket
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, column, rows_of
 from tests.samples import PUBLISHED, article, bucket_object, frame
 
 PREFIX = "landing/wire-"
@@ -21,6 +22,9 @@ def test_files_are_selected_by_plain_prefix_and_suffix(spark, tmp_path):
         f"{PREFIX}old/10:00+02:00 50%.json": content,
         f"{PREFIX}cut.json": content[:20],
         f"{PREFIX}latin.json": b'{"title": "\xe9"}',
+        f"{PREFIX}empty.json": b"",
+        f"{PREFIX}sub/_b.json": content,
+        f"{PREFIX}sub/_x/.c.json": content,
         f"{PREFIX}upload.json.part": content,
         f"{PREFIX}loud.JSON": content,
         "landing/test-a.json": content,
@@ -37,24 +41,67 @@ def test_files_are_selected_by_plain_prefix_and_suffix(spark, tmp_path):
         f"{PREFIX}old/10:00+02:00 50%.json": ("ok", "a", False),
         f"{PREFIX}cut.json": ("malformed", None, False),
         f"{PREFIX}latin.json": ("malformed", None, False),
+        f"{PREFIX}empty.json": ("malformed", None, False),
+        f"{PREFIX}sub/_b.json": ("ok", "a", False),
+        f"{PREFIX}sub/_x/.c.json": ("ok", "a", False),
     }
 
 
+def test_a_table_of_objects_written_as_files_scans_to_the_same_rows(spark, sample_dir, tmp_path):
+    table = DataFolder(spark, sample_dir).objects()
+    for row in rows_of(table):
+        (tmp_path / row["object_name"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / row["object_name"]).write_bytes((row["content"] or "").encode())
+
+    def scanned(objects):
+        return rows_of(scan_articles(objects, PREFIX).drop("updated_at", "content"))
+
+    for inventory in (None, table):
+        assert_same_rows(scanned(read_bucket(spark, str(tmp_path), PREFIX, inventory=inventory)), scanned(table))
+
+
 def test_an_unused_prefix_is_empty_but_a_missing_bucket_is_an_error(spark, tmp_path):
     assert read_bucket(spark, str(tmp_path), PREFIX).count() == 0
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_bucket(spark, f"{tmp_path}/missing", PREFIX)
 
 
+def inferred(spark, *contents):
+    objects = [bucket_object(f"{PREFIX}{number}.json", content) for number, content in enumerate(contents)]
+    return materialize(scan_inferred(frame(spark, objects, schemas.BUCKET_OBJECT), PREFIX)).orderBy("object_name")
+
+
 def test_an_inferred_schema_has_every_member(spark):
-    contents = [
+    scanned = inferred(
+        spark,
         {"title": "a", "score": 1, "rank": 2, "tags": ["x"], "origin": {"uuid": "b"}},
         {"title": None, "score": "high", "rank": 0.5, "pay.wall": True},
         '{"lost": ',
-    ]
-    objects = [bucket_object(f"{PREFIX}{number}.json", content) for number, content in enumerate(contents)]
-    scanned = rows_of(scan_inferred(frame(spark, objects, schemas.BUCKET_OBJECT), PREFIX), "object_name")
-    assert [row["article"] for row in scanned] == [
+    )
+    assert rows_of(scanned.drop("object_name", "other_members")) == [
         {"origin": '{"uuid":"b"}', "pay.wall": None, "rank": 2.0, "score": "1", "tags": ["x"], "title": "a"},
         {"origin": None, "pay.wall": True, "rank": 0.5, "score": "high", "tags": None, "title": None},
     ]
+
+
+def test_whole_numbers_stay_exact(spark):
+    large = 9007199254740993
+    scanned = inferred(spark, {"id": large, "huge": 10**30, "mixed": large}, {"id": None, "huge": 1, "mixed": 0.5})
+    assert [column(scanned, name) for name in ("id", "huge", "mixed")] == [
+        [large, None], [10**30, 1], [str(large), "0.5"]
+    ]
+
+
+def test_clashing_names_get_columns_of_their_own(spark):
+    scanned = inferred(
+        spark, {"title": "a", "Title": "b", "object_name": "c", "Other_Members": "d", "": "e"}, {"title": "f"}
+    )
+    expected = {"title": "a", "Title_2": "b", "object_name_2": "c", "Other_Members_2": "d", "_2": "e"}
+    assert rows_of(scanned)[0] == {"object_name": f"{PREFIX}0.json", "other_members": [], **expected}
+
+
+def test_members_beyond_the_columns_are_kept_in_a_map(spark):
+    members = {f"m{number}": number for number in range(10_001)}
+    odd, usual = rows_of(inferred(spark, members | {"a": "x"}, {"a": "y"}).drop("object_name"))
+    assert (usual["a"], usual["other_members"]) == ("y", [])
+    assert {name: json.loads(value) for name, value in odd.pop("other_members")} | odd == members | {"a": "x"}
