@@ -1,24 +1,21 @@
 """Logistic regression of the label on the two class sums."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# The two sums are almost collinear, so the loss is flat along one direction and a loose tolerance stops early.
-_TOLERANCE = 1e-9
-_MAX_ITERATIONS = 200
+from newsflow.functions.basic import sigmoid
+from newsflow.operators.frames import literal_array
 
-_CONCURRENT_FITS = 9
+# A fit ends when the next step promises to lower the mean loss by less than this.
+_TOLERANCE = 1e-11
+_MAX_STEPS = 100
 
-# Every iteration is a job, and a task with fewer of these narrow rows takes longer to start than to run.
-_MIN_ROWS_PER_TASK = 100_000
+_SUMS = ("positive_freq", "negative_freq")
 
 
 class Weights(NamedTuple):
@@ -59,24 +56,71 @@ def fit_logistic(sums: DataFrame, penalties: Sequence[float] = (0.0,)) -> list[F
     A fit minimizes the mean log loss plus ``penalty / 2`` times the squared weights of the sums, when these are
     scaled by their sample standard deviation. A constant sum gets weight 0. The weights that are returned apply
     to the unscaled sums.
+
+    All fits take their steps of Newton's method together, with one grouped aggregate over the rows per step.
     """
-    features = array_to_vector(F.array("positive_freq", "negative_freq"))
-    examples = sums.select("trial", F.col("actual_label").alias("label"), features.alias("features"))
-    trials = examples.groupBy("trial").agg(F.count("*").alias("rows"), F.sum("label").alias("positive"))
-
-    @inheritable_thread_target(sums.sparkSession)
-    def fit(trial: Row, penalty: float) -> Fit:
-        estimator = LogisticRegression(regParam=penalty, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        tasks = 1 + trial.rows // _MIN_ROWS_PER_TASK
-        model = estimator.fit(examples.where(F.col("trial") == trial.trial).coalesce(tasks))
-        weights = Weights(model.intercept, *model.coefficients.toArray().tolist())
-        return Fit(trial.trial, penalty, trial.rows, trial.positive, weights)
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [
-            pool.submit(fit, trial, penalty)
-            for trial in sorted(trials.collect())
-            if 0 < trial.positive < trial.rows
-            for penalty in penalties
-        ]
-        return [future.result() for future in running]
+    trials = sums.groupBy("trial").agg(
+        F.count("*").alias("rows"),
+        F.sum("actual_label").alias("positive"),
+        F.array(*map(F.avg, _SUMS)).alias("means"),
+        F.array(*map(F.stddev, _SUMS)).alias("deviations"),
+    )
+    solvers = [
+        _Newton(trial, penalty)
+        for trial in sorted(trials.collect())
+        if 0 < trial.positive < trial.rows
+        for penalty in penalties
+    ]
+    inputs = [F.lit(1.0), *((F.col(name) - F.col("means")[at]) * F.col("scales")[at] for at, name in enumerate(_SUMS))]
+    score = sum(F.col("point")[at] * value for at, value in enumerate(inputs))
+    probability = sigmoid(F.col("score"))
+    derivatives = [
+        F.avg(log_loss(F.col("score"))),
+        F.array(*(F.avg((probability - F.col("actual_label")) * value) for value in inputs)),
+        F.array(*(F.avg(probability * (1 - probability) * one * other) for one in inputs for other in inputs)),
+    ]
+    for _ in range(_MAX_STEPS):
+        asked = [{"solver": number, **solver.question()} for number, solver in enumerate(solvers) if not solver.done]
+        if not asked:
+            break
+        posed = sums.select("*", F.inline(literal_array(asked, _Newton.QUESTION))).where("trial = own_trial")
+        for number, *answer in posed.withColumn("score", score).groupBy("solver").agg(*derivatives).collect():
+            solvers[number].advance(*answer)
+    return [solver.result() for solver in solvers]
+
+
+class _Newton:
+    """The state of one fit, on sums that are centered and scaled. A step that raises the loss is halved."""
+
+    QUESTION = "solver int, own_trial int, means array<double>, scales array<double>, point array<double>"
+
+    def __init__(self, trial: Row, penalty: float):
+        self._trial, self._penalty, self._ridge = trial, penalty, np.diag([0, penalty, penalty])
+        self._scales = [1 / deviation if deviation else 0.0 for deviation in trial.deviations]
+        self._point = np.array([np.log(trial.positive / (trial.rows - trial.positive)), 0, 0])
+        self._best_loss, self._best_point, self.done = np.inf, self._point, False
+
+    def question(self) -> dict:
+        """The point at which the loss and its derivatives are wanted."""
+        return {
+            "own_trial": self._trial.trial,
+            "means": self._trial.means,
+            "scales": self._scales,
+            "point": self._point.tolist(),
+        }
+
+    def advance(self, loss: float, gradient: list[float], hessian: list[float]) -> None:
+        loss += self._point @ self._ridge @ self._point / 2
+        if loss > self._best_loss:
+            self._point = (self._point + self._best_point) / 2
+            return
+        slope = gradient + self._ridge @ self._point
+        step = np.linalg.pinv(np.reshape(hessian, (3, 3)) + self._ridge, 1e-13) @ slope
+        self.done = slope @ step / 2 < _TOLERANCE
+        self._best_loss, self._best_point, self._point = loss, self._point, self._point - step
+
+    def result(self) -> Fit:
+        bias, *scaled = self._point if self.done else self._best_point
+        weights = np.multiply(scaled, self._scales)
+        unscaled = Weights(float(bias - weights @ self._trial.means), *weights.tolist())
+        return Fit(self._trial.trial, self._penalty, self._trial.rows, self._trial.positive, unscaled)

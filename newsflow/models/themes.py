@@ -1,37 +1,38 @@
-"""Themes finer than the feed's categories, by spherical k-means on TF-IDF vectors (Dhillon and Modha, 2001)."""
+"""Themes finer than the feed's categories, by spherical k-means on TF-IDF vectors (Dhillon and Modha, 2001).
+
+The centroids are a table with a row per word, which is joined to the articles' words. Every word thus has weights of
+its own, however large the vocabulary is.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
-from newsflow.operators.frames import top_per_group
-from newsflow.operators.joins import join_null_safe
+from newsflow.operators.frames import cached, clustered, top_per_group
+from newsflow.operators.joins import join_null_safe, lookup
 from newsflow.operators.words import explode_words
 from newsflow.scratch import materialize
 
-# Words are hashed to this many dimensions, so the model's size is fixed and yet no word is left out.
-_DIMENSIONS = 1 << 14
-
 
 def theme_summary(
-    analyzed: DataFrame, themes: int = 24, top_words: int = 10, iterations: int = 12, seed: int = 1
+    analyzed: DataFrame, themes: int = 24, top_words: int = 10, iterations: int = 8, seed: int = 1
 ) -> DataFrame:
     """One row per theme: its size and sentiment, its commonest category, and the words that mark it.
 
-    Every article counts once. One that has only words that all articles use counts under a null theme.
+    Every article counts once. One that shares no telling word with any theme counts under a null theme.
     """
-    corpus = materialize(
-        analyzed.select(
-            F.array_distinct("words").alias("words"), "label", "polarity", distinct_categories().alias("categories")
-        )
-    )
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    words = F.array_sort(F.array_distinct("words")).alias("words")
+    corpus = materialize(analyzed.select(row_id, words, "label", "polarity", distinct_categories().alias("categories")))
     articles = corpus.count()
-    clustering = KMeans(
-        k=themes, maxIter=iterations, seed=seed, distanceMeasure="cosine", initMode="random", predictionCol="theme"
-    )
-    themed = _with_themes(corpus, clustering) if articles else _without_theme(corpus)
+    uses = explode_words(corpus).groupBy("word").agg(F.count("*").alias("uses"))
+    vocabulary = materialize(uses.withColumn("idf", F.ln(articles / F.col("uses"))))
+    with cached(clustered(corpus, "row_id")) as members:
+        themed = _seeds(corpus, themes, seed)
+        for _ in range(iterations):
+            centroids = materialize(_centroids(themed, vocabulary, themes))
+            themed = members.join(_nearest(members, centroids, themes), "row_id")
+        themed = materialize(themed)
     tone = materialize(
         themed.groupBy("theme").agg(
             F.count("*").alias("articles"),
@@ -44,19 +45,48 @@ def theme_summary(
     return join_null_safe(described, _marking_words(themed, tone, articles, top_words), ["theme"], "left")
 
 
-def _with_themes(corpus: DataFrame, clustering: KMeans) -> DataFrame:
-    hashed = HashingTF(inputCol="words", outputCol="used", numFeatures=_DIMENSIONS, binary=True).transform(corpus)
-    vectors = materialize(IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed).drop("used"))
-    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    placeable = vectors.where(has_direction)
-    if placeable.isEmpty():
-        return _without_theme(corpus)
-    placed = clustering.fit(placeable).transform(placeable).select(*corpus.columns, "theme")
-    return materialize(placed.unionByName(_without_theme(vectors.where(~has_direction).select(*corpus.columns))))
+def _seeds(corpus: DataFrame, themes: int, seed: int) -> DataFrame:
+    """One article for each theme to start from, drawn among the different sets of words."""
+    drawn = corpus.select(F.xxhash64(F.lit(seed), "words").alias("draw"), "words")
+    lowest = drawn.select("draw").distinct().orderBy("draw").take(themes)
+    theme = F.array_position(F.lit([row.draw for row in lowest]).cast("array<bigint>"), F.col("draw")) - 1
+    seeds = drawn.select(theme.alias("theme"), "words", F.lit(1.0).alias("length"))
+    return seeds.where(F.col("theme") >= 0).dropDuplicates(["theme"])
+
+
+def _centroids(themed: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
+    """Each word's ``weights``: for each theme, its part in the sum of the members' unit vectors."""
+    shares = (F.sum(F.when(F.col("theme") == theme, 1 / F.col("length")).otherwise(0.0)) for theme in range(themes))
+    return (
+        explode_words(themed.select("theme", "length", "words"))
+        .unionByName(vocabulary, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(
+            F.max("uses").alias("uses"),
+            F.max("idf").alias("idf"),
+            F.array(*(share * F.max("idf") for share in shares)).alias("weights"),
+        )
+    )
 
 
-def _without_theme(corpus: DataFrame) -> DataFrame:
-    return corpus.withColumn("theme", F.lit(None).cast("int"))
+def _nearest(members: DataFrame, centroids: DataFrame, themes: int) -> DataFrame:
+    """Each article's ``theme`` by cosine, and the ``length`` of its vector."""
+    weights = [F.col("weights")[theme] for theme in range(themes)]
+    norms = centroids.agg(*(F.sqrt(F.sum(weight * weight)) for weight in weights)).first()
+    scales = F.lit([1 / norm if norm else 0.0 for norm in norms])
+    closest = F.array_max("cosines")
+    return (
+        lookup(explode_words(members.select("row_id", "words")), centroids, ["word"], uses=F.col("uses"))
+        .groupBy("row_id")
+        .agg(
+            F.array(*(F.sum(F.col("idf") * weight) for weight in weights)).alias("products"),
+            F.sqrt(F.sum(F.col("idf") ** 2)).alias("length"),
+        )
+        .withColumn("cosines", F.zip_with("products", scales, lambda product, scale: product * scale))
+        .select(
+            "row_id", "length", F.when(closest > 0, F.array_position("cosines", closest).cast("int") - 1).alias("theme")
+        )
+    )
 
 
 def _commonest_category(themed: DataFrame) -> DataFrame:

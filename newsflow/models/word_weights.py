@@ -1,40 +1,81 @@
-"""A sentiment classifier with a weight for each word, where the feature table has only two sums."""
+"""A sentiment classifier with a weight for each word, where the feature table has only two sums.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+It is a logistic regression on which words an article has. The weights are a table that is joined to the words, so no
+two words share one and the vocabulary can be of any size.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words are hashed to their weights, so the model's size has a bound and yet no word is left out.
-_MAX_WEIGHT_BITS = 22
-_SLOTS_PER_WORD = 4
+from newsflow.functions.basic import sigmoid
+from newsflow.operators.counts import sum_over_words
+from newsflow.operators.frames import cached, clustered
+from newsflow.operators.words import explode_words
+from newsflow.scratch import materialize
+from newsflow.sources.table import Table
+
+# Decimal sums are exact, so equal word lists get equal probabilities however their terms are partitioned.
+_WEIGHT = "decimal(18,12)"
+
+# A word of every article, whose weight is the intercept. No real word has brackets.
+_INTERCEPT = "(intercept)"
+
+# The precision of the normal prior on each weight, which keeps those of rare words small.
+_PRIOR = 1.0
 
 
-def train_word_model(training: DataFrame, path: str, iterations: int = 20) -> PipelineModel | None:
-    """Fit on rows of ``labelled_words`` and save to a new folder. There's no model if a class is missing.
+def train_word_model(training: DataFrame, path: str, iterations: int = 12) -> DataFrame | None:
+    """Fit on rows of ``labelled_words`` and save ``(word, weight)`` to a new folder. None if a class is missing.
 
-    ``PipelineModel.load(path)`` brings the model back.
+    Each iteration is a step of Nesterov's accelerated gradient descent. A word's step is scaled by a bound on the
+    loss's curvature along it, so no learning rate or line search is needed.
     """
     articles, positive = training.agg(F.count("*"), F.count_if(F.col("actual_label") == 1)).first()
     if not 0 < positive < articles:
         return None
-    vocabulary = training.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    slots = 1 << min((vocabulary * _SLOTS_PER_WORD).bit_length(), _MAX_WEIGHT_BITS)
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
-        # This penalty is a standard normal prior on each weight, which keeps those of rare words small.
-        LogisticRegression(labelCol="actual_label", regParam=1 / articles, standardization=False, maxIter=iterations),
-    ]
-    model = Pipeline(stages=stages).fit(training.select("words", "actual_label"))
-    model.save(path)
-    return model
-
-
-def predict_from_words(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a positive label, and ``predicted_label``."""
-    probability = vector_to_array("probability")[1]
-    return model.transform(articles).select(
-        *articles.columns, probability.alias("probability"), (probability >= 0.5).cast("int").alias("predicted_label")
+    with cached(clustered(training.select("article_id", "actual_label", _inputs()), "article_id")) as examples:
+        state = materialize(
+            explode_words(examples.withColumn("length", F.size("words")))
+            .groupBy("word")
+            .agg(F.count("*").alias("tokens"), (F.sum("length") / 4 + _PRIOR).alias("curvature"))
+            .withColumns({"weight": F.lit(0.0), "ahead": F.lit(0.0)})
+        )
+        for done in range(iterations):
+            state = materialize(_step(examples, state, momentum=done / (done + 3)))
+    return Table(path).create(state.select("word", F.col("weight").cast(_WEIGHT)))
+
+
+def load_word_model(spark: SparkSession, path: str) -> DataFrame:
+    return Table(path).read(spark, f"word string, weight {_WEIGHT}")
+
+
+def predict_from_words(weights: DataFrame, articles: DataFrame) -> DataFrame:
+    """Replace ``words`` by the ``probability`` of a positive label and ``predicted_label``.
+
+    The other columns must identify the article. A word without a weight adds nothing.
+    """
+    return (
+        sum_over_words(articles.withColumn("words", _inputs()), weights, "weight")
+        .withColumn("probability", sigmoid(F.col("weight").cast("double")))
+        .withColumn("predicted_label", (F.col("probability") >= 0.5).cast("int"))
+        .drop("weight")
+    )
+
+
+def _inputs() -> Column:
+    return F.array_union("words", F.lit([_INTERCEPT])).alias("words")
+
+
+def _step(examples: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+    """Descend from the weights that lie ``ahead``, and look ahead again."""
+    scores = sum_over_words(examples, state.select("word", "ahead", "tokens"), "ahead", uses=F.col("tokens"))
+    errors = scores.select("article_id", (sigmoid(F.col("ahead")) - F.col("actual_label")).alias("error"))
+    blamed = explode_words(examples.join(errors, "article_id")).select("word", "error")
+    stepped = F.col("ahead") - (F.col("error") + _PRIOR * F.col("ahead")) / F.col("curvature")
+    return (
+        state.unionByName(blamed, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in ("tokens", "curvature", "weight", "ahead", "error")))
+        .withColumns({"weight": stepped, "ahead": stepped + momentum * (stepped - F.col("weight"))})
+        .drop("error")
     )

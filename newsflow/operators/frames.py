@@ -43,10 +43,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def literal_array(rows: Sequence[Mapping], schema: str) -> Column:
+    """A few rows as a constant list of structs. Generated code refers to it, so new values need no recompiling."""
+    return F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows, such as fitted weights, as a DataFrame that needs no Python worker."""
-    literal = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

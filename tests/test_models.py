@@ -1,16 +1,17 @@
 """The models, against plain numpy on features that DuckDB computes."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from newsflow.models.word_weights import predict_from_words, train_word_model
+from newsflow.models.themes import theme_summary
+from newsflow.models.word_weights import load_word_model, predict_from_words, train_word_model
 from newsflow.operators.leakage import labelled_words
 from tests import samples
-from tests.comparison import column, sql_rows
+from tests.comparison import column, rows_of, sql_rows
 
 SENTIMENT_QUERIES = [
     "sentiment_model_train",
@@ -216,6 +217,27 @@ def test_themes_keep_unrelated_subjects_apart(start_query, tmp_path):
     assert set.union(*found) == set.union(*subjects)
 
 
+def test_planted_themes_are_found_in_a_very_large_vocabulary(spark):
+    draw, subjects = random.Random(0), ["arts", "food", "law", "sport"]
+
+    def story(subject: str, number: int) -> dict:
+        words = [f"{subject}{draw.randrange(60)}" for _ in range(10)] + [
+            f"rare-{subject}{number}-{n}" for n in range(100)
+        ]
+        return {"words": words, "label": "negative" if subject == "law" else "positive", "categories": [subject]}
+
+    stories = [story(subject, number) for subject in subjects for number in range(250)]
+    analyzed = samples.frame(
+        spark, stories, "words array<string>, label string, polarity double, categories array<string>"
+    )
+    sizes = Counter()
+    for theme in rows_of(theme_summary(analyzed, top_words=3, iterations=3)):
+        sizes[theme["top_category"]] += theme["articles"]
+        assert theme["negative"] == (theme["articles"] if theme["top_category"] == "law" else 0)
+        assert all(word.startswith(theme["top_category"]) for word in theme["top_words"])
+    assert sizes == dict.fromkeys(subjects, 250)
+
+
 def test_without_both_classes_there_is_no_model(start_query, tmp_path):
     later = samples.article(title="bad", landed_at=datetime(2024, 4, 2, tzinfo=UTC))
     data_dir = samples.write_data_folder(
@@ -231,5 +253,7 @@ def test_a_saved_word_model_can_be_loaded(spark, resources, tmp_path):
     titles = ["good rally", "bad rain"] * 5
     training = labelled_words(samples.corpus(spark, *(samples.article(title=title) for title in titles)), resources)
     train_word_model(training, f"{tmp_path}/model")
-    predicted = predict_from_words(PipelineModel.load(f"{tmp_path}/model"), training)
+    predicted = predict_from_words(load_word_model(spark, f"{tmp_path}/model"), training)
     assert column(predicted, "predicted_label", "article_id") == [1, 0] * 5
+    weights = load_word_model(spark, f"{tmp_path}/model")
+    assert column(weights, "word", "word") == ["(intercept)", "bad", "good", "rain", "rally"]
