@@ -1,15 +1,16 @@
 """The sentiment feature table: ``[1, positive sum, negative sum]`` and a label per article and category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import feature_vector
+from newsflow.functions.basic import digest
 from newsflow.functions.times import published_instant
 from newsflow.operators.categories import explode_categories
-from newsflow.operators.counts import class_frequency_sums, class_totals, count_words, occurrences
+from newsflow.operators.counts import class_frequency_sums, count_words, occurrences
 from newsflow.operators.joins import join_back
 from newsflow.operators.polarity import filter_text
-from newsflow.operators.words import analyze, explode_words
+from newsflow.operators.words import analyze
 from newsflow.resources import LanguageResources
 from newsflow.schemas import TEXT_FIELDS
 from newsflow.scratch import materialize
@@ -24,9 +25,15 @@ def with_identity(articles: DataFrame) -> DataFrame:
     return filter_text(articles).withColumn("timestamp", published_instant())
 
 
+def identity_digest() -> Column:
+    """32 bytes that stand for the ``IDENTITY_COLUMNS``, so that articles can be matched without moving their texts."""
+    return digest(*IDENTITY_COLUMNS).alias("identity")
+
+
 def merge_identical(articles: DataFrame) -> DataFrame:
-    """One row per distinct article with a text, and the number of its ``copies``."""
-    return with_identity(articles).groupBy(*IDENTITY_COLUMNS).agg(F.count("*").alias("copies"))
+    """One row per ``identity``, which must decide all other columns, and the number of its ``copies``."""
+    others = (F.first(name).alias(name) for name in articles.columns if name != "identity")
+    return articles.groupBy("identity").agg(*others, F.count("*").alias("copies"))
 
 
 def regroup_words(merged: DataFrame) -> DataFrame:
@@ -40,20 +47,19 @@ def project_output(features: DataFrame) -> DataFrame:
 
 
 def merged_features(articles: DataFrame, resources: LanguageResources) -> DataFrame:
-    """One row per distinct article that has words, with its ``copies``, its ``words`` once, and its ``feature``.
+    """One row per distinct article that has words: its ``identity``, ``copies``, ``words`` once, and ``feature``.
 
-    Identical articles are merged first, so that a text is analyzed once however many copies it has. The copies
-    then act as a weight, both in the word counts and in the article's sums over them.
+    Articles are analyzed where they lie. Their texts are shuffled once, by identity, which both merges the copies and
+    brings them to their sums. Copies shrink to one row per task before that, however many there are.
     """
-    analyzed = analyze(merge_identical(articles), resources).withColumn("row_id", F.monotonically_increasing_id())
-    corpus = materialize(analyzed.select("row_id", *IDENTITY_COLUMNS, "copies", "words", "label", "actual_label"))
-    copies = F.col("copies")
-    counts = explode_words(corpus).groupBy("word").agg(*class_totals(copies), F.count("*").alias("tokens"))
-    sums = class_frequency_sums(corpus.select("row_id", "words"), materialize(counts), uses=F.col("tokens"))
+    analyzed = analyze(with_identity(articles), resources)
+    corpus = materialize(analyzed.select(identity_digest(), *IDENTITY_COLUMNS, "words", "label", "actual_label"))
+    counts = materialize(count_words(corpus))
+    sums = class_frequency_sums(corpus.select("identity", "words"), counts, uses=occurrences())
     return (
-        join_back(corpus, sums, "row_id", corpus.count())
-        .withColumns({name: F.col(name) * copies for name in ("positive_freq", "negative_freq")})
-        .select(*IDENTITY_COLUMNS, "copies", "words", feature_vector().alias("feature"), "actual_label")
+        merge_identical(corpus)
+        .join(sums.hint("merge"), "identity")
+        .select("identity", *IDENTITY_COLUMNS, "copies", "words", feature_vector().alias("feature"), "actual_label")
     )
 
 
@@ -63,10 +69,8 @@ def sentiment_features(articles: DataFrame, resources: LanguageResources, repeat
     A merged article lists the words of all its copies, so its row grows with their number. Where a text can have
     millions of copies, set ``repeat_words`` to false: the words are then listed once, and the feature stays the same.
     """
-    features = merged_features(articles, resources)
-    if repeat_words:
-        features = regroup_words(features)
-    return project_output(explode_categories(features))
+    features = explode_categories(merged_features(articles, resources))
+    return project_output(regroup_words(features) if repeat_words else features)
 
 
 def unmerged_features(articles: DataFrame, resources: LanguageResources) -> DataFrame:

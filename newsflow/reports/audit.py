@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.basic import array_sum, digest
+from newsflow.functions.basic import array_sum
 from newsflow.functions.text import compose_text
 from newsflow.functions.times import published_instant
-from newsflow.operators.features import IDENTITY_COLUMNS, with_identity
+from newsflow.operators.features import identity_digest, with_identity
 from newsflow.operators.polarity import TONE_UNITS, filter_text, with_word_scores
 from newsflow.operators.words import remove_stop_words, with_tokens
 from newsflow.resources import LanguageResources
@@ -122,4 +122,4 @@ def threshold_sweep(labelled: DataFrame, thresholds_pct: Sequence[int] = range(-
 
 
 def _identities(articles: DataFrame) -> DataFrame:
-    return with_identity(articles).select("article_id", "uuid", digest(*IDENTITY_COLUMNS).alias("identity"))
+    return with_identity(articles).select("article_id", "uuid", identity_digest())
