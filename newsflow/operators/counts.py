@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import LABELS
-from newsflow.operators.joins import lookup
+from newsflow.operators.joins import broadcast_if_small, lookup
 from newsflow.operators.words import explode_words
+from newsflow.scratch import materialize
 
 
 def class_totals(weight: Column | int = 1) -> list[Column]:
@@ -48,6 +49,12 @@ def occurrences() -> Column:
     return F.col("negative") + F.col("positive")
 
 
+def counts_of_words_in(articles: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows of ``counts`` that a few articles need. The vocabulary is scanned once, and stays where it lies."""
+    used = materialize(explode_words(articles).select("word").distinct())
+    return materialize(counts.join(broadcast_if_small(used), "word", "left_semi"))
+
+
 def lookup_word_counts(
     tokens: DataFrame, counts: DataFrame, per: Sequence[str] = (), uses: Column | None = None
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def lookup(
     may hold frequent keys that the table lacks; they are then counted here.
     """
     keys, limit, row_bytes = list(keys), broadcast_limit(table), _row_bytes(table)
-    if _surely_fits(table, max_rows) or (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    if _surely_fits(table, max_rows) or _fits(table):
         return facts.join(F.broadcast(table), keys, "left")
 
     logger.info("The table by %s exceeds %d bytes, so only its frequent keys are broadcast.", keys, limit)
@@ -58,6 +58,11 @@ def join_back(rows: DataFrame, results: DataFrame, key: str, max_results: int) -
     return rows.join(F.broadcast(results) if _surely_fits(results, max_results) else results, key)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcasting if it is within the limit."""
+    return F.broadcast(table) if _fits(table) else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null equal to null. The keys are those of ``left``."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -65,6 +70,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of ``rows`` allows one broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _fits(table: DataFrame) -> bool:
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= broadcast_limit(table)
+
+
 def _surely_fits(table: DataFrame, max_rows: int | None) -> bool:
     if max_rows is None or any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema):
         return False
@@ -83,7 +97,3 @@ def _row_bytes(table: DataFrame) -> Column:
 
 def _fixed_row_bytes(table: DataFrame) -> int:
     return _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

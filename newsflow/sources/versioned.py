@@ -51,11 +51,15 @@ class VersionedTable:
         """The table as it is now, or as it was before a version."""
         return self._resolve(self._folders.current(before), lambda rows: rows)
 
+    def part(self, restrict: Callable[[DataFrame], DataFrame], before: int) -> DataFrame:
+        """``restrict(read(before))`` for a filter on the keys alone, which is applied before anything is shuffled."""
+        return self._resolve(self._folders.current(before), restrict)
+
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows of ``read(before)`` that equal a row of ``wanted``, whose columns are the leading keys.
 
-        Files are sorted by key, so Parquet's statistics let the scan skip those that hold no wanted value of
-        the first key, such as the days that a batch doesn't touch.
+        Files are sorted by key, and merged folders are split into ranges of keys. Parquet's statistics thus let the
+        scan skip what holds no wanted value of the first key, such as the days that a batch doesn't touch.
         """
         folders = self._folders.current(before)
         nearby = self._first_key_filter(wanted) if folders else None
@@ -73,6 +77,11 @@ class VersionedTable:
         totals = (F.sum(name).alias(name) for name in self._values)
         return stored.unionByName(deltas.select(*self.columns)).groupBy(*self.keys).agg(*totals)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Commit ``rows`` as the next version."""
+        last = self.last_version()
+        self.commit(0 if last is None else last + 1, rows)
+
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted."""
         if version < self._reached:
@@ -86,7 +95,7 @@ class VersionedTable:
         absorbed = self._worth_absorbing(folders)
         kept = folders[len(absorbed) :]
         if absorbed:
-            changes = self._net(changes.unionByName(self._scan(absorbed)))
+            changes = self._net(changes.unionByName(self._scan(absorbed))).repartitionByRange(*self.keys)
         if not kept:
             changes = changes.where(~F.col("_deleted"))
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsflow.functions.articles import NEGATIVE, count_label
 from newsflow.functions.basic import summable
 from newsflow.functions.times import micros, period_number
+from newsflow.operators.joins import broadcast_if_small
 from newsflow.operators.messages import accepted_messages
 from newsflow.operators.polarity import label_articles
 from newsflow.resources import LanguageResources
@@ -56,20 +57,19 @@ class Bursts:
 
     Spark's session windows need a watermark, and put all of an outlet's messages into one task. Here the
     messages first shrink to one span per outlet and period of length ``gap``, which no burst can end in
-    the middle of. The spans are then merged with the stored bursts, so a late one can join two of them.
+    the middle of. The spans are then merged with the stored bursts that they reach, so a late one can join two of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         self._spark, self._gap = spark, gap
         schema = "source string, first_time timestamp, last_time timestamp, messages bigint, negative bigint"
-        self._bursts = VersionedTable(spark, path, schema, ["source", "first_time"])
+        self._bursts = VersionedTable(spark, path, schema, ["last_time", "first_time", "source"])
 
     def start(self, topic: Topic, resources: LanguageResources, run: StreamRun) -> StreamingQuery:
         def update(batch: DataFrame, batch_id: int) -> None:
             sourced = accepted_messages(batch).where(F.col("source").isNotNull())
             spans = materialize(self._spans(label_articles(sourced, resources)))
-            stored = self._bursts.matching(spans.select("source"), before=batch_id)
-            pieces = materialize(self._touched_bursts(stored, spans))
+            pieces = materialize(self._numbered(self._reached_by(spans, batch_id), spans))
             merged = pieces.groupBy("source", "burst").agg(
                 F.min("first_time").alias("first_time"),
                 F.max("last_time").alias("last_time"),
@@ -95,14 +95,24 @@ class Bursts:
             .drop("period")
         )
 
-    def _touched_bursts(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+    def _reached_by(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        """The stored bursts within ``gap`` of a new span. The scan skips those that ended before the earliest one."""
+        reach = spans.select(
+            F.col("source").alias("outlet"),
+            F.timestamp_micros(F.unix_micros("first_time") - micros(self._gap)).alias("since"),
+            F.timestamp_micros(F.unix_micros("last_time") + micros(self._gap)).alias("until"),
+        )
+        earliest = F.timestamp_micros(F.lit(reach.agg(F.unix_micros(F.min("since"))).first()[0]))
+        overlaps = F.expr("source = outlet AND last_time >= since AND first_time <= until")
+        reach = broadcast_if_small(reach)
+        return self._bursts.part(
+            lambda bursts: bursts.where(F.col("last_time") >= earliest).join(reach, overlaps, "left_semi"), batch_id
+        )
+
+    def _numbered(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         """The new spans and the stored bursts that they reach, numbered by the ``burst`` they now form."""
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
         in_order = Window.partitionBy("source").orderBy("first_time", "is_new")
         reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("apart", F.unix_micros("first_time") - F.unix_micros(reached) > micros(self._gap))
-            .withColumn("burst", F.count_if("apart").over(in_order))
-            .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy("source", "burst")))
-            .where("touched")
-        )
+        apart = F.unix_micros("first_time") - F.unix_micros(reached) > micros(self._gap)
+        return pieces.withColumn("apart", apart).withColumn("burst", F.count_if("apart").over(in_order))

@@ -1,6 +1,7 @@
 """Scoring articles as they arrive. A row depends on its own message alone, so outputs only grow."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.articles import feature_vector
 from newsflow.models.sentiment import SentimentModel
-from newsflow.operators.counts import class_frequency_sums
+from newsflow.operators.counts import class_frequency_sums, counts_of_words_in
 from newsflow.operators.messages import accepted_messages
 from newsflow.operators.polarity import label_articles
 from newsflow.operators.words import analyze, worded_articles
@@ -46,7 +47,7 @@ def feature_stream(
 
     def features(articles: DataFrame) -> DataFrame:
         analyzed = materialize(analyze(articles, resources).select(*MESSAGE_ID, "uuid", "actual_label", "words"))
-        return class_frequency_sums(analyzed, counts).select(
+        return class_frequency_sums(analyzed, counts_of_words_in(analyzed, counts)).select(
             *MESSAGE_ID, "uuid", feature_vector().alias("feature"), "unseen_words", "actual_label"
         )
 
@@ -65,7 +66,7 @@ def prediction_stream(
 
     def predict(articles: DataFrame) -> DataFrame:
         worded = materialize(worded_articles(articles, resources).select(*MESSAGE_ID, "words"))
-        return model.predict(worded)
+        return replace(model, word_counts=counts_of_words_in(worded, model.word_counts)).predict(worded)
 
     return _append_per_message(spark, topic, predict, output, run)
 

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow import schemas
+from newsflow.models.logistic import Weights
+from newsflow.models.sentiment import SentimentModel
 from newsflow.operators.counts import count_words
 from newsflow.operators.messages import decode_messages
 from newsflow.plans.data_folder import DataFolder
@@ -87,6 +89,21 @@ def features(site: Site) -> DataFrame:
     return output.read(site.spark, scoring.MESSAGE_FEATURES)
 
 
+def predictions(site: Site) -> DataFrame:
+    counts, output = materialize(count_words(site.data.analyzed())), Table(site.output)
+    model = SentimentModel(Weights(0.5, 2**-10, -(2**-10)), counts, summary=None)
+    scoring.prediction_stream(site.spark, site.topic, site.data.resources, model, output, site.run).awaitTermination()
+    return output.read(site.spark, scoring.MESSAGE_PREDICTIONS)
+
+
+PREDICTIONS = """
+    SELECT msg_partition, msg_offset, feature[2] AS positive_freq, feature[3] AS negative_freq,
+           1 / (1 + exp((feature[3] - feature[2]) / 1024 - 0.5)) AS probability,
+           (probability >= 0.5)::INT AS predicted_label
+    FROM ${stream_feature_scoring}
+"""
+
+
 def kept_current(kind: type):
     def run(site: Site) -> DataFrame:
         kind(site.spark, site.output).start(site.topic, site.data.resources, site.run).awaitTermination()
@@ -120,6 +137,7 @@ STREAMS = {
     "health": (health, "FROM ${stream_ingest_health}"),
     "labels": (labels, "FROM ${stream_sentiment_labels}"),
     "features": (features, "FROM ${stream_feature_scoring}"),
+    "predictions": (predictions, PREDICTIONS),
     "published": (published, "SELECT message FROM ${feed_to_topic}"),
     "landed": (lambda site: landing_zone(site).objects(site.spark), "FROM ${topic_to_landing}"),
     "logged": (landed_and_quarantined, "SELECT msg_partition, msg_offset, reason FROM ${checked_messages}"),
