@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from newsflow import schemas
 from newsflow.cli.options import (
     CommandList,
     add_articles,
     add_bucket,
     add_feed,
     add_landing,
+    add_model,
     add_optional_target,
     add_resources,
     add_target,
@@ -19,6 +21,7 @@ from newsflow.cli.options import (
     deliver,
     feed_of,
     landing_of,
+    model_of,
     moment,
     objects_of,
     option,
@@ -29,9 +32,10 @@ from newsflow.cli.options import (
 )
 from newsflow.jobs.features import FeatureJob
 from newsflow.jobs.maintenance import StoredCorpus, StoredWordCounts, compact_bucket
-from newsflow.jobs.models import predict_corpus, train_on_history
+from newsflow.jobs.models import predict_corpus, retrain_model, train_on_history
+from newsflow.jobs.repairs import replay_quarantine
 from newsflow.jobs.resources import build_resource_folder
-from newsflow.models.sentiment import SentimentModel
+from newsflow.models.store import ModelStore
 from newsflow.operators.counts import count_words
 from newsflow.operators.messages import encode_messages
 from newsflow.operators.words import analyze
@@ -46,9 +50,13 @@ _FEATURE_JOB = (
     option("--words-once", action="store_true", help="list a merged article's words once, not once per copy"),
 )
 _add_run_date = option("--run-date", type=date.fromisoformat, required=True, help="the UTC day, as YYYY-MM-DD")
+_add_until = option("--until", type=moment, required=True, help="train on the articles that landed before this time")
+_add_quarantine = path_option("--quarantine", "table for the malformed objects")
 
+_NO_MODEL = "The training articles lack a class, so there is no model."
 
-@COMMANDS.add(add_bucket, *_FEATURE_JOB, path_option("--quarantine", "table for the malformed objects"))
+
+@COMMANDS.add(add_bucket, *_FEATURE_JOB, _add_quarantine)
 def features(spark: SparkSession, args: Namespace) -> None:
     """Append the features of a bucket's JSON articles to a table."""
     _feature_job(spark, args).append_from_bucket(objects_of(spark, args), args.prefix, Table(args.quarantine))
@@ -57,7 +65,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(add_articles, _add_run_date, *_FEATURE_JOB)
 def daily_append(spark: SparkSession, args: Namespace) -> None:
     """Append the features of all history under a run date."""
-    _feature_job(spark, args).append_daily(articles_of(spark, args), args.run_date)
+    _feature_job(spark, args).append_daily(articles_of(spark, args, as_of=args.run_date), args.run_date)
 
 
 @COMMANDS.add(add_landing, _add_run_date, *_FEATURE_JOB)
@@ -66,6 +74,35 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> None:
     _feature_job(spark, args).refresh(spark, landing_of(args), args.run_date)
 
 
+@COMMANDS.add(add_bucket, add_landing)
+def import_bucket(spark: SparkSession, args: Namespace) -> None:
+    """Take a bucket's objects into the landing zone, where messages of the same name replace them."""
+    landing_of(args).import_objects(objects_of(spark, args))
+
+
+@COMMANDS.add(add_landing, _add_run_date, *_FEATURE_JOB, _add_quarantine)
+def daily_load(spark: SparkSession, args: Namespace) -> None:
+    """Store the features of all that the landing zone holds, imports included, under a run date. Safe to retry."""
+    _feature_job(spark, args).refresh_from_store(spark, landing_of(args), Table(args.quarantine), args.run_date)
+
+
+@COMMANDS.add(
+    add_landing,
+    path_option("--repairs", "replacement values for messages, as Parquet"),
+    path_option("--quarantine", "table of rejected messages (default: the landing zone's own)", required=False),
+)
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Land the quarantined messages for which a usable repair has been handed in. Safe to retry."""
+    rejects = Table(args.quarantine).read_input(spark, schemas.REJECTED_MESSAGE) if args.quarantine else None
+    replay_quarantine(landing_of(args), Table(args.repairs).read_input(spark, schemas.MESSAGE_REPAIR), rejects)
+
+
+@COMMANDS.add(add_landing, add_target)
+def export_corpus(spark: SparkSession, args: Namespace) -> None:
+    """Store the landing zone's last versions as a new table of articles, such as the reports read."""
+    target_of(args).create(landing_of(args).corpus(spark))
+
+
 @COMMANDS.add(add_feed, add_topic, add_landing, *_FEATURE_JOB, path_option("--checkpoint", "folder for both streams"))
 def end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Publish the feed's new pages, land them, and append the features of all history."""
@@ -107,25 +144,35 @@ def word_counts(spark: SparkSession, args: Namespace) -> None:
     target_of(args).create(count_words(analyze(articles_of(spark, args), resources_of(spark, args))))
 
 
-@COMMANDS.add(
-    add_articles,
-    add_resources,
-    path_option("--model", "new folder for the model"),
-    option("--until", type=moment, required=True, help="train on the articles that landed before this time"),
-)
+@COMMANDS.add(add_articles, add_resources, path_option("--model", "new folder for the model"), _add_until)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit the sentiment model and save it with its word counts."""
     model = train_on_history(articles_of(spark, args), resources_of(spark, args), args.until, args.model)
     if model is None:
-        raise SystemExit("The training articles lack a class, so there is no model.")
+        raise SystemExit(_NO_MODEL)
     model.summary.show()
 
 
-@COMMANDS.add(add_articles, add_resources, path_option("--model", "a model that train has saved"), add_target)
+@COMMANDS.add(
+    add_articles,
+    add_resources,
+    path_option("--model-store", "folder that keeps the model's versions"),
+    _add_until,
+    option("--trial-from", type=moment, help="compare the models on the articles from this time on (default: --until)"),
+    option("--version", type=int, help="number of the new version (default: the next); repeat it to retry"),
+)
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train a new version of the sentiment model, which serves only if it does better on the newest articles."""
+    store, articles = ModelStore(spark, args.model_store), articles_of(spark, args)
+    if not retrain_model(articles, resources_of(spark, args), store, args.until, args.trial_from, args.version):
+        raise SystemExit(_NO_MODEL)
+    store.report().show()
+
+
+@COMMANDS.add(add_articles, add_resources, add_model, add_target)
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Append a saved model's predictions for a corpus to a table."""
-    model = SentimentModel.load(spark, args.model)
-    predict_corpus(articles_of(spark, args), resources_of(spark, args), model, target_of(args))
+    predict_corpus(articles_of(spark, args), resources_of(spark, args), model_of(spark, args), target_of(args))
 
 
 @COMMANDS.add(

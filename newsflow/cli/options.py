@@ -7,14 +7,17 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow import schemas
+from newsflow.models.sentiment import SentimentModel
+from newsflow.models.store import ModelStore
 from newsflow.resources import LanguageResources
 from newsflow.sources.bucket import read_bucket
 from newsflow.sources.feed import Feed, LiveFeed, RecordedFeed
+from newsflow.sources.files import spread
 from newsflow.sources.landing import DEFAULT_PREFIX, LandingZone
 from newsflow.sources.polling import FeedRequest
 from newsflow.sources.table import Table
@@ -128,8 +131,7 @@ def run_of(args: Namespace) -> StreamRun:
 
 def add_landing(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", metavar="PATH", required=True, help="folder of the landing zone")
-    parser.add_argument("--landing-format", choices=["parquet", "orc", "json"], default=LandingZone.format)
-    _add_prefix(parser)
+    _add_landing_layout(parser)
 
 
 def landing_of(args: Namespace) -> LandingZone:
@@ -140,21 +142,39 @@ def add_bucket(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--bucket", metavar="URI", help="bucket or folder with one JSON file per article")
     source.add_argument("--object-table", metavar="PATH", help="the same as Parquet, with one row per file")
+    parser.add_argument("--inventory", metavar="PATH", help="each object_name of the bucket, to spare listing it")
     _add_prefix(parser)
 
 
 def objects_of(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.object_table:
-        return Table(args.object_table).read(spark, schemas.BUCKET_OBJECT)
-    return read_bucket(spark, args.bucket, args.prefix)
+        return Table(args.object_table).read_input(spark, schemas.BUCKET_OBJECT)
+    inventory = Table(args.inventory).read_input(spark, "object_name string") if args.inventory else None
+    return read_bucket(spark, args.bucket, args.prefix, inventory=inventory)
 
 
 def add_articles(parser: ArgumentParser) -> None:
-    parser.add_argument("--articles", metavar="PATH", required=True, help="the stored corpus, as Parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--articles", metavar="PATH", help="the stored corpus, as Parquet")
+    source.add_argument("--landing", metavar="PATH", help="a landing zone, whose last versions are the corpus")
+    _add_landing_layout(parser)
+
+
+def articles_of(spark: SparkSession, args: Namespace, as_of: date | None = None) -> DataFrame:
+    """The corpus. A landing zone gives the versions that it held at the end of ``as_of``."""
+    if args.landing:
+        return landing_of(args).corpus(spark, as_of)
+    return spread(Table(args.articles).read_input(spark, schemas.STORED_ARTICLE))
+
+
+def add_model(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--model", metavar="PATH", help="a model that train has saved")
+    source.add_argument("--model-store", metavar="PATH", help="a store that retrain keeps; its serving model is used")
 
 
-def articles_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Table(args.articles).read(spark, schemas.STORED_ARTICLE)
+def model_of(spark: SparkSession, args: Namespace) -> SentimentModel:
+    return SentimentModel.load(spark, args.model) if args.model else ModelStore(spark, args.model_store).serving()
 
 
 def add_resources(parser: ArgumentParser) -> None:
@@ -190,8 +210,15 @@ def deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _add_landing_layout(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing-format", choices=["parquet", "orc", "json"], default=LandingZone.format)
+    _add_prefix(parser)
+
+
 def _add_prefix(parser: ArgumentParser) -> None:
-    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of an article's name (default: %(default)s)")
+    """A bucket and a landing zone in one command share the option."""
+    if parser.get_default("prefix") is None:
+        parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of articles' names (default: %(default)s)")
 
 
 def _start(text: str) -> Start:

@@ -10,6 +10,7 @@ from newsflow.cli.options import (
     add_articles,
     add_feed,
     add_landing,
+    add_model,
     add_optional_target,
     add_resources,
     add_run,
@@ -18,6 +19,7 @@ from newsflow.cli.options import (
     deliver,
     feed_of,
     landing_of,
+    model_of,
     option,
     path_option,
     resources_of,
@@ -25,7 +27,6 @@ from newsflow.cli.options import (
     topic_of,
 )
 from newsflow.jobs.maintenance import StoredCorpus
-from newsflow.models.sentiment import SentimentModel
 from newsflow.operators.polarity import label_articles
 from newsflow.sources.table import Table
 from newsflow.sources.version_folders import VersionFolders
@@ -82,14 +83,14 @@ def stream_labels(spark: SparkSession, args: Namespace) -> None:
 def stream_features(spark: SparkSession, args: Namespace) -> None:
     """Compute each arriving article's feature against stored word counts."""
     resources, output = resources_of(spark, args), Table(args.output)
-    counts = Table(args.counts).read(spark, schemas.WORD_COUNTS)
+    counts = Table(args.counts).read_input(spark, schemas.WORD_COUNTS)
     scoring.feature_stream(spark, topic_of(args), resources, counts, output, run_of(args)).awaitTermination()
 
 
-@COMMANDS.add(*_CONSUMER, add_resources, path_option("--model", "a model that train has saved"))
+@COMMANDS.add(*_CONSUMER, add_resources, add_model)
 def stream_predictions(spark: SparkSession, args: Namespace) -> None:
     """Predict each arriving article's label with a saved model."""
-    resources, output, model = resources_of(spark, args), Table(args.output), SentimentModel.load(spark, args.model)
+    resources, output, model = resources_of(spark, args), Table(args.output), model_of(spark, args)
     scoring.prediction_stream(spark, topic_of(args), resources, model, output, run_of(args)).awaitTermination()
 
 

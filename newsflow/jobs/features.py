@@ -10,7 +10,7 @@ from newsflow.functions.times import end_of_day
 from newsflow.operators.features import sentiment_features
 from newsflow.operators.objects import is_readable, scan_articles
 from newsflow.resources import LanguageResources
-from newsflow.schemas import ARTICLE_FIELDS
+from newsflow.schemas import ARTICLE_FIELDS, BUCKET_OBJECT, FEATURES
 from newsflow.scratch import materialize, scratch_scope
 from newsflow.sources.feed import Feed
 from newsflow.sources.landing import LandingZone
@@ -39,14 +39,8 @@ class FeatureJob:
 
     @scratch_scope()
     def append_from_bucket(self, objects: DataFrame, prefix: str, quarantine: Table) -> None:
-        """Append the features of a bucket's articles, and set its malformed objects aside in ``quarantine``.
-
-        Opening one file per article is the dearest step, so the bucket is read once.
-        """
-        set_aside = F.when(~is_readable(), F.struct("object_name", "updated_at", "content")).alias("set_aside")
-        scanned = materialize(scan_articles(objects, prefix).select("status", set_aside, *ARTICLE_FIELDS))
-        quarantine.append(scanned.where(~is_readable()).select("set_aside.*"))
-        self.append(scanned.where(is_readable()))
+        """Append the features of a bucket's articles, and set its malformed objects aside in ``quarantine``."""
+        self.append(_readable_articles(objects, prefix, quarantine))
 
     def append_from_feed(
         self, spark: SparkSession, feed: Feed, topic: Topic, zone: LandingZone, checkpoints: str
@@ -58,7 +52,7 @@ class FeatureJob:
         stream_feed_to_topic(spark, feed, topic, StreamRun(f"{checkpoints}/publish")).awaitTermination()
         own_topic = replace(topic, start="earliest", redelivers=False)
         stream_to_landing(spark, own_topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
-        self.append(zone.articles(spark))
+        self.append(zone.corpus(spark))
 
     @scratch_scope()
     def append_daily(self, articles: DataFrame, run_date: date) -> None:
@@ -71,12 +65,37 @@ class FeatureJob:
 
     @scratch_scope()
     def refresh(self, spark: SparkSession, zone: LandingZone, run_date: date) -> None:
-        """Replace the snapshot of ``run_date`` by the features of the articles as they stood at its end.
+        """Replace the snapshot of ``run_date`` by the features of the articles as they stood at its end, even none.
+
+        Other dates aren't touched. An unsuitable target is refused before any work.
+        """
+        self.target.check_dated(spark, FEATURES, "run_date")
+        self.target.replace_date(self._features(zone.corpus(spark, as_of=run_date)), "run_date", run_date)
+
+    @scratch_scope()
+    def refresh_from_store(self, spark: SparkSession, zone: LandingZone, quarantine: Table, run_date: date) -> None:
+        """Like ``refresh``, for all that the zone holds now, imported objects included.
 
-        Other dates aren't touched. A run that fails, or that has no rows, leaves the date as it was.
+        Those that are malformed are set aside in ``quarantine``.
         """
-        features = self._features(zone.articles(spark, as_of=run_date))
-        self.target.replace_partitions(features.withColumn("run_date", F.lit(run_date)), ["run_date"])
+        self.target.check_dated(spark, FEATURES, "run_date")
+        articles = _readable_articles(zone.bucket(spark), zone.prefix, quarantine)
+        self.target.replace_date(self._features(articles), "run_date", run_date)
 
     def _features(self, articles: DataFrame) -> DataFrame:
         return sentiment_features(articles, self.resources, self.repeat_words)
+
+
+def _readable_articles(objects: DataFrame, prefix: str, quarantine: Table) -> DataFrame:
+    """The articles of a bucket. Each write of a malformed object is quarantined once, however many runs meet it.
+
+    Opening one file per article is the dearest step, so the bucket is read once.
+    """
+    spark = objects.sparkSession
+    set_aside = F.when(~is_readable(), F.struct("object_name", "updated_at", "content")).alias("set_aside")
+    scanned = materialize(scan_articles(objects, prefix).select("status", set_aside, *ARTICLE_FIELDS))
+    malformed = scanned.where(~is_readable()).select("set_aside.*")
+    if quarantine.exists(spark):
+        malformed = malformed.join(quarantine.read(spark, BUCKET_OBJECT), ["object_name", "updated_at"], "left_anti")
+    quarantine.append(malformed)
+    return scanned.where(is_readable())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.models.sentiment import SentimentModel
+from newsflow.models.store import ModelStore
 from newsflow.operators.leakage import labelled_words
 from newsflow.operators.words import worded_articles
 from newsflow.resources import LanguageResources
@@ -21,6 +22,27 @@ def train_on_history(
     return SentimentModel.train(labelled_words(articles.where(F.col("landed_at") < until), resources), path)
 
 
+@scratch_scope()
+def retrain_model(
+    articles: DataFrame,
+    resources: LanguageResources,
+    store: ModelStore,
+    until: datetime,
+    trial_from: datetime | None = None,
+    version: int | None = None,
+) -> bool:
+    """Challenge the serving model with one that is fitted on the articles that landed before ``until``.
+
+    The two are tried on the articles from ``trial_from`` on, by default all later ones. Returns whether there is a
+    new version, serving or not.
+    """
+    trial_from, landed_at = trial_from or until, F.col("landed_at")
+    if trial_from < until:
+        raise ValueError("The trial can't begin before the training period has ended.")
+    corpus = labelled_words(articles.where((landed_at < until) | (landed_at >= trial_from)), resources)
+    return store.challenge(corpus.where(landed_at < until), corpus.where(landed_at >= trial_from), version)
+
+
 @scratch_scope()
 def predict_corpus(articles: DataFrame, resources: LanguageResources, model: SentimentModel, target: Table) -> None:
     """Append the model's prediction for every stored article that has words."""

@@ -1,9 +1,11 @@
 """What the ready-made queries share: their parameters, and throwaway places to write to."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsflow.functions.times import utc_day
 from newsflow.scratch import scratch_folder
 from newsflow.sources.table import Table
 from newsflow.streaming.runner import StreamRun
@@ -24,3 +26,8 @@ def new_table(spark: SparkSession, name: str) -> Table:
 def first_run(spark: SparkSession) -> StreamRun:
     """A run with a new checkpoint that handles all the input there is, and stops."""
     return StreamRun(new_path(spark, "checkpoint"))
+
+
+def latest_day(rows: DataFrame, time: str) -> date | None:
+    """The UTC day of the greatest ``time``; none without rows."""
+    return rows.agg(utc_day(F.max(time))).first()[0]

@@ -9,10 +9,13 @@ from newsflow import schemas
 from newsflow.operators.leakage import labelled_words
 from newsflow.operators.polarity import label_articles
 from newsflow.operators.words import analyze, worded_articles
+from newsflow.plans.common import first_run, new_path
 from newsflow.resources import LanguageResources
 from newsflow.sources.feed import RecordedFeed
 from newsflow.sources.files import spread
+from newsflow.sources.landing import LandingZone
 from newsflow.sources.topic import FolderTopic, Start
+from newsflow.streaming.ingest import stream_to_landing
 
 
 @dataclass
@@ -66,6 +69,16 @@ class DataFolder:
         """The topic as a table, redelivered rows included."""
         return spread(self.topic().read(self.spark))
 
+    def repairs(self) -> DataFrame:
+        """Replacement values that have been handed in for the topic's messages."""
+        return self._read("message_repairs", schemas.MESSAGE_REPAIR)
+
+    def landed(self) -> LandingZone:
+        """A new landing zone in the shared folder, into which the whole topic has been streamed."""
+        zone = LandingZone(new_path(self.spark, "landing"))
+        stream_to_landing(self.spark, self.topic(), zone, first_run(self.spark)).awaitTermination()
+        return zone
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path_of(name))
 

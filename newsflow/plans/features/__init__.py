@@ -3,25 +3,23 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsflow import schemas
-from newsflow.functions.times import utc_day
 from newsflow.jobs.features import FeatureJob
 from newsflow.operators import features, leakage
 from newsflow.operators.frames import no_rows
-from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
+from newsflow.plans.common import TEST_FROM, latest_day, new_path, new_table
 from newsflow.plans.data_folder import DataFolder
 from newsflow.reports.audit import drop_audit, identical_groups
+from newsflow.reports.snapshots import snapshot_change
 from newsflow.sources.landing import DEFAULT_PREFIX, LandingZone
 from newsflow.sources.topic import FolderTopic
-from newsflow.streaming.ingest import stream_to_landing
 
 
 def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the stored corpus: one labelled feature per article and category."""
     data = DataFolder(spark, data_dir)
-    return features.sentiment_features(data.corpus(), data.resources)
+    return features.sentiment_features(data.articles(), data.resources)
 
 
 def landing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +41,7 @@ def feed_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the appending daily job has run for the last two days of the corpus."""
     data, target = DataFolder(spark, data_dir), new_table(spark, "features")
-    articles = data.corpus()
-    last_day = _last_day(articles, "landed_at")
+    articles, last_day = data.articles(), latest_day(data.corpus(), "landed_at")
     if last_day is None:
         return no_rows(spark, schemas.DATED_FEATURES)
     for run_date in (last_day - timedelta(days=1), last_day):
@@ -55,20 +52,28 @@ def daily_feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots after the refreshing job has run for the topic's last two days, the last one twice."""
     data, target = DataFolder(spark, data_dir), new_table(spark, "features")
-    last_day = _last_day(data.topic().read(spark), "msg_time")
+    last_day = latest_day(data.topic().read(spark), "msg_time")
     if last_day is None:
         return no_rows(spark, schemas.DATED_FEATURES)
-    zone = LandingZone(new_path(spark, "landing"))
-    stream_to_landing(spark, data.topic(), zone, first_run(spark)).awaitTermination()
+    zone = data.landed()
     for run_date in (last_day - timedelta(days=1), last_day, last_day):
         FeatureJob(data.resources, target).refresh(spark, zone, run_date)
     return target.read(spark, schemas.DATED_FEATURES)
 
 
+def feature_snapshot_change(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """How far unchanged articles' features moved from the day before ``run_date``, by default the topic's last day."""
+    data = DataFolder(spark, data_dir)
+    run_date = run_date or latest_day(data.topic().read(spark), "msg_time") or TEST_FROM.date()
+    zone = data.landed()
+    before, after = (zone.corpus(spark, as_of=day) for day in (run_date - timedelta(days=1), run_date))
+    return snapshot_change(before, after, data.resources)
+
+
 def merged_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features before they are spread over categories: one row per distinct article, with its copies."""
     data = DataFolder(spark, data_dir)
-    return features.merged_features(data.corpus(), data.resources)
+    return features.merged_features(data.articles(), data.resources).drop("identity")
 
 
 def unmerged_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,3 @@ def article_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each article reaches the feature table, and if not, why."""
     data = DataFolder(spark, data_dir)
     return drop_audit(data.articles(), data.resources)
-
-
-def _last_day(rows: DataFrame, time: str) -> date | None:
-    return rows.agg(utc_day(F.max(time))).first()[0]

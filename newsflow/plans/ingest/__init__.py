@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import article_key
+from newsflow.jobs.repairs import repair_outcomes, replay_quarantine
 from newsflow.operators.feed import requested_articles
 from newsflow.operators.messages import (
     accepted_messages,
@@ -21,11 +22,11 @@ from newsflow.plans.common import TEST_FROM, first_run, new_path, new_table
 from newsflow.plans.data_folder import DataFolder
 from newsflow.reports.delivery import offset_gaps, poll_yield, reconcile_deliveries
 from newsflow.schemas import ARTICLE_FIELDS, MESSAGE_ID
-from newsflow.sources.feed import LiveFeed, read_feed
-from newsflow.sources.landing import DEFAULT_PREFIX, LandingZone
-from newsflow.sources.polling import FeedRequest, from_recording
+from newsflow.sources.feed import LiveFeed, as_responses
+from newsflow.sources.landing import DEFAULT_PREFIX
+from newsflow.sources.polling import FeedRequest
 from newsflow.sources.topic import FolderTopic, Topic, drop_redeliveries
-from newsflow.streaming.ingest import stream_feed_to_topic, stream_to_landing
+from newsflow.streaming.ingest import stream_feed_to_topic
 from newsflow.streaming.runner import start
 
 
@@ -35,7 +36,7 @@ def live_feed_poll(spark: SparkSession, data_dir: str, live: LiveFeed | None = N
     Without a ``live`` feed, each recorded page answers its own poll.
     """
     request = live.request if live else FeedRequest()
-    pages = live.read(spark) if live else read_feed(DataFolder(spark, data_dir).pages(), request, from_recording)
+    pages = live.read(spark) if live else as_responses(DataFolder(spark, data_dir).pages())
     served = requested_articles(pages, request.language, request.limit, keep_empty=True)
     return served.select("poll_id", "polled_at", "http_status", "status", "pos", *ARTICLE_FIELDS)
 
@@ -102,9 +103,15 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str, moment: datetime
 
 def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a landing zone, and read back the last version of each article."""
-    zone = LandingZone(new_path(spark, "landing"))
-    stream_to_landing(spark, DataFolder(spark, data_dir).topic(), zone, first_run(spark)).awaitTermination()
-    return zone.objects(spark)
+    return DataFolder(spark, data_dir).landed().objects(spark)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic, replay its rejects with the repairs handed in, and report what became of each."""
+    data = DataFolder(spark, data_dir)
+    zone, offers = data.landed(), data.repairs()
+    replay_quarantine(zone, offers)
+    return repair_outcomes(zone, offers)
 
 
 def latest_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:

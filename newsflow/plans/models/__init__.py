@@ -1,15 +1,18 @@
 """Training, scoring and evaluating models. All of them learn from the articles before ``TEST_FROM``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.articles import distinct_categories
 from newsflow.functions.times import utc_day, week_start
-from newsflow.jobs.models import train_on_history
+from newsflow.jobs.models import retrain_model, train_on_history
 from newsflow.models import bayes, validation
 from newsflow.models.categories import predict_categories
 from newsflow.models.propagation import expand_lexicon
 from newsflow.models.sentiment import SUMMARY, SentimentModel
+from newsflow.models.store import ModelStore
 from newsflow.models.themes import theme_summary
 from newsflow.models.word_weights import predict_from_words, train_word_model
 from newsflow.operators.frames import no_rows
@@ -72,6 +75,15 @@ def sentiment_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.backtest_monthly(DataFolder(spark, data_dir).labelled_words())
 
 
+def landing_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train two versions from the landing zone, two weeks apart. The better one on the newest articles serves."""
+    data, store = DataFolder(spark, data_dir), ModelStore(spark, new_path(spark, "models"))
+    corpus, cutoffs = materialize(data.landed().corpus(spark)), (TEST_FROM, TEST_FROM + timedelta(weeks=2))
+    for version, until in enumerate(cutoffs, start=1):
+        retrain_model(corpus, data.resources, store, until, trial_from=cutoffs[-1], version=version)
+    return store.report()
+
+
 def naive_bayes_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the held-out articles straight from the training word counts."""
     return bayes.classify_holdout(_split(spark, data_dir))

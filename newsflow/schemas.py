@@ -22,6 +22,7 @@ MESSAGE = (
     "msg_value binary, msg_headers array<struct<key: string, value: binary>>"
 )
 REJECTED_MESSAGE = "msg_partition int, msg_offset bigint, msg_time timestamp, reason string, msg_value binary"
+MESSAGE_REPAIR = "repair_id bigint, msg_partition int, msg_offset bigint, repaired_at timestamp, repaired_value binary"
 BUCKET_OBJECT = "object_name string, updated_at timestamp, content string"
 
 WORD_COUNTS = "word string, negative bigint, positive bigint"

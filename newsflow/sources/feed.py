@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from newsflow.sources import polling
 from newsflow.sources.files import stream_parquet
 from newsflow.sources.polling import FeedRequest, Transport
 
-# The only Python that executors run travels with the task, so they needn't have this package installed.
+# The Python that executors run travels with the task, so they needn't have this package installed.
 cloudpickle.register_pickle_by_value(polling)
 
 
@@ -25,6 +26,11 @@ def read_feed(polls: DataFrame, request: FeedRequest, transport: Transport = pol
     return polls.mapInArrow(partial(polling.answer_polls, request, transport), schema)
 
 
+def as_responses(pages: DataFrame) -> DataFrame:
+    """Recorded pages with the ``http_status`` that ``read_feed`` gives: success, or null where no body came."""
+    return pages.withColumn("http_status", F.when(F.col("body").isNotNull(), HTTPStatus.OK.value))
+
+
 @dataclass(frozen=True)
 class LiveFeed:
     """The feed's HTTPS endpoint. Each poll cycle fetches ``pages`` pages over ``connections`` tasks."""

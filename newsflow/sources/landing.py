@@ -3,25 +3,33 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsflow import schemas
+from newsflow.filesystem import Location
 from newsflow.functions.articles import article_key
 from newsflow.functions.times import end_of_day, published_day
 from newsflow.operators.messages import is_accepted, message_block
 from newsflow.operators.versions import latest_articles
 from newsflow.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ID, MESSAGE_ORDER
 from newsflow.sources.table import Table
+from newsflow.sources.versioned import VersionedTable
 
 DEFAULT_PREFIX = "landing/wire-"
 
-_SCHEMA = (
-    f"{schemas.REJECTED_MESSAGE}, run_number int, {schemas.ARTICLE}, object_name string, raw string, "
-    "outcome string, published_day date"
+_STORED_AS = f"{schemas.ARTICLE}, object_name string, raw string"
+_SCHEMA = f"{schemas.REJECTED_MESSAGE}, run_number int, {_STORED_AS}, outcome string, published_day date"
+_REPAIRED = (
+    f"msg_partition int, msg_offset bigint, msg_time timestamp, {_STORED_AS}, published_day date, repair_id bigint"
 )
 
+# Readers of the log pass over folders whose names start with an underscore.
+_STREAM_COMMITS, _REPAIRS, _IMPORTS = "_spark_metadata", "_repairs", "_imports"
+
+_PARTITION_BITS = 16
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -30,6 +38,8 @@ class LandingZone:
     Nothing is overwritten: the last write of a key wins when the zone is read. The outcome is ``accepted`` or
     ``rejected``. The quarantine is thus part of the same log, and one commit covers a batch's articles and its
     rejects. ``prefix`` begins each article's ``object_name``.
+
+    Beside the log lie the rejects that have been repaired since, and any objects imported from a bucket.
     """
 
     path: str
@@ -61,29 +71,73 @@ class LandingZone:
             .option("path", self.path)
         )
 
+    def land_repairs(self, accepted: DataFrame) -> None:
+        """Land decoded replacements of rejects, each with its ``repair_id``. The same commit resolves the rejects."""
+        stored_as = {"object_name": article_key(self.prefix), "published_day": published_day()}
+        self._repairs(accepted.sparkSession).upsert(accepted.withColumns(stored_as))
+
+    def import_objects(self, objects: DataFrame) -> None:
+        """Take over a bucket's objects. A message with the same name replaces one, whenever it was sent."""
+        self._imports(objects.sparkSession).upsert(objects)
+
     def log(self, spark: SparkSession) -> DataFrame:
-        """Every accepted message, and so every version of every article."""
-        return self._read(spark, "accepted").drop("reason", "msg_value")
+        """Every accepted or repaired message, and so every version of every article."""
+        landed = self._read(spark, "accepted").drop("reason", "msg_value")
+        return landed.unionByName(self.repairs(spark).drop("repair_id"), allowMissingColumns=True)
+
+    def repairs(self, spark: SparkSession) -> DataFrame:
+        """The messages that were landed after a repair, with its ``repair_id``."""
+        return self._repairs(spark).read()
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Every rejected message, with the reason and its original bytes."""
-        return self._read(spark, "rejected").select(*MESSAGE_ID, "msg_time", "reason", "msg_value")
+        """Every rejected message, with the reason, its original bytes, and whether a repair has ``resolved`` it."""
+        rejects = self._read(spark, "rejected").select(*MESSAGE_ID, "msg_time", "reason", "msg_value")
+        repaired = self.repairs(spark).select(*MESSAGE_ID, F.lit(True).alias("resolved"))
+        return rejects.join(repaired, list(MESSAGE_ID), "left").fillna({"resolved": False})
+
+    def corpus(self, spark: SparkSession, as_of: date | None = None) -> DataFrame:
+        """The last version of each article as ``schemas.STORED_ARTICLE``, which all jobs and reports take.
 
-    def articles(self, spark: SparkSession, as_of: date | None = None) -> DataFrame:
-        """The last version of each article; with ``as_of``, the last one sent by the end of that UTC day."""
+        With ``as_of``, it is the last version sent by the end of that UTC day. ``landed_at`` is its message's time.
+        """
         log = self.log(spark)
         if as_of:
             log = log.where(F.col("msg_time") <= end_of_day(as_of))
-        return latest_articles(log).select(*ARTICLE_FIELDS)
+        return latest_articles(log).select(_article_id(), *ARTICLE_FIELDS, F.col("msg_time").alias("landed_at"))
 
     def objects(self, spark: SparkSession) -> DataFrame:
         """The last version of each article, with its ``object_name``, ``published_day`` and ``raw`` JSON."""
         stored_as = ["object_name", "published_day", "raw"]
         return latest_articles(self.log(spark), [*CONTENT_FIELDS, *stored_as]).select(*ARTICLE_FIELDS, *stored_as)
 
+    def bucket(self, spark: SparkSession) -> DataFrame:
+        """The zone as ``schemas.BUCKET_OBJECT``: under each name its last message, or else the imported object."""
+        order = F.struct(*MESSAGE_ORDER)
+        sent = self.log(spark).select("object_name", *MESSAGE_ORDER, F.col("raw").alias("content"))
+        # An imported object has nulls for the order, which sort first.
+        versions = sent.unionByName(self._imports(spark).read(), allowMissingColumns=True)
+        last = F.max_by(F.struct(F.coalesce("msg_time", "updated_at").alias("updated_at"), "content"), order)
+        return versions.groupBy("object_name").agg(last.alias("last")).select("object_name", "last.*")
+
     @property
     def _table(self) -> Table:
         return Table(self.path, self.format)
 
+    def _repairs(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{self.path}/{_REPAIRS}", _REPAIRED, MESSAGE_ID)
+
+    def _imports(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{self.path}/{_IMPORTS}", schemas.BUCKET_OBJECT, ["object_name"])
+
     def _read(self, spark: SparkSession, outcome: str) -> DataFrame:
+        if not any(Location(spark, f"{self.path}/{part}").exists() for part in (_STREAM_COMMITS, _REPAIRS, _IMPORTS)):
+            raise FileNotFoundError(f"There is no landing zone at {self.path}.")
         return self._table.read(spark, _SCHEMA).where(F.col("outcome") == outcome).drop("outcome")
+
+
+def _article_id() -> Column:
+    """A message's offset and partition in one number. Those too large for that, unlike Kafka's, get a negative hash."""
+    partition, offset = map(F.col, MESSAGE_ID)
+    fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2 ** (63 - _PARTITION_BITS) - 1)
+    hashed = F.xxhash64(partition, offset).bitwiseOR(-(2**63))
+    return F.when(fits, F.shiftleft(offset, _PARTITION_BITS) + partition).otherwise(hashed).alias("article_id")

@@ -75,11 +75,6 @@ def over_https(feed_request: FeedRequest, poll: dict) -> Response:
     return response
 
 
-def from_recording(feed_request: FeedRequest, poll: dict) -> Response:
-    """Answer a poll with the page that was recorded for it."""
-    return Response(poll["polled_at"], None if poll["body"] is None else int(HTTPStatus.OK), poll["body"])
-
-
 def answer_polls(
     feed_request: FeedRequest, transport: Transport, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsflow.filesystem import Location
+from newsflow.session import session_settings
+
 _FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 # JSON would otherwise cut timestamps to milliseconds.
@@ -41,6 +46,52 @@ class Table:
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
         self._save(writer.mode("overwrite"))
 
+    def check_dated(self, spark: SparkSession, schema: str, column: str) -> None:
+        """Refuse a target in which ``replace_date`` couldn't store rows of ``schema`` under a date ``column``."""
+        if self.in_catalog:
+            namespace = self.target.rpartition(".")[0]
+            if namespace and not spark.catalog.databaseExists(namespace):
+                raise ValueError(f"The catalog has no database {namespace}.")
+            if self.exists(spark):
+                expected = dict.fromkeys(StructType.fromDDL(schema).names, False) | {column: True}
+                if {found.name: found.isPartition for found in spark.catalog.listColumns(self.target)} != expected:
+                    raise ValueError(f"{self.target} must have {', '.join(expected)}, partitioned by the last.")
+        elif self.format not in _FILE_FORMATS:
+            raise ValueError(f"A date can be replaced only in a catalog table, or in {', '.join(_FILE_FORMATS)} files.")
+        elif not all(name.startswith((f"{column}=", "_", ".")) for name in Location(spark, self.target).children()):
+            raise ValueError(f"{self.target} holds files that aren't partitioned by {column}.")
+
+    def replace_date(self, rows: DataFrame, column: str, day: date) -> None:
+        """Make ``rows``, even none, the partition in which ``column`` is ``day``. The table is created if absent.
+
+        Other dates are never touched. In a folder, the date's old rows stay readable until the commit.
+        """
+        spark, dated = rows.sparkSession, rows.withColumn(column, F.lit(day))
+        if self.in_catalog:
+            self._save(self._writer(dated.limit(0), [column]).mode("ignore"))
+            insert = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION (`{column}` = '{day}') BY NAME TABLE {{rows}}"
+            with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+                spark.sql(insert, {"name": self.target}, rows=rows)
+            return
+        folder = f"{self.target}/{column}={day}"
+        old_files = set(Location(spark, folder).children("part-*"))
+        self.replace_partitions(dated, [column])
+        # Spark replaces only the partitions that it has rows for.
+        if old_files.intersection(Location(spark, folder).children("part-*")):
+            self._writer(rows.limit(0)).mode("overwrite").save(folder)
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether a catalog table or a folder is there."""
+        return spark.catalog.tableExists(self.target) if self.in_catalog else Location(spark, self.target).exists()
+
+    def read_input(self, spark: SparkSession, schema: str) -> DataFrame:
+        """``read`` for a table that others wrote. One that lacks a column is refused, where ``read`` gives nulls."""
+        reader = spark.read.format(self.format).options(**self.all_options)
+        present = {name.lower() for name in (reader.table if self.in_catalog else reader.load)(self.target).columns}
+        if missing := [name for name in StructType.fromDDL(schema).names if name not in present]:
+            raise ValueError(f"{self.target} lacks the columns {', '.join(missing)}.")
+        return self.read(spark, schema)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table's columns that ``schema`` declares, in that order."""
         declared = StructType.fromDDL(schema)

@@ -119,6 +119,17 @@ def _objects() -> list[dict]:
     return list(objects.values())
 
 
+def _repair(repair_id: int) -> dict:
+    number, text = _random.randrange(350), _json_text(_document())
+    return {
+        "repair_id": repair_id,
+        "msg_partition": number % 3,
+        "msg_offset": 2**33 + number // 3 * 2,
+        "repaired_at": _moment(),
+        "repaired_value": None if text is None else text.encode(),
+    }
+
+
 TABLES = {
     "articles": [{"article_id": n * (2**33 + 2), "landed_at": _moment()} | _draw() for n in range(-60, 300)],
     "topic_messages": _messages(),
@@ -128,4 +139,5 @@ TABLES = {
         {"noun": noun, "irregular_form": form}
         for noun, form in [("city", None), ("axe", None), ("ax", None), ("axis", "axes"), ("man", "men"), ("", "É")] * 2
     ],
+    "message_repairs": [_repair(repair_id) for repair_id in range(500)],
 }

@@ -44,6 +44,7 @@ TABLE_SCHEMAS = {
     "articles": schemas.STORED_ARTICLE,
     "feed_pages": schemas.FEED_PAGE,
     "topic_messages": schemas.MESSAGE,
+    "message_repairs": schemas.MESSAGE_REPAIR,
     "bucket_objects": schemas.BUCKET_OBJECT,
     "lexicon": schemas.LEXICON,
     "modifiers": schemas.MODIFIERS,
@@ -80,6 +81,13 @@ def message(offset: int, value: dict | bytes | None, minutes: float = 0, partiti
     }
 
 
+def repair(repair_id: int, offset: int, value: dict | bytes | None, minutes: float = 0) -> dict:
+    sent = message(offset, value, minutes)
+    return {
+        "repair_id": repair_id, "repaired_at": sent.pop("msg_time"), "repaired_value": sent.pop("msg_value"), **sent
+    }
+
+
 def page(poll_id: int, body: list | str | None, minutes: float = 0) -> dict:
     text = json.dumps({"data": body}) if isinstance(body, list) else body
     return {"poll_id": poll_id, "polled_at": T0 + timedelta(minutes=minutes), "body": text}

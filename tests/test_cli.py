@@ -1,10 +1,12 @@
 """The command line, run in the tests' own session. Addresses, secrets and word lists are made up."""
 
+import json
 import shlex
 from decimal import Decimal
 
 import pytest
 
+from newsflow import schemas
 from newsflow.cli import build_parser, main, options
 from newsflow.sources.topic import KafkaTopic
 from tests import samples
@@ -46,6 +48,43 @@ def test_the_three_stages_one_by_one(spark, run, tmp_path):
     assert column(spark.read.orc(f"{tmp_path}/table"), "feature", "title") == [[1, 0, 2], [1, 3, 0], [1, 3, 0]]
 
 
+def test_from_the_feed_to_a_catalog_table_and_a_model(spark, run, tmp_path):
+    run("publish {feed} --topic-folder {out}/topic --checkpoint {out}/publishing --once")
+    run("land --topic-folder {out}/topic --landing {out}/landing --checkpoint {out}/consuming --once")
+    run("daily-append --landing {out}/landing --run-date 2024-03-01 {resources} --target daily_features --in-catalog")
+    assert column(spark.table("daily_features"), "feature", "title") == [[1, 0, 2], [1, 3, 0], [1, 3, 0]]
+
+    run("train --landing {out}/landing {resources} --until 2024-04-01 --model {out}/model")
+    assert column(spark.read.parquet(f"{tmp_path}/model/summary"), "train_rows") == [3]
+    run("retrain --landing {out}/landing {resources} --until 2024-04-01 --model-store {out}/models")
+    run("export-corpus --landing {out}/landing --target {out}/corpus")
+    run("predict --articles {out}/corpus {resources} --model-store {out}/models --target {out}/scored")
+    assert column(spark.read.parquet(f"{tmp_path}/scored"), "predicted_label", "article_id") == [1, 0, 1]
+
+    with pytest.raises(ValueError, match="lacks the columns article_id, landed_at"):
+        run("daily-append --articles {out}/landing --run-date 2024-03-01 {resources} --target {out}/table")
+
+
+def test_an_imported_bucket_takes_messages_and_repairs(spark, run, tmp_path):
+    # The second message is cut off on purpose.
+    samples.add_file(
+        tmp_path / "topic", [samples.message(1, article("a", "Bad")), samples.message(2, b"{")], schemas.MESSAGE
+    )
+    samples.add_file(tmp_path / "repairs", [samples.repair(1, 2, article("c", "Mended"))], schemas.MESSAGE_REPAIR)
+    (tmp_path / "bucket").mkdir()
+    for uuid, content in {"a": json.dumps(article("a")), "b": json.dumps(article("b", "Kept")), "empty": ""}.items():
+        (tmp_path / f"bucket/w-{samples.PUBLISHED}_{uuid}.json").write_text(content)
+
+    zone, outputs = "--landing {out}/landing --prefix w-", "--quarantine {out}/odd --target loaded --in-catalog"
+    run(f"import-bucket --bucket {{out}}/bucket {zone}")
+    run(f"land --topic-folder {{out}}/topic {zone} --checkpoint {{out}}/consuming --once")
+    for _ in range(2):
+        run(f"replay {zone} --repairs {{out}}/repairs")
+        run(f"daily-load {zone} {{resources}} --run-date 2024-03-01 {outputs}")
+    assert column(spark.table("loaded"), "title", "title") == ["Bad", "Kept", "Mended"]
+    assert column(spark.read.parquet(f"{tmp_path}/odd"), "content") == [""]
+
+
 def test_the_batch_commands_write_their_tables(spark, run, pool, tmp_path):
     rows_written = {
         "features {objects} {resources} --quarantine {out}/quarantine --target": 3,

@@ -53,6 +53,31 @@ def test_a_failed_replacement_leaves_the_partition_readable(spark, tmp_path):
     assert column(table.read(spark, "id bigint"), "id", "id") == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_date_is_replaced_even_by_no_rows_and_others_survive_a_failure(spark, tmp_path, in_catalog):
+    table = Table("dated_rows" if in_catalog else f"{tmp_path}/table", in_catalog=in_catalog)
+    next_day = DAY + timedelta(days=1)
+    writes = [(DAY, 0, []), (DAY, 1, [0]), (next_day, 3, [0, 0, 1, 2]), (next_day, 2, [0, 0, 1]), (next_day, 0, [0])]
+    for day, n_rows, expected in writes:
+        table.check_dated(spark, "id bigint", "run_date")
+        table.replace_date(spark.range(n_rows), "run_date", day)
+        assert column(table.read(spark, "run_date date, id bigint"), "id", "run_date", "id") == expected
+    with pytest.raises(PySparkException):
+        table.replace_date(spark.range(4).selectExpr("6 div (3 - id) AS id"), "run_date", next_day)
+    assert column(table.read(spark, "run_date date, id bigint"), "run_date") == [DAY]
+
+
+def test_an_unsuitable_target_is_refused_before_the_input_is_read(spark, tmp_path, resources, features):
+    undated = [Table(f"{tmp_path}/undated"), Table("undated_features", in_catalog=True)]
+    for target in undated:
+        target.append(features)
+    for target in (*undated, Table("nowhere.features", in_catalog=True), Table("features", "jdbc")):
+        with pytest.raises(ValueError):
+            FeatureJob(resources, target).refresh(spark, LandingZone(f"{tmp_path}/missing"), DAY)
+    with pytest.raises(FileNotFoundError):
+        FeatureJob(resources, Table(f"{tmp_path}/new")).refresh(spark, LandingZone(f"{tmp_path}/undated"), DAY)
+
+
 def test_a_refresh_replaces_only_its_own_date(spark, tmp_path, resources):
     topic, zone = FolderTopic(f"{tmp_path}/topic"), LandingZone(f"{tmp_path}/landing")
     job, next_day = FeatureJob(resources, Table(f"{tmp_path}/features")), DAY + timedelta(days=1)
@@ -75,11 +100,12 @@ def test_a_second_run_from_the_feed_publishes_only_the_new_pages(spark, tmp_path
     assert column(job.target.read(spark, schemas.FEATURES), "title", "title") == ["bad", "good"]
 
 
-def test_malformed_objects_are_set_aside(spark, tmp_path, resources, objects):
+def test_malformed_objects_are_set_aside_once(spark, tmp_path, resources, objects):
     job, quarantine = FeatureJob(resources, Table(f"{tmp_path}/features")), Table(f"{tmp_path}/quarantine")
-    job.append_from_bucket(objects, "wire-", quarantine)
+    for _ in range(2):
+        job.append_from_bucket(objects, "wire-", quarantine)
     assert column(quarantine.read(spark, schemas.BUCKET_OBJECT), "content") == ['{"uuid": "b']
-    assert column(job.target.read(spark, schemas.FEATURES), "feature") == [[1, 2, 0]]
+    assert column(job.target.read(spark, schemas.FEATURES), "feature") == [[1, 2, 0]] * 2
 
 
 def test_compacting_again_gives_the_same_table(spark, tmp_path, objects):

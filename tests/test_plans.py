@@ -23,12 +23,14 @@ def keyed_shuffles(plan: str) -> int:
         ("article_polarity", 0),
         ("article_words", 0),
         ("feed_request", 0),
+        ("live_feed_poll", 0),
         ("landed_object_scan", 0),
         ("message_decode", 1),
         ("word_label_counts", 1),
         ("category_sentiment_daily", 1),
         ("approx_frequent_words", 1),
-        ("sentiment_features", 1),
+        # One of the texts and one of the sums. test_moved_rows.py covers the steps before this last one.
+        ("sentiment_features", 2),
     ],
 )
 def test_rows_stay_in_the_jvm_and_are_shuffled_no_more_than_needed(plan, name, shuffles):
