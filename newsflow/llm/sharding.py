@@ -82,8 +82,10 @@ def assign_shards(
     The result depends on the rows alone, not on their order or partitioning. Rows that share a ``key``, null
     included, start at the same position and may overflow to several shards like any others. Repeated rows each get a
     slot. A position with more than ``cell_rows`` rows is split into lanes, so a hot key is spread over tasks.
+    ``rows`` are read twice, and it is an error if the second reading has a row that no place was made for.
     """
-    content = F.xxhash64(F.to_json(F.struct("*")))
+    # Spark won't hash a map.
+    content = F.xxhash64(F.to_json(F.struct("*")) if "map<" in rows.schema.simpleString() else F.struct("*"))
     placed = rows.select(
         F.struct("*").alias("row"),
         F.pmod(F.xxhash64(*key), F.lit(RING_POSITIONS)).alias("position"),
@@ -100,13 +102,16 @@ def assign_shards(
     rank = F.row_number().over(Window.partitionBy("position", "lane").orderBy("content")) - 1
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     # There is a placement for each cell, and one more at most for each shard.
+    placements = F.broadcast(rows.sparkSession.createDataFrame(table)).alias("cell")
+    covers = F.expr("own.position = cell.position AND own.lane = cell.lane AND rank >= first AND rank < stop")
+    shard = F.coalesce(F.col("shard"), F.raise_error("The rows changed while they were being sharded."))
     return (
         placed.withColumn("rank", rank)
-        .join(F.broadcast(rows.sparkSession.createDataFrame(table)), ["position", "lane"])
-        .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("stop")))
+        .alias("own")
+        .join(placements, covers, "left")
         .select(
             *(F.col("row")[name].alias(name) for name in kept),
-            F.col("shard").cast("int").alias("shard"),
+            shard.cast("int").alias("shard"),
             (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"),
         )
     )

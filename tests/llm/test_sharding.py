@@ -54,7 +54,7 @@ def test_one_more_shard_moves_few_rows_and_partitioning_none(spark):
 @pytest.mark.parametrize("key", ["doc_id", "text"])
 def test_hot_keys_nulls_and_repeated_rows_are_spread(spark, key):
     rows = [*enumerate(ODD_TEXTS), *[(None, str(number)) for number in range(300)], *[(1, "same")] * 200]
-    table = documents(spark, rows).withColumn("Shard", F.lit("old"))
+    table = documents(spark, rows).withColumn("Shard", F.create_map(F.lit("old"), F.lit(1)))
     assigned = assign_shards(table, Ring(16), key=[key], cell_rows=50)
     assert assigned.columns == [*table.columns[:-1], "shard", "slot"]
     assert tally(assigned, "doc_id", "text") == Counter(rows)
