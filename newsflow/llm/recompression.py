@@ -54,12 +54,12 @@ def recompress(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
         yield symbols
 
 
-def anchor_contexts(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every start of a window, the context ``[low, high)`` of its anchor.
+def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every start of a window, the name of its anchor and that symbol's context ``[low, high)``.
 
     The anchor is one of the symbols whose context lies inside the window, chosen by content alone, so equal windows
     have equal anchors. Contexts of two fifths of a window are preferred: they are long enough to be rare, and short
-    enough for neighbouring windows to share. A window without any such symbol is its own anchor.
+    enough for neighbouring windows to share. A window without any such symbol has name 0, and itself as context.
     """
     n_windows, wanted = len(words) - window + 1, 2 * window // 5
     levels = [
@@ -75,8 +75,8 @@ def anchor_contexts(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndar
     best = _greatest_covering(first, stop, priority, n_windows).astype(np.uint32)
 
     starts = np.arange(n_windows)
-    low, high = (np.concatenate(([0], bound)).take(best) for bound in (found.low, found.high))
-    return np.where(best, low, starts), np.where(best, high, starts + window)
+    name, low, high = (np.pad(column, (1, 0)).take(best) for column in (found.name, found.low, found.high))
+    return name.view(np.int64), np.where(best, low, starts), np.where(best, high, starts + window)
 
 
 def _rounds_for(context: int) -> int:

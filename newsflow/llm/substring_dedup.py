@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm.documents import IDENTITY, identity
-from newsflow.llm.recompression import SpanNames, anchor_contexts
+from newsflow.llm.recompression import SpanNames, window_anchors
 from newsflow.llm.tasks import byte_strings, offsets_of, ranges, text_slices
 from newsflow.scratch import materialize
 
@@ -74,8 +74,9 @@ def _verdicts_by_document(passages: DataFrame) -> DataFrame:
     """Each document's ``repeated`` and ``disputed`` passages. A batch has sent an anchor here once at most."""
     in_order = Window.partitionBy("anchor").orderBy("passage", *_PLACE)
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct(*_PLACE)
-    repeated = (F.lag("passage").over(in_order) == F.col("passage")) & (F.lag(place).over(in_order) != place)
+    # Column by column, as Spark would build the argument of a single lag before the shuffle.
+    previous_place = F.struct(*(F.lag(name).over(in_order).alias(name) for name in _PLACE))
+    repeated = (F.lag("passage").over(in_order) == F.col("passage")) & (previous_place != F.struct(*_PLACE))
     disputed = F.min("passage").over(everywhere) != F.max("passage").over(everywhere)
     verdict = F.when(repeated | (F.col("verdict") == _Verdict.REPEATED.value), "repeated").when(
         disputed | (F.max("verdict").over(everywhere) != _Verdict.UNIQUE.value), "disputed"
@@ -115,11 +116,12 @@ def _passages_of(rows: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     starts, row = ranges(offsets[:-1], window_counts), np.repeat(np.arange(len(rows)), window_counts)
     if not len(starts):
         return {}
-    low, high = (bound.take(starts) for bound in anchor_contexts(words, window))
-    firsts = np.flatnonzero(np.diff(low, prepend=-1) | np.diff(high, prepend=-1))
+    symbol, low, high = (column.take(starts) for column in window_anchors(words, window))
+    firsts = np.flatnonzero(np.diff(symbol, prepend=0) | np.diff(low, prepend=-1) | np.diff(high, prepend=-1))
     start, row, n_windows = starts[firsts], row[firsts], np.diff(firsts, append=len(starts))
     return {
-        "anchor": SpanNames(words, _BASES[0])(low[firsts], high[firsts]),
+        # A symbol is a few words long. With its context, it seldom recurs by chance.
+        "anchor": symbol[firsts] ^ SpanNames(words, _BASES[0])(low[firsts], high[firsts]),
         "passage": SpanNames(words, _BASES[1])(start, start + n_windows + window - 1),
         **{name: rows[name].to_numpy()[row] for name in IDENTITY},
         "start": (start - offsets[row]).astype(np.int32),
