@@ -98,9 +98,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tre
     visitors = split.where(F.col("part") > 0).select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part"), F.col("nodes").alias("probes")
     )
-    visits = lookup(
-        visitors.repartition("shard", "part"), split, ["shard", "part"], uses=F.col("parts") - F.col("part")
-    )
+    tree = ["shard", "part"]
+    visits = lookup(visitors.repartition(*tree), split, tree, uses=F.col("parts") - F.col("part"))
     searches = trees.withColumn("probes", F.col("nodes")).unionByName(visits).select("nodes", "parents", "probes")
     return searches.mapInArrow(partial(_search, max_distance), "a bigint, b bigint")
 
@@ -159,9 +158,8 @@ def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         tree_of = np.repeat(np.arange(len(trees)), np.diff(probe_offsets))
         known, places = np.unique(np.concatenate((nodes, probes)), return_inverse=True)
         roots = np.arange(len(known))
-        for probe, node in search_forest(
-            nodes.view(np.uint64), parents, offsets, probes.view(np.uint64), tree_of, radius
-        ):
+        matches = search_forest(nodes.view(np.uint64), parents, offsets, probes.view(np.uint64), tree_of, radius)
+        for probe, node in matches:
             _unite(roots, places[node], places[len(nodes) + probe])
         linked = np.flatnonzero(roots != np.arange(len(known)))
         yield pa.record_batch([known[linked], known[roots[linked]]], names=["a", "b"])

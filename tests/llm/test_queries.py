@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from newsflow.llm import queries
+from newsflow.llm.__main__ import main
 from tests.comparison import assert_same_rows, column, rows_of
 
 
@@ -60,9 +61,10 @@ def test_shards_are_even_and_describe_their_texts(spark, sample_dir, texts):
     assert sorted(loads) == list(range(16)) and max(loads.values()) - min(loads.values()) <= 1
 
 
-def test_every_reply_is_trained_on_once(spark, sample_dir):
+def test_every_reply_is_written_as_one_example(spark, sample_dir, tmp_path):
+    main(["chat_examples", "--data", sample_dir, "--target", f"{tmp_path}/examples"])
     turns = table(sample_dir, "conversations", [("conv_id", "ascending"), ("turn", "ascending")])
-    examples = rows_of(queries.chat_examples(spark, sample_dir), "conv_id", "example")
+    examples = rows_of(spark.read.parquet(f"{tmp_path}/examples"), "conv_id", "example")
     masked = [row["text"][row["loss_start"] : row["loss_stop"]] for row in examples]
     assert masked == [turn["text"] for turn in turns if turn["role"] == "assistant"]
     report = queries.chat_round_trip(queries.read_table(spark, sample_dir, "conversations"))
