@@ -94,10 +94,8 @@ def _value_kind(document: Column) -> Column:
     """The JSON type, with numbers told apart by what can hold them. A ``short`` one is exact even in a double."""
     return (
         F.when(json_type(document) != "number", json_type(document))
-        .when(
-            document.rlike("[.eE]"),
-            F.when(F.abs(document.cast("double")) < float("inf"), "fraction").otherwise("number"),
-        )
+        .when(F.abs(document.cast("double")) == float("inf"), "number")
+        .when(document.rlike("[.eE]"), "fraction")
         .when(F.length(document) <= 15, "short")
         .when(document.try_cast("bigint").isNotNull(), "long")
         .when(F.length(document) <= 38, "huge")
