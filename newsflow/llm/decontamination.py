@@ -5,22 +5,19 @@ window's n shingles must hold one of any n - m + 1 of them, so the join uses onl
 shingles in the corpus first. For full containment that is a single shingle. A candidate must pass a length and a
 positional bound, and is then verified word by word over a span of the window's size.
 
-The documents are read twice, to count shingles and to join, and never shuffled. The benchmark is measured and
-broadcast; one beyond the broadcast limit is taken in several blocks.
+The documents are read twice, to count shingles and to join, and never shuffled. In each pass a Bloom filter of bounded
+size lets through little more than the shingles that the benchmark has, so the benchmark can be of any size.
 
 See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008).
 """
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm.documents import IDENTITY, identity, whole_text, without_documents
-from newsflow.operators.frames import with_computed
-from newsflow.operators.joins import broadcast_limit
+from newsflow.operators.joins import broadcast_if_small, broadcast_limit
 from newsflow.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -29,8 +26,9 @@ SHINGLE_WORDS = 3
 # A word is a run of digits, a-z and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# What a broadcast row, and each element of its lists, takes beside the text itself.
-_ROW_BYTES, _ELEMENT_BYTES = 128, 16
+# A Bloom filter is a table of 64-bit blocks. A shingle sets these parts of its token as bits of one block.
+_BLOCK_ROW_BYTES = 40
+_BIT_SHIFTS = (46, 52, 58)
 
 
 def find_contamination(
@@ -50,17 +48,26 @@ def find_contamination(
     if window < 1 or not 0 < min_containment <= 1:
         raise ValueError("A window needs at least one word, and a containment above 0 and at most 1.")
     windows = materialize(_windows(benchmark, window, min_containment))
-    n_bytes, widths = windows.agg(F.sum(_index_bytes()), F.collect_set("width")).first()
-    n_blocks = max(1, math.ceil((n_bytes or 0) / broadcast_limit(documents)))
+    widths = sorted(windows.agg(F.collect_set("width")).first()[0]) or [1]
+    shingles = _shingles(documents.select(*identity(), "doc_id", _words().alias("words")), widths)
+    prefixes = materialize(_prefixes(windows, shingles))
+    sightings = materialize(_sightings(shingles, prefixes, window))
+    hits = _by_document(_verified(_candidates(sightings.where("wanted"), prefixes)))
 
-    texts = documents.select(*identity(), "doc_id", _words().alias("words"))
-    shingles = _shingles(texts, sorted(widths) or [1])
-    block = F.pmod(F.xxhash64("window"), F.lit(n_blocks))
-    candidates = [
-        _candidates(shingles, _prefixes(windows.where(block == number), shingles), with_roll_call=number == 0)
-        for number in range(n_blocks)
-    ]
-    return _by_document(reduce(DataFrame.unionByName, candidates))
+    spans = F.coalesce("spans", F.array())
+    return (
+        sightings.where("opens")
+        .join(hits, list(IDENTITY), "left")
+        .select(
+            "doc_id",
+            F.col("n_words").cast("bigint").alias("n_words"),
+            _covered(spans).alias("n_hit"),
+            spans.alias("spans"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.col("spans").isNotNull().alias("contaminated"),
+            *IDENTITY,
+        )
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -88,17 +95,6 @@ def _windows(benchmark: DataFrame, window: int, min_containment: float) -> DataF
     )
 
 
-def _index_bytes() -> Column:
-    """At least what a window adds to either broadcast: all its shingles, or its prefix with words and items."""
-    lists = F.concat("window", "item_ids")
-    payload = F.octet_length(F.array_join(lists, "")) + _ELEMENT_BYTES * F.size(lists)
-    return _ROW_BYTES * F.col("n_shingles") + payload * _prefix_size()
-
-
-def _prefix_size() -> Column:
-    return F.col("n_shingles") - F.col("needed") + 1
-
-
 def _shingle(words: str, offset: Column, width: Column) -> Column:
     """The token of a shingle. Two that collide only give a candidate that fails verification."""
     return F.xxhash64(width, *(F.when(width > step, F.get(words, offset + step)) for step in range(SHINGLE_WORDS)))
@@ -119,70 +115,78 @@ def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _prefixes(windows: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The prefix of each window: its shingles that are rarest in the whole corpus, ties going to the earliest."""
-    shingles = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1))).withColumn(
-        "shingle", _shingle("window", F.col("offset"), F.col("width"))
+def _with_wanted(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``wanted``: true for every shingle that the other table has, and for few that it hasn't."""
+    n_blocks = max(1, min(2 * wanted.count(), broadcast_limit(wanted) // _BLOCK_ROW_BYTES))
+    block = F.pmod("shingle", F.lit(n_blocks))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _BIT_SHIFTS))
+    blocks = wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
+    return (
+        shingles.join(F.broadcast(blocks), block == F.col("block"), "left")
+        .withColumn("wanted", F.col("bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("block", "bits")
     )
-    wanted = F.broadcast(shingles.select("shingle").distinct())
-    frequencies = corpus.select("shingle").join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("uses"))
+
+
+def _prefixes(windows: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The prefix of each window: its shingles that are rarest in the whole corpus, ties going to the earliest.
+
+    Those that the corpus lacks take up their places in the prefix, but needn't be looked for.
+    """
+    offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
+    shingles = offsets.withColumn("shingle", _shingle("window", F.col("offset"), F.col("width")))
+    frequencies = _with_wanted(corpus, shingles).where("wanted").groupBy("shingle").agg(F.count("*").alias("uses"))
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("uses"), "offset"))
-    # Stored, as a broadcast would time out while it waited for a pass over a large corpus.
-    return materialize(
+    return (
         shingles.join(frequencies, "shingle", "left")
         .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= _prefix_size()) & F.col("uses").isNotNull())
+        .where((F.col("rarity") <= F.col("n_shingles") - F.col("needed") + 1) & F.col("uses").isNotNull())
         .drop("rarity", "uses")
     )
 
 
-def _candidates(shingles: DataFrame, prefixes: DataFrame, with_roll_call: bool) -> DataFrame:
-    """Spans that share a prefix shingle with a window. The roll call adds a row for every text, matched or not."""
-    start, size = F.col("position") - F.col("offset"), F.size("window")
-    long_enough = F.size("words") >= size
-    fits = (start >= 0) & (start + size <= F.size("words"))
-    matches = (F.col("shingle") == F.col("prefix")) & long_enough & fits
-    present = F.col("opens") & F.lit(with_roll_call)
+def _sightings(shingles: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
+    """The row that ``opens`` each text, and the ``wanted`` shingles with the words ``around`` them from ``first`` on.
+
+    A narrow shingle is a whole window, and needs no other words.
+    """
+    margin = F.when(F.col("shingle_width") == SHINGLE_WORDS, window - SHINGLE_WORDS).otherwise(0)
+    first = F.greatest(F.col("position") - margin, F.lit(0))
+    around = F.slice("words", first + 1, F.col("shingle_width") + 2 * margin)
     return (
-        shingles.join(F.broadcast(prefixes.withColumnRenamed("shingle", "prefix")), matches, "left")
-        .where(present | F.col("prefix").isNotNull())
-        .withColumns({"start": start, "n_words": F.size("words"), "present": present})
-        .transform(with_computed, "span", F.slice("words", F.col("start") + 1, size))
+        _with_wanted(shingles, prefixes)
+        .where(F.col("opens") | F.col("wanted"))
+        .withColumns({"n_words": F.size("words"), "first": first, "around": F.when(F.col("wanted"), around)})
         .drop("words")
     )
 
 
-def _is_contained() -> Column:
+def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The spans that share a prefix shingle with a window, and within whose text that window has room."""
+    start, size = F.col("position") - F.col("offset"), F.size("window")
+    long_enough = F.col("n_words") >= size
+    fits = (start >= 0) & (start + size <= F.col("n_words"))
+    span = F.slice("around", start - F.col("first") + 1, size)
+    return (
+        sightings.withColumnRenamed("shingle_width", "width")
+        .join(broadcast_if_small(prefixes), ["shingle", "width"])
+        .where(long_enough & fits)
+        .withColumns({"start": start, "stop": start + size, "span": span})
+    )
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
     def shared(first: Column) -> Column:
         return F.slice("span", first, F.col("width")) == F.slice("window", first, F.col("width"))
 
-    return F.size(F.filter(F.sequence(F.lit(1), "n_shingles"), shared)) >= F.col("needed")
+    return candidates.where(F.size(F.filter(F.sequence(F.lit(1), "n_shingles"), shared)) >= F.col("needed"))
 
 
-def _by_document(candidates: DataFrame) -> DataFrame:
-    """A document's spans are at most as many as its words for each size of window, and its items those there are."""
-    hit = F.col("hit")
-    span = F.struct("start", (F.col("start") + F.size("window")).alias("stop"))
-    # Every row of a repeated document answers the roll call with the same candidates.
-    roll_call = F.when(F.col("present"), F.struct("window", "offset"))
-    return (
-        candidates.withColumn("hit", _is_contained())
-        .groupBy(*IDENTITY, "doc_id", "n_words")
-        .agg(
-            F.sort_array(F.collect_set(F.when(hit, span))).alias("spans"),
-            F.collect_set(F.when(hit, F.col("item_ids"))).alias("item_ids"),
-            (F.count(roll_call) / F.size(F.collect_set(roll_call))).cast("int").alias("n_rows"),
-        )
-        .withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-        .select(
-            "doc_id",
-            F.col("n_words").cast("bigint").alias("n_words"),
-            _covered(F.col("spans")).alias("n_hit"),
-            "spans",
-            F.sort_array(F.array_distinct(F.flatten("item_ids"))).alias("item_ids"),
-            (F.size("spans") > 0).alias("contaminated"),
-            *IDENTITY,
-        )
+def _by_document(hits: DataFrame) -> DataFrame:
+    """A document has at most one span per word and size of window, however many items share it."""
+    return hits.groupBy(*IDENTITY).agg(
+        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
 

@@ -7,10 +7,9 @@ import re
 import pytest
 
 from newsflow.llm.decontamination import drop_contaminated, find_contamination
-from newsflow.operators.joins import BROADCAST_LIMIT_SETTING
 from newsflow.session import session_settings
 from tests.comparison import plan_of, rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose, tally, with_clashes
+from tests.llm.samples import LOW_BROADCAST_LIMIT, ODD_TEXTS, documents, prose, tally, with_clashes
 from tests.samples import frame
 
 ITEM = prose(1, 14)
@@ -39,7 +38,7 @@ def by_brute_force(text, items, containment):
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None}), bool(hit)
 
 
-@pytest.mark.parametrize("containment, settings", [(1.0, {}), (0.5, {}), (1.0, {BROADCAST_LIMIT_SETTING: "20000"})])
+@pytest.mark.parametrize("containment, settings", [(1.0, {}), (0.5, {}), (1.0, LOW_BROADCAST_LIMIT)])
 def test_equals_brute_force(spark, containment, settings):
     draw = random.Random(0)
     items = [(number, prose(number, size, 12)) for number, size in enumerate([2, 3, 4, 9, 10, 11, 16, 25], 5)]
