@@ -30,9 +30,12 @@ _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{},:]|[^ \t\n\r"\[\]{},:]++'
 _VALID_STRING = r'\A"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
 # A number that a double might spell differently: minus zero, or one with an exponent, many digits or idle zeros.
-_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0(?!\.)|-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0(?!\d))))"
-# The start of a value that may not have been a string, on a line of its own.
-_MAY_HOLD_NUMBER = r'(?m)^(?:[\[{"]|-?\d[\d.]*+(?:E-?\d++)?$)'
+_FRAGILE_NUMBER = (
+    r"[:,\[]\s*+(?=[-\d][-+\d.eE]*+\s*+[,\]}])"
+    r"(?:-0(?!\.)|-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0(?!\d))))"
+)
+# A line that begins like a value which may not have been a string.
+_MAY_HOLD_NUMBER = r'(?m)\n(?:[\[{"]|-?\d[\d.]*+(?:E-?\d++)?$)'
 _LONGEST_DOUBLE = 25
 
 
@@ -43,9 +46,10 @@ def parse_object(text: Column, members: Sequence[str], lists: Sequence[str] = ()
     repeated name the last counts. A member that ``lists`` names is a list of such values, or else null.
     """
 
-    def is_exact(parsed: Column) -> Column:
+    def if_exact(parsed: Column) -> Column:
         starts = (parsed[name] if name in lists else F.left(parsed[name], F.lit(_LONGEST_DOUBLE)) for name in members)
-        return ~(F.concat_ws("\n", *starts).rlike(_MAY_HOLD_NUMBER) & text.rlike(_FRAGILE_NUMBER))
+        doubtful = F.concat_ws("\n", F.lit(""), *starts).rlike(_MAY_HOLD_NUMBER) & text.rlike(_FRAGILE_NUMBER)
+        return F.when(~doubtful, parsed.dropFields(_BOUNDARY))
 
     def read(entries: Column) -> Column:
         documents = F.transform(F.lit(list(members)), lambda name: _document_of(entries, name))
@@ -56,10 +60,7 @@ def parse_object(text: Column, members: Sequence[str], lists: Sequence[str] = ()
         fields = (values[at]["list" if name in lists else "text"].alias(name) for at, name in enumerate(members))
         return F.when(values.isNotNull(), F.struct(*fields))
 
-    usual = let(
-        _parse_quickly(text, members, lists), lambda parsed: F.when(is_exact(parsed), parsed.dropFields(_BOUNDARY))
-    )
-    return F.coalesce(usual, let(let(_entries(text), read), named))
+    return F.coalesce(let(_parse_quickly(text, members, lists), if_exact), let(let(_entries(text), read), named))
 
 
 def parse_list_member(text: Column, name: str) -> Column:
@@ -150,7 +151,9 @@ def _entries(text: Column) -> Column:
             names, documents, lambda name, value: F.struct(text_of(name).alias("name"), value.alias("document"))
         )
 
-    return let(let(_tokens(text), if_valid), paired)
+    # Most broken texts are cut off, and needn't be tokenized.
+    is_closed = F.btrim(text, F.lit(" \t\n\r")).endswith("}")
+    return F.when(is_closed, let(let(_tokens(text), if_valid), paired))
 
 
 def _document_of(entries: Column, name: Column) -> Column:

@@ -4,6 +4,8 @@ The language filter and the limit work on a page's list before it is unnested. T
 no state, so they apply to a stream of pages as they are.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        with_computed(pages, "_page", parse_list_member(F.col("body"), "data"))
+        with_computed(pages, "_page", _page_in_body())
         .withColumns({"status": status, "elements": elements})
         .drop("body", "_page")
     )
@@ -77,3 +79,9 @@ def sightings(pages: DataFrame) -> DataFrame:
     """``(poll_id, polled_at, pos, published_at, uuid)`` for each element that has an article key."""
     keyed = with_computed(unnest_feed(parse_pages(pages)), "key", element_key(F.col("raw")))
     return keyed.where(F.col("key").isNotNull()).select("poll_id", "polled_at", "pos", "key.*")
+
+
+@cache
+def _page_in_body() -> Column:
+    """A large expression, and therefore built once."""
+    return parse_list_member(F.col("body"), "data")

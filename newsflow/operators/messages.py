@@ -1,5 +1,7 @@
 """Articles as topic messages: encoding, decoding and validation."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def decode_articles(rows: DataFrame, json_column: str) -> DataFrame:
     """Add the article fields of a JSON column. They are all null where ``is_object`` is false."""
-    parsed = with_computed(rows, "_article", article_from_json(F.col(json_column)))
+    parsed = with_computed(rows, "_article", _article_in(json_column))
     fields = (f"_article.{name}" for name in ARTICLE_FIELDS)
     return parsed.select(*rows.columns, *fields, F.col("_article").isNotNull().alias("is_object"))
 
@@ -98,6 +100,12 @@ def header(name: str) -> Column:
     return F.get(matching, 0)["value"].cast("string")
 
 
+@cache
+def _article_in(json_column: str) -> Column:
+    """Built once, since a stream decodes in every batch and this expression takes half a second to put together."""
+    return article_from_json(F.col(json_column))
+
+
 def _headers(*columns: str) -> Column:
     """Headers that say where a message came from."""
     entries = (
