@@ -52,7 +52,7 @@ class Training:
     # The weight, against the loss of one example, of the lengths of the vectors. It draws most of them to zero.
     penalty: float = 1.0
     # In each step, each example loses up to this part of its n-grams' weight, as it would to misspellings.
-    fading: float = 0.5
+    fading: float = 0.3
     seed: int = 0
 
 
