@@ -11,7 +11,8 @@ See Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling" (WWW
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.bk_tree import build_forest, search_forest
 from newsflow.llm.documents import IDENTITY, identity, keep_documents
-from newsflow.llm.tasks import offsets_of, per_text, runs_of
+from newsflow.llm.tasks import blocks_of, offsets_of, per_text, runs_of
 from newsflow.operators.graph import connected_components
 from newsflow.operators.joins import lookup
 from newsflow.scratch import materialize
@@ -35,6 +36,7 @@ TREE_SIZE = 4096
 _SEED = 42
 _BITS = 64
 _FINGERPRINTS_AT_ONCE = 100_000
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -43,6 +45,8 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if more than half of the shingles'
     XXH64 values have it, so a tie gives 0. A text of fewer words is one shingle. One without words, or null, gives 0.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
     return per_text(text, lambda: partial(_fingerprint, shingle_words), pa.int64())
 
 
@@ -136,13 +140,24 @@ def _block_masks(max_distance: int) -> list[int]:
 
 
 def _fingerprint(shingle_words: int, text: str) -> int:
-    words = text.encode().lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, n_shingles = np.zeros(_BITS, np.int32), 0
+    for shingles in _shingle_blocks(text.encode(), shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
+    return int(np.packbits(votes > n_shingles // 2).view(np.int64)[0])
+
+
+def _shingle_blocks(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a block at a time. The last words of a block begin the first shingles of the next."""
+    words, too_short = [], True
+    for block in blocks_of(text, _WHITE_SPACE):
+        words += block.lower().split()
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+            words, too_short = words[len(words) - width + 1 :], False
+    if words and too_short:
+        yield [b" ".join(words)]
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

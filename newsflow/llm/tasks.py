@@ -1,7 +1,9 @@
 """Running Python over texts inside tasks, an Arrow batch at a time."""
 
+import re
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,15 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in runs_of(sizes, SLICE_BYTES))
 
 
+def blocks_of(text: AnyStr, boundary: re.Pattern[AnyStr]) -> Iterator[AnyStr]:
+    """All of one text in blocks, each cut off before the first ``boundary`` beyond a length of ``SLICE_BYTES``."""
+    start = 0
+    while cut := boundary.search(text, start + SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def runs_of(sizes: np.ndarray, budget: int) -> list[slice]:
     """Consecutive runs of items, each of which exceeds ``budget`` by its last item at most."""
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // budget, prepend=-1))

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from newsflow.llm.bk_tree import build_forest, search_forest
-from newsflow.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from newsflow.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints, simhash
 from newsflow.session import session_settings
 from tests.comparison import rows_of
 from tests.llm.samples import LOW_BROADCAST_LIMIT, ODD_TEXTS, documents, prose, tally
@@ -98,3 +99,9 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark):
 
 def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_shingles_reach_across_the_blocks_of_a_text(spark, short_blocks):
+    texts = [*ODD_TEXTS, *(prose(size, size) for size in range(40)), f"one{' ' * 200}two", f"a b c{' ' * 200}"]
+    found = documents(spark, enumerate(texts)).select("text", simhash(F.col("text")).alias("bits"))
+    assert tally(found, "text", "bits") == Counter((text, fingerprint(text)) for text in texts)
