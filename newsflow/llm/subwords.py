@@ -1,10 +1,12 @@
 """Hashed character n-grams within words: the features of the text classifiers."""
 
 import unicodedata
-from collections.abc import Container
+from collections.abc import Container, Iterator
 
 import numpy as np
 
+BLOCK_CHARACTERS = 2**16
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
 _BASIC_PLANE = 0x10000
@@ -23,7 +25,16 @@ class Subwords:
         self._in_word = np.array([*in_word, True])
 
     def __call__(self, text: str) -> np.ndarray:
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", errors="replace"), np.uint32)
+        return np.concatenate(list(self.blocks(text)))
+
+    def blocks(self, text: str) -> Iterator[np.ndarray]:
+        """The same buckets in parts of bounded size, however long the text or its words are."""
+        padded = f" {text.lower()} "
+        for start in range(0, len(padded), BLOCK_CHARACTERS):
+            yield self._starting_within(padded[start : start + BLOCK_CHARACTERS + self._sizes.stop], BLOCK_CHARACTERS)
+
+    def _starting_within(self, characters: str, n_starts: int) -> np.ndarray:
+        points = np.frombuffer(characters.encode("utf-32-le", errors="replace"), np.uint32)
         in_word = self._in_word.take(points, mode="clip")
         points = np.where(in_word, points, np.uint32(_BOUNDARY))
         hashes, whole, buckets = points * _MULTIPLIER, in_word, []
@@ -32,5 +43,5 @@ class Subwords:
                 hashes = ((hashes[:-1] ^ hashes[:-1] >> np.uint32(15)) + points[size - 1 :]) * _MULTIPLIER
                 whole = in_word[:-1] | in_word[1:] if size == 2 else whole[:-1] & in_word[size - 2 : -1]
             if size in self._sizes:
-                buckets.append(hashes[whole])
+                buckets.append(hashes[:n_starts][whole[:n_starts]])
         return np.concatenate(buckets) >> self._shift

@@ -213,9 +213,12 @@ def _bags(buckets: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]
     has_vector[buckets] = True
 
     def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = subwords(text)
-        found, counts = np.unique(ngrams[has_vector.take(ngrams)], return_counts=True)
-        return np.searchsorted(buckets, found), counts / (len(ngrams) + _PADDING)
+        known, size = [], _PADDING
+        for ngrams in subwords.blocks(text):
+            known.append(ngrams[has_vector.take(ngrams)])
+            size += len(ngrams)
+        found, counts = np.unique(np.concatenate(known), return_counts=True)
+        return np.searchsorted(buckets, found), counts / size
 
     return bag
 

@@ -96,3 +96,12 @@ def test_ngrams_stay_within_words():
     subwords = Subwords(range(2, 6), 30)
     assert sorted(subwords("Ab, écd!")) == sorted(np.concatenate([subwords("ab"), subwords("ÉCD")]))
     assert [len(subwords(text)) for text in ("", "?!", "a", "abc")] == [0, 0, 2 + 1, 4 + 3 + 2 + 1]
+
+
+@pytest.mark.parametrize("characters", [1, 2, 5, 64])
+def test_reading_in_blocks_changes_no_ngram_or_score(model, monkeypatch, characters):
+    texts = [text or "" for text in ODD_TEXTS] + [text_with(1, INSULTS)]
+    subwords, score = Subwords(range(1, 7), 30), model.scorer()
+    at_once = [(sorted(subwords(text)), score(text)) for text in texts]
+    monkeypatch.setattr("newsflow.llm.subwords.BLOCK_CHARACTERS", characters)
+    assert [(sorted(subwords(text)), score(text)) for text in texts] == at_once
