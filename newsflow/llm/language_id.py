@@ -63,9 +63,11 @@ class LanguageModel:
         subwords = _subwords()
 
         def score(page: str) -> np.ndarray:
-            buckets, counts = np.unique(subwords(html.unescape(_NOT_PROSE.sub(" ", page))), return_counts=True)
-            # Each character lies in several n-grams, but is only one piece of evidence.
-            scores = self.log_probabilities[:, buckets] @ counts / _NGRAM_SIZE
+            scores = np.zeros(len(self.languages))
+            for ngrams in subwords.blocks(html.unescape(_NOT_PROSE.sub(" ", page))):
+                buckets, counts = np.unique(ngrams, return_counts=True)
+                # Each character lies in several n-grams, but is only one piece of evidence.
+                scores += self.log_probabilities[:, buckets] @ counts / _NGRAM_SIZE
             return scores - scores.max()
 
         return score
@@ -210,7 +212,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     subwords, counts = _subwords(), defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
     for batch in batches:
         for language, text in zip(batch["language"].to_pylist(), strings(batch["text"])):
-            np.add.at(counts[language], subwords(text), 1)
+            for ngrams in subwords.blocks(text):
+                np.add.at(counts[language], ngrams, 1)
     for language, uses in counts.items():
         buckets = np.flatnonzero(uses)
         yield pa.record_batch({"language": pa.repeat(language, len(buckets)), "bucket": buckets, "uses": uses[buckets]})
