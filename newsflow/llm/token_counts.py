@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm.documents import whole_text
-from newsflow.llm.tasks import Memo, per_text
+from newsflow.llm.tasks import Memo, blocks_of, per_text
 
 CONTEXT_TOKENS = 2048
 
@@ -64,11 +64,12 @@ class TokenCounter:
 
     def __call__(self, text: str) -> int:
         parts = self._added.split(text)
-        total = len(parts) - 1
-        for part in parts:
-            chunks = iter(_CHUNK_BREAK.split(part))
-            total += self._count_chunk(next(chunks)) + sum(map(self._chunk_counts.__getitem__, chunks))
-        return total
+        blocks = (block for part in parts for block in blocks_of(part, _CHUNK_BREAK))
+        return len(parts) - 1 + sum(map(self._count_block, blocks))
+
+    def _count_block(self, block: str) -> int:
+        chunks = iter(_CHUNK_BREAK.split(block))
+        return self._count_chunk(next(chunks)) + sum(map(self._chunk_counts.__getitem__, chunks))
 
     def _words(self, chunk: str) -> list[str]:
         if self._normalizer:

@@ -28,6 +28,13 @@ def test_any_mix_of_characters_counts_as_in_the_library(name):
     assert [text for text in texts + odd if count(text) != expected(text)] == []
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_counting_in_blocks_changes_no_count(name, short_blocks):
+    texts = [*filter(None, ODD_TEXTS), " ".join(filter(None, ODD_TEXTS)), prose(1, 200).replace(" b", "  \n b")]
+    count, expected = TokenCounter(tokenizer_file(name).read_text(encoding="utf-8")), library_count(name)
+    assert list(map(count, texts)) == list(map(expected, texts))
+
+
 def test_every_row_is_counted_whole(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000), "z" * 200_000, "a " * 2048, "a " * 2049]
     rows, count = [*enumerate(texts), (None, "no id"), (4, "one")], library_count(WORD_TOKENIZER)
