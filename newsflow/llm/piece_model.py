@@ -14,7 +14,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from newsflow.llm.piece_normalizer import SPACE_MARK, Normalizer
-from newsflow.llm.tasks import Memo
+from newsflow.llm.tasks import Memo, blocks_of
 
 # Field numbers and values of the model file, which is a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -28,7 +28,7 @@ _COMPILED_MAP, _ADD_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _NO_RULES = bytes([_COMPILED_MAP << 3 | 2, 0, _ADD_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
 _WITHOUT_NORMALIZER = bytes([_NORMALIZER << 3 | 2, len(_NO_RULES)]) + _NO_RULES
 
-_WORD, _WHOLE_TEXT = re.compile(rb" *[^ ]+| +"), re.compile(rb"(?s).+")
+_WORD, _WORD_START = re.compile(rb" *[^ ]+| +"), re.compile(rb" (?<=[^ ] )")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -63,7 +63,7 @@ class PieceModel:
         self._unknown = self._segmenter.unk_id()
         # Byte-pair merges stay within words unless a piece reaches across a space. Other models see the whole text.
         crosses = any(SPACE_MARK in re.sub(b"^(%s)+" % SPACE_MARK, b"", text) for text, _ in pieces)
-        self._unit = _WORD if trainer.get(_ALGORITHM) == _BPE and not crosses else _WHOLE_TEXT
+        self._by_words = trainer.get(_ALGORITHM) == _BPE and not crosses
         self._segments = Memo(self._segment)
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ class PieceModel:
         Where one character gives several pieces, the last has its span and the others have empty ones.
         """
         normalized, origins = self.normalizer(text)
-        packed = b"".join(map(self._segments.__getitem__, self._unit.findall(normalized)))
+        packed = self._segment_words(normalized) if self._by_words else self._segment(normalized)
         ids, widths = np.frombuffer(packed, np.int32).reshape(-1, 2).T
         return ids, np.concatenate((origins[:1], origins.take(np.cumsum(widths))))
 
@@ -94,6 +94,10 @@ class PieceModel:
                 break
         return dropped
 
+    def _segment_words(self, normalized: bytes) -> bytes:
+        blocks = map(_WORD.findall, blocks_of(normalized, _WORD_START))
+        return b"".join(b"".join(map(self._segments.__getitem__, words)) for words in blocks)
+
     def _segment(self, word: bytes) -> bytes:
         """The pieces of a normalized word, packed as pairs of an id and a width in bytes."""
         ids = self._segmenter.encode(word)

@@ -69,7 +69,8 @@ class Normalizer:
         else:
             output, origins, indent = source, np.arange(len(text), dtype=np.int32), len(text) - len(text.lstrip(b" "))
             if not text.isascii():
-                origins = np.maximum.accumulate(origins * begins_character)
+                origins *= begins_character
+                np.maximum.accumulate(origins, out=origins)
         if self.squeeze_spaces:
             return self._squeeze(output, origins, indent, len(text))
         if self.add_prefix and text:

@@ -68,6 +68,13 @@ def test_spans_are_the_librarys(models, texts):
         assert list(pairwise(bounds.tolist())) == list(map(tuple, expected)), repr(text)
 
 
+def test_encoding_in_blocks_changes_no_id_or_span(models, texts, short_blocks):
+    (model, library), text = models, " ".join(texts[:300]).encode()
+    ids, bounds = model.encode(text)
+    assert ids.tolist() == library.encode(text)
+    assert list(pairwise(bounds.tolist())) == list(map(tuple, library.encode_as_offset_mapping(text)["offsets"]))
+
+
 def test_any_ids_decode_as_in_the_library(models):
     (model, library), draw = models, random.Random(0)
     spaces = [library.piece_to_id(piece) for piece in ("▁", "▁▁", "▁the", "<0x20>")]
