@@ -22,8 +22,9 @@ from newsflow.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled ones of ``docs``, and drop those that score 0.3 or more."""
-    return drop_toxic(docs, queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels")))
+    """Drop the ``docs`` that score 0.3 or more. They need no labels: the model learns from the folder's documents."""
+    documents, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, queries.toxicity_model(documents, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

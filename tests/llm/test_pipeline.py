@@ -35,6 +35,15 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert tally(decoded, "doc_id", "text") == Counter((doc_id, text or "") for doc_id, text in clean)
 
 
+def test_new_documents_are_judged_by_the_labelled_ones_whatever_their_ids(spark, tmp_path):
+    toxic = [(number, f"{prose(number, 80)} grobnitch grobnitch") for number in range(100, 130)]
+    clean = [(number, prose(number, 80)) for number in range(130, 300)]
+    folder = data_folder(spark, tmp_path, clean + toxic, dict(toxic))
+
+    new = documents(spark, [(100, prose(1, 80)), (200, f"{prose(2, 80)} grobnitch grobnitch"), (900, prose(3, 80))])
+    assert tally(corpus_pipeline.remove_toxic(spark, new, folder), "doc_id") == {(100,): 1, (900,): 1}
+
+
 def test_no_documents_keep_their_columns_through_the_filters(spark, tmp_path):
     folder, nothing = data_folder(spark, tmp_path, [], []), documents(spark, [])
     *filtered, encoded = (stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES)
