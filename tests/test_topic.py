@@ -4,7 +4,7 @@ There is no broker here, so Kafka is tested as far as its options and columns.
 """
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -79,6 +79,14 @@ def test_a_landing_zone_keeps_whole_articles_and_the_bytes_of_rejects(spark, tmp
     assert column(zone.quarantine(spark), "msg_value") == [b"\xff"]
 
 
+def test_an_article_is_filed_under_its_own_day_not_that_of_a_nested_one(spark, tmp_path):
+    story = {"origin": {"published_at": "2001-01-01T00:00:00Z"}, **article(published_at="2024-03-05T23:30:00-02:00")}
+    add_file(tmp_path / "topic", [message(1, story)], schemas.MESSAGE)
+    zone = LandingZone(f"{tmp_path}/landing")
+    stream_to_landing(spark, FolderTopic(f"{tmp_path}/topic"), zone, StreamRun(f"{tmp_path}/c")).awaitTermination()
+    assert column(zone.objects(spark), "published_day") == [date(2024, 3, 6)]
+
+
 @pytest.mark.parametrize(
     "partition, offset, largest",
     [
