@@ -8,13 +8,16 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES
+
 
 class Memo(dict):
     """A function's results by word. It starts afresh when full and skips long words, so its memory is bounded."""
@@ -32,6 +35,17 @@ class Memo(dict):
         return result
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python about ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    A task holds its batch three times outside the heap: as Arrow vectors, as bytes to send, and in Python. Spark's
+    default suits short rows, and lets a batch of documents reach tens of megabytes. A longer text still goes whole.
+    The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(text: Column, prepare: Callable[[], Callable[[str], object]], result_type: pa.DataType) -> Column:
     """Apply the function that ``prepare`` returns, once in each task, to every text. Null counts as empty."""
 
