@@ -5,6 +5,7 @@
 The data folder holds ``documents``, ``labels`` and ``benchmark``. Each stage takes ``(spark, docs, sf_dir)``, with
 ``sf_dir`` that folder. The first four return rows of ``docs`` unchanged, with all their columns, whatever those are
 called. Throughout, a null text counts as empty, texts of any length are taken whole, and no rows give no rows.
+The stages that run Python limit the size of the session's Arrow batches, unless it has a limit of its own.
 """
 
 import argparse
@@ -16,6 +17,7 @@ from newsflow.llm.decontamination import drop_contaminated
 from newsflow.llm.exact_dedup import drop_exact_duplicates
 from newsflow.llm.pieces import encode_pieces
 from newsflow.llm.simhash import drop_near_duplicates
+from newsflow.llm.tasks import use_small_batches
 from newsflow.llm.toxicity import drop_toxic
 from newsflow.scratch import scratch_folder, scratch_scope
 from newsflow.session import build_session
@@ -23,6 +25,7 @@ from newsflow.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ``docs`` that score 0.3 or more. They need no labels: the model learns from the folder's documents."""
+    use_small_batches(spark)
     documents, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, queries.toxicity_model(documents, labels))
 
@@ -34,6 +37,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose fingerprints over 3-word shingles are linked within two bits, keep the smallest ``doc_id``."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ``ids`` with their byte spans, and digests of the ids and of what they decode to."""
+    use_small_batches(spark)
     encoded = encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL), round_trip=True)
     return encoded.select("doc_id", *queries.piece_digests(), "ids", "starts", "stops")
 
