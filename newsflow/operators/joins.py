@@ -50,6 +50,20 @@ def lookup(
     return rare.join(table.select(*columns), keys, "left").unionByName(frequent)
 
 
+def join_salted(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join stored ``facts`` to a stored ``table`` whose keys may repeat, however many facts share a key.
+
+    Within the broadcast limit, the table is broadcast. Beyond it, the facts are dealt to salts by their ``spread_by``
+    columns, and a row of the table is copied only to the salts that have a fact with its key.
+    """
+    if _fits(table):
+        return facts.join(F.broadcast(table), list(keys))
+    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def join_back(rows: DataFrame, results: DataFrame, key: str, max_results: int) -> DataFrame:
     """Join wide ``rows`` to narrow ``results`` on a key that is unique in both.
 
