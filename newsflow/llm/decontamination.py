@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm.documents import IDENTITY, identity, whole_text, without_documents
-from newsflow.operators.joins import broadcast_if_small, broadcast_limit
+from newsflow.operators.joins import broadcast_limit, join_salted
 from newsflow.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -167,9 +167,9 @@ def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     long_enough = F.col("n_words") >= size
     fits = (start >= 0) & (start + size <= F.col("n_words"))
     span = F.slice("around", start - F.col("first") + 1, size)
+    probes = sightings.withColumnRenamed("shingle_width", "width")
     return (
-        sightings.withColumnRenamed("shingle_width", "width")
-        .join(broadcast_if_small(prefixes), ["shingle", "width"])
+        join_salted(probes, prefixes, ["shingle", "width"], spread_by=[*IDENTITY, "position"])
         .where(long_enough & fits)
         .withColumns({"start": start, "stop": start + size, "span": span})
     )
