@@ -32,6 +32,28 @@ def test_beyond_the_limit_only_the_frequent_keys_are_broadcast(spark, low_limit,
     assert {key for rows in hinted for key in column(rows, "key")} == {"7", "absent", None}
 
 
+@pytest.mark.parametrize("rows, is_broadcast", [(10, True), (100, False)])
+def test_a_salted_join_gives_every_match_of_repeated_keys_once(spark, low_limit, rows, is_broadcast):
+    keys = [1] * 100 + [-1, None, *range(60)]
+    facts = frame(spark, [{"key": key, "n": n or None} for n, key in enumerate(keys)] * 2, "key bigint, n int")
+    table = spark.range(rows).select(F.nullif(F.floor(F.col("id") / 2), F.lit(0)).alias("key"), "id")
+
+    joined = joins.join_salted(facts, table, ["key"], spread_by=["n"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert_same_rows(rows_of(joined), rows_of(facts.join(table, "key")))
+
+
+def test_a_salted_join_spreads_one_key_over_tasks(spark, low_limit):
+    facts = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 7).otherwise(F.col("id")))
+    table = spark.range(3000).select(F.col("id").alias("key"))
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = joins.join_salted(facts, table, ["key"], spread_by=["id"])
+        loads = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 3000
+    assert max(loads) < 500
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (100, False)])
 def test_results_are_broadcast_back_only_within_the_limit(spark, low_limit, rows, is_broadcast):
     joined = joins.join_back(spark.range(rows), spark.range(rows).groupBy("id").count(), "id", rows)
