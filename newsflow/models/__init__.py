@@ -1 +1,8 @@
 """Models on top of the labels, words and class sums."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need numpy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

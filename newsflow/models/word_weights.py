@@ -4,10 +4,13 @@ It is a logistic regression on which words an article has. The weights are a tab
 two words share one and the vocabulary can be of any size.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.basic import sigmoid
+from newsflow.models.blocks import Block, block_words, pass_over, to_blocks
 from newsflow.operators.counts import sum_over_words
 from newsflow.operators.frames import cached, clustered
 from newsflow.operators.words import explode_words
@@ -33,15 +36,17 @@ def train_word_model(training: DataFrame, path: str, iterations: int = 12) -> Da
     articles, positive = training.agg(F.count("*"), F.count_if(F.col("actual_label") == 1)).first()
     if not 0 < positive < articles:
         return None
-    with cached(clustered(training.select("article_id", "actual_label", _inputs()), "article_id")) as examples:
-        state = materialize(
-            explode_words(examples.withColumn("length", F.size("words")))
-            .groupBy("word")
-            .agg(F.count("*").alias("tokens"), (F.sum("length") / 4 + _PRIOR).alias("curvature"))
-            .withColumns({"weight": F.lit(0.0), "ahead": F.lit(0.0)})
-        )
+    examples = training.select("actual_label", _inputs())
+    state = materialize(
+        explode_words(examples.withColumn("length", F.size("words")))
+        .groupBy("word")
+        .agg((F.sum("length") / 4 + _PRIOR).alias("curvature"))
+        .withColumns({"weight": F.lit(0.0), "ahead": F.lit(0.0)})
+    )
+    stored = to_blocks(examples)
+    with cached(clustered(stored, "block")) as blocks, cached(clustered(block_words(stored), "word")) as slots:
         for done in range(iterations):
-            state = materialize(_step(examples, state, momentum=done / (done + 3)))
+            state = materialize(_step(blocks, slots, state, momentum=done / (done + 3)))
     return Table(path).create(state.select("word", F.col("weight").cast(_WEIGHT)))
 
 
@@ -66,16 +71,22 @@ def _inputs() -> Column:
     return F.array_union("words", F.lit([_INTERCEPT])).alias("words")
 
 
-def _step(examples: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+def _step(blocks: DataFrame, slots: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
     """Descend from the weights that lie ``ahead``, and look ahead again."""
-    scores = sum_over_words(examples, state.select("word", "ahead", "tokens"), "ahead", uses=F.col("tokens"))
-    errors = scores.select("article_id", (sigmoid(F.col("ahead")) - F.col("actual_label")).alias("error"))
-    blamed = explode_words(examples.join(errors, "article_id")).select("word", "error")
+    weights = slots.join(state.hint("merge"), "word").select("block", "slot", "ahead")
+    blamed = pass_over(blocks, weights, _errors_per_word, "word string, error double")
     stepped = F.col("ahead") - (F.col("error") + _PRIOR * F.col("ahead")) / F.col("curvature")
     return (
         state.unionByName(blamed, allowMissingColumns=True)
         .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for name in ("tokens", "curvature", "weight", "ahead", "error")))
+        .agg(*(F.sum(name).alias(name) for name in ("curvature", "weight", "ahead", "error")))
         .withColumns({"weight": stepped, "ahead": stepped + momentum * (stepped - F.col("weight"))})
         .drop("error")
     )
+
+
+def _errors_per_word(block: Block, weights: pa.Table) -> pa.Table:
+    """For each word, by how much the probabilities of the block's articles with it exceed their labels."""
+    log_odds = block.sum_per_article(block.per_occurrence(weights["slot"], weights["ahead"].to_numpy()))
+    errors = (1 + np.tanh(log_odds / 2)) / 2 - block.articles["actual_label"].to_numpy()
+    return pa.table({"word": block.words, "error": block.sum_per_word(errors[block.rows])})

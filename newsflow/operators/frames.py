@@ -29,7 +29,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Partition and sort by a unique key. Once ``cached``, grouping and joining on it needs no shuffle."""
+    """Partition and sort by a key with bounded groups. Once ``cached``, grouping or joining on it needs no shuffle."""
     return rows.repartition(key).sortWithinPartitions(key)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsflow import schemas
+from newsflow.models.word_weights import train_word_model
 from newsflow.operators.features import sentiment_features
 from newsflow.operators.joins import BROADCAST_LIMIT_SETTING
 from newsflow.plans.data_folder import DataFolder
@@ -85,3 +86,17 @@ def test_a_batch_of_bursts_moves_no_more_rows_for_a_longer_history(spark, resour
             Bursts(spark, f"{tmp_path}/{hours}/bursts").start(topic, resources, run).awaitTermination()
         rows[hours] = sum(count for _, count in moved)
     assert 0 < rows[1000] <= rows[100] + 2 < 30
+
+
+def test_a_training_step_moves_no_more_rows_for_more_articles_with_the_same_words(spark, tmp_path, moved):
+    words = F.expr("transform(sequence(0, 9), n -> string((id + 7 * n) % 200))").alias("words")
+    rows = Counter()
+    for size in (400, 4000):
+        numbered = spark.range(size, numPartitions=2)
+        training = numbered.select(F.col("id").alias("article_id"), F.expr("int(id % 2) AS actual_label"), words)
+        for iterations, sign in ((2, 1), (1, -1)):
+            moved.clear()
+            with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+                train_word_model(training, f"{tmp_path}/{size}-{iterations}", iterations)
+            rows[size] += sign * sum(count for _, count in moved)
+    assert 0 < rows[400] == rows[4000] < 2000
