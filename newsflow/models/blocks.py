@@ -22,6 +22,7 @@ BLOCK_WORDS = 8_000_000
 
 _BLOCK_COLUMNS = "block bigint, slots array<int>, first_slot int, new_words array<string>"
 _ROWS_PER_BATCH = 10_000
+_ARTICLES_AT_ONCE = 512
 
 
 class Block:
@@ -32,11 +33,26 @@ class Block:
         self.articles = articles
         self.words = articles["new_words"].take(pc.sort_indices(articles["first_slot"])).combine_chunks().flatten()
         self.slots = lists.flatten().to_numpy()
-        self.rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        self.starts = _starts(lists)
+        self.rows = np.repeat(np.arange(len(lists)), np.diff(self.starts))
 
     def sum_per_article(self, per_occurrence: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, per_occurrence, len(self.articles)).astype(float)
 
+    def sum_vectors_per_article(self, slots: pa.ChunkedArray, vectors: np.ndarray) -> np.ndarray:
+        """Add up the vectors of each article's words, in their order. Words in other slots add nothing."""
+        padded = np.vstack([np.zeros(vectors.shape[1]), vectors])
+        places = self.per_occurrence(slots, np.arange(1, len(padded), dtype=np.int32))
+        sizes, sums = np.diff(self.starts), np.empty((len(self.articles), padded.shape[1]))
+        # A few articles of similar length advance together, a word at a time, so their sums stay in the cache.
+        for some in np.array_split(np.argsort(-sizes), len(sizes) // _ARTICLES_AT_ONCE + 1):
+            starts, own_sizes, totals = self.starts[some], sizes[some], np.zeros((len(some), padded.shape[1]))
+            for position in range(own_sizes[0]):
+                longer = np.count_nonzero(own_sizes > position)
+                totals[:longer] += padded.take(places.take(starts[:longer] + position), axis=0)
+            sums[some] = totals
+        return sums
+
     def sum_per_word(self, per_occurrence: np.ndarray) -> np.ndarray:
         return np.bincount(self.slots, per_occurrence, len(self.words)).astype(float)
 
@@ -80,7 +96,7 @@ def _number_words(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for block, articles in enumerate(_gather(batches, size), start=TaskContext.get().partitionId() << 32):
         lists = articles["words"].combine_chunks()
         coded = lists.flatten().dictionary_encode()
-        starts = np.append(0, lists.value_lengths().fill_null(0)).cumsum(dtype=np.int32)
+        starts = _starts(lists)
         known = np.append(0, np.maximum.accumulate(coded.indices.to_numpy()) + 1)[starts].astype(np.int32)
         yield from (
             articles.drop_columns("words")
@@ -102,3 +118,8 @@ def _gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             held, occurrences = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def _starts(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts when all are laid end to end, and where the last one ends."""
+    return np.append(0, lists.value_lengths().fill_null(0)).cumsum(dtype=np.int32)

@@ -1,18 +1,32 @@
 """Themes finer than the feed's categories, by spherical k-means on TF-IDF vectors (Dhillon and Modha, 2001).
 
-The centroids are a table with a row per word, which is joined to the articles' words. Every word thus has weights of
-its own, however large the vocabulary is.
+The centroids are a table with a row per word, which is joined to the words of each block of articles. Every word thus
+has weights of its own, however large the vocabulary is.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsflow.functions.articles import NEGATIVE, POSITIVE, count_label, distinct_categories
+from newsflow.models.blocks import Block, block_words, pass_over, to_blocks
 from newsflow.operators.frames import cached, clustered, top_per_group
-from newsflow.operators.joins import join_null_safe, lookup
+from newsflow.operators.joins import broadcast_if_small, broadcast_limit, join_null_safe
 from newsflow.operators.words import explode_words
 from newsflow.scratch import materialize
 
+# Every block is sent the weights of this many words, and of the others only where they could change a theme.
+_STRONG_WORDS = 20_000
+
+# Far more than the relative error of a sum over an article's words.
+_ROUNDING = 1e-9
+
+_REPORTED = ("label", "polarity", "categories")
+
 
 def theme_summary(
     analyzed: DataFrame, themes: int = 24, top_words: int = 10, iterations: int = 8, seed: int = 1
@@ -21,18 +35,22 @@ def theme_summary(
 
     Every article counts once. One that shares no telling word with any theme counts under a null theme.
     """
-    row_id = F.monotonically_increasing_id().alias("row_id")
     words = F.array_sort(F.array_distinct("words")).alias("words")
-    corpus = materialize(analyzed.select(row_id, words, "label", "polarity", distinct_categories().alias("categories")))
+    corpus = materialize(analyzed.select(words, "label", "polarity", distinct_categories().alias("categories")))
     articles = corpus.count()
-    uses = explode_words(corpus).groupBy("word").agg(F.count("*").alias("uses"))
-    vocabulary = materialize(uses.withColumn("idf", F.ln(articles / F.col("uses"))))
-    with cached(clustered(corpus, "row_id")) as members:
-        themed = _seeds(corpus, themes, seed)
+    uses = explode_words(corpus).groupBy("word").count()
+    vocabulary = materialize(uses.select("word", F.ln(articles / F.col("count")).alias("idf")))
+    stored = to_blocks(corpus)
+    with cached(clustered(_with_lengths(stored, vocabulary), "block")) as members:
+        vectors, slots = members.drop(*_REPORTED), block_words(stored)
+        shares = explode_words(_seeds(corpus, themes, seed)).select("word", "theme", F.lit(1.0).alias("share"))
         for _ in range(iterations):
-            centroids = materialize(_centroids(themed, vocabulary, themes))
-            themed = members.join(_nearest(members, centroids, themes), "row_id")
-        themed = materialize(themed)
+            centroids = materialize(_centroids(shares, vocabulary, themes))
+            scales = _scales(centroids, themes)
+            weights = _deciding_weights(vectors, slots, centroids, scales)
+            shares = pass_over(vectors, weights, partial(_shares, scales), "word string, theme int, share double")
+        schema = StructType([*corpus.select(*_REPORTED, "words").schema]).add("theme", "integer")
+        themed = materialize(pass_over(members, weights, partial(_themed, scales), schema))
     tone = materialize(
         themed.groupBy("theme").agg(
             F.count("*").alias("articles"),
@@ -50,42 +68,100 @@ def _seeds(corpus: DataFrame, themes: int, seed: int) -> DataFrame:
     drawn = corpus.select(F.xxhash64(F.lit(seed), "words").alias("draw"), "words")
     lowest = drawn.select("draw").distinct().orderBy("draw").take(themes)
     theme = F.array_position(F.lit([row.draw for row in lowest]).cast("array<bigint>"), F.col("draw")) - 1
-    seeds = drawn.select(theme.alias("theme"), "words", F.lit(1.0).alias("length"))
+    seeds = drawn.select(theme.alias("theme"), "words")
     return seeds.where(F.col("theme") >= 0).dropDuplicates(["theme"])
 
 
-def _centroids(themed: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
+def _with_lengths(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ``length`` of each article's vector."""
+
+    def measure(block: Block, words: pa.Table) -> pa.Table:
+        squares = block.per_occurrence(words["slot"], words["idf"].to_numpy() ** 2)
+        return block.articles.append_column("length", pa.array(np.sqrt(block.sum_per_article(squares))))
+
+    idfs = block_words(blocks).join(vocabulary.hint("merge"), "word").drop("word")
+    return pass_over(blocks, idfs, measure, StructType([*blocks.schema]).add("length", "double"))
+
+
+def _centroids(shares: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
     """Each word's ``weights``: for each theme, its part in the sum of the members' unit vectors."""
-    shares = (F.sum(F.when(F.col("theme") == theme, 1 / F.col("length")).otherwise(0.0)) for theme in range(themes))
+    sums = (F.sum(F.when(F.col("theme") == theme, F.col("share")).otherwise(0.0)) for theme in range(themes))
     return (
-        explode_words(themed.select("theme", "length", "words"))
-        .unionByName(vocabulary, allowMissingColumns=True)
+        shares.unionByName(vocabulary, allowMissingColumns=True)
+        # Most words occur under few themes, so the rows are shuffled before they get a column for each.
+        .repartition("word")
         .groupBy("word")
-        .agg(
-            F.max("uses").alias("uses"),
-            F.max("idf").alias("idf"),
-            F.array(*(share * F.max("idf") for share in shares)).alias("weights"),
-        )
+        .agg(F.max("idf").alias("idf"), F.array(*(total * F.max("idf") for total in sums)).alias("weights"))
     )
 
 
-def _nearest(members: DataFrame, centroids: DataFrame, themes: int) -> DataFrame:
-    """Each article's ``theme`` by cosine, and the ``length`` of its vector."""
+def _scales(centroids: DataFrame, themes: int) -> list[float]:
+    """The factors that give each centroid unit length."""
     weights = [F.col("weights")[theme] for theme in range(themes)]
     norms = centroids.agg(*(F.sqrt(F.sum(weight * weight)) for weight in weights)).first()
-    scales = F.lit([1 / norm if norm else 0.0 for norm in norms])
-    closest = F.array_max("cosines")
+    return [1 / norm if norm else 0.0 for norm in norms]
+
+
+def _deciding_weights(blocks: DataFrame, slots: DataFrame, centroids: DataFrame, scales: list[float]) -> DataFrame:
+    """For each block, enough rows of ``centroids`` to give its articles the themes that all rows would.
+
+    A word's pull is the most that it adds to an article's product with any theme. Those with the strongest go to every
+    block that has them. The others are fetched for the articles whose best theme leads by no more than they could add.
+    """
+    pull = F.col("idf") * F.array_max(F.array(*(F.col("weights")[at] * scale for at, scale in enumerate(scales))))
+    places = min(_STRONG_WORDS, broadcast_limit(centroids) // (8 * len(scales) + 64))
+    first_weak = centroids.select(pull.alias("pull")).orderBy(F.desc("pull")).offset(places).first()
+    weak_pull = first_weak.pull if first_weak else 0.0
+    strong = slots.join(F.broadcast(materialize(centroids.where(pull > weak_pull))), "word").drop("word")
+    if not weak_pull:
+        return strong
+    wanted = materialize(
+        pass_over(blocks, strong, partial(_wanted_words, scales, weak_pull), "block bigint, slot int, word string")
+    )
+    return strong.unionByName(centroids.join(broadcast_if_small(wanted), "word").drop("word"))
+
+
+def _products(scales: list[float], block: Block, words: pa.Table) -> np.ndarray:
+    """For each article and theme, the product of the unit centroid and the article's vector, over these words."""
+    weights = words["weights"].combine_chunks().flatten().to_numpy().reshape(-1, len(scales))
+    return block.sum_vectors_per_article(words["slot"], words["idf"].to_numpy()[:, None] * weights) * scales
+
+
+def _wanted_words(scales: list[float], weak_pull: float, block: Block, strong: pa.Table) -> pa.Table:
+    """The weak words of the articles whose theme the ``strong`` ones don't settle."""
+    second, best = np.sort(np.pad(_products(scales, block, strong), [(0, 0), (1, 0)])).T[-2:]
+    is_weak = ~block.per_occurrence(strong["slot"], np.ones(len(strong), bool))
+    is_open = best <= (second + weak_pull * block.sum_per_article(is_weak)) * (1 + _ROUNDING)
+    slots = np.unique(block.slots[is_weak & is_open[block.rows]])
+    own_block = pa.repeat(block.articles["block"][0], len(slots))
+    return pa.table({"block": own_block, "slot": slots, "word": block.words.take(slots)})
+
+
+def _nearest(scales: list[float], block: Block, words: pa.Table) -> pa.Array:
+    """Each article's theme by cosine; null if it shares no telling word with any."""
+    products = _products(scales, block, words)
+    return pa.array(products.argmax(axis=1), pa.int32(), mask=products.max(axis=1) <= 0)
+
+
+def _shares(scales: list[float], block: Block, words: pa.Table) -> pa.Table:
+    """For each word and theme, the sum of one over the length of the block's articles with both."""
+    lengths = block.articles["length"].to_numpy()
+    share = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    members = pa.table({"theme": _nearest(scales, block, words), "share": share})
+    occurrences = members.take(block.rows).append_column("slot", pa.array(block.slots))
+    sums = occurrences.group_by(["slot", "theme"], use_threads=False).aggregate([("share", "sum")]).drop_null()
+    # A word's rows compress better in the shuffle when they lie together.
+    sums = sums.sort_by("slot")
+    spelled = block.words.take(sums["slot"].to_numpy())
+    return pa.table({"word": spelled, "theme": sums["theme"], "share": sums["share_sum"]})
+
+
+def _themed(scales: list[float], block: Block, words: pa.Table) -> pa.Table:
+    """The articles with their ``words`` spelled out again, and their ``theme``."""
     return (
-        lookup(explode_words(members.select("row_id", "words")), centroids, ["word"], uses=F.col("uses"))
-        .groupBy("row_id")
-        .agg(
-            F.array(*(F.sum(F.col("idf") * weight) for weight in weights)).alias("products"),
-            F.sqrt(F.sum(F.col("idf") ** 2)).alias("length"),
-        )
-        .withColumn("cosines", F.zip_with("products", scales, lambda product, scale: product * scale))
-        .select(
-            "row_id", "length", F.when(closest > 0, F.array_position("cosines", closest).cast("int") - 1).alias("theme")
-        )
+        block.articles.select(_REPORTED)
+        .append_column("words", pa.ListArray.from_arrays(block.starts, block.words.take(block.slots)))
+        .append_column("theme", _nearest(scales, block, words))
     )
 
 

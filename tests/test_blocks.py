@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsflow.models import blocks
+from newsflow.models import blocks, themes
 from newsflow.models.word_weights import train_word_model
 from newsflow.session import session_settings
 from tests.comparison import column, rows_of
@@ -60,3 +60,22 @@ def test_word_weights_equal_those_of_a_dense_descent(spark, stories, tmp_path):
     model = train_word_model(frame(spark, stories, STORY).coalesce(2), f"{tmp_path}/model", iterations=3)
     found = {row["word"]: float(row["weight"]) for row in rows_of(model)}
     assert found == pytest.approx(dict(zip(words, weights)), abs=1e-11)
+
+
+@pytest.mark.parametrize("strong_words", [0, 250, 1000])
+def test_themes_equal_those_of_dense_k_means_however_few_words_are_sent(spark, stories, monkeypatch, strong_words):
+    monkeypatch.setattr(themes, "_STRONG_WORDS", strong_words)
+    analyzed, (_, inputs) = frame(spark, stories, STORY).coalesce(2), incidence(stories)
+    vectors = inputs * np.log(len(stories) / inputs.sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    draws = column(analyzed.select(F.xxhash64(F.lit(1), "words").alias("draw")), "draw")
+    centroids = vectors[np.unique(draws, return_index=True)[1][:4]]
+    for _ in range(3):
+        cosines = vectors @ centroids.T / np.linalg.norm(centroids, axis=1)
+        nearest = np.where(cosines.max(axis=1) > 0, cosines.argmax(axis=1), None)
+        centroids = np.array([vectors[nearest == theme].sum(axis=0) for theme in range(4)])
+
+    polarities = np.array([story["polarity"] for story in stories])
+    summary = rows_of(themes.theme_summary(analyzed, themes=4, iterations=3))
+    found = {row["theme"]: row["articles"] * row["mean_polarity"] for row in summary}
+    assert found == pytest.approx({theme: polarities[nearest == theme].sum() for theme in set(nearest)})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsflow import schemas
+from newsflow.models.themes import theme_summary
 from newsflow.models.word_weights import train_word_model
 from newsflow.operators.features import sentiment_features
 from newsflow.operators.joins import BROADCAST_LIMIT_SETTING
@@ -100,3 +101,15 @@ def test_a_training_step_moves_no_more_rows_for_more_articles_with_the_same_word
                 train_word_model(training, f"{tmp_path}/{size}-{iterations}", iterations)
             rows[size] += sign * sum(count for _, count in moved)
     assert 0 < rows[400] == rows[4000] < 2000
+
+
+def test_finding_themes_never_moves_a_row_per_occurrence(spark, moved):
+    analyzed = spark.range(2000, numPartitions=2).selectExpr(
+        "transform(sequence(0, 9), n -> string((id + 7 * n) % 100)) AS words",
+        "'positive' AS label",
+        "0d AS polarity",
+        "array('general') AS categories",
+    )
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        theme_summary(analyzed, themes=3, iterations=2)
+    assert 0 < max(count for _, count in moved) < 1000
