@@ -52,7 +52,7 @@ class FeatureJob:
         stream_feed_to_topic(spark, feed, topic, StreamRun(f"{checkpoints}/publish")).awaitTermination()
         own_topic = replace(topic, start="earliest", redelivers=False)
         stream_to_landing(spark, own_topic, zone, StreamRun(f"{checkpoints}/land")).awaitTermination()
-        self.append(zone.corpus(spark))
+        self.append(materialize(zone.corpus(spark)))
 
     @scratch_scope()
     def append_daily(self, articles: DataFrame, run_date: date) -> None:
@@ -70,7 +70,8 @@ class FeatureJob:
         Other dates aren't touched. An unsuitable target is refused before any work.
         """
         self.target.check_dated(spark, FEATURES, "run_date")
-        self.target.replace_date(self._features(zone.corpus(spark, as_of=run_date)), "run_date", run_date)
+        articles = materialize(zone.corpus(spark, as_of=run_date))
+        self.target.replace_date(self._features(articles), "run_date", run_date)
 
     @scratch_scope()
     def refresh_from_store(self, spark: SparkSession, zone: LandingZone, quarantine: Table, run_date: date) -> None:

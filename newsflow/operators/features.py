@@ -8,9 +8,10 @@ from newsflow.functions.basic import digest
 from newsflow.functions.times import published_instant
 from newsflow.operators.categories import explode_categories
 from newsflow.operators.counts import class_frequency_sums, count_words, occurrences
+from newsflow.operators.frames import with_computed
 from newsflow.operators.joins import join_back
 from newsflow.operators.polarity import filter_text
-from newsflow.operators.words import analyze
+from newsflow.operators.words import add_words, analyze
 from newsflow.resources import LanguageResources
 from newsflow.schemas import TEXT_FIELDS
 from newsflow.scratch import materialize
@@ -49,18 +50,18 @@ def project_output(features: DataFrame) -> DataFrame:
 def merged_features(articles: DataFrame, resources: LanguageResources) -> DataFrame:
     """One row per distinct article that has words: its ``identity``, ``copies``, ``words`` once, and ``feature``.
 
-    Articles are analyzed where they lie. Their texts are shuffled once, by identity, which both merges the copies and
-    brings them to their sums. Copies shrink to one row per task before that, however many there are.
+    Articles are analyzed where they lie, and only their words and labels are stored. For their texts they are read
+    again, so they should be a stored table. The texts are shuffled once, by identity, which both merges the copies and
+    brings them to their sums. Copies shrink to one row per task before that, however many there are. A list of words
+    takes more room in a shuffle than its text, so it is derived anew afterwards.
     """
-    analyzed = analyze(with_identity(articles), resources)
-    corpus = materialize(analyzed.select(identity_digest(), *IDENTITY_COLUMNS, "words", "label", "actual_label"))
+    identified = with_computed(with_identity(articles).select(*IDENTITY_COLUMNS), "identity", identity_digest())
+    corpus = materialize(analyze(identified, resources).select("identity", "words", "label", "actual_label"))
     counts = materialize(count_words(corpus))
-    sums = class_frequency_sums(corpus.select("identity", "words"), counts, uses=occurrences())
-    return (
-        merge_identical(corpus)
-        .join(sums.hint("merge"), "identity")
-        .select("identity", *IDENTITY_COLUMNS, "copies", "words", feature_vector().alias("feature"), "actual_label")
-    )
+    sums = class_frequency_sums(corpus.drop("label"), counts, uses=occurrences())
+    merged = add_words(merge_identical(identified).join(sums.hint("merge"), "identity"), resources)
+    feature = feature_vector().alias("feature")
+    return merged.select("identity", *IDENTITY_COLUMNS, "copies", "words", feature, "actual_label")
 
 
 def sentiment_features(articles: DataFrame, resources: LanguageResources, repeat_words: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ BROADCAST_LIMIT_SETTING = "spark.newsflow.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 24
+_BITMAP_CELL_BYTES = 64
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -72,6 +73,27 @@ def join_back(rows: DataFrame, results: DataFrame, key: str, max_results: int) -
     return rows.join(F.broadcast(results) if _surely_fits(results, max_results) else results, key)
 
 
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into some whose key occurs once, and the rest. Only hashes of the keys are shuffled.
+
+    Each repeated key sets a bit in a bitmap that is within the broadcast limit. The rest are the rows whose bit is set:
+    all with a repeated key, and those that share its bit by chance.
+    """
+    hashed, n_cells = F.xxhash64(key), broadcast_limit(rows) // _BITMAP_CELL_BYTES + 1
+
+    def cell(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), F.lit(n_cells))
+
+    def bit(of: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), of.bitwiseAND(63).cast("int"))
+
+    repeated = rows.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(cell(F.col("_hash")).alias("_cell")).agg(F.bit_or(bit(F.col("_hash"))).alias("_bits"))
+    marked = rows.join(F.broadcast(materialize(bitmap)), cell(hashed) == F.col("_cell"), "left")
+    is_single = F.zeroifnull("_bits").bitwiseAND(bit(hashed)) == 0
+    return marked.where(is_single).select(*rows.columns), marked.where(~is_single).select(*rows.columns)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcasting if it is within the limit."""
     return F.broadcast(table) if _fits(table) else table

@@ -16,6 +16,9 @@ from newsflow.filesystem import Location
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# Texts and words take about a third less room than with Spark's default.
+PARQUET_CODEC = "zstd"
+
 
 class _ScratchFolder(Location):
     """A newly made folder with a unique name: the only kind of path that the library removes."""
@@ -75,5 +78,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a table in the shared folder."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ from newsflow import schemas
 from newsflow.filesystem import Location
 from newsflow.functions.articles import article_key
 from newsflow.functions.times import end_of_day, published_day
+from newsflow.operators.joins import split_by_repeats
 from newsflow.operators.messages import is_accepted, message_block
 from newsflow.operators.versions import latest_articles
 from newsflow.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ID, MESSAGE_ORDER
@@ -111,13 +112,18 @@ class LandingZone:
         return latest_articles(self.log(spark), [*CONTENT_FIELDS, *stored_as]).select(*ARTICLE_FIELDS, *stored_as)
 
     def bucket(self, spark: SparkSession) -> DataFrame:
-        """The zone as ``schemas.BUCKET_OBJECT``: under each name its last message, or else the imported object."""
+        """The zone as ``schemas.BUCKET_OBJECT``: under each name its last message, or else the imported object.
+
+        Most names are written once, and their contents aren't shuffled.
+        """
         order = F.struct(*MESSAGE_ORDER)
         sent = self.log(spark).select("object_name", *MESSAGE_ORDER, F.col("raw").alias("content"))
         # An imported object has nulls for the order, which sort first.
         versions = sent.unionByName(self._imports(spark).read(), allowMissingColumns=True)
-        last = F.max_by(F.struct(F.coalesce("msg_time", "updated_at").alias("updated_at"), "content"), order)
-        return versions.groupBy("object_name").agg(last.alias("last")).select("object_name", "last.*")
+        single, rewritten = split_by_repeats(versions, "object_name")
+        written = (F.coalesce("msg_time", "updated_at").alias("updated_at"), "content")
+        last = rewritten.groupBy("object_name").agg(F.max_by(F.struct(*written), order).alias("last"))
+        return single.select("object_name", *written).unionByName(last.select("object_name", "last.*"))
 
     @property
     def _table(self) -> Table:

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsflow.filesystem import Location
+from newsflow.scratch import PARQUET_CODEC
 from newsflow.session import session_settings
 
 _FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
-# JSON would otherwise cut timestamps to milliseconds.
-_FORMAT_DEFAULTS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+_FORMAT_DEFAULTS = {
+    "parquet": {"compression": PARQUET_CODEC},
+    # JSON would otherwise cut timestamps to milliseconds.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+}
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,15 @@ def test_results_are_broadcast_back_only_within_the_limit(spark, low_limit, rows
     assert joined.count() == rows
 
 
+def test_a_crowded_bitmap_never_takes_a_repeated_key_for_a_single_one(spark, low_limit):
+    keys = [None, None, *range(3000), *range(300)]
+    rows = frame(spark, [{"key": key} for key in keys], "key bigint")
+    single, rest = (rows_of(part) for part in joins.split_by_repeats(rows, "key"))
+    assert_same_rows(single + rest, rows_of(rows))
+    assert len(single) > 1500
+    assert all(row["key"] >= 300 for row in single)
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     draw = random.Random(3)
     edges = [

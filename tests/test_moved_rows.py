@@ -14,12 +14,15 @@ from newsflow.operators.joins import BROADCAST_LIMIT_SETTING
 from newsflow.plans.data_folder import DataFolder
 from newsflow.scratch import materialize
 from newsflow.session import session_settings
+from newsflow.sources.landing import LandingZone
 from newsflow.sources.table import Table
 from newsflow.sources.topic import FolderTopic
+from newsflow.streaming.ingest import stream_to_landing
 from newsflow.streaming.outlets import Bursts
 from newsflow.streaming.runner import StreamRun
 from newsflow.streaming.scoring import feature_stream
-from tests.samples import add_file, article, message
+from tests.comparison import column, plan_of
+from tests.samples import PUBLISHED, add_file, article, bucket_object, corpus, frame, message
 
 ROW_METRICS = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
 
@@ -113,3 +116,22 @@ def test_finding_themes_never_moves_a_row_per_occurrence(spark, moved):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         theme_summary(analyzed, themes=3, iterations=2)
     assert 0 < max(count for _, count in moved) < 1000
+
+
+def test_the_feature_job_merges_articles_without_their_words(spark, resources):
+    physical = plan_of(sentiment_features(corpus(spark, article()), resources))
+    assert "first(title" in physical
+    assert "first(words" not in physical
+
+
+def test_a_zone_shuffles_only_the_objects_that_were_rewritten(spark, tmp_path, moved):
+    zone = LandingZone(f"{tmp_path}/landing")
+    objects = [bucket_object(f"{zone.prefix}{PUBLISHED}_u{n}.json", article(f"u{n}")) for n in range(300)]
+    zone.import_objects(frame(spark, objects, schemas.BUCKET_OBJECT))
+    add_file(tmp_path / "topic", [message(1, article("u7", "Edited")), message(2, article("new"))], schemas.MESSAGE)
+    topic = FolderTopic(f"{tmp_path}/topic", redelivers=False)
+    stream_to_landing(spark, topic, zone, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
+    moved.clear()
+    contents = column(materialize(zone.bucket(spark)), "content")
+    assert (len(contents), sum("Edited" in content for content in contents)) == (301, 1)
+    assert sum(count for columns, count in moved if "object_name" in columns) == 2
