@@ -67,19 +67,25 @@ def lookup_word_counts(
 
 
 def class_frequency_sums(
-    articles: DataFrame, counts: DataFrame, per: Sequence[str] = (), uses: Column | None = None
+    articles: DataFrame,
+    counts: DataFrame,
+    per: Sequence[str] = (),
+    uses: Column | None = None,
+    dependent: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the counts over each article's ``words``, repeats included.
 
     ``words`` gives way to ``positive_freq``, ``negative_freq``, ``word_count`` and ``unseen_words``. The
     other columns must identify the article and should be narrow, as they are the grouping key. An
-    article's tokens lie together, so they shrink to one row before the shuffle.
+    article's tokens lie together, so they shrink to one row before the shuffle. ``dependent`` columns
+    follow from that key, and are kept without being part of it.
     """
-    carried = [name for name in articles.columns if name != "words"]
+    carried = [name for name in articles.columns if name not in ("words", *dependent)]
     return (
         lookup_word_counts(explode_words(articles), counts, per, uses)
         .groupBy(*carried)
         .agg(
+            *(F.first(name).alias(name) for name in dependent),
             F.sum("positive").alias("positive_freq"),
             F.sum("negative").alias("negative_freq"),
             F.count("*").cast("int").alias("word_count"),

@@ -58,7 +58,7 @@ def merged_features(articles: DataFrame, resources: LanguageResources) -> DataFr
     identified = with_computed(with_identity(articles).select(*IDENTITY_COLUMNS), "identity", identity_digest())
     corpus = materialize(analyze(identified, resources).select("identity", "words", "label", "actual_label"))
     counts = materialize(count_words(corpus))
-    sums = class_frequency_sums(corpus.drop("label"), counts, uses=occurrences())
+    sums = class_frequency_sums(corpus.drop("label"), counts, uses=occurrences(), dependent=["actual_label"])
     merged = add_words(merge_identical(identified).join(sums.hint("merge"), "identity"), resources)
     feature = feature_vector().alias("feature")
     return merged.select("identity", *IDENTITY_COLUMNS, "copies", "words", feature, "actual_label")

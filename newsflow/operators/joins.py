@@ -27,9 +27,9 @@ def lookup(
     """Left-join ``facts`` to a ``table`` with unique keys, however large it is and however skewed they are.
 
     The table is measured first, so it should be stored or cheap to compute; a known ``max_rows`` can spare that.
-    Within the broadcast limit, all of it is broadcast. Beyond it, a row is broadcast if its share of all uses is
-    at least the share of the limit that it fills; such rows can't add up to more than the limit. Only the facts
-    with other keys are shuffled, and each of those keys has a tiny share of the facts.
+    Within the broadcast limit, all of it is broadcast. Beyond it, the rows with the most uses per byte are, as
+    ``_least_density`` picks them; they can't add up to more than the limit. Only the facts with other keys are
+    shuffled, and each of those keys has a tiny share of the facts.
 
     ``uses`` is an expression on ``table`` that tells how many facts have the row's key. Leave it out if the facts
     may hold frequent keys that the table lacks; they are then counted here.
@@ -43,8 +43,7 @@ def lookup(
     if uses is None:
         table = materialize(facts.groupBy(*keys).agg(F.count("*").alias("_uses")).join(table, keys, "left"))
         uses = F.col("_uses")
-    all_uses = table.agg(F.sum(uses)).first()[0] or 1
-    hot = materialize(table.where(uses / all_uses >= row_bytes / limit).select(*columns))
+    hot = materialize(table.where(uses / row_bytes >= _least_density(table, uses, row_bytes, limit)).select(*columns))
 
     frequent = join_null_safe(facts, F.broadcast(hot), keys)
     rare = join_null_safe(facts, F.broadcast(hot.select(*keys)), keys, "left_anti")
@@ -111,6 +110,28 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _least_density(table: DataFrame, uses: Column, row_bytes: Column, limit: int) -> float:
+    """The uses per byte from which a row is broadcast.
+
+    A row always is if its share of all uses is at least the share of the limit that it fills. With a long tail of rare
+    keys such rows are few, so the next best join them up to half the limit, which leaves room for a copy of the keys.
+    """
+    density = uses / row_bytes
+    # There are two bands for each power of two.
+    bands = (
+        table.where(uses > 0)
+        .groupBy(F.floor(2 * F.log2(density)))
+        .agg(F.min(density).alias("least"), F.sum(uses).alias("uses"), F.sum(row_bytes).alias("size"))
+        .collect()
+    )
+    least, room = (sum(band.uses for band in bands) or 1) / limit, limit / 2
+    for band in sorted(bands, reverse=True):
+        room -= band.size
+        if room >= 0:
+            least = min(least, band.least)
+    return least
+
+
 def _fits(table: DataFrame) -> bool:
     return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= broadcast_limit(table)
 

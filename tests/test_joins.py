@@ -32,6 +32,18 @@ def test_beyond_the_limit_only_the_frequent_keys_are_broadcast(spark, low_limit,
     assert {key for rows in hinted for key in column(rows, "key")} == {"7", "absent", None}
 
 
+def test_spare_room_in_the_broadcast_goes_to_the_next_most_frequent_keys(spark, low_limit, monkeypatch):
+    broadcast, hinted = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: hinted.append(rows) or broadcast(rows))
+    uses = [5000, *[50] * 10, *[5] * 10, *[1] * 500, 0]
+    table = frame(spark, [{"key": key, "uses": n} for key, n in enumerate(uses)], "key bigint, uses int")
+    facts = table.selectExpr("explode(array_repeat(key, uses)) AS key")
+
+    found = joins.lookup(facts, table, ["key"], uses=F.col("uses"))
+    assert_same_rows(rows_of(found), rows_of(facts.join(table, "key")))
+    assert {key for rows in hinted for key in column(rows, "key")} == set(range(11))
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (100, False)])
 def test_a_salted_join_gives_every_match_of_repeated_keys_once(spark, low_limit, rows, is_broadcast):
     keys = [1] * 100 + [-1, None, *range(60)]
